@@ -51,7 +51,7 @@ def service_levels(orders: DataFrame, customers: DataFrame) -> DataFrame:
 def customer_service_level(spark: SparkSession, location: str, settings: Settings = YEAR_END_2025) -> DataFrame:
     """Fill rate and shipping punctuality of each customer; see `service_levels`."""
     models = Models(spark, location, settings)
-    return service_levels(models["stg_sales_orders"], models["dim_customers"])
+    return service_levels(models.upto("stg_sales_orders", "shipped_units"), models["dim_customers"])
 
 
 def family_sales(sales: DataFrame, customers: DataFrame) -> DataFrame:
@@ -59,10 +59,10 @@ def family_sales(sales: DataFrame, customers: DataFrame) -> DataFrame:
 
     An owner that is empty or unknown ends the chain. A customer whose chain runs into a loop has no family figures.
     """
-    known_owners = customers.where("customer_id != ''").selectExpr("customer_id AS parent_customer_id", "customer_id AS parent")
+    owners = customers.selectExpr("customer_id AS parent_customer_id", "nullif(customer_id, '') AS parent")
     units = sales.groupBy("customer_id").agg(total("units").alias("own_units"))
     accounts = materialize(
-        lookup(customers.dropna(subset="customer_id"), known_owners, ["parent_customer_id"])
+        lookup(customers.dropna(subset="customer_id"), owners, ["parent_customer_id"])
         .join(units, "customer_id", "left")
         .select(F.col("customer_id").alias("node"), "parent", or_zero("own_units").alias("own_units"))
     )
@@ -79,7 +79,7 @@ def family_sales(sales: DataFrame, customers: DataFrame) -> DataFrame:
 def customer_family_sales(spark: SparkSession, location: str, settings: Settings = YEAR_END_2025) -> DataFrame:
     """Units sold, rolled up the chain of ownership; see `family_sales`."""
     models = Models(spark, location, settings)
-    return family_sales(models["fact_commercial_sales"], models["dim_customers"])
+    return family_sales(models.upto("fact_commercial_sales", "units"), models["dim_customers"])
 
 
 def _sketch(column: str) -> Column:
@@ -96,14 +96,18 @@ def brand_reach(orders: DataFrame, products: DataFrame) -> DataFrame:
     monthly = (
         lookup(orders.dropna(subset="order_date"), products.select("product_sku", "brand_family"), ["product_sku"])
         .groupBy("brand_family", month_of("order_date").alias("month"))
-        .agg(F.count("*").alias("order_lines"), _sketch("customer_id").alias("buyers"), _sketch("order_id").alias("order_count"))
+        .agg(
+            F.count("*").alias("order_lines"),
+            _sketch("customer_id").alias("buyers"),
+            _sketch("order_id").alias("order_count"),
+        )
     )
-    periods = F.expr("explode(array(left(string(month), 7), left(string(month), 4), 'all'))")
+    periods = monthly.selectExpr("*", "explode(array(left(string(month), 7), left(string(month), 4), 'all')) AS period")
     estimates = [F.hll_sketch_estimate(F.hll_union_agg(sketch)).alias(sketch) for sketch in ("buyers", "order_count")]
-    return monthly.withColumn("period", periods).groupBy("brand_family", "period").agg(*totals("order_lines"), *estimates)
+    return periods.groupBy("brand_family", "period").agg(*totals("order_lines"), *estimates)
 
 
 def approx_distinct_buyers(spark: SparkSession, location: str, settings: Settings = YEAR_END_2025) -> DataFrame:
     """How many customers and orders each brand reaches; see `brand_reach`."""
     models = Models(spark, location, settings)
-    return brand_reach(models["stg_sales_orders"], models["stg_products"])
+    return brand_reach(models.upto("stg_sales_orders", "order_date"), models.upto("stg_products", "brand_family"))

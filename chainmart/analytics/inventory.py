@@ -16,7 +16,7 @@ STOCK_KEY = ["warehouse_id", "product_sku"]
 
 
 def rolling_supply(snapshots: DataFrame, sales: DataFrame) -> DataFrame:
-    """Each stock count with its SKU's sales in the `DEMAND_DAYS` ending on that day, and the weeks of supply they imply.
+    """Each stock count with its SKU's sales in the `DEMAND_DAYS` ending on that day, and its weeks of supply.
 
     Sales and counts are first merged into one row per SKU and day, so even the best seller's window is no longer than
     the calendar.
@@ -52,7 +52,8 @@ def rolling_supply(snapshots: DataFrame, sales: DataFrame) -> DataFrame:
 def inventory_rolling_supply(spark: SparkSession, location: str, settings: Settings = YEAR_END_2025) -> DataFrame:
     """Weeks of supply as it stood on each snapshot's own day; see `rolling_supply`."""
     models = Models(spark, location, settings)
-    return rolling_supply(models["stg_inventory_snapshots"], models["fact_commercial_sales"])
+    snapshots = models.upto("stg_inventory_snapshots", "available_qty")
+    return rolling_supply(snapshots, models.upto("fact_commercial_sales", "units"))
 
 
 def find_stockouts(snapshots: DataFrame) -> DataFrame:
@@ -67,7 +68,10 @@ def find_stockouts(snapshots: DataFrame) -> DataFrame:
     )
     # The number of stocked counts so far stands still during a stockout, and so names it.
     by_day = Window.partitionBy(*STOCK_KEY).orderBy("snapshot_date")
-    runs = days.withColumns({"spell": F.count_if("in_stock").over(by_day), "next_date": F.lead("snapshot_date").over(by_day)})
+    runs = days.withColumns({
+        "spell": F.count_if("in_stock").over(by_day),
+        "next_date": F.lead("snapshot_date").over(by_day),
+    })
     return (
         runs.where("NOT in_stock")
         .groupBy(*STOCK_KEY, "spell")
@@ -84,7 +88,7 @@ def find_stockouts(snapshots: DataFrame) -> DataFrame:
 
 def stockout_spells(spark: SparkSession, location: str, settings: Settings = YEAR_END_2025) -> DataFrame:
     """When and for how long warehouses ran out; see `find_stockouts`."""
-    return find_stockouts(Models(spark, location, settings)["stg_inventory_snapshots"])
+    return find_stockouts(Models(spark, location, settings).upto("stg_inventory_snapshots", "available_qty"))
 
 
 def shortfalls(snapshots: DataFrame, purchase_orders: DataFrame) -> DataFrame:
@@ -105,4 +109,5 @@ def shortfalls(snapshots: DataFrame, purchase_orders: DataFrame) -> DataFrame:
 def replenishment_shortfall(spark: SparkSession, location: str, settings: Settings = YEAR_END_2025) -> DataFrame:
     """What still has to be ordered to restore safety stock; see `shortfalls`."""
     models = Models(spark, location, settings)
-    return shortfalls(models["stg_inventory_snapshots"], models["stg_purchase_orders"])
+    snapshots = models.upto("stg_inventory_snapshots", "safety_stock_qty")
+    return shortfalls(snapshots, models.upto("stg_purchase_orders", "ordered_qty"))

@@ -119,14 +119,16 @@ def reconcile_shipments(orders: DataFrame, shipments: DataFrame) -> DataFrame:
         .groupBy(*key)
         .agg(*totals("order_lines", "shipments", "order_units", "shipment_units"))
         .where("order_units != shipment_units")
-        .select(*key, "order_lines", "shipments", reported("order_units"), reported("shipment_units"), finding.alias("finding"))
+        .select(*key, "order_lines", "shipments", reported("order_units"), reported("shipment_units"))
+        .withColumn("finding", finding)
     )
 
 
 def order_shipment_reconciliation(spark: SparkSession, location: str, settings: Settings = YEAR_END_2025) -> DataFrame:
     """Where orders and shipments tell different stories; see `reconcile_shipments`."""
     models = Models(spark, location, settings)
-    return reconcile_shipments(models["stg_sales_orders"], models["stg_shipments"])
+    orders, shipments = (models.upto(name, "shipped_units") for name in ("stg_sales_orders", "stg_shipments"))
+    return reconcile_shipments(orders, shipments)
 
 
 def lane_times(events: DataFrame) -> DataFrame:

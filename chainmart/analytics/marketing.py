@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chainmart.functions.measures import or_zero, ratio, reported, total, totals
+from chainmart.functions.measures import ratio, reported, total, totals
 from chainmart.models.catalog import Models
 from chainmart.models.staging_commercial import campaign_records
 from chainmart.operators.lookup import lookup
@@ -25,7 +25,8 @@ def with_campaign(rows: DataFrame, campaigns: DataFrame, *columns: str, how: str
 
 def rank_campaigns(performance: DataFrame, campaigns: DataFrame) -> DataFrame:
     """Every campaign that has results, ranked by conversions, with its spend and return."""
-    results = performance.dropna(subset="campaign_id").groupBy("campaign_id").agg(*totals("conversions", "spend", "revenue"))
+    per_campaign = performance.dropna(subset="campaign_id").groupBy("campaign_id")
+    results = per_campaign.agg(*totals("conversions", "spend", "revenue"))
     return with_campaign(with_ranks(results, {"conversions_rank": "conversions"}), campaigns, "campaign_name").select(
         "campaign_id",
         "campaign_name",
@@ -74,9 +75,10 @@ def marketing_roi_by_platform_region(
 
 def pace_budgets(performance: DataFrame, campaigns: DataFrame) -> DataFrame:
     """Each known campaign's spend by day and so far, against its budget spread evenly over its schedule."""
-    daily = performance.dropna(subset="performance_date").groupBy("campaign_id", "performance_date")
+    dated = performance.dropna(subset="performance_date")
+    daily = dated.groupBy("campaign_id", "performance_date").agg(total("spend").alias("daily_spend"))
     so_far = Window.partitionBy("campaign_id").orderBy("performance_date")
-    spending = daily.agg(total("spend").alias("daily_spend")).withColumn("running_spend", F.sum("daily_spend").over(so_far))
+    spending = daily.withColumn("running_spend", F.sum("daily_spend").over(so_far))
 
     scheduled_days = F.datediff("campaign_end_date", "campaign_start_date") + 1
     days_since_start = F.datediff("performance_date", "campaign_start_date") + 1
@@ -115,8 +117,8 @@ def sales_lift(pos: DataFrame, campaigns: DataFrame) -> DataFrame:
     )
 
     # Each boundary day carries the sign with which its running total enters the two stretches.
-    scheduled = campaign_records(campaigns).where("product_sku IS NOT NULL AND campaign_start_date <= campaign_end_date")
-    boundaries = scheduled.selectExpr(
+    records = campaign_records(campaigns).dropna(subset="product_sku").where("campaign_start_date <= campaign_end_date")
+    boundaries = records.selectExpr(
         "campaign_id",
         "product_sku",
         f"""stack(3, date_sub(campaign_start_date, {BASELINE_DAYS + 1}), -1, 0,
@@ -140,7 +142,7 @@ def sales_lift(pos: DataFrame, campaigns: DataFrame) -> DataFrame:
 def campaign_sales_lift(spark: SparkSession, location: str, settings: Settings = YEAR_END_2025) -> DataFrame:
     """Whether shop sales rose during each campaign; see `sales_lift`."""
     models = Models(spark, location, settings)
-    return sales_lift(models["stg_retail_pos"], models["stg_marketing_campaigns"])
+    return sales_lift(models.upto("stg_retail_pos", "pos_units"), models["stg_marketing_campaigns"])
 
 
 def spend_elasticity(performance: DataFrame, campaigns: DataFrame) -> DataFrame:

@@ -56,8 +56,8 @@ def product_sales_ranking(spark: SparkSession, location: str, settings: Settings
     """Where spend and sales disagree; see `rank_products`."""
     models = Models(spark, location, settings)
     return rank_products(
-        models["stg_products"],
-        models["fact_commercial_sales"],
+        models.upto("stg_products", "product_name"),
+        models.upto("fact_commercial_sales", "units"),
         models["stg_marketing_performance"],
         models["stg_marketing_campaigns"],
     )
@@ -77,8 +77,10 @@ def product_health(
     """
     stock = latest_stock(snapshots.where(F.col("snapshot_date") <= as_of))
     recent = sales.where(F.col("transaction_date").between(as_of - timedelta(days=DEMAND_DAYS - 1), as_of))
-    results = performance.where(F.col("performance_date") <= as_of).groupBy("campaign_id").agg(*totals("spend", "conversions"))
+    to_date = performance.where(F.col("performance_date") <= as_of)
+    results = to_date.groupBy("campaign_id").agg(*totals("spend", "conversions"))
     advertising = with_campaign(results, campaigns, "product_sku", how="inner")
+    daily_sales = F.col("units_30_days").cast("double") / DEMAND_DAYS
     return _with_totals(
         products,
         stock.selectExpr("product_sku", "available_qty AS current_available"),
@@ -89,7 +91,7 @@ def product_health(
         "product_name",
         reported("current_available"),
         reported("units_30_days"),
-        weeks_of_supply("current_available", F.col("units_30_days").cast("double") / DEMAND_DAYS).alias("weeks_of_supply"),
+        weeks_of_supply("current_available", daily_sales).alias("weeks_of_supply"),
         reported("marketing_spend"),
         reported("marketing_conversions"),
     )
@@ -99,9 +101,9 @@ def product_health_current(spark: SparkSession, location: str, settings: Setting
     """The state of every product on ``settings.as_of``; see `product_health`."""
     models = Models(spark, location, settings)
     return product_health(
-        models["stg_products"],
-        models["fact_commercial_sales"],
-        models["stg_inventory_snapshots"],
+        models.upto("stg_products", "product_name"),
+        models.upto("fact_commercial_sales", "units"),
+        models.upto("stg_inventory_snapshots", "available_qty"),
         models["stg_marketing_performance"],
         models["stg_marketing_campaigns"],
         settings.as_of,

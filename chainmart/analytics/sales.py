@@ -11,6 +11,7 @@ from chainmart.models.staging_products import clean_product_hierarchy
 from chainmart.operators.lookup import lookup
 from chainmart.operators.stacking import stack
 from chainmart.operators.timeline import as_of_join, each_day, periods_to_changes
+from chainmart.session import materialize
 from chainmart.settings import YEAR_END_2025, Settings
 
 MOVING_AVERAGE_DAYS = 28
@@ -47,13 +48,14 @@ def sales_by_division_as_of(spark: SparkSession, location: str, settings: Settin
     return sales_by_division(models["fact_commercial_sales"], periods)
 
 
-def channel_sales_by_day(orders: DataFrame, customers: DataFrame, span: DataFrame) -> DataFrame:
-    """Ordered units per customer channel for every day of `span`, with a moving average and the year-ago figure.
+def channel_sales_by_day(orders: DataFrame, pos: DataFrame, customers: DataFrame) -> DataFrame:
+    """Ordered units per customer channel for every calendar day, with a moving average and the year-ago figure.
 
-    `span` is the one row of `trading_span`. Unknown customers form the null channel.
+    The calendar is that of the date dimension, so it spans the point-of-sale weeks too. Unknown customers form the
+    null channel.
     """
     dated = orders.dropna(subset="order_date")
-    daily = (
+    daily = materialize(
         lookup(dated, customers.select("customer_id", "channel"), ["customer_id"])
         .groupBy("channel", F.col("order_date").alias("date_key"))
         .agg(F.count("*").alias("order_lines"), total("ordered_units").alias("units"))
@@ -61,6 +63,7 @@ def channel_sales_by_day(orders: DataFrame, customers: DataFrame, span: DataFram
 
     # Each day with sales is stretched up to the next one, and the first also back to the start of the calendar.
     by_day = Window.partitionBy("channel").orderBy("date_key")
+    span = trading_span(daily.selectExpr("date_key AS order_date"), pos)
     bounds = span.select(F.struct("first_day", "last_day")).scalar()
     stretches = daily.withColumn("bounds", bounds).withColumns({
         "sale_day": F.col("date_key"),
@@ -86,8 +89,11 @@ def channel_sales_by_day(orders: DataFrame, customers: DataFrame, span: DataFram
 def daily_channel_sales(spark: SparkSession, location: str, settings: Settings = YEAR_END_2025) -> DataFrame:
     """A gap-free daily series of wholesale demand per channel; see `channel_sales_by_day`."""
     models = Models(spark, location, settings)
-    orders = models["stg_sales_orders"]
-    return channel_sales_by_day(orders, models["dim_customers"], trading_span(orders, models["stg_retail_pos"]))
+    return channel_sales_by_day(
+        models.upto("stg_sales_orders", "ordered_units"),
+        models.upto("stg_retail_pos", "week_start_date"),
+        models["dim_customers"],
+    )
 
 
 def best_sellers(sales: DataFrame, customers: DataFrame, products: DataFrame, top: int = 10) -> DataFrame:
@@ -104,16 +110,17 @@ def best_sellers(sales: DataFrame, customers: DataFrame, products: DataFrame, to
     leaders = per_sku.withColumn("position", position).where(F.col("position") <= top)
     markets = per_sku.groupBy(*MARKET).agg(F.sum("units").alias("market_units"))
 
-    leaders = lookup(leaders, markets, MARKET, match_nulls=True)
+    leaders = lookup(leaders, markets, MARKET, match_nulls=True).withColumn("share", ratio("units", "market_units"))
     return lookup(leaders, products.select("product_sku", "brand_family"), ["product_sku"]).select(
-        *MARKET, "position", "product_sku", "brand_family", reported("units"), ratio("units", "market_units").alias("share")
+        *MARKET, "position", "product_sku", "brand_family", reported("units"), "share"
     )
 
 
 def top_products_by_market(spark: SparkSession, location: str, settings: Settings = YEAR_END_2025) -> DataFrame:
     """The ten best sellers of each region, channel and quarter, wholesale and retail apart; see `best_sellers`."""
     models = Models(spark, location, settings)
-    return best_sellers(models["fact_commercial_sales"], models["dim_customers"], models["stg_products"])
+    sales, brands = models.upto("fact_commercial_sales", "units"), models.upto("stg_products", "brand_family")
+    return best_sellers(sales, models["dim_customers"], brands)
 
 
 def stock_in_trade(orders: DataFrame, pos: DataFrame) -> DataFrame:
@@ -122,7 +129,9 @@ def stock_in_trade(orders: DataFrame, pos: DataFrame) -> DataFrame:
     Only pairs that report shop sales are covered. A growing ``running_gap`` is stock building up in the shops.
     """
     movements = stack([
-        orders.selectExpr("customer_id AS retailer_id", "product_sku", "ship_date AS day", "shipped_units AS sell_in_units"),
+        orders.selectExpr(
+            "customer_id AS retailer_id", "product_sku", "ship_date AS day", "shipped_units AS sell_in_units"
+        ),
         pos.selectExpr(
             "retailer_id", "product_sku", "week_start_date AS day", "pos_units AS sell_through_units", "true AS reports"
         ),
@@ -138,11 +147,12 @@ def stock_in_trade(orders: DataFrame, pos: DataFrame) -> DataFrame:
     return (
         monthly.withColumns({"running_gap": F.sum(gap).over(so_far), "reports": F.bool_or("reports").over(ever)})
         .where("reports")
-        .select("retailer_id", "product_sku", "month", *map(reported, ("sell_in_units", "sell_through_units", "running_gap")))
+        .withColumns({column: reported(column) for column in ("sell_in_units", "sell_through_units", "running_gap")})
+        .drop("reports")
     )
 
 
 def sell_in_vs_sell_through(spark: SparkSession, location: str, settings: Settings = YEAR_END_2025) -> DataFrame:
     """Whether what retailers buy reaches shoppers; see `stock_in_trade`."""
     models = Models(spark, location, settings)
-    return stock_in_trade(models["stg_sales_orders"], models["stg_retail_pos"])
+    return stock_in_trade(models.upto("stg_sales_orders", "shipped_units"), models.upto("stg_retail_pos", "pos_units"))

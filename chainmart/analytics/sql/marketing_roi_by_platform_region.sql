@@ -9,7 +9,9 @@ FROM (
         ifnull(sum(conversions), 0)::DOUBLE AS conversions,
         ifnull(sum(spend), 0)::DOUBLE AS spend,
         ifnull(sum(revenue), 0)::DOUBLE AS revenue
-    FROM (SELECT *, unnest(['platform_region', 'platform', 'region', 'total']) AS level FROM stg_marketing_performance) p
+    FROM (
+        SELECT *, unnest(['platform_region', 'platform', 'region', 'total']) AS level FROM stg_marketing_performance
+    ) p
     LEFT JOIN campaign_records c USING (campaign_id)
     GROUP BY 1, 2, 3, 4
 )

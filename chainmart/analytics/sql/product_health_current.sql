@@ -12,7 +12,8 @@ WITH stock AS (
     SELECT
         product_sku,
         product_name,
-        (SELECT ifnull(sum(available_qty), 0) FROM stock WHERE product_sku = p.product_sku)::DOUBLE AS current_available,
+        (SELECT ifnull(sum(available_qty), 0) FROM stock WHERE product_sku = p.product_sku)::DOUBLE
+            AS current_available,
         (
             SELECT ifnull(sum(units), 0) FROM fact_commercial_sales
             WHERE product_sku = p.product_sku AND transaction_date BETWEEN DATE '2025-12-02' AND DATE '2025-12-31'

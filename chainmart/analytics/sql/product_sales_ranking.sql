@@ -8,8 +8,9 @@ SELECT
 FROM (
     SELECT DISTINCT
         product_sku, product_name, total_units_sold AS units, total_marketing_spend AS spend,
-        if(spend > 0, sign(units) * ((abs(units) * 20000000000 + spend * 10000)::HUGEINT // (spend * 20000)::HUGEINT), NULL)
-            AS millionths
+        CASE WHEN spend > 0 THEN
+            sign(units) * ((abs(units) * 20000000000 + spend * 10000)::HUGEINT // (spend * 20000)::HUGEINT)
+        END AS millionths
     FROM exact_product_totals
     WHERE product_sku IS NOT NULL
 )

@@ -16,7 +16,7 @@ SELECT
     retailer_id, product_sku, month,
     ifnull(units_in, 0)::DOUBLE AS sell_in_units,
     ifnull(units_out, 0)::DOUBLE AS sell_through_units,
-    (sum(ifnull(units_in, 0) - ifnull(units_out, 0)) OVER (PARTITION BY retailer_id, product_sku ORDER BY month))::DOUBLE
-        AS running_gap
+    (sum(ifnull(units_in, 0) - ifnull(units_out, 0)) OVER so_far)::DOUBLE AS running_gap
 FROM sold
 FULL JOIN shipped USING (retailer_id, product_sku, month)
+WINDOW so_far AS (PARTITION BY retailer_id, product_sku ORDER BY month)

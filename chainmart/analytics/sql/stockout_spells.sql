@@ -6,8 +6,9 @@ WITH days AS (
     GROUP BY ALL
 )
 SELECT
-    empty.warehouse_id, empty.product_sku, min(empty.snapshot_date) AS first_date, max(empty.snapshot_date) AS last_date,
-    count(*) AS snapshots, stocked.snapshot_date AS restocked_date, (restocked_date - first_date)::INT AS days_out
+    empty.warehouse_id, empty.product_sku, min(empty.snapshot_date) AS first_date,
+    max(empty.snapshot_date) AS last_date, count(*) AS snapshots, stocked.snapshot_date AS restocked_date,
+    (restocked_date - first_date)::INT AS days_out
 FROM (SELECT * FROM days WHERE available <= 0) empty
 ASOF LEFT JOIN (SELECT * FROM days WHERE available > 0) stocked
     ON empty.warehouse_id = stocked.warehouse_id AND empty.product_sku = stocked.product_sku

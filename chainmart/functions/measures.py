@@ -18,12 +18,12 @@ def total(amount: Column | str) -> Column:
 
 def totals(*columns: str) -> list[Column]:
     """The `total` of each column, under the column's own name."""
-    return [total(column).alias(column) for column in columns]
+    return [F.expr(f"coalesce(sum({column}), 0) AS {column}") for column in columns]
 
 
 def reported(column: str) -> Column:
     """An exact amount as the double that reports show, with 0 for a missing one."""
-    return or_zero(column).cast("double").alias(column)
+    return F.expr(f"double(coalesce({column}, 0)) AS {column}")
 
 
 def ratio(numerator: Column | str, denominator: Column | str) -> Column:

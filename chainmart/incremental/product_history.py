@@ -8,6 +8,7 @@ from chainmart.operators.dedupe import keep_greatest
 from chainmart.operators.lookup import lookup
 from chainmart.operators.merge import merge, replace_keys
 from chainmart.operators.sequences import with_neighbours
+from chainmart.session import materialize
 from chainmart.sources.tables import Table
 
 # A change in one of these opens a new version.
@@ -38,12 +39,13 @@ class ProductHistory:
 
     def apply(self, raw: DataFrame, taxonomy: DataFrame) -> None:
         """Merge a delivery of ``products_raw`` rows, and work out the versions of just the SKUs in it anew."""
-        delivered = clean_products(raw, taxonomy).dropna(subset=_RECORD_KEY).select(*_RECORD_KEY, *TRACKED, "raw")
+        cleaned = clean_products(raw, taxonomy).dropna(subset=_RECORD_KEY)
+        delivered = materialize(cleaned.select(*_RECORD_KEY, *TRACKED, "raw"))
         merge(self.records, delivered, _RECORD_KEY, lambda rows: keep_greatest(rows, _RECORD_KEY, ["raw"]))
 
         skus = delivered.select("product_sku").distinct()
         records = lookup(self.records.read(), skus, ["product_sku"], "left_semi")
-        replace_keys(self.versions, skus, lambda _: versions_of(records))
+        replace_keys(self.versions, skus, versions_of(records))
 
     def read(self) -> DataFrame:
         return self.versions.read()

@@ -60,7 +60,7 @@ class MonthlySales:
 def commercial_sales_late_feed_refresh(
     spark: SparkSession, location: str, output_dir: str | None = None, cutoff: date = date(2025, 12, 1)
 ) -> DataFrame:
-    """Store the sales fact as it was known before `cutoff`, apply the feeds delivered since, and show what they changed.
+    """Store the sales fact as known before `cutoff`, apply the feeds delivered since, and show what they changed.
 
     The result has a row per month with its rows and units before and after, and whether a late feed touched it.
     """
@@ -80,6 +80,7 @@ def commercial_sales_late_feed_refresh(
     ])
     return (
         states.groupBy("month")
-        .agg(*totals("rows_before", "rows_after", "units_before", "units_after"), (F.count("late_rows") > 0).alias("touched"))
-        .withColumns({column: reported(column) for column in ("units_before", "units_after")})
+        .agg(*totals("rows_before", "rows_after", "units_before", "units_after", "late_rows"))
+        .withColumn("touched", F.col("late_rows") > 0)
+        .select("month", "rows_before", "rows_after", reported("units_before"), reported("units_after"), "touched")
     )

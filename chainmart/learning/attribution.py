@@ -30,7 +30,7 @@ cloudpickle.register_pickle_by_value(response_fit)
 
 # The response curves that are tried. A half-saturation of 1 is a platform's average week of spend on one SKU.
 CARRY_OVERS = (0.0, 0.3, 0.6)
-HALF_SATURATIONS = (0.25, 1.0, 4.0)
+HALF_SATURATIONS = (0.0625, 0.25, 1.0, 4.0)
 
 # After this many weeks the slowest carry-over has faded to under 5%, and a SKU counts as quiet again.
 MEMORY_WEEKS = 6
@@ -47,12 +47,13 @@ def weekly_spend(performance: DataFrame, campaigns: DataFrame) -> DataFrame:
     dated = performance.where(is_filled("platform") & F.col("performance_date").isNotNull() & (F.col("spend") > 0))
     weekly = (
         with_campaign(dated, campaigns, "product_sku", how="inner")
-        .groupBy("product_sku", monday_of("performance_date").alias("week"), folded("platform").alias("platform"), "currency")
-        .agg(F.sum("spend").cast("double").alias("spend"))
+        .withColumns({"week": monday_of("performance_date"), "platform": folded("platform")})
+        .groupBy(*_SKU_WEEK, "platform", "currency")
+        .agg(F.sum("spend").alias("spend"))
     )
     usual = weekly.groupBy("platform", "currency").agg(F.avg("spend").alias("usual"))
     compared = lookup(weekly, usual, ["platform", "currency"], match_nulls=True)
-    return compared.selectExpr(*_SKU_WEEK, "platform", "spend", "spend / usual AS effort")
+    return compared.selectExpr(*_SKU_WEEK, "platform", "spend", "double(spend) / usual AS effort")
 
 
 def advertising_pressure(spend: DataFrame) -> DataFrame:
@@ -60,7 +61,8 @@ def advertising_pressure(spend: DataFrame) -> DataFrame:
     return (
         spend.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(MEMORY_WEEKS))))
         .withColumn("carry_over", F.explode(F.lit(list(CARRY_OVERS))))
-        .groupBy("product_sku", F.date_add("week", F.col("age") * DAYS_PER_WEEK).alias("week"), "platform", "carry_over")
+        .withColumn("week", F.date_add("week", F.col("age") * DAYS_PER_WEEK))
+        .groupBy(*_SKU_WEEK, "platform", "carry_over")
         .agg(F.sum(F.col("effort") * F.pow("carry_over", "age")).alias("pressure"))
     )
 
@@ -84,7 +86,7 @@ def fit_responses(advertised: DataFrame, pressure: DataFrame) -> DataFrame:
     Spark reduces the weeks to the sums of a weighted regression, so a brand's solver gets a matrix of its platforms
     however much the brand sells.
     """
-    mixes = pressure.groupBy(*_SKU_WEEK, "carry_over").agg(F.collect_list(F.struct("platform", "pressure")).alias("mix"))
+    mixes = pressure.groupBy(*_SKU_WEEK, "carry_over").agg(F.expr("collect_list(struct(platform, pressure)) AS mix"))
     terms = (
         advertised.join(mixes, _SKU_WEEK)
         .withColumn("half_saturation", F.explode(F.lit(list(HALF_SATURATIONS))))
@@ -126,7 +128,7 @@ def attribute_sales(pos: DataFrame, products: DataFrame, performance: DataFrame,
     budgets = lookup(spend, brands, ["product_sku"], "inner").groupBy("brand_family", "platform")
     brand_units = sales.groupBy("brand_family").agg(F.sum("units").alias("brand_units"))
     return (
-        budgets.agg(F.sum("spend").alias("spend"))
+        budgets.agg(F.sum("spend").cast("double").alias("spend"))
         .join(fit_responses(baselines(sales), pressure), ["brand_family", "platform"], "left")
         .join(brand_units, "brand_family", "left")
         .withColumns({column: or_zero(column) for column in ("attributed_units", "brand_units")})
@@ -138,8 +140,8 @@ def marketing_sales_attribution(spark: SparkSession, location: str, settings: Se
     """Shop sales credited to each advertising platform, per brand; see `attribute_sales`."""
     models = Models(spark, location, settings)
     return attribute_sales(
-        models["stg_retail_pos"],
-        models["stg_products"],
+        models.upto("stg_retail_pos", "pos_units"),
+        models.upto("stg_products", "brand_family"),
         models["stg_marketing_performance"],
         models["stg_marketing_campaigns"],
     )

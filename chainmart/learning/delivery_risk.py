@@ -54,7 +54,7 @@ def train_risk_model(shipments: DataFrame, cutoff: date) -> PipelineModel:
     penalty = 1 / (PRIOR_VARIANCE * cases.agg(F.sum("count")).first()[0])
     return Pipeline(stages=[
         FeatureHasher(inputCols=list(TRAITS), outputCol="features", numFeatures=2**14),
-        LogisticRegression(weightCol="count", regParam=penalty, standardization=False, tol=1e-5),
+        LogisticRegression(weightCol="count", regParam=penalty, standardization=False, tol=1e-3),
     ]).fit(cases)
 
 
@@ -67,12 +67,11 @@ def score_shipments(shipments: DataFrame, model: PipelineModel) -> DataFrame:
 def late_delivery_risk(
     spark: SparkSession, location: str, output_dir: str | None = None, cutoff: date = date(2025, 7, 1)
 ) -> DataFrame:
-    """Train on the time before `cutoff`, store the model in the new folder `output_dir`, and score the later shipments."""
+    """Train on the time before `cutoff`, store the model in the new folder `output_dir`, and score later shipments."""
     models = Models(spark, location)
     judged = judge_lateness(models["fact_shipment_fulfillment"], models["dim_carriers"])
-    shipments = materialize(
-        judged.select("shipment_id", "carrier_id", "warehouse_id", "ship_date", "shipped_units", "delivered_ts", "was_late")
-    )
+    dispatch = ("shipment_id", "carrier_id", "warehouse_id", "ship_date", "shipped_units")
+    shipments = materialize(judged.select(*dispatch, "delivered_ts", "was_late"))
     model = train_risk_model(shipments, cutoff)
     model.save(output_dir or scratch_path(spark, "late-delivery-model"))
     scored = score_shipments(shipments.where(F.col("ship_date") >= cutoff), model)

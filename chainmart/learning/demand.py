@@ -14,7 +14,7 @@ from chainmart.session import materialize
 ACTIVE_DAYS = 56
 
 
-def forecast_demand(pos: DataFrame, cutoff: date, horizon_weeks: int = 4, half_life_weeks: float = 8.0) -> DataFrame:
+def forecast_demand(pos: DataFrame, cutoff: date, horizon_weeks: int = 4, half_life_weeks: float = 6.0) -> DataFrame:
     """Forecast each active retailer and SKU for `horizon_weeks` from `cutoff` on, from the weeks before it alone.
 
     A forecast is the pair's recent level times the seasonal index of the week of the year. The level is an average of
@@ -56,4 +56,4 @@ def forecast_demand(pos: DataFrame, cutoff: date, horizon_weeks: int = 4, half_l
 
 def pos_demand_forecast(spark: SparkSession, location: str, cutoff: date = date(2025, 11, 3)) -> DataFrame:
     """The next four weeks of shop sales from the Monday `cutoff`; see `forecast_demand`."""
-    return forecast_demand(Models(spark, location)["stg_retail_pos"], cutoff)
+    return forecast_demand(Models(spark, location).upto("stg_retail_pos", "pos_units"), cutoff)

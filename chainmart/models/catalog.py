@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +12,7 @@ from chainmart.models import staging_commercial as commercial
 from chainmart.models import staging_partners as partners
 from chainmart.models import staging_products as products
 from chainmart.models import staging_supply as supply
+from chainmart.models.pruning import blank_after, inputs_needed
 from chainmart.settings import YEAR_END_2025, Settings
 from chainmart.sources.extracts import Extracts
 from chainmart.sources.schemas import SOURCES
@@ -26,6 +27,7 @@ class Model:
 
     Attributes:
         reads: The sources and models that `define` takes, in the order of its arguments.
+        reads_upto: For inputs of which `define` uses only the leading columns, the last of those.
         tags: Labels to select the model by. Its layer serves as one too.
         settings: The fields of `Settings` that `define` takes as keyword arguments.
         also_needs: Models whose figures this one reproduces without reading them. They must be sound all the same.
@@ -36,6 +38,7 @@ class Model:
     layer: str
     define: Callable[..., DataFrame]
     reads: Sequence[str]
+    reads_upto: Mapping[str, str] = field(default_factory=dict)
     tags: Sequence[str] = ()
     settings: Sequence[str] = ()
     also_needs: Sequence[str] = ()
@@ -49,7 +52,7 @@ class Model:
     def parents(self) -> list[str]:
         return [name for name in (*self.reads, *self.also_needs) if name not in SOURCES]
 
-    def rows(self, inputs: Mapping[str, DataFrame] | Models, settings: Settings) -> DataFrame:
+    def rows(self, inputs: Mapping[str, DataFrame], settings: Settings) -> DataFrame:
         keywords = {name: getattr(settings, name) for name in self.settings}
         return self.define(*[inputs[name] for name in self.reads], **keywords)
 
@@ -99,12 +102,14 @@ _MODELS = (
     Model("dim_carriers", DIMENSION, dimensions.carrier_dimension,
           reads=["stg_carrier_performance"], tags=["carrier"]),
     Model("dim_dates", DIMENSION, dimensions.date_dimension,
-          reads=["stg_sales_orders", "stg_retail_pos"], tags=["date"]),
+          reads=["stg_sales_orders", "stg_retail_pos"], tags=["date"],
+          reads_upto={"stg_sales_orders": "order_date", "stg_retail_pos": "week_start_date"}),
 
     Model("fact_commercial_sales", OPERATIONAL, facts.commercial_sales,
           reads=["stg_sales_orders", "stg_retail_pos"], tags=["fact"], sorted_by=["transaction_date"]),
     Model("fact_inventory_position", OPERATIONAL, facts.inventory_position,
-          reads=["stg_inventory_snapshots", "fact_commercial_sales"], tags=["fact"], settings=["as_of"]),
+          reads=["stg_inventory_snapshots", "fact_commercial_sales"], tags=["fact"], settings=["as_of"],
+          reads_upto={"fact_commercial_sales": "units"}),
     Model("fact_shipment_fulfillment", OPERATIONAL, facts.shipment_fulfillment,
           reads=["stg_shipments", "stg_shipment_events"], tags=["fact"]),
     Model("fact_inbound_supply", OPERATIONAL, facts.inbound_supply,
@@ -114,6 +119,8 @@ _MODELS = (
     Model("mart_product_performance", OPERATIONAL, mart.product_performance,
           reads=["dim_products", "fact_commercial_sales", "stg_inventory_snapshots", "stg_shipments",
                  "stg_marketing_performance", "stg_marketing_campaigns"],
+          reads_upto={"fact_commercial_sales": "units", "stg_inventory_snapshots": "available_qty",
+                      "stg_shipments": "shipped_units"},
           also_needs=["fact_marketing_performance"], tags=["product"], settings=["latest_stock_only"]),
 )
 MODELS = {model.name: model for model in _MODELS}
@@ -123,9 +130,9 @@ def select_models(selection: Iterable[str]) -> set[str]:
     """The names of the models that have one of the given names, tags or layers."""
     selected = set()
     for label in selection:
-        matches = {model.name for model in _MODELS if label in (model.name, model.layer, *model.tags)}
+        matches = {model.name for model in MODELS.values() if label in (model.name, model.layer, *model.tags)}
         if not matches:
-            tags = sorted({tag for model in _MODELS for tag in (model.layer, *model.tags)})
+            tags = sorted({tag for model in MODELS.values() for tag in (model.layer, *model.tags)})
             raise ValueError(f"{label!r} is neither a model nor one of the tags {', '.join(tags)}.")
         selected |= matches
     return selected
@@ -134,10 +141,10 @@ def select_models(selection: Iterable[str]) -> set[str]:
 def with_upstream(names: Iterable[str]) -> list[Model]:
     """The named models and all that they depend on, parents first."""
     needed = set(names)
-    for model in reversed(_MODELS):
+    for model in reversed(MODELS.values()):
         if model.name in needed:
             needed.update(model.parents)
-    return [model for model in _MODELS if model.name in needed]
+    return [model for model in MODELS.values() if model.name in needed]
 
 
 class Models:
@@ -153,20 +160,33 @@ class Models:
         self.settings = settings
         self.warehouse = warehouse if last_run else None
         self.extracts = Extracts(spark, last_run["source_dir"] if last_run else location)
-        self._rows: dict[str, DataFrame] = {}
+        self._known: dict[tuple[str, str | None], DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
-        if name not in self._rows:
-            self._rows[name] = self._model_rows(MODELS[name]) if name in MODELS else self.extracts.read(name)
-        return self._rows[name]
+        return self._rows(name, None)
 
-    def _model_rows(self, model: Model) -> DataFrame:
-        if self.warehouse and (table := self.warehouse.table(model.layer, model.name)).latest():
-            return table.read()
-        return model.rows(self, self.settings)
+    def upto(self, name: str, last_column: str) -> DataFrame:
+        """A model's columns from the first to `last_column`. Over extracts this reads less than a select would."""
+        rows = self._rows(name, last_column)
+        return rows.selectExpr(*rows.columns[: rows.columns.index(last_column) + 1])
 
     def publish(self, *names: str) -> DataFrame:
         """Register the models as views of the session under their own names, and return the last one's rows."""
         for name in names:
             self[name].createOrReplaceTempView(name)
         return self[names[-1]]
+
+    def _rows(self, name: str, last_column: str | None) -> DataFrame:
+        """All columns of a model or source, of which those after `last_column`, if one is given, mean nothing."""
+        if (name, last_column) not in self._known:
+            self._known[name, last_column] = self._derive(name, last_column)
+        return self._known[name, last_column]
+
+    def _derive(self, name: str, last_column: str | None) -> DataFrame:
+        if name not in MODELS:
+            return blank_after(self[name], name, last_column) if last_column else self.extracts.read(name)
+        model = MODELS[name]
+        if self.warehouse and (table := self.warehouse.table(model.layer, name)).latest():
+            return table.read()
+        needed = {**model.reads_upto, **inputs_needed(name, model.reads[0], last_column)}
+        return model.rows({source: self._rows(source, needed.get(source)) for source in model.reads}, self.settings)

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chainmart.functions.calendar import days_from_sunday, week_from_first_monday
-from chainmart.operators.lookup import lookup
 from chainmart.operators.timeline import each_day
 
 PRODUCT_COLUMNS = (
@@ -15,7 +14,7 @@ PRODUCT_COLUMNS = (
 
 def product_dimension(products: DataFrame, hierarchy: DataFrame) -> DataFrame:
     """Staged products with their division. A SKU that repeats in the staged hierarchy repeats here."""
-    return lookup(products, hierarchy.select("product_sku", "division"), ["product_sku"]).select(*PRODUCT_COLUMNS)
+    return products.join(hierarchy.select("product_sku", "division"), "product_sku", "left").select(*PRODUCT_COLUMNS)
 
 
 def partner_dimension(staged: DataFrame) -> DataFrame:

@@ -71,4 +71,4 @@ def product_performance(
     """Every row of the product dimension with its all-time totals, 0 where it has none."""
     stock = latest_stock(snapshots) if latest_stock_only else snapshots
     totals = product_totals(sales, stock, shipments, performance, campaigns)
-    return lookup(products, totals, ["product_sku"]).select(*products.columns, *map(reported, TOTALS))
+    return products.join(totals, "product_sku", "left").select(*products.columns, *map(reported, TOTALS))

@@ -28,7 +28,8 @@ def stage_customers(
     """
     acceptable = _known_to_differ(["customer_name"], [excluded_customer_name])
     candidates = raw.where(acceptable) if rescue_excluded_customers else raw
-    chosen = keep_first(candidates, ["customer_id"], [F.asc("customer_name"), *map(F.desc, raw.columns)])
+    tie_breakers = [f"{column} DESC NULLS LAST" for column in raw.columns]
+    chosen = keep_first(candidates, ["customer_id"], ["customer_name NULLS FIRST", *tie_breakers])
     customers = conform(chosen.where(acceptable), taxonomy, channel=CHANNEL, region=REGION, country=COUNTRY)
     return customers.withColumn("tier", ascii_upper(without("tier", " ")))
 

@@ -33,7 +33,7 @@ def clean_products(raw: DataFrame, taxonomy: DataFrame) -> DataFrame:
 
 def stage_products(raw: DataFrame, taxonomy: DataFrame) -> DataFrame:
     """One row per standard SKU: its record with the latest update day."""
-    latest = keep_greatest(clean_products(raw, taxonomy), ["product_sku"], [F.col("updated_ts").cast("date"), "raw"])
+    latest = keep_greatest(clean_products(raw, taxonomy), ["product_sku"], ["date(updated_ts)", "raw"])
     return latest.drop("raw", "updated_ts")
 
 

@@ -1,10 +1,12 @@
 """The rules that map source spellings to standard values, and how to apply them."""
 
+from functools import lru_cache
 from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chainmart.operators.dedupe import keep_greatest
 from chainmart.operators.lookup import broadcast_if_small, lookup
 
 # The taxonomy's mapping types.
@@ -43,14 +45,20 @@ def conform(
             greatest mapped value, ``"distinct"`` gives a row per different mapped value and ``"all"`` a row per rule.
             The rules are thinned out before the join, so unwanted copies of a row are never made.
     """
-    mapped = F.coalesce("standard_value", "raw_value")
     for column, mapping_type in mapping_types.items():
-        rules, spelling = rules_of(taxonomy, mapping_type), F.col("raw_value").alias(column)
-        if several_rules == "greatest":
-            rules = rules.groupBy(spelling).agg(F.max(mapped).alias("_mapped"))
-        else:
-            rules = rules.select(spelling, mapped.alias("_mapped"))
-            rules = rules.distinct() if several_rules == "distinct" else rules
-        rows = lookup(rows, broadcast_if_small(rules), [column])
-        rows = rows.withColumn(column, F.coalesce("_mapped", column)).drop("_mapped")
-    return rows
+        rows = lookup(rows, _mapping(taxonomy, mapping_type, several_rules, column), [column])
+    mapped = {column: F.expr(f"coalesce(_mapped_{column}, {column})") for column in mapping_types}
+    return rows.withColumns(mapped).drop(*[f"_mapped_{column}" for column in mapping_types])
+
+
+@lru_cache(maxsize=32)
+def _mapping(taxonomy: DataFrame, mapping_type: str, several_rules: str, column: str) -> DataFrame:
+    """The rules to join `column` to. Their plan is remembered, so that models and micro-batches measure them once."""
+    rules = rules_of(taxonomy, mapping_type).selectExpr(
+        f"raw_value AS {column}", f"coalesce(standard_value, raw_value) AS _mapped_{column}"
+    )
+    if several_rules == "greatest":
+        rules = keep_greatest(rules, [column], [f"_mapped_{column}"])
+    elif several_rules == "distinct":
+        rules = rules.distinct()
+    return broadcast_if_small(rules)

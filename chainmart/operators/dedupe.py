@@ -2,28 +2,27 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from chainmart.functions.parsing import read_date
 
 
-def keep_first(rows: DataFrame, keys: Sequence[Column | str], order: Sequence[Column | str]) -> DataFrame:
-    """The first row of each key in the given sort order. Nulls in a key group like any other value.
+def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The first row of each key by the SQL sort terms in `order`. Nulls in a key group like any other value.
 
     Spark applies the limit before the shuffle as well as after it, so each input partition sends at most one row per
     key, however often the key repeats.
     """
-    position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn("_position", position).where("_position = 1").drop("_position")
+    position = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)})"
+    return rows.selectExpr("*", f"{position} AS _position").where("_position = 1").drop("_position")
 
 
-def keep_greatest(rows: DataFrame, keys: Sequence[Column | str], by: Sequence[Column | str]) -> DataFrame:
-    """The row of each key whose `by` values are greatest, compared left to right with null lowest.
+def keep_greatest(rows: DataFrame, keys: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """The row of each key for which the SQL expressions `by` are greatest, compared left to right with null lowest.
 
     The choice is repeatable as long as rows that tie on `by` are interchangeable.
     """
-    return keep_first(rows, keys, [F.desc(term) for term in by])
+    return keep_first(rows, keys, [f"{term} DESC NULLS LAST" for term in by])
 
 
 def keep_latest_version(raw: DataFrame, keys: Sequence[str], dated_by: str, *, as_date: bool = False) -> DataFrame:
@@ -32,4 +31,6 @@ def keep_latest_version(raw: DataFrame, keys: Sequence[str], dated_by: str, *, a
     Ties go to the greatest whole row, so neither the order of the input nor repeats in it change the result.
     """
     tie_breakers = [column for column in raw.columns if column not in keys]
-    return keep_greatest(raw, keys, [read_date(dated_by) if as_date else dated_by, *tie_breakers])
+    if as_date:
+        return keep_greatest(raw.withColumn("_day", read_date(dated_by)), keys, ["_day", *tie_breakers]).drop("_day")
+    return keep_greatest(raw, keys, [dated_by, *tie_breakers])

@@ -21,7 +21,9 @@ def find_roots(forest: DataFrame, subtree_sum: str | None = None) -> DataFrame:
     """
     sums = [subtree_sum] if subtree_sum else []
     reach = 1
-    state = materialize(forest.selectExpr("node", "coalesce(parent, node) AS root", "int(parent IS NOT NULL) AS depth", *sums))
+    state = materialize(
+        forest.selectExpr("node", "coalesce(parent, node) AS root", "int(parent IS NOT NULL) AS depth", *sums)
+    )
     climbing, climbing_before = state.where(F.col("depth") == reach).count(), None
     # Depths have no gaps, so once a pass brings no node to its root, all that still climb are caught in loops.
     while climbing not in (0, climbing_before):

@@ -23,10 +23,10 @@ def lookup(
     other than the keys.
     """
     renamed = {key: f"_lookup_{key}" for key in keys}
+    conditions = [f"`{key}` <=> `{other}`" for key, other in renamed.items()]
     if not match_nulls:
-        table = table.where(" AND ".join(f"`{key}` IS NOT NULL" for key in keys))
-    same_key = F.expr(" AND ".join(f"`{key}` <=> `{other}`" for key, other in renamed.items()))
-    return rows.join(table.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
+        conditions += [f"`{column}` IS NOT NULL" for column in (*keys, *renamed.values())]
+    return rows.join(table.withColumnsRenamed(renamed), F.expr(" AND ".join(conditions)), how).drop(*renamed.values())
 
 
 def broadcast_if_small(text_table: DataFrame) -> DataFrame:

@@ -1,4 +1,9 @@
-"""Upsert into a stored table at a cost that follows the size of the change."""
+"""Change some keys of a stored table at a cost that follows the size of the change.
+
+Only the key columns of the table are scanned, and only the files that hold a changed key are rewritten. Their other
+rows are written apart from the changed ones, so rows that have stopped changing aren't carried along batch after batch.
+Nulls in a key match each other.
+"""
 
 from __future__ import annotations
 
@@ -10,7 +15,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chainmart.operators.lookup import lookup
-from chainmart.operators.stacking import stack
 from chainmart.sources.tables import Table, Version
 
 
@@ -20,48 +24,47 @@ def merge(
     """Merge `changes` into `table` as one new version.
 
     Args:
-        changes: Rows with the table's columns. They are read more than once and must be the same each time.
+        changes: Rows to merge in. They are read more than once and must be the same each time.
         keys: What makes a changed row and a stored one the same. The table's partition columns must follow from them.
-        combine: Reduces the stored and changed rows of each key to what should be stored.
+        combine: Reduces the stored and changed rows of each key to what should be stored. It may add columns that it
+            derives from the others.
     """
     changed_keys = changes.select(*dict.fromkeys([*keys, *table.partition_by])).distinct()
-    return replace_keys(table, changed_keys, lambda stored: combine(stack([changes, *stored])), **notes)
-
+    touched = _files_holding(table, changed_keys)
+    if touched:
+        changes = changes.unionByName(_rows_in(table, touched, changed_keys, "left_semi"), allowMissingColumns=True)
+    return _rewrite(table, touched, changed_keys, combine(changes), notes)
 
-def replace_keys(
-    table: Table, keys: DataFrame, replacement: Callable[[list[DataFrame]], DataFrame], **notes: Any
-) -> Version:
-    """Replace the stored rows that have one of `keys`, as one new version. Nulls in a key match each other.
 
-    `replacement` is given those rows, in a list that is empty if there are none, and returns what to store instead.
-    If the table is partitioned, `keys` includes its partition columns.
+def replace_keys(table: Table, keys: DataFrame, rows: DataFrame, **notes: Any) -> Version:
+    """Store `rows` in place of all stored rows that have one of `keys`, which include the table's partition columns."""
+    return _rewrite(table, _files_holding(table, keys), keys, rows, notes)
 
-    Only the key columns of the table are scanned, and only the files that hold one of the keys are rewritten. Their
-    other rows are copied to files of their own, so rows that have stopped changing aren't carried along batch after
-    batch.
-    """
-    current = table.latest()
-    touched = _files_holding(table, keys) if current else set()
-    if not touched:
-        return table.append(replacement([]), **notes)
 
-    stored = table.read(replace(current, paths=sorted(touched)))
-    replaced = lookup(stored, keys, keys.columns, "left_semi", match_nulls=True)
-    bystanders = lookup(stored, keys, keys.columns, "left_anti", match_nulls=True)
-    untouched = [file for file in table.files() if file not in touched]
-    return table.publish(table.draft(bystanders.unionByName(replacement([replaced])), keep=untouched), **notes)
+def in_same_partitions(stored: DataFrame, batch: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """The rows of `stored` in the partitions that `batch` has rows for, as a filter that skips the other folders."""
+    for column in partition_by:
+        values = [value for (value,) in batch.select(column).distinct().collect()]
+        wanted = F.col(column).isin([value for value in values if value is not None])
+        stored = stored.where(wanted | F.col(column).isNull() if None in values else wanted)
+    return stored
 
 
 def _files_holding(table: Table, keys: DataFrame) -> set[str]:
+    if table.latest() is None:
+        return set()
     candidates = in_same_partitions(table.read(file_column="_file"), keys, table.partition_by)
     hits = lookup(candidates, keys, keys.columns, "left_semi", match_nulls=True)
     return {file for (file,) in hits.select("_file").distinct().collect()}
 
 
-def in_same_partitions(stored: DataFrame, batch: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-    """The rows of `stored` in the partitions that `batch` has rows for, as a filter that skips the other folders."""
-    for column in partition_by:
-        values = [value for (value,) in batch.select(column).distinct().collect()]
-        wanted = F.col(column).isin([value for value in values if value is not None])
-        stored = stored.where(wanted | F.col(column).isNull() if None in values else wanted)
-    return stored
+def _rows_in(table: Table, files: set[str], keys: DataFrame, how: str) -> DataFrame:
+    return lookup(table.read(replace(table.latest(), paths=sorted(files))), keys, keys.columns, how, match_nulls=True)
+
+
+def _rewrite(table: Table, touched: set[str], keys: DataFrame, rows: DataFrame, notes: dict) -> Version:
+    if not touched:
+        return table.append(rows, **notes)
+    bystanders = _rows_in(table, touched, keys, "left_anti")
+    untouched = [file for file in table.files() if file not in touched]
+    return table.publish(table.draft(bystanders.unionByName(rows), keep=untouched), **notes)

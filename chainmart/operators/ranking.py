@@ -6,31 +6,34 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chainmart.operators.lookup import lookup
-from chainmart.operators.stacking import cells
+from chainmart.operators.stacking import stack
 from chainmart.session import materialize
 
 
 def with_ranks(rows: DataFrame, ranks: Mapping[str, str]) -> DataFrame:
-    """Add ranks by descending value. `ranks` maps each new column to the numeric column that it ranks.
+    """Add ranks by descending value. `ranks` maps each new column to the column that it ranks.
 
     A rank is 1 plus the number of rows with a strictly greater value, so ties share a rank and leave a gap. A null
     value has a null rank. Equal values are counted first, so a value that most rows share is a single row. The
     distinct values are then split into ranges that are ranked in parallel and shifted by the sizes of the ranges above.
     """
     rows = materialize(rows)
-    counts = cells(rows, list(ranks.values())).dropna(subset="value").groupBy("column_name", "value").count()
+    columns = list(dict.fromkeys(ranks.values()))
+    # Each value stays in a column of its own type; a common type could round different values into a tie.
+    values = stack(rows.selectExpr(f"'{rank}' AS _rank", column).dropna() for rank, column in ranks.items())
+    counts = values.groupBy("_rank", *columns).agg(F.count("*").alias("_rows"))
     # The range bounds come from a sample, so they are pinned down before two steps rely on them.
-    ranges = materialize(counts.repartitionByRange("column_name", "value").withColumn("range", F.spark_partition_id()))
+    ranges = materialize(counts.repartitionByRange("_rank", *columns).withColumn("_range", F.spark_partition_id()))
 
-    sizes = ranges.groupBy("column_name", "range").agg(F.sum("count").alias("size"))
-    from_top = Window.partitionBy("column_name").orderBy(F.desc("range"))
-    offsets = sizes.select("column_name", "range", (F.sum("size").over(from_top) - F.col("size")).alias("above"))
+    sizes = ranges.groupBy("_rank", "_range").agg(F.sum("_rows").alias("_rows"))
+    from_top = Window.partitionBy("_rank").orderBy(F.desc("_range"))
+    offsets = sizes.select("_rank", "_range", (F.sum("_rows").over(from_top) - F.col("_rows")).alias("_above"))
 
-    within_range = Window.partitionBy("column_name", "range").orderBy(F.desc("value"))
-    local = ranges.withColumn("above_in_range", F.sum("count").over(within_range) - F.col("count"))
-    ranked = local.join(offsets, ["column_name", "range"])
+    within_range = Window.partitionBy("_rank", "_range").orderBy(*map(F.desc, columns))
+    local = ranges.withColumn("_ahead", F.sum("_rows").over(within_range) - F.col("_rows"))
+    ranked = local.join(offsets, ["_rank", "_range"])
 
     for rank, column in ranks.items():
-        of_column = ranked.where(F.col("column_name") == column)
-        rows = lookup(rows, of_column.selectExpr(f"value AS {column}", f"1 + above + above_in_range AS {rank}"), [column])
+        by_value = ranked.where(F.col("_rank") == rank).selectExpr(column, f"1 + _above + _ahead AS {rank}")
+        rows = lookup(rows, by_value, [column])
     return rows

@@ -20,8 +20,9 @@ def one_edit_apart(texts: DataFrame, group: str, text: str) -> DataFrame:
     head, tail = "substring(text, 1, cut - 1)", "substring(text, cut + 1)"
     cuts = named.where("text != ''").withColumn("cut", F.explode(F.sequence(F.lit(1), F.length("text"))))
 
-    holes = cuts.selectExpr(f"xxhash64({group}, cut, {head}, {tail}) AS hole", "id")
-    replacements = holes.toDF("hole", "id_a").join(holes.toDF("hole", "id_b").hint("merge"), "hole").where("id_a < id_b")
+    # Spark sizes the cuts like the texts they came from and might broadcast them; the hint rules that out.
+    holes = cuts.selectExpr(f"xxhash64({group}, cut, {head}, {tail}) AS hole", "id").hint("merge")
+    replacements = holes.toDF("hole", "id_a").join(holes.toDF("hole", "id_b"), "hole").where("id_a < id_b")
     shortened = cuts.selectExpr(f"xxhash64({group}, concat({head}, {tail})) AS id_a", "id AS id_b")
 
     candidates = replacements.drop("hole").unionByName(shortened)

@@ -54,7 +54,7 @@ def periods_to_changes(periods: DataFrame, key: str, start: str, end: str, value
         .where(F.col(start) < F.col("_after"))
     )
     # The winner can change only on a day when some period starts or has just ended.
-    turning_days = distinct.groupBy(key).agg(F.array_union(F.collect_set(start), F.collect_set("_after")).alias("_days"))
+    turning_days = distinct.groupBy(key).agg(F.expr(f"array_union(collect_set({start}), collect_set(_after)) AS _days"))
     own_days = F.filter("_days", lambda candidate: candidate.between(F.col(start), F.col("_after")))
     claims = lookup(distinct, turning_days, [key], "inner").withColumn(day, F.explode(own_days))
     claim = F.when(F.col(day) < F.col("_after"), F.struct(start, value))

@@ -55,7 +55,8 @@ def plain_sql(name: str) -> str:
 def self_contained(query: str) -> str:
     """A query with the statements that it reads, and the macros that it calls, written out."""
     steps = ",\n".join(f"{name} AS (\n{statements()[name]})" for name in _statements_read(query))
-    return _MACRO_CALL.sub(lambda call: f"({MACROS[call[1]].replace('$x', call[2])})", f"WITH {steps}\n{query}")
+    whole = f"WITH {steps}\n{query}" if steps else query
+    return _MACRO_CALL.sub(lambda call: f"({MACROS[call[1]].replace('$x', call[2])})", whole)
 
 
 def _statements_read(query: str) -> list[str]:

@@ -5,14 +5,14 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterable, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from chainmart.models.catalog import MODELS, Model, select_models, with_upstream
-from chainmart.quality.report import CheckResult, find_violations, run_checks
+from chainmart.quality.report import CheckResult, find_violations, store_report
 from chainmart.quality.rules import CHECKS, Check, select_checks
-from chainmart.session import submit, summary_table
+from chainmart.session import materialize, read_together, submit, summary_table
 from chainmart.settings import Settings
 from chainmart.sources.extracts import Extracts
 from chainmart.sources.warehouse import Warehouse
@@ -35,8 +35,11 @@ class Outcome:
 
     status: str
     rows: DataFrame | None = None
-    row_count: int | None = None
+    version: int | None = None
     built_in_run: int | None = None
+    row_count: int | None = None
+    checks: Sequence[Check] = ()
+    violations: DataFrame | None = None
 
 
 @dataclass(frozen=True)
@@ -94,9 +97,9 @@ def build(
         select: Names, tags or layers of the models to build, together with all they depend on. By default, all.
         fail_on: Patterns of the checks that fail rather than warn. A model that breaks one is not published and all
             that is built on it is skipped; the other models are finished.
-        resume: Continue the latest build, keeping the models that it completed. It must have had the same
-            `source_dir`, `settings` and `fail_on`.
-        report: Run all checks of the built models at the end and store their report.
+        resume: Continue the latest build, keeping each model that it completed unless the extracts, parents,
+            settings or failing checks behind that model have changed since.
+        report: Run all checks of the built models and store their report. If false, only those in `fail_on` are run.
     """
     settings = settings or Settings()
     selected = set(MODELS) if select is None else select_models(select)
@@ -106,14 +109,16 @@ def build(
     extracts.verify(source for model in models for source in model.sources)
 
     warehouse = Warehouse(spark, output_dir)
-    arguments = {
-        "source_dir": str(source_dir),
-        "settings": settings.to_json(),
-        "fail_on": sorted(check.id for check in failing),
-    }
-    run, first_run = _start_run(warehouse, arguments, resume)
-    outcomes = _Run(warehouse, extracts, settings, failing, run, first_run).store_all(models)
-    result = BuildResult(warehouse, run, selected, outcomes, _check(warehouse, outcomes, failing) if report else [])
+    last = warehouse.last_run()
+    run = last["run"] + 1 if last else 1
+    first_run = last["first_run"] if last and resume else run
+    warehouse.start_run(run, first_run=first_run, source_dir=extracts.path, settings=settings.to_dict())
+
+    outcomes = _Run(warehouse, extracts, settings, failing, run, first_run).execute(models, inspect=report)
+    checks = [check for outcome in outcomes.values() for check in outcome.checks]
+    found = [outcome.violations for outcome in outcomes.values() if outcome.checks]
+    results = store_report(warehouse, checks, read_together(found), failing) if checks else []
+    result = BuildResult(warehouse, run, selected, outcomes, results)
     warehouse.finish_run(run, result.status, models={name: outcome.status for name, outcome in outcomes.items()})
     return result
 
@@ -128,20 +133,10 @@ def _models_needed(selected: set[str], failing: Sequence[Check]) -> list[Model]:
     return with_upstream(selected.union(*[_prerequisites(model, failing) for model in with_upstream(selected)]))
 
 
-def _start_run(warehouse: Warehouse, arguments: Mapping[str, object], resume: bool) -> tuple[int, int]:
-    """Record a new run. Returns its number and that of the run which began the build it belongs to."""
-    last = warehouse.last_run()
-    run = first_run = last["run"] + 1 if last else 1
-    if resume and last:
-        if changed := {name: last[name] for name, value in arguments.items() if last[name] != value}:
-            raise ValueError(f"Run {last['run']} can only be resumed with its own arguments: {changed}")
-        first_run = last["first_run"]
-    warehouse.start_run(run, first_run=first_run, **arguments)
-    return run, first_run
-
-
 @dataclass(frozen=True)
 class _Run:
+    """Run `number` of the build that began with `first_run`."""
+
     warehouse: Warehouse
     extracts: Extracts
     settings: Settings
@@ -149,59 +144,69 @@ class _Run:
     number: int
     first_run: int
 
-    def store_all(self, models: Sequence[Model]) -> dict[str, Outcome]:
-        pending: dict[str, Future[Outcome]] = {}
-        with ThreadPoolExecutor(max_workers=len(MODELS)) as pool:
+    def execute(self, models: Sequence[Model], inspect: bool) -> dict[str, Outcome]:
+        """Store and inspect the models. Each step has a thread that waits for the steps it needs, then runs its job."""
+        spark = self.warehouse.spark
+        stored: dict[str, Future[Outcome]] = {}
+        with ThreadPoolExecutor(max_workers=2 * len(MODELS)) as pool:
             for model in models:
-                awaited = {name: pending[name] for name in _prerequisites(model, self.failing)}
-                pending[model.name] = submit(self.warehouse.spark, pool, self._store_when_ready, model, awaited)
-        return {name: outcome.result() for name, outcome in pending.items()}
+                stored[model.name] = submit(spark, pool, self._store_when_ready, model, stored)
+            checks = list(CHECKS.values()) if inspect else self.failing
+            inspected = {name: submit(spark, pool, self._inspect_when_ready, name, checks, stored) for name in stored}
+        return {name: outcome.result() for name, outcome in inspected.items()}
 
-    def _store_when_ready(self, model: Model, awaited: Mapping[str, Future[Outcome]]) -> Outcome:
-        ready = {name: outcome.result() for name, outcome in awaited.items()}
+    def _store_when_ready(self, model: Model, stored: Mapping[str, Future[Outcome]]) -> Outcome:
+        ready = {name: stored[name].result() for name in _prerequisites(model, self.failing)}
         if any(ready[parent].status != PASSED for parent in model.parents):
-            outcome = Outcome(SKIPPED)
-        else:
-            outcome = self._store(model, _rows_of(ready))
-        if outcome.status == PASSED:
-            outcome.rows.createOrReplaceTempView(model.name)
-        log.info("%s: %s, %s rows", model.name, outcome.status, outcome.row_count or "no")
-        return outcome
-
-    def _store(self, model: Model, inputs: Mapping[str, DataFrame]) -> Outcome:
+            return Outcome(SKIPPED)
         table = self.warehouse.table(model.layer, model.name)
-        if (notes := table.notes()).get("run", 0) >= self.first_run:
-            return Outcome(PASSED, table.read(), notes["row_count"], notes["run"])
+        basis = self._basis(model, ready)
+        if (latest := table.latest()) and latest.notes["run"] >= self.first_run and latest.notes["basis"] == basis:
+            return Outcome(PASSED, table.read(latest), latest.number, latest.notes["run"])
 
-        sources = {source: self.extracts.read(source) for source in model.sources}
-        rows = model.rows({**inputs, **sources}, self.settings)
+        available = {name: outcome.rows for name, outcome in ready.items() if outcome.status != SKIPPED}
+        rows = model.rows(available | {source: self.extracts.read(source) for source in model.sources}, self.settings)
         draft = table.draft(rows.sortWithinPartitions(*model.sorted_by) if model.sorted_by else rows)
-        stored = table.read(draft)
-        row_count = stored.count()
+        available[model.name] = table.read(draft)
 
-        available = {**inputs, model.name: stored}
-        gates = [check for check in self.failing if check.model == model.name and available.keys() >= {*check.reads}]
+        gates = _runnable(self.failing, model.name, available)
         if gates and find_violations(available, gates).count():
-            return Outcome(FAILED, stored, row_count, self.number)
-        table.publish(draft, run=self.number, row_count=row_count)
-        return Outcome(PASSED, stored, row_count, self.number)
-
-
-def _rows_of(outcomes: Mapping[str, Outcome]) -> dict[str, DataFrame]:
-    return {name: outcome.rows for name, outcome in outcomes.items() if outcome.status != SKIPPED}
-
-
-def _check(warehouse: Warehouse, outcomes: Mapping[str, Outcome], failing: Sequence[Check]) -> list[CheckResult]:
-    """Run the checks of the models that were built. One that needs a model that was never stored is left out."""
-    available = _rows_of(outcomes)
-    checks = [check for check in CHECKS.values() if check.model in available]
-    for name in {name for check in checks for name in check.reads} - available.keys():
-        if (table := warehouse.table(MODELS[name].layer, name)).latest():
-            available[name] = table.read()
-    runnable = [check for check in checks if available.keys() >= {*check.reads}]
-    results = run_checks(available, runnable, warehouse, failing)
-    for result in results:
-        if result.violations:
-            level = logging.ERROR if result.status == "fail" else logging.WARNING
-            log.log(level, "%s: %s has %d violations", result.model, result.check_name, result.violations)
-    return results
+            return Outcome(FAILED, available[model.name], draft.number, self.number)
+        table.publish(draft, run=self.number, basis=basis)
+        return Outcome(PASSED, available[model.name], draft.number, self.number)
+
+    def _basis(self, model: Model, ready: Mapping[str, Outcome]) -> dict:
+        """All that a model's stored rows, and their having passed, depend on."""
+        return {
+            "sources": {source: self.extracts.fingerprint(source) for source in model.sources},
+            "parents": {parent: ready[parent].version for parent in model.parents},
+            "settings": {name: self.settings.to_dict()[name] for name in model.settings},
+            "failing_checks": sorted(check.name for check in self.failing if check.model == model.name),
+        }
+
+    def _inspect_when_ready(self, name: str, checks: Sequence[Check], stored: Mapping[str, Future[Outcome]]) -> Outcome:
+        """Count a model's rows and find its violations, while the models built on it are already under way."""
+        outcome = stored[name].result()
+        log.info("%s: %s", name, outcome.status)
+        if outcome.status == SKIPPED:
+            return outcome
+        if outcome.status == PASSED:
+            outcome.rows.createOrReplaceTempView(name)
+
+        needed = {other for check in checks if check.model == name for other in check.reads}
+        available = {other: rows for other in needed if (rows := self._newest_rows(other, stored)) is not None}
+        runnable = _runnable(checks, name, available)
+        violations = materialize(find_violations(available, runnable)) if runnable else None
+        return replace(outcome, row_count=outcome.rows.count(), checks=runnable, violations=violations)
+
+    def _newest_rows(self, name: str, stored: Mapping[str, Future[Outcome]]) -> DataFrame | None:
+        """A model's rows from this run, or from an earlier one if this run doesn't cover it; None if there are none."""
+        if name in stored:
+            return stored[name].result().rows
+        table = self.warehouse.table(MODELS[name].layer, name)
+        return table.read() if table.latest() else None
+
+
+def _runnable(checks: Iterable[Check], model: str, available: Mapping[str, DataFrame]) -> list[Check]:
+    """The checks of a model, without those that compare it with a model that isn't there."""
+    return [check for check in checks if check.model == model and all(name in available for name in check.reads)]

@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 
 from chainmart.models.catalog import Models
 from chainmart.plans.build import build
-from chainmart.quality.report import report_table, run_checks
+from chainmart.quality.report import REPORT, VIOLATIONS, report_table, run_checks
 from chainmart.quality.rules import CHECKS
 from chainmart.session import scratch_path
 from chainmart.settings import YEAR_END_2025, Settings
-from chainmart.sources.warehouse import Warehouse
+from chainmart.sources.warehouse import QUALITY, Warehouse
 
 
 def build_all_models(
@@ -65,8 +65,12 @@ def run_all_checks(
     don't each compute it again.
     """
     models = Models(spark, location, settings)
-    if models.warehouse is None:
-        built = build(spark, location, scratch_path(spark, "warehouse"), settings, report=False)
-        models = Models(spark, built.warehouse.path, settings)
-    warehouse = Warehouse(spark, output_dir) if output_dir else models.warehouse
-    return report_table(spark, run_checks(models, list(CHECKS.values()), warehouse))
+    destination = Warehouse(spark, output_dir) if output_dir else models.warehouse
+    if models.warehouse:
+        return report_table(spark, run_checks(models, list(CHECKS.values()), destination))
+
+    built = build(spark, location, scratch_path(spark, "warehouse"), settings)
+    if destination:
+        for name in (VIOLATIONS, REPORT):
+            destination.table(QUALITY, name).overwrite(built.warehouse.read(name))
+    return report_table(spark, built.checks)

@@ -52,7 +52,7 @@ INTENDED_KEYS = {
     "shipment_events_raw": ("shipment_id", "event_timestamp"),
 }
 
-# The model in which each kind of id is at home, and the ids that each staged fact refers to.
+# The model in which each kind of id is at home, and the ids that each staged fact refers to, in its column order.
 HOME_OF = {
     "product_sku": "stg_products",
     "customer_id": "dim_customers",
@@ -64,11 +64,11 @@ HOME_OF = {
     "campaign_id": "stg_marketing_campaigns",
 }
 REFERENCES = {
-    "stg_sales_orders": ("product_sku", "customer_id"),
+    "stg_sales_orders": ("customer_id", "product_sku"),
     "stg_retail_pos": ("product_sku",),
-    "stg_inventory_snapshots": ("product_sku", "warehouse_id"),
-    "stg_purchase_orders": ("product_sku", "warehouse_id", "supplier_id"),
-    "stg_shipments": ("product_sku", "customer_id", "warehouse_id", "carrier_id", "order_id"),
+    "stg_inventory_snapshots": ("warehouse_id", "product_sku"),
+    "stg_purchase_orders": ("supplier_id", "product_sku", "warehouse_id"),
+    "stg_shipments": ("order_id", "customer_id", "product_sku", "warehouse_id", "carrier_id"),
     "stg_shipment_events": ("shipment_id",),
     "stg_marketing_campaigns": ("product_sku",),
     "stg_marketing_performance": ("campaign_id",),
@@ -159,7 +159,11 @@ def audit_duplicate_keys(spark: SparkSession, location: str) -> DataFrame:
 def audit_orphan_references(spark: SparkSession, location: str, settings: Settings = YEAR_END_2025) -> DataFrame:
     """Ids that staged facts use but their master data or parent table lacks, with the number of rows affected."""
     models = Models(spark, location, settings)
-    used = stack(cells(models[model], columns, model=model) for model, columns in REFERENCES.items())
-    known = stack(cells(models[model], [column]) for column, model in HOME_OF.items()).distinct()
+    # A model that both refers and is referred to is read once, up to its last id.
+    last_id = {model: column for column, model in HOME_OF.items()}
+    last_id |= {model: ids[-1] for model, ids in REFERENCES.items()}
+    rows = {model: models.upto(model, column) for model, column in last_id.items()}
+    used = stack(cells(rows[model], columns, model=model) for model, columns in REFERENCES.items())
+    known = stack(cells(rows[model], [column]) for column, model in HOME_OF.items()).distinct()
     missing = _count_rows(used.dropna(subset="value")).join(known, ["column_name", "value"], "left_anti")
     return missing.selectExpr("model", "column_name", "value AS missing_value", "row_count")

@@ -21,7 +21,7 @@ def check_not_null(spark: SparkSession, location: str, settings: Settings = YEAR
     models = Models(spark, location, settings)
     counts = []
     for model, columns in REQUIRED_COLUMNS.items():
-        nulls = models[model].selectExpr(*[f"count_if({column} IS NULL) AS {column}" for column in columns])
+        nulls = models.upto(model, columns[-1]).selectExpr(*[f"count_if({name} IS NULL) AS {name}" for name in columns])
         counts.append(cells(nulls, columns, model=model))
     return stack(counts).withColumnRenamed("value", "null_rows")
 
@@ -30,7 +30,9 @@ def check_unique_keys(spark: SparkSession, location: str, settings: Settings = Y
     """Values that occur more than once in a column that should identify a model's rows."""
     models = Models(spark, location, settings)
     keys = stack(
-        models[model].selectExpr(f"'{model}' AS model", f"'{column}' AS column_name", f"string({column}) AS key_value")
+        models.upto(model, column).selectExpr(
+            f"'{model}' AS model", f"'{column}' AS column_name", f"string({column}) AS key_value"
+        )
         for model, column in UNIQUE_COLUMNS.items()
     )
     return repeated(keys.dropna(subset="key_value"))
@@ -40,7 +42,7 @@ def check_composite_grain(spark: SparkSession, location: str, settings: Settings
     """Compound keys that occur more than once in staged point-of-sale weeks or advertising days."""
     models = Models(spark, location, settings)
     keys = stack(
-        models[model].select(F.lit(model), *columns).toDF("model", "owner_id", "grain_date", "detail")
+        models.upto(model, columns[-1]).select(F.lit(model), *columns).toDF("model", "owner_id", "grain_date", "detail")
         for model, columns in COMPOSITE_GRAINS.items()
     )
     return repeated(keys)
@@ -125,4 +127,10 @@ def check_fulfillment_durations(spark: SparkSession, location: str, settings: Se
 
 def check_product_cross_domain(spark: SparkSession, location: str, settings: Settings = YEAR_END_2025) -> DataFrame:
     """Products in the mart that never sold or were never stocked."""
-    return CHECKS["mart_product_performance.cross_domain_orphan"].violations(Models(spark, location, settings))
+    models = Models(spark, location, settings)
+    # Both facts are read as far as the mart reads them, so that their staging is shared with it.
+    return CHECKS["mart_product_performance.cross_domain_orphan"].violations({
+        "mart_product_performance": models["mart_product_performance"],
+        "fact_commercial_sales": models.upto("fact_commercial_sales", "units"),
+        "fact_inventory_position": models.upto("fact_inventory_position", "available_qty"),
+    })

@@ -12,6 +12,8 @@ from chainmart.session import materialize
 # What two spellings of a name may differ in and still count as equal, besides ASCII case.
 PUNCTUATION = " -.,"
 
+BLOCK_RECORDS = 200
+
 
 def similar_partners(partners: DataFrame) -> DataFrame:
     """Each pair of partner records of one type whose plain names are equal or one typing error apart.
@@ -34,10 +36,21 @@ def similar_partners(partners: DataFrame) -> DataFrame:
     shared = names.where("count > 1").selectExpr("partner_type", "plain AS text_a", "plain AS text_b", "0 AS distance")
     matches = one_edit_apart(names, "partner_type", "plain").withColumn("distance", F.lit(1)).unionByName(shared)
 
-    halves = lookup(records.toDF("partner_type", "text_a", "a"), matches, ["partner_type", "text_a"], "inner")
-    # The findings for a name that many records share outnumber the records, so they are dealt out over all tasks.
-    halves = halves.repartition(int(partners.sparkSession.conf.get("spark.sql.shuffle.partitions")), "a")
-    pairs = lookup(halves, records.toDF("partner_type", "text_b", "b"), ["partner_type", "text_b"], "inner")
+    # The findings for a name that many records share outnumber those records, so its records are split into blocks
+    # that different tasks pair up.
+    crowded = names.where(F.col("count") > BLOCK_RECORDS).selectExpr(
+        "partner_type", "plain AS text_b", f"ceil(count / {BLOCK_RECORDS}) AS blocks"
+    )
+    blocks = F.coalesce("blocks", F.lit(1))
+    matches = lookup(matches, crowded, ["partner_type", "text_b"])
+    side_a = lookup(records.toDF("partner_type", "text_a", "a"), matches, ["partner_type", "text_a"], "inner")
+    side_b = lookup(records.toDF("partner_type", "text_b", "b"), crowded, ["partner_type", "text_b"])
+    pairs = lookup(
+        side_a.withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1))).drop("blocks"),
+        side_b.withColumn("block", F.pmod(F.xxhash64("b"), blocks)).hint("merge"),
+        ["partner_type", "text_b", "block"],
+        "inner",
+    )
     return pairs.where("distance = 1 OR a < b").selectExpr(
         "partner_type",
         "least(a, b).id AS id_a",

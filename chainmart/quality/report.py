@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections import defaultdict
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import astuple, dataclass
@@ -12,10 +13,12 @@ from pyspark.sql import functions as F
 from chainmart.models.catalog import Models
 from chainmart.operators.stacking import stack
 from chainmart.quality.rules import Check, RowRule, rule_breaks
-from chainmart.session import materialize, summary_table
+from chainmart.session import concurrently, materialize, read_together, summary_table
 from chainmart.sources.tables import Table
 from chainmart.sources.warehouse import QUALITY, Warehouse
 
+log = logging.getLogger(__name__)
+
 REPORT = "check_report"
 VIOLATIONS = "check_violations"
 REPORT_SCHEMA = "model string, check_name string, violations bigint, status string, shown_rows bigint"
@@ -47,23 +50,29 @@ def find_violations(models: Mapping[str, DataFrame] | Models, checks: Sequence[C
     return stack(found)
 
 
-def run_checks(
-    models: Mapping[str, DataFrame] | Models,
-    checks: Sequence[Check],
-    warehouse: Warehouse,
-    failing: Collection[Check] = (),
+def run_checks(models: Models, checks: Sequence[Check], warehouse: Warehouse) -> list[CheckResult]:
+    """Run the checks, one job per model, and `store_report`. No violation raises an error or changes a model."""
+    rows = {name: models[name] for check in checks for name in check.reads}
+    per_model = [[check for check in checks if check.model == name] for name in rows]
+    found = concurrently(warehouse.spark, lambda own: materialize(find_violations(rows, own)), filter(None, per_model))
+    return store_report(warehouse, checks, read_together(found))
+
+
+def store_report(
+    warehouse: Warehouse, checks: Sequence[Check], violations: DataFrame, failing: Collection[Check] = ()
 ) -> list[CheckResult]:
-    """Run the checks and store `REPORT` and `VIOLATIONS` in the warehouse's quality layer.
+    """Count what `find_violations` found, and store `REPORT` and `VIOLATIONS` in the warehouse's quality layer.
 
-    What earlier runs stored about other checks is carried over. No violation raises an error or changes a model.
+    What earlier runs stored about other checks is carried over.
     """
-    if not checks:
-        return []
-    violations = materialize(find_violations(models, checks))
     counts = dict(violations.groupBy(F.expr(_CHECK_ID)).count().collect())
     results = [_result(check, counts.get(check.id, 0), check in failing) for check in checks]
     _replace_checks(warehouse.table(QUALITY, VIOLATIONS), _shown(violations, checks), checks)
     _replace_checks(warehouse.table(QUALITY, REPORT), report_table(warehouse.spark, results), checks)
+    for result in results:
+        if result.violations:
+            level = logging.ERROR if result.status == "fail" else logging.WARNING
+            log.log(level, "%s: %s has %d violations", result.model, result.check_name, result.violations)
     return results
 
 

@@ -114,10 +114,10 @@ def products_missing_from_a_domain(mart: DataFrame, sales: DataFrame, inventory:
     ])
     flags = ("in_sales", "in_inventory")
     presence = sightings.groupBy("product_sku").agg(*[F.bool_or(flag).alias(flag) for flag in flags])
-    return lookup(mart, presence, ["product_sku"]).fillna(False, flags).where("NOT (in_sales AND in_inventory)")
+    return mart.join(presence, "product_sku", "left").fillna(False, flags).where("NOT (in_sales AND in_inventory)")
 
 
-# Columns that must never be null.
+# Columns that must never be null, in each model's column order.
 REQUIRED_COLUMNS = {
     "stg_taxonomy_lookup": ("mapping_type", "raw_value", "standard_value"),
     "stg_products": ("product_sku",),

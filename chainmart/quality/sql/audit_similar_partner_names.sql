@@ -5,7 +5,8 @@ WITH records AS (
     FROM partners_raw
     WHERE partner_type IS NOT NULL AND partner_id IS NOT NULL AND plain <> ''
 ), variants AS (
-    SELECT *, unnest([plain[:cut - 1] || plain[cut + 1:] FOR cut IN range(1, length(plain) + 2)]) AS variant FROM records
+    SELECT *, unnest([plain[:cut - 1] || plain[cut + 1:] FOR cut IN range(1, length(plain) + 2)]) AS variant
+    FROM records
 )
 SELECT DISTINCT
     partner_type, a.partner_id AS id_a, a.partner_name AS name_a, b.partner_id AS id_b, b.partner_name AS name_b,

@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from typing import Any, TypeVar
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -65,6 +66,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def read_together(tables: Sequence[DataFrame]) -> DataFrame:
+    """Several results of `materialize` with equal columns as one scan, which is cheaper to plan than their union."""
+    files = [file for table in tables for file in table.inputFiles()]
+    folders = sorted({unquote(file).rpartition("/")[0] for file in files})
+    return tables[0].sparkSession.read.schema(tables[0].schema).parquet(*folders)
+
+
 def summary_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
     """A few rows about a job as a DataFrame. Handing them over as Arrow spares starting Python workers to read them."""
     fields = StructType.fromDDL(schema)

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Mapping
 from dataclasses import asdict, dataclass, field
-from datetime import UTC, date, datetime
+from datetime import date, datetime, timezone
+from typing import Any
 
 
 def utc_today() -> date:
-    return datetime.now(UTC).date()
+    return datetime.now(timezone.utc).date()
 
 
 @dataclass(frozen=True)
@@ -44,16 +46,17 @@ class Settings:
     one_row_per_campaign: bool = False
     latest_stock_only: bool = False
 
-    def to_json(self) -> str:
-        return json.dumps(asdict(self), default=date.isoformat, sort_keys=True)
+    def to_dict(self) -> dict[str, Any]:
+        """The settings as values that JSON can hold."""
+        return json.loads(json.dumps(asdict(self), default=date.isoformat))
 
     @classmethod
-    def from_json(cls, text: str) -> Settings:
-        """Read settings from a JSON object; fields that it leaves out keep their defaults."""
-        values = {name: tuple(value) if isinstance(value, list) else value for name, value in json.loads(text).items()}
-        if "as_of" in values:
-            values["as_of"] = date.fromisoformat(values["as_of"])
-        return cls(**values)
+    def from_dict(cls, values: Mapping[str, Any]) -> Settings:
+        """The reverse of `to_dict`; fields that are left out keep their defaults."""
+        fields = {name: tuple(value) if isinstance(value, list) else value for name, value in values.items()}
+        if "as_of" in fields:
+            fields["as_of"] = date.fromisoformat(fields["as_of"])
+        return cls(**fields)
 
 
 # The close of the 2025 books. The ready-made queries default to it, so their figures don't move with the clock.

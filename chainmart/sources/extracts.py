@@ -7,78 +7,107 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chainmart.operators.stacking import stack
 from chainmart.session import concurrently
 from chainmart.sources.files import Folder
-from chainmart.sources.schemas import EXTRACTS, PARTNER_SOURCES, PARTNERS, text_schema
+from chainmart.sources.schemas import EXTRACTS, PARTNER_SOURCES, PARTNERS, SOURCES, text_schema
+from chainmart.sources.warehouse import RAW, Warehouse
 
 # Reader options per file format, in order of preference. In CSV a bare empty field is null and "" is empty text.
 FORMATS = {
     "parquet": {},
     "orc": {},
-    "json": {"mode": "FAILFAST"},
     "csv": {"mode": "FAILFAST", "header": "true", "escape": '"', "multiLine": "true", "nullValue": "\\N"},
 }
 
 
-class MissingSourceError(LookupError):
-    """A declared extract, or one of its columns, was not delivered."""
+_COLUMNS = {**EXTRACTS, **SOURCES}
 
 
-def extract_of(source: str) -> str:
-    """The delivered extract that holds a source."""
-    return PARTNERS if source in PARTNER_SOURCES else source
+class MissingSourceError(LookupError):
+    """A declared extract, or one of its columns, was not delivered."""
 
 
 class Extracts:
-    """A folder with one file or subfolder per extract, named like ``sales_orders_raw.parquet``."""
+    """The raw tables at `path`.
+
+    That is a folder with one file or subfolder per extract, named like ``sales_orders_raw.parquet``, or a warehouse
+    whose raw layer has been loaded. Partners may come together as ``partners_raw`` or as their four separate sources.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._folder = Folder(spark, path)
+        self.path = self._folder.path
 
     def read(self, name: str) -> DataFrame:
         """An extract or partner source with exactly its declared columns, as text; further columns are ignored."""
-        if name in PARTNER_SOURCES:
-            return _partners_of_type(self.read(PARTNERS), *PARTNER_SOURCES[name])
-        file_format = self._format_of(name)
-        if file_format == "csv":
-            # A declared CSV schema would be matched by position. The header gives text columns matched by name.
-            return self._load(name, file_format).select(*EXTRACTS[name])
-        return self._load(name, file_format, text_schema(EXTRACTS[name]))
+        holder = self._holder_of(name)
+        if holder != name:
+            return _partners_of_type(self.read(holder), name)
+        if name == PARTNERS and not self._locate(name):
+            return stack(_as_partners(self.read(source), source) for source in PARTNER_SOURCES).select(*EXTRACTS[name])
+        return self._load(name, declared=True)
 
     def verify(self, sources: Iterable[str]) -> None:
         """Raise `MissingSourceError` naming all that the sources lack. Spark would read a lost column as nulls."""
-        problems = concurrently(self._spark, self._problem_with, dict.fromkeys(map(extract_of, sources)))
+        problems = concurrently(self._spark, self._problem_with, dict.fromkeys(map(self._holder_of, sources)))
         if any(problems):
             raise MissingSourceError(" ".join(filter(None, problems)))
 
+    def fingerprint(self, source: str) -> str:
+        """A text that changes when the source is delivered anew. It is taken from file metadata alone."""
+        return self._folder.describe(self._locate(self._holder_of(source)))
+
+    def _holder_of(self, name: str) -> str:
+        return PARTNERS if name in PARTNER_SOURCES and self._locate(PARTNERS) else name
+
+    def _locate(self, name: str) -> str | None:
+        places = [*[f"{name}.{file_format}" for file_format in FORMATS], f"{RAW}/{name}"]
+        return next(filter(self._folder.contains, places), None)
+
+    def _load(self, name: str, *, declared: bool) -> DataFrame:
+        """The table with its declared columns, or with those that it really has."""
+        place = self._locate(name)
+        if place is None:
+            alternative = f", and neither is {PARTNERS}" if name in PARTNER_SOURCES else ""
+            raise MissingSourceError(f"Extract {name} is not in {self.path}{alternative}.")
+        file_format = place.rpartition(".")[2]
+        if file_format not in FORMATS:
+            return Warehouse(self._spark, self._folder.path).table(RAW, name).read()
+
+        reader = self._spark.read.format(file_format).options(**FORMATS[file_format])
+        path = f"{self.path}/{place}"
+        if not declared:
+            return reader.load(path)
+        if file_format == "csv":
+            # A declared CSV schema would be matched by position. The header gives text columns matched by name.
+            return reader.load(path).select(*_COLUMNS[name])
+        return reader.schema(text_schema(_COLUMNS[name])).load(path)
+
     def _problem_with(self, name: str) -> str | None:
         try:
-            delivered = {column.lower() for column in self._load(name, self._format_of(name)).columns}
+            delivered = {column.lower() for column in self._load(name, declared=False).columns}
         except MissingSourceError as error:
             return str(error)
-        missing = [column for column in EXTRACTS[name] if column not in delivered]
+        missing = [column for column in _COLUMNS[name] if column not in delivered]
         return f"Extract {name} lacks the columns {', '.join(missing)}." if missing else None
 
-    def _format_of(self, name: str) -> str:
-        for file_format in FORMATS:
-            if self._folder.contains(f"{name}.{file_format}"):
-                return file_format
-        raise MissingSourceError(f"Extract {name} is not in {self._folder.path}.")
-
-    def _load(self, name: str, file_format: str, schema: str | None = None) -> DataFrame:
-        path = f"{self._folder.path}/{name}.{file_format}"
-        return self._spark.read.load(path, format=file_format, schema=schema, **FORMATS[file_format])
-
-
-def _partners_of_type(partners: DataFrame, partner_type: str, columns: Iterable[str]) -> DataFrame:
-    shared_names = {
-        f"{partner_type}_id": "partner_id",
-        f"{partner_type}_name": "partner_name",
-        f"{partner_type}_region": "region",
-    }
-    of_type = partners.where(F.col("partner_type") == partner_type)
-    return of_type.selectExpr(*[f"{shared_names.get(column, column)} AS {column}" for column in columns])
+
+def _shared_names(source: str) -> dict[str, str]:
+    """What each column of a partner source is called in ``partners_raw``."""
+    partner_type, columns = PARTNER_SOURCES[source]
+    shared = {f"{partner_type}_id": "partner_id", f"{partner_type}_name": "partner_name", "supplier_region": "region"}
+    return {column: shared.get(column, column) for column in columns}
+
+
+def _partners_of_type(partners: DataFrame, source: str) -> DataFrame:
+    of_type = partners.where(F.col("partner_type") == PARTNER_SOURCES[source][0])
+    return of_type.selectExpr(*[f"{shared} AS {own}" for own, shared in _shared_names(source).items()])
+
+
+def _as_partners(rows: DataFrame, source: str) -> DataFrame:
+    return rows.withColumnsRenamed(_shared_names(source)).withColumn("partner_type", F.lit(PARTNER_SOURCES[source][0]))
 
 
 def stream_extract(spark: SparkSession, name: str, landing_dir: str, files_per_batch: int | None = None) -> DataFrame:

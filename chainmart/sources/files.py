@@ -11,9 +11,10 @@ class Folder:
     """A folder on any storage that the session is configured for. It need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.path = str(path).rstrip("/")
         self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._files = self._path_class(self.path).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        location = self._path_class(str(path))
+        self._files = location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self.path = self._files.makeQualified(location).toString().rstrip("/")
 
     def _locate(self, name: str):
         return self._path_class(f"{self.path}/{name}")
@@ -27,6 +28,13 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._locate(".")))
 
+    def describe(self, name: str) -> str:
+        """Where a file or subfolder is, how much it holds and, for a file, when it was written."""
+        status = self._files.getFileStatus(self._locate(name))
+        summary = self._files.getContentSummary(self._locate(name))
+        written = f", written at {status.getModificationTime()}" if status.isFile() else ""
+        return f"{status.getPath().toString()}: {summary.getLength()} bytes in {summary.getFileCount()} files{written}"
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._locate(name))
         try:

@@ -107,7 +107,8 @@ class Table:
 
     def compact(self) -> Version:
         """Rewrite the current rows into fewer, larger files, as is worthwhile after many small changes."""
-        return self.overwrite(self.read(), **self.notes())
+        rows = self.read()
+        return Table(self.spark, self.path, self.latest().partition_by).overwrite(rows, **self.notes())
 
     def unused_folders(self) -> list[str]:
         """Folders of superseded or unfinished writes. They can be removed once no job is reading or writing them."""

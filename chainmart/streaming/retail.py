@@ -23,10 +23,12 @@ class RetailFeed(StreamJob):
         self.set_aside = self._table("set_aside")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        usable = F.expr("retailer_id IS NOT NULL AND product_sku IS NOT NULL") & read_date("week_start_date").isNotNull()
+        identified = F.expr("retailer_id IS NOT NULL AND product_sku IS NOT NULL")
+        usable = identified & read_date("week_start_date").isNotNull()
         versions = type_retail_pos(key_retail_pos(batch.where(usable), self.taxonomy))
+        versions = versions.withColumn("month", month_of("week_start_date"))
         append_once(self.set_aside, batch_id, batch.where(~usable))
-        merge_once(self.weeks, batch_id, versions.withColumn("month", month_of("week_start_date")), POS_KEY, latest_feed)
+        merge_once(self.weeks, batch_id, versions, POS_KEY, latest_feed)
 
     def read(self) -> DataFrame:
         return self.weeks.read().drop("raw", "month")

@@ -155,7 +155,8 @@ class OverdueShipments(StreamJob):
 
     def _finding(self) -> Column:
         delivered, due = F.col("first_delivered_ts").cast("date"), F.col("due_date")
-        return F.when(delivered > due, "delivered_late").when(delivered.isNull() & (due < self.as_of), "no_delivery_scan")
+        still_missing = delivered.isNull() & (due < self.as_of)
+        return F.when(delivered > due, "delivered_late").when(still_missing, "no_delivery_scan")
 
     def _judge_again(self) -> None:
         """Update the findings that differ only because `as_of` has moved since the last run; no batch would."""
