@@ -1,5 +1,7 @@
 """How long stock lasts, when it ran out, and what has to be ordered."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -111,3 +113,39 @@ def replenishment_shortfall(spark: SparkSession, location: str, settings: Settin
     models = Models(spark, location, settings)
     snapshots = models.upto("stg_inventory_snapshots", "safety_stock_qty")
     return shortfalls(snapshots, models.upto("stg_purchase_orders", "ordered_qty"))
+
+
+def order_backlog(orders: DataFrame, snapshots: DataFrame, as_of: date) -> DataFrame:
+    """Per SKU, the order lines that were waiting to ship on `as_of`, and the units that the stock then didn't cover.
+
+    A line waits from its order date until its ship date, unless it was cancelled. One with shipped units but no ship
+    date has left. A line is overdue once its requested ship date has passed. Stock is the latest count of each
+    warehouse, with negative counts taken as empty.
+    """
+    placed = (F.col("order_date") <= as_of) & ~F.col("order_status").eqNullSafe("CANCELLED")
+    unshipped = F.coalesce(F.col("ship_date") > as_of, or_zero("shipped_units") == 0)
+    backlog = (
+        orders.where(placed & unshipped & F.col("product_sku").isNotNull())
+        .groupBy("product_sku")
+        .agg(
+            F.count("*").alias("open_lines"),
+            total("ordered_units").alias("open_units"),
+            total(F.when(F.col("requested_ship_date") < as_of, F.col("ordered_units"))).alias("overdue_units"),
+            F.min("order_date").alias("oldest_order_date"),
+        )
+    )
+    counts = latest_stock(snapshots.where(F.col("snapshot_date") <= as_of)).where("available_qty > 0")
+    stock = counts.groupBy("product_sku").agg(F.sum("available_qty").alias("available_units"))
+    amounts = ("open_units", "overdue_units", "available_units", "uncovered_units")
+    return (
+        backlog.join(stock, "product_sku", "left")
+        .withColumn("uncovered_units", F.greatest(F.col("open_units") - or_zero("available_units"), F.lit(0)))
+        .withColumns({column: reported(column) for column in amounts})
+    )
+
+
+def open_order_backlog(spark: SparkSession, location: str, settings: Settings = YEAR_END_2025) -> DataFrame:
+    """What customers are still waiting for, and whether stock can cover it; see `order_backlog`."""
+    models = Models(spark, location, settings)
+    orders = models.upto("stg_sales_orders", "shipped_units")
+    return order_backlog(orders, models.upto("stg_inventory_snapshots", "available_qty"), settings.as_of)

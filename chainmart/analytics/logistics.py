@@ -160,3 +160,39 @@ def lane_times(events: DataFrame) -> DataFrame:
 def shipment_lane_times(spark: SparkSession, location: str) -> DataFrame:
     """Which lanes and hubs are slow; see `lane_times`."""
     return lane_times(Models(spark, location)["stg_shipment_events"])
+
+
+def cycle_times(orders: DataFrame, fulfillment: DataFrame) -> DataFrame:
+    """Per origin warehouse and month of delivery, where the days between an order and its delivery go.
+
+    The three stages are order to dispatch, dispatch to pick-up scan and pick-up to delivery scan, in calendar days. A
+    shipment's order date is that of the earliest line for its order and SKU. Shipments that lack one of the four
+    dates, or have them out of sequence, are left out so that the stages add up.
+    """
+    key = ["order_id", "product_sku"]
+    placed = orders.groupBy(*key).agg(F.min("order_date").alias("order_date"))
+    picked_up, delivered = F.col("picked_up_ts").cast("date"), F.col("delivered_ts").cast("date")
+    stages = {
+        "handling": F.datediff("ship_date", "order_date"),
+        "dock": F.datediff(picked_up, "ship_date"),
+        "transit": F.datediff(delivered, picked_up),
+    }
+    whole = F.datediff(delivered, "order_date")
+    return (
+        lookup(fulfillment, placed, key, "inner")
+        .withColumns(stages)
+        .where(" AND ".join(f"{stage} >= 0" for stage in stages))
+        .groupBy("warehouse_id", month_of(delivered).alias("month"))
+        .agg(
+            F.count("*").alias("shipments"),
+            *[F.avg(stage).alias(f"avg_{stage}_days") for stage in stages],
+            F.avg(whole).alias("avg_cycle_days"),
+            F.max(whole).alias("max_cycle_days"),
+        )
+    )
+
+
+def order_cycle_times(spark: SparkSession, location: str, settings: Settings = YEAR_END_2025) -> DataFrame:
+    """Whether customers wait on the warehouse or on the carrier; see `cycle_times`."""
+    models = Models(spark, location, settings)
+    return cycle_times(models.upto("stg_sales_orders", "order_date"), models["fact_shipment_fulfillment"])

@@ -24,7 +24,7 @@ from chainmart.models.catalog import TAXONOMY, Models
 from chainmart.plans.build import FAILED, build
 from chainmart.plans.jobs import run_all_checks
 from chainmart.plans.load import load_raw_sources
-from chainmart.quality import audits, checks, partner_names, profile
+from chainmart.quality import audits, checks, feeds, impact, partner_names, profile
 from chainmart.session import create_session
 from chainmart.settings import Settings
 from chainmart.sources.extracts import MissingSourceError, stream_extract
@@ -35,8 +35,8 @@ from chainmart.streaming.shipments import DailyScanCounts, OverdueShipments, Shi
 from chainmart.streaming.stock import CurrentStock
 
 _QUERY_MODULES = (
-    views, checks, audits, partner_names, profile, customers, inventory, logistics, marketing, products, sales,
-    attribution, delivery_risk, demand,
+    views, checks, audits, feeds, impact, partner_names, profile, customers, inventory, logistics, marketing, products,
+    sales, attribution, delivery_risk, demand,
 )
 
 # Each incremental table, and the extract that its batches come as.
@@ -153,10 +153,10 @@ def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _unused(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Print the superseded and unfinished folders of a warehouse or a single table."""
+    """Print the superseded and unfinished files of a warehouse or a single table."""
     for table in Warehouse(spark, args.path).tables().values() or [Table(spark, args.path)]:
-        for folder in table.unused_folders():
-            print(folder)
+        for path in table.unused_paths():
+            print(path)
 
 
 def _settings(args: argparse.Namespace) -> Settings:

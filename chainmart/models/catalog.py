@@ -13,7 +13,7 @@ from chainmart.models import staging_partners as partners
 from chainmart.models import staging_products as products
 from chainmart.models import staging_supply as supply
 from chainmart.models.pruning import blank_after, inputs_needed
-from chainmart.settings import YEAR_END_2025, Settings
+from chainmart.settings import Settings
 from chainmart.sources.extracts import Extracts
 from chainmart.sources.schemas import SOURCES
 from chainmart.sources.warehouse import DIMENSION, OPERATIONAL, STAGING, Warehouse
@@ -154,10 +154,10 @@ class Models:
     when read. Over a build, stored models are read as they are, and everything else comes from that build's extracts.
     """
 
-    def __init__(self, spark: SparkSession, location: str, settings: Settings = YEAR_END_2025):
+    def __init__(self, spark: SparkSession, location: str, settings: Settings | None = None):
         warehouse = Warehouse(spark, location)
         last_run = warehouse.last_run()
-        self.settings = settings
+        self.settings = settings or Settings()
         self.warehouse = warehouse if last_run else None
         self.extracts = Extracts(spark, last_run["source_dir"] if last_run else location)
         self._known: dict[tuple[str, str | None], DataFrame] = {}

@@ -67,4 +67,6 @@ def _rewrite(table: Table, touched: set[str], keys: DataFrame, rows: DataFrame,
         return table.append(rows, **notes)
     bystanders = _rows_in(table, touched, keys, "left_anti")
     untouched = [file for file in table.files() if file not in touched]
-    return table.publish(table.draft(bystanders.unionByName(rows), keep=untouched), **notes)
+    version = table.publish(table.draft(bystanders.unionByName(rows), keep=untouched), **notes)
+    table.retire(touched)
+    return version

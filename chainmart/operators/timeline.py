@@ -9,7 +9,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chainmart.operators.lookup import lookup
 from chainmart.operators.stacking import stack
 
 _DAYS_PER_CHUNK = 1000
@@ -46,16 +45,20 @@ def periods_to_changes(periods: DataFrame, key: str, start: str, end: str, value
     Both ends of a period count, a null end is open, and a period without a start is ignored. Where periods overlap the
     latest start wins, then the greatest value. In a gap the value is null.
     """
-    never = F.lit("9999-12-31").cast("date")
+    forever = F.date_add(F.lit("9999-12-31"), 1)
     distinct = (
         periods.dropna(subset=[key, start])
         .groupBy(key, start, value)
-        .agg(F.date_add(F.max(F.coalesce(end, never)), 1).alias("_after"))
-        .where(F.col(start) < F.col("_after"))
+        .agg(F.max(F.coalesce(F.date_add(end, 1), forever)).alias("_after"))
     )
+    # An open period hides all weaker ones for good. Cutting them off there leaves few overlaps to resolve.
+    stronger = Window.partitionBy(key).orderBy(F.desc(start), F.desc(value)).rowsBetween(Window.unboundedPreceding, -1)
+    hidden_from = F.min(F.when(F.col("_after") == forever, F.col(start))).over(stronger)
+    visible = distinct.withColumn("_after", F.least("_after", hidden_from)).where(F.col(start) < F.col("_after"))
+
     # The winner can change only on a day when some period starts or has just ended.
-    turning_days = distinct.groupBy(key).agg(F.expr(f"array_union(collect_set({start}), collect_set(_after)) AS _days"))
+    turning_days = F.array_union(*[F.collect_set(edge).over(Window.partitionBy(key)) for edge in (start, "_after")])
     own_days = F.filter("_days", lambda candidate: candidate.between(F.col(start), F.col("_after")))
-    claims = lookup(distinct, turning_days, [key], "inner").withColumn(day, F.explode(own_days))
+    claims = visible.withColumn("_days", turning_days).withColumn(day, F.explode(own_days))
     claim = F.when(F.col(day) < F.col("_after"), F.struct(start, value))
     return claims.groupBy(key, day).agg(F.max(claim)[value].alias(value))

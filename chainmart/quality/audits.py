@@ -3,9 +3,9 @@
 `location` is a folder of raw extracts or the output of a build.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainmart.functions.measures import total
@@ -128,6 +128,12 @@ def audit_unmapped_values(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
+def _fingerprint(columns: Sequence[str]) -> Column:
+    """128 bits that stand for the columns in a shuffle. The hash skips nulls, so it is told where they are."""
+    values = ", ".join(f"{column} IS NULL, {column}" for column in columns)
+    return F.expr(f"struct(xxhash64(1, {values}), xxhash64(2, {values}))")
+
+
 def audit_duplicate_keys(spark: SparkSession, location: str) -> DataFrame:
     """For each extract, how many of its keys merely repeat and how many have rows that contradict each other."""
     models = Models(spark, location)
@@ -135,7 +141,7 @@ def audit_duplicate_keys(spark: SparkSession, location: str) -> DataFrame:
         models[table].select(
             F.lit(table).alias("table_name"),
             F.array(*key).alias("key"),
-            F.array(*[column for column in EXTRACTS[table] if column not in key]).alias("rest"),
+            _fingerprint([column for column in EXTRACTS[table] if column not in key]).alias("rest"),
         )
         for table, key in INTENDED_KEYS.items()
     )

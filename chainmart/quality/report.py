@@ -25,6 +25,9 @@ REPORT_SCHEMA = "model string, check_name string, violations bigint, status stri
 
 _CHECK_ID = "concat(model, '.', check_name)"
 
+# The lower 33 bits of this id number the rows of a task from 0.
+_POSITION_IN_TASK = f"(monotonically_increasing_id() & {2**33 - 1})"
+
 
 @dataclass(frozen=True)
 class CheckResult:
@@ -38,14 +41,18 @@ class CheckResult:
 
 
 def find_violations(models: Mapping[str, DataFrame] | Models, checks: Sequence[Check]) -> DataFrame:
-    """Every violation as ``model``, ``check_name`` and the offending row or key as JSON in ``record``."""
+    """One row per violation: ``model``, ``check_name`` and the offending row or key as JSON in ``record``.
+
+    For a check that shows only a few violations, each task fills in ``record`` for just that many of those it finds.
+    """
     row_rules = defaultdict(list)
     found = []
     for check in checks:
-        if isinstance(check, RowRule):
+        if isinstance(check, RowRule) and check.shown is None:
             row_rules[check.model].append(check)
         else:
-            found.append(_as_records(check.model, check.violations(models).withColumn("check_name", F.lit(check.name))))
+            named = check.violations(models).withColumn("check_name", F.lit(check.name))
+            found.append(_as_records(check.model, named, check.shown))
     found += [_as_records(model, rule_breaks(models[model], rules)) for model, rules in row_rules.items()]
     return stack(found)
 
@@ -80,10 +87,12 @@ def report_table(spark: SparkSession, results: Sequence[CheckResult]) -> DataFra
     return summary_table(spark, [astuple(result) for result in results], REPORT_SCHEMA)
 
 
-def _as_records(model: str, violations: DataFrame) -> DataFrame:
+def _as_records(model: str, violations: DataFrame, per_task: int | None = None) -> DataFrame:
     fields = ", ".join(column for column in violations.columns if column != "check_name")
-    record = f"to_json(struct({fields}), map('ignoreNullFields', 'false')) AS record"
-    return violations.selectExpr(f"'{model}' AS model", "check_name", record)
+    record = f"to_json(struct({fields}), map('ignoreNullFields', 'false'))"
+    if per_task is not None:
+        record = f"CASE WHEN {_POSITION_IN_TASK} < {per_task} THEN {record} END"
+    return violations.selectExpr(f"'{model}' AS model", "check_name", f"{record} AS record")
 
 
 def _result(check: Check, violations: int, fails: bool) -> CheckResult:
@@ -95,9 +104,10 @@ def _result(check: Check, violations: int, fails: bool) -> CheckResult:
 def _shown(violations: DataFrame, checks: Sequence[Check]) -> DataFrame:
     """The violations to keep for review. Each task cuts its share down to a check's limit before the shuffle."""
     position = F.row_number().over(Window.partitionBy("model", "check_name").orderBy("record"))
+    records = violations.dropna(subset="record")
     kept = []
     for limit in {check.shown for check in checks}:
-        rows = violations.where(F.expr(_CHECK_ID).isin([check.id for check in checks if check.shown == limit]))
+        rows = records.where(F.expr(_CHECK_ID).isin([check.id for check in checks if check.shown == limit]))
         if limit is not None:
             rows = rows.withColumn("position", position).where(F.col("position") <= limit).drop("position")
         kept.append(rows)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import copy
 import uuid
 
 from pyspark.sql import SparkSession
@@ -16,6 +17,11 @@ class Folder:
         self._files = location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self.path = self._files.makeQualified(location).toString().rstrip("/")
 
+    def child(self, name: str) -> Folder:
+        inner = copy.copy(self)
+        inner.path = f"{self.path}/{name}"
+        return inner
+
     def _locate(self, name: str):
         return self._path_class(f"{self.path}/{name}")
 
@@ -54,6 +60,10 @@ class Folder:
             self._files.delete(draft, False)
             raise FileExistsError(f"{self.path}/{name} was created by another writer.")
 
+    def remove_file(self, name: str) -> None:
+        """Remove a single file. Only for files that the application wrote itself."""
+        self._files.delete(self._locate(name), False)
+
     def remove_at_exit(self) -> None:
         """Remove this folder when the application ends. Only for scratch folders that the application made itself."""
         self._files.deleteOnExit(self._path_class(self.path))

@@ -5,15 +5,17 @@ Every write goes to a folder of its own and becomes visible only when a small nu
     <table>/write=5f0c.../part-*.parquet
     <table>/_commits/0000000007.json
 
-A job that stops halfway leaves an unlisted folder, which no reader ever sees. Nothing is overwritten or deleted, so
-a query that started on one version can finish on it. Each table expects one writer at a time.
+A job that stops halfway leaves an unlisted folder, which no reader ever sees. Nothing is overwritten, so a query
+that started on one version can finish on it. A writer removes only superseded files that it wrote itself; what earlier
+runs left behind is listed by `Table.unused_paths`. Each table expects one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
+import time
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 
@@ -25,6 +27,9 @@ from chainmart.sources.files import Folder
 
 _WRITE = "write"
 
+# How long superseded files stay, for the sake of queries that are still reading them.
+RETENTION_SECONDS = 24 * 3600
+
 
 @dataclass(frozen=True)
 class Version:
@@ -44,8 +49,11 @@ class Table:
         self.spark = spark
         self.path = str(path).rstrip("/")
         self.partition_by = list(partition_by)
-        self._commits = Folder(spark, f"{self.path}/_commits")
+        self._folder = Folder(spark, self.path)
+        self._commits = self._folder.child("_commits")
         self._latest: Version | None = None
+        self._own_folders: set[str] = set()
+        self._superseded_at: dict[str, float] = {}
 
     def latest(self) -> Version | None:
         """The current version; None until the first one is published."""
@@ -78,7 +86,7 @@ class Table:
 
     def files(self) -> list[str]:
         """The data files of the current version, relative to the table."""
-        return sorted(file[file.rindex(f"/{_WRITE}=") + 1 :] for file in self.read().inputFiles())
+        return _relative_files(self.read())
 
     def draft(self, rows: DataFrame, keep: Sequence[str] = ()) -> Version:
         """Write `rows` and return the version they form with the kept paths, without showing it to readers yet."""
@@ -88,6 +96,7 @@ class Table:
             # Gathers a small partition into one file and splits a large one over many tasks.
             rows = rows.hint("rebalance", *self.partition_by)
         rows.write.partitionBy(self.partition_by).parquet(f"{self.path}/{folder}")
+        self._own_folders.add(folder)
         number = previous.number + 1 if previous else 1
         return Version(number, [*keep, folder], rows.schema.jsonValue(), self.partition_by)
 
@@ -110,12 +119,22 @@ class Table:
         rows = self.read()
         return Table(self.spark, self.path, self.latest().partition_by).overwrite(rows, **self.notes())
 
-    def unused_folders(self) -> list[str]:
-        """Folders of superseded or unfinished writes. They can be removed once no job is reading or writing them."""
+    def retire(self, files: Iterable[str]) -> None:
+        """Note that files were superseded. Those that this writer made are removed after `RETENTION_SECONDS`."""
+        now = time.monotonic()
+        self._superseded_at |= {file: now for file in files if _folder_of(file) in self._own_folders}
+        for file in [file for file, since in self._superseded_at.items() if now - since >= RETENTION_SECONDS]:
+            self._folder.remove_file(file)
+            del self._superseded_at[file]
+
+    def unused_paths(self) -> list[str]:
+        """The files and folders that the current version doesn't use. They can go once no job reads or writes them."""
         version = self.latest()
-        used = {path.split("/")[0] for path in version.paths} if version else set()
-        names = Folder(self.spark, self.path).names()
-        return [f"{self.path}/{name}" for name in names if name.startswith(f"{_WRITE}=") and name not in used]
+        live = {_folder_of(path) for path in version.paths} if version else set()
+        unused = [name for name in self._folder.names() if name.startswith(f"{_WRITE}=") and name not in live]
+        if version:
+            unused += sorted({*_relative_files(self.read(replace(version, paths=sorted(live))))} - {*self.files()})
+        return [f"{self.path}/{path}" for path in unused]
 
     def _load(self, name: str) -> Version:
         return Version(**json.loads(self._commits.read_text(name)))
@@ -123,3 +142,11 @@ class Table:
 
 def _commit_name(number: int) -> str:
     return f"{number:010d}.json"
+
+
+def _folder_of(path: str) -> str:
+    return path.partition("/")[0]
+
+
+def _relative_files(rows: DataFrame) -> list[str]:
+    return sorted(file[file.rindex(f"/{_WRITE}=") + 1 :] for file in rows.inputFiles())

@@ -102,7 +102,7 @@ def test_resume_finishes_a_build_that_died_while_writing(spark, tiny_dir, tmp_pa
     unfinished = {sales.name, "fact_inventory_position", "mart_product_performance"}
     assert set(MODELS) - set(published(warehouse)) == unfinished
     assert warehouse.last_run()["status"] == "unfinished"
-    assert len(warehouse.table(OPERATIONAL, sales.name).unused_folders()) == 1
+    assert len(warehouse.table(OPERATIONAL, sales.name).unused_paths()) == 1
 
     resumed = jobs.resume_build(spark, tiny_dir, warehouse.path)
     assert {row.model for row in resumed.collect() if row.built_in_run == 2} == unfinished

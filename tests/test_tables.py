@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from chainmart.operators.merge import merge, replace_keys
 from chainmart.session import summary_table
+from chainmart.sources import tables
 from chainmart.sources.tables import Table
 from tests.comparing import assert_same_rows
 
@@ -36,7 +37,7 @@ def test_readers_see_only_published_versions(spark, rows, tmp_path):
     writer.overwrite(rows((JANUARY, "b", 3)))
     assert reader.read().collect() == [(JANUARY, "b", 3)]
     assert begun.collect() == [(JANUARY, "a", 1)]
-    assert len(reader.unused_folders()) == 2
+    assert len(reader.unused_paths()) == 2
 
 
 def test_the_second_of_two_writers_fails(spark, rows, tmp_path):
@@ -73,3 +74,16 @@ def test_replacing_keys_also_removes_rows(spark, rows, tmp_path):
     table.overwrite(rows((JANUARY, "a", 1), (FEBRUARY, "a", 2), (JANUARY, "b", 3), (JANUARY, "c", 4)))
     replace_keys(table, summary_table(spark, [["a"], ["b"]], "key string"), rows((JANUARY, "a", 9)))
     assert_same_rows(table.read().collect(), [(JANUARY, "a", 9), (JANUARY, "c", 4)])
+
+
+def test_a_writer_removes_only_superseded_files_of_its_own(spark, rows, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "RETENTION_SECONDS", 0)
+    earlier_run, this_run = (Table(spark, tmp_path, ["month"]) for _ in range(2))
+    earlier_run.overwrite(rows((JANUARY, "a", 1), (FEBRUARY, "a", 1)))
+    old_january = earlier_run.files()[0]
+    for _ in range(2):
+        merge(this_run, rows((JANUARY, "a", 1)), ["month", "key"], add_up)
+
+    assert_same_rows(this_run.read().collect(), [(JANUARY, "a", 3), (FEBRUARY, "a", 1)])
+    assert {str(file.relative_to(tmp_path)) for file in tmp_path.rglob("*.parquet")} == {old_january, *this_run.files()}
+    assert f"{tmp_path}/{old_january}" in this_run.unused_paths()
