@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainmart.functions.calendar import month_of
+from chainmart.functions.calendar import hour_number, month_of
 from chainmart.functions.measures import ratio, reported, seconds_between, totals
 from chainmart.functions.text import is_filled
 from chainmart.models.catalog import Models
@@ -134,13 +134,13 @@ def order_shipment_reconciliation(spark: SparkSession, location: str, settings:
 def lane_times(events: DataFrame) -> DataFrame:
     """How many hours shipments take from one scan location to the next, for each such lane.
 
-    A placeholder shipment id can gather a large share of all scans, so a shipment's scans are ordered day by day.
+    A placeholder shipment id can gather a large share of all scans, so a shipment's scans are ordered hour by hour.
     """
     place = ["event_timestamp", "event_location"]
     usable = is_filled("shipment_id") & is_filled("event_location") & F.col("event_timestamp").isNotNull()
     scans = events.where(usable).select("shipment_id", *place).distinct()
     legs = (
-        with_neighbours(scans, ["shipment_id"], order=place, block=F.col("event_timestamp").cast("date"), columns=place)
+        with_neighbours(scans, ["shipment_id"], order=place, block=hour_number("event_timestamp"), columns=place)
         .where("previous IS NOT NULL")
         .select(
             F.col("previous.event_location").alias("from_location"),

@@ -21,7 +21,7 @@ from chainmart.incremental.product_history import ProductHistory
 from chainmart.learning import attribution, delivery_risk, demand
 from chainmart.models import views
 from chainmart.models.catalog import TAXONOMY, Models
-from chainmart.plans.build import FAILED, build
+from chainmart.plans.build import build
 from chainmart.plans.jobs import run_all_checks
 from chainmart.plans.load import load_raw_sources
 from chainmart.quality import audits, checks, feeds, impact, partner_names, profile
@@ -29,7 +29,7 @@ from chainmart.session import create_session
 from chainmart.settings import Settings
 from chainmart.sources.extracts import MissingSourceError, stream_extract
 from chainmart.sources.tables import Table
-from chainmart.sources.warehouse import Warehouse
+from chainmart.sources.warehouse import FAILED, Warehouse
 from chainmart.streaming.retail import RetailFeed
 from chainmart.streaming.shipments import DailyScanCounts, OverdueShipments, ShipmentMilestones
 from chainmart.streaming.stock import CurrentStock

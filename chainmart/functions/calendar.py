@@ -16,6 +16,11 @@ def monday_of(day: Column | str) -> Column:
     return F.trunc(day, "week")
 
 
+def hour_number(time: str) -> Column:
+    """The whole hours from 1970 to a zone-free timestamp."""
+    return F.unix_date(F.col(time).cast("date")) * 24 + F.hour(time)
+
+
 def week_from_first_monday(day: Column | str) -> Column:
     """Week of the year from 0 to 53. Week 1 starts on the first Monday; unlike ISO weeks, none spans two years."""
     return F.floor((F.dayofyear(day) + 6 - F.weekday(day)) / 7)

@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainmart.models.staging_commercial import ORDER_LINE_KEY, clean_sales_orders
-from chainmart.operators.dedupe import keep_greatest
+from chainmart.operators.dedupe import keep_latest_version
 from chainmart.operators.merge import merge
 from chainmart.sources.tables import Table
 
 
-def _latest(versions: DataFrame) -> DataFrame:
-    return keep_greatest(versions, ORDER_LINE_KEY, ["order_date", "raw", "product_sku"])
+def _with_raw(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("raw", F.struct(*rows.columns))
 
 
 class OrderLines:
@@ -24,8 +24,12 @@ class OrderLines:
 
     def apply(self, raw: DataFrame, taxonomy: DataFrame) -> None:
         """Merge a batch of ``sales_orders_raw`` rows: insert new lines and replace those it supersedes."""
-        versions = clean_sales_orders(raw.withColumn("raw", F.struct(*raw.columns)), taxonomy)
-        merge(self.table, versions, ORDER_LINE_KEY, _latest)
+
+        def clean_latest(versions: DataFrame) -> DataFrame:
+            latest = keep_latest_version(versions.select("raw.*"), ORDER_LINE_KEY, "order_date", as_date=True)
+            return clean_sales_orders(_with_raw(latest), taxonomy)
+
+        merge(self.table, _with_raw(raw).select(*ORDER_LINE_KEY, "raw"), ORDER_LINE_KEY, clean_latest)
 
     def read(self) -> DataFrame:
         return self.table.read().drop("raw")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chainmart.functions.calendar import hour_number
 from chainmart.models.staging_products import clean_products
 from chainmart.operators.dedupe import keep_greatest
 from chainmart.operators.lookup import lookup
@@ -19,7 +20,7 @@ _RECORD_KEY = ("product_sku", "updated_ts")
 
 def versions_of(records: DataFrame) -> DataFrame:
     """Collapse one record per SKU and ``updated_ts`` into numbered versions, each valid until the next begins."""
-    in_time_order = {"keys": ["product_sku"], "order": ["updated_ts"], "block": F.col("updated_ts").cast("date")}
+    in_time_order = {"keys": ["product_sku"], "order": ["updated_ts"], "block": hour_number("updated_ts")}
     compared = with_neighbours(records, **in_time_order, columns=TRACKED)
     openers = compared.where(~F.col("previous").eqNullSafe(F.struct(*TRACKED))).select(*_RECORD_KEY, *TRACKED)
     return with_neighbours(openers, **in_time_order, columns=["updated_ts"]).selectExpr(

@@ -12,7 +12,7 @@ from chainmart.functions.measures import reported, totals
 from chainmart.functions.parsing import read_date
 from chainmart.models.catalog import TAXONOMY, Models
 from chainmart.models.facts import retail_sales, wholesale_sales
-from chainmart.models.staging_commercial import FEED_ORDER, key_retail_pos, type_retail_pos
+from chainmart.models.staging_commercial import FEED_ORDER, key_retail_pos, latest_feed, type_retail_pos
 from chainmart.operators.dedupe import keep_greatest
 from chainmart.operators.merge import merge
 from chainmart.operators.stacking import stack
@@ -22,8 +22,8 @@ from chainmart.sources.tables import Table, Version
 _RETAIL_WEEK = ("source_type", "customer_id", "product_sku", "transaction_date")
 
 
-def _feed_rows(pos_raw: DataFrame, taxonomy: DataFrame) -> DataFrame:
-    return retail_sales(type_retail_pos(key_retail_pos(pos_raw, taxonomy)), *FEED_ORDER)
+def _as_sales(keyed_pos: DataFrame) -> DataFrame:
+    return retail_sales(type_retail_pos(keyed_pos), *FEED_ORDER)
 
 
 def _latest(feed_rows: DataFrame) -> DataFrame:
@@ -45,12 +45,12 @@ class MonthlySales:
 
     def rebuild(self, orders: DataFrame, pos_raw: DataFrame, taxonomy: DataFrame) -> Version:
         """Store the whole fact from staged order lines and ``retail_pos_raw`` rows."""
-        sales = stack([wholesale_sales(orders), _latest(_feed_rows(pos_raw, taxonomy))])
+        sales = stack([wholesale_sales(orders), _as_sales(latest_feed(key_retail_pos(pos_raw, taxonomy)))])
         return self.table.overwrite(_with_month(sales))
 
     def apply(self, pos_raw: DataFrame, taxonomy: DataFrame) -> Version:
         """Add new weeks and replace restated ones. Months that the feed has no row for are neither read nor written."""
-        return merge(self.table, _with_month(_feed_rows(pos_raw, taxonomy)), _RETAIL_WEEK, _latest)
+        return merge(self.table, _with_month(_as_sales(key_retail_pos(pos_raw, taxonomy))), _RETAIL_WEEK, _latest)
 
     def read(self, version: Version | None = None) -> DataFrame:
         """The fact's rows, followed by the ``month`` that they are stored under."""

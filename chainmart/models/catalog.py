@@ -16,7 +16,7 @@ from chainmart.models.pruning import blank_after, inputs_needed
 from chainmart.settings import Settings
 from chainmart.sources.extracts import Extracts
 from chainmart.sources.schemas import SOURCES
-from chainmart.sources.warehouse import DIMENSION, OPERATIONAL, STAGING, Warehouse
+from chainmart.sources.warehouse import DIMENSION, OPERATIONAL, PASSED, STAGING, Warehouse
 
 TAXONOMY = "stg_taxonomy_lookup"
 
@@ -27,7 +27,8 @@ class Model:
 
     Attributes:
         reads: The sources and models that `define` takes, in the order of its arguments.
-        reads_upto: For inputs of which `define` uses only the leading columns, the last of those.
+        reads_upto: For inputs of which `define` uses only the leading columns and the date that versions are
+            chosen by, the last of those leading columns.
         tags: Labels to select the model by. Its layer serves as one too.
         settings: The fields of `Settings` that `define` takes as keyword arguments.
         also_needs: Models whose figures this one reproduces without reading them. They must be sound all the same.
@@ -103,7 +104,7 @@ _MODELS = (
           reads=["stg_carrier_performance"], tags=["carrier"]),
     Model("dim_dates", DIMENSION, dimensions.date_dimension,
           reads=["stg_sales_orders", "stg_retail_pos"], tags=["date"],
-          reads_upto={"stg_sales_orders": "order_date", "stg_retail_pos": "week_start_date"}),
+          reads_upto={"stg_sales_orders": "order_line_id", "stg_retail_pos": "week_start_date"}),
 
     Model("fact_commercial_sales", OPERATIONAL, facts.commercial_sales,
           reads=["stg_sales_orders", "stg_retail_pos"], tags=["fact"], sorted_by=["transaction_date"]),
@@ -152,6 +153,7 @@ class Models:
 
     `location` is a folder of raw extracts or the output of a build. Over extracts, models are views that are computed
     when read. Over a build, stored models are read as they are, and everything else comes from that build's extracts.
+    A model that the build held back is available only in an earlier, sound version.
     """
 
     def __init__(self, spark: SparkSession, location: str, settings: Settings | None = None):
@@ -160,6 +162,7 @@ class Models:
         self.settings = settings or Settings()
         self.warehouse = warehouse if last_run else None
         self.extracts = Extracts(spark, last_run["source_dir"] if last_run else location)
+        self._statuses = last_run.get("models", {}) if last_run else {}
         self._known: dict[tuple[str, str | None], DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
@@ -177,7 +180,7 @@ class Models:
         return self[names[-1]]
 
     def _rows(self, name: str, last_column: str | None) -> DataFrame:
-        """All columns of a model or source, of which those after `last_column`, if one is given, mean nothing."""
+        """All columns of a model or source. Those after `last_column`, if one is given, may have been blanked."""
         if (name, last_column) not in self._known:
             self._known[name, last_column] = self._derive(name, last_column)
         return self._known[name, last_column]
@@ -188,5 +191,7 @@ class Models:
         model = MODELS[name]
         if self.warehouse and (table := self.warehouse.table(model.layer, name)).latest():
             return table.read()
+        if (status := self._statuses.get(name, PASSED)) != PASSED:
+            raise FileNotFoundError(f"{name} has never been published in {self.warehouse.path}; it is {status}.")
         needed = {**model.reads_upto, **inputs_needed(name, model.reads[0], last_column)}
         return model.rows({source: self._rows(source, needed.get(source)) for source in model.reads}, self.settings)

@@ -27,8 +27,6 @@ BEGINS_LIKE = {
     "stg_inventory_snapshots": "inventory_snapshots_raw",
     "stg_purchase_orders": "purchase_orders_raw",
     "stg_shipments": "shipments_raw",
-    "fact_inventory_position": "inventory_snapshots_raw",
-    "fact_inbound_supply": "purchase_orders_raw",
     "fact_shipment_fulfillment": "shipments_raw",
 }
 

@@ -11,7 +11,7 @@ from chainmart.functions.parsing import QUANTITY, read_date, read_number, read_t
 from chainmart.functions.text import ascii_upper, replaced, without
 from chainmart.models.taxonomy import SKU, UNIT, conform, rules_of
 from chainmart.operators.dedupe import keep_greatest
-from chainmart.operators.lookup import broadcast_if_small, lookup
+from chainmart.operators.lookup import broadcast_or_spread
 
 
 def clean_products(raw: DataFrame, taxonomy: DataFrame) -> DataFrame:
@@ -46,7 +46,7 @@ def clean_product_hierarchy(raw: DataFrame, taxonomy: DataFrame) -> DataFrame:
     rules = rules_of(taxonomy, SKU).withColumnRenamed("raw_value", "product_sku").distinct()
     sku = F.col("product_sku")
     repaired = F.when(sku.startswith("SKU-"), sku).otherwise(replaced(sku, "sku", "SKU-"))
-    return lookup(raw, broadcast_if_small(rules), ["product_sku"]).select(
+    return raw.join(broadcast_or_spread(rules), "product_sku", "left").select(
         F.coalesce("standard_value", repaired).alias("product_sku"),
         read_date("effective_start_date").alias("effective_start_date"),
         read_date("effective_end_date").alias("effective_end_date"),

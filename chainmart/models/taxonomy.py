@@ -6,8 +6,7 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chainmart.operators.dedupe import keep_greatest
-from chainmart.operators.lookup import broadcast_if_small, lookup
+from chainmart.operators.lookup import broadcast_or_spread
 
 # The taxonomy's mapping types.
 SKU = "sku_normalization"
@@ -45,20 +44,24 @@ def conform(
             greatest mapped value, ``"distinct"`` gives a row per different mapped value and ``"all"`` a row per rule.
             The rules are thinned out before the join, so unwanted copies of a row are never made.
     """
+    columns = [
+        f"coalesce(_mapped_{column}, {column}) AS {column}" if column in mapping_types else f"`{column}`"
+        for column in rows.columns
+    ]
     for column, mapping_type in mapping_types.items():
-        rows = lookup(rows, _mapping(taxonomy, mapping_type, several_rules, column), [column])
-    mapped = {column: F.expr(f"coalesce(_mapped_{column}, {column})") for column in mapping_types}
-    return rows.withColumns(mapped).drop(*[f"_mapped_{column}" for column in mapping_types])
+        rows = rows.join(_mapping(taxonomy, mapping_type, several_rules, column), column, "left")
+    return rows.selectExpr(*columns)
 
 
 @lru_cache(maxsize=32)
 def _mapping(taxonomy: DataFrame, mapping_type: str, several_rules: str, column: str) -> DataFrame:
     """The rules to join `column` to. Their plan is remembered, so that models and micro-batches measure them once."""
+    mapped = f"_mapped_{column}"
     rules = rules_of(taxonomy, mapping_type).selectExpr(
-        f"raw_value AS {column}", f"coalesce(standard_value, raw_value) AS _mapped_{column}"
+        f"raw_value AS {column}", f"coalesce(standard_value, raw_value) AS {mapped}"
     )
     if several_rules == "greatest":
-        rules = keep_greatest(rules, [column], [f"_mapped_{column}"])
+        rules = rules.groupBy(column).agg(F.max(mapped).alias(mapped))
     elif several_rules == "distinct":
         rules = rules.distinct()
-    return broadcast_if_small(rules)
+    return broadcast_or_spread(rules)

@@ -13,6 +13,10 @@ def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Da
     Spark applies the limit before the shuffle as well as after it, so each input partition sends at most one row per
     key, however often the key repeats.
     """
+    if len(keys) > 1:
+        # Spark's sort is quickest when the first eight bytes of its first key differ, which those of ids rarely do.
+        # A single key is left as it is, so that a later join on it can reuse this shuffle.
+        keys = [f"xxhash64({', '.join(keys)})", *keys]
     position = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)})"
     return rows.selectExpr("*", f"{position} AS _position").where("_position = 1").drop("_position")
 

@@ -29,16 +29,20 @@ def lookup(
     return rows.join(table.withColumnsRenamed(renamed), F.expr(" AND ".join(conditions)), how).drop(*renamed.values())
 
 
-def broadcast_if_small(text_table: DataFrame) -> DataFrame:
-    """Mark a table of text columns for broadcast if it is within the session's broadcast threshold.
+def broadcast_or_spread(text_table: DataFrame) -> DataFrame:
+    """Prepare a table of text columns to be the right side of a plain left join from a large, skewed table.
 
-    Spark estimates a filtered table at the size of the files behind it, so it would shuffle a whole fact table to
-    join a dozen rows picked from a large file. When the estimate is too high the table is measured instead. One that
-    really is too large is returned unmarked, to be joined by shuffle.
+    It is broadcast if it is within the session's broadcast threshold. Spark estimates a filtered table at the size of
+    the files behind it, and would shuffle a whole fact to join a dozen rows picked from a large file, so a table whose
+    estimate is too high is measured. One that really is too large is spread evenly, which lets adaptive execution split
+    frequent keys as in `lookup`.
+
+    Unlike a `lookup`, such a join is dropped from the plan when the table is grouped by its key and goes unused.
     """
     threshold = text_table.sparkSession._jconf.autoBroadcastJoinThreshold()
-    if threshold < 0 or text_table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold:
+    if text_table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold:
         return text_table
     row_bytes = F.octet_length(F.concat_ws("", *text_table.columns)) + _ROW_OVERHEAD_BYTES
-    measured = text_table.agg(F.sum(row_bytes)).first()[0] or 0
-    return F.broadcast(text_table) if measured <= threshold else text_table
+    if threshold >= 0 and (text_table.agg(F.sum(row_bytes)).first()[0] or 0) <= threshold:
+        return F.broadcast(text_table)
+    return text_table.hint("rebalance")

@@ -44,9 +44,9 @@ def replace_keys(table: Table, keys: DataFrame, rows: DataFrame, **notes: Any) -
 def in_same_partitions(stored: DataFrame, batch: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     """The rows of `stored` in the partitions that `batch` has rows for, as a filter that skips the other folders."""
     for column in partition_by:
-        values = [value for (value,) in batch.select(column).distinct().collect()]
-        wanted = F.col(column).isin([value for value in values if value is not None])
-        stored = stored.where(wanted | F.col(column).isNull() if None in values else wanted)
+        # Passed around as text, which also holds for null and for days that Python can't hand back to Spark.
+        label = F.expr(f"coalesce(string({column}), '')")
+        stored = stored.where(label.isin([value for (value,) in batch.select(label).distinct().collect()]))
     return stored
 
 

@@ -2,7 +2,7 @@
 
 A plain window sends all rows of a key to one task. Here each key's rows are first cut into blocks that are handled in
 parallel, and only a row or two per block meet afterwards. The `block` expression must never be null, and must not
-decrease along the ascending sort order; the day of a timestamp that the rows are ordered by is the usual choice.
+decrease along the ascending sort order; the hour of a timestamp that the rows are ordered by is the usual choice.
 """
 
 from collections.abc import Sequence

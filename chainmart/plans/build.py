@@ -15,14 +15,10 @@ from chainmart.quality.rules import CHECKS, Check, select_checks
 from chainmart.session import materialize, read_together, submit, summary_table
 from chainmart.settings import Settings
 from chainmart.sources.extracts import Extracts
-from chainmart.sources.warehouse import Warehouse
+from chainmart.sources.warehouse import FAILED, PASSED, SKIPPED, Warehouse
 
 log = logging.getLogger(__name__)
 
-PASSED = "passed"
-FAILED = "failed"
-SKIPPED = "skipped"
-
 SUMMARY_SCHEMA = (
     "model string, layer string, reason string, status string, built_in_run int, row_count bigint,"
     " checks_run bigint, checks_warned bigint, failing_violations bigint"

@@ -128,9 +128,9 @@ def check_fulfillment_durations(spark: SparkSession, location: str, settings: Se
 def check_product_cross_domain(spark: SparkSession, location: str, settings: Settings = YEAR_END_2025) -> DataFrame:
     """Products in the mart that never sold or were never stocked."""
     models = Models(spark, location, settings)
-    # Both facts are read as far as the mart reads them, so that their staging is shared with it.
+    # Sales and stock are read as far as the mart reads them, so that their staging is shared with it.
     return CHECKS["mart_product_performance.cross_domain_orphan"].violations({
         "mart_product_performance": models["mart_product_performance"],
         "fact_commercial_sales": models.upto("fact_commercial_sales", "units"),
-        "fact_inventory_position": models.upto("fact_inventory_position", "available_qty"),
+        "stg_inventory_snapshots": models.upto("stg_inventory_snapshots", "available_qty"),
     })

@@ -221,7 +221,7 @@ BUSINESS_RULES = (
     RowRule("fact_shipment_fulfillment", "negative_duration",
             "delivered_ts < picked_up_ts", shown=EXAMPLES),
     QueryRule("mart_product_performance", "cross_domain_orphan",
-              products_missing_from_a_domain, ("fact_commercial_sales", "fact_inventory_position"), shown=EXAMPLES),
+              products_missing_from_a_domain, ("fact_commercial_sales", "stg_inventory_snapshots"), shown=EXAMPLES),
 )
 
 CHECKS: dict[str, Check] = {

@@ -19,22 +19,28 @@ from chainmart.sources.files import Folder
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-# No result depends on these; they only make the jobs faster.
-RECOMMENDED_CONF = {
+# No result depends on these settings. The first can only be given when a session starts.
+STARTUP_CONF = {
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.ui.enabled": "false",
+}
+DEFAULT_SQL_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.autoBroadcastJoinThreshold": "32m",
-    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.session.timeZone": "UTC",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.ui.enabled": "false",
 }
 
 
 def create_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session with `RECOMMENDED_CONF`, overridden by `conf`."""
-    builder = SparkSession.builder.appName("chainmart").config(map={**RECOMMENDED_CONF, **(conf or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    """Start a session with `conf`. `DEFAULT_SQL_CONF` applies where neither that nor the cluster says otherwise."""
+    builder = SparkSession.builder.appName("chainmart").config(map={**STARTUP_CONF, **(conf or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for key, value in DEFAULT_SQL_CONF.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
 
 
 def checkpoint_dir(spark: SparkSession) -> str:

@@ -17,6 +17,11 @@ OPERATIONAL = "operational"
 QUALITY = "quality"
 LAYERS = (RAW, STAGING, DIMENSION, OPERATIONAL, QUALITY)
 
+# How a model, or a whole run, ended. A model is skipped when one that it depends on has failed.
+PASSED = "passed"
+FAILED = "failed"
+SKIPPED = "skipped"
+
 
 class Warehouse:
     """Tables at ``<path>/<layer>/<name>``. Any session can open one from its path alone."""

@@ -9,6 +9,14 @@ from chainmart.models.staging_commercial import POS_KEY, key_retail_pos, latest_
 from chainmart.streaming.job import StreamJob, append_once, merge_once
 
 
+def _with_month(weeks: DataFrame) -> DataFrame:
+    return weeks.withColumn("month", month_of("week_start_date"))
+
+
+def _type_latest(versions: DataFrame) -> DataFrame:
+    return _with_month(type_retail_pos(latest_feed(versions)))
+
+
 class RetailFeed(StreamJob):
     """The latest version of each retailer, week and SKU, from a stream of ``retail_pos_raw``.
 
@@ -25,10 +33,9 @@ class RetailFeed(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         identified = F.expr("retailer_id IS NOT NULL AND product_sku IS NOT NULL")
         usable = identified & read_date("week_start_date").isNotNull()
-        versions = type_retail_pos(key_retail_pos(batch.where(usable), self.taxonomy))
-        versions = versions.withColumn("month", month_of("week_start_date"))
+        versions = _with_month(key_retail_pos(batch.where(usable), self.taxonomy))
         append_once(self.set_aside, batch_id, batch.where(~usable))
-        merge_once(self.weeks, batch_id, versions, POS_KEY, latest_feed)
+        merge_once(self.weeks, batch_id, versions, POS_KEY, _type_latest)
 
     def read(self) -> DataFrame:
         return self.weeks.read().drop("raw", "month")

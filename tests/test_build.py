@@ -6,13 +6,13 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from chainmart.models.catalog import MODELS
+from chainmart.models.catalog import MODELS, Models
 from chainmart.plain_sql import plain_sql
 from chainmart.plans import jobs
-from chainmart.plans.build import FAILED, PASSED, SKIPPED, build
+from chainmart.plans.build import build
 from chainmart.quality.report import REPORT, VIOLATIONS
 from chainmart.settings import YEAR_END_2025
-from chainmart.sources.warehouse import OPERATIONAL, Warehouse
+from chainmart.sources.warehouse import FAILED, OPERATIONAL, PASSED, SKIPPED, Warehouse
 from tests.comparing import assert_matches_sql
 from tests.hostile import hostile_tables, write_extract, write_extracts
 
@@ -77,6 +77,8 @@ def test_failing_checks_hold_back_what_depends_on_them(spark, sample_dir, tmp_pa
     assert not set(warehouse.tables()) & {row.model for row in rows if row.status == SKIPPED}
     kept = warehouse.read(VIOLATIONS).where("check_name LIKE 'unique:%'").groupBy("model").count()
     assert dict(kept.collect()) == {row.model: row.repeated_keys for row in rows if row.status == FAILED}
+    with pytest.raises(FileNotFoundError, match="it is skipped"):
+        Models(spark, warehouse.path)["mart_product_performance"]
 
 
 def test_a_failed_model_keeps_its_last_good_version(spark, tmp_path):

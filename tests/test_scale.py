@@ -6,9 +6,10 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chainmart.analytics.logistics import carrier_scorecard
 from chainmart.models import views
 from chainmart.models.mart import marketing_by_listing
-from chainmart.operators.lookup import lookup
+from chainmart.operators.lookup import broadcast_or_spread, lookup
 from chainmart.plain_sql import plain_sql
 from tests.comparing import assert_matches_sql
 
@@ -17,7 +18,14 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
-def test_a_hot_key_is_split_over_tasks_when_the_table_is_too_large_to_broadcast(spark, configure):
+@pytest.mark.parametrize(
+    "join",
+    [
+        lambda rows, table: lookup(rows, table, ["key"]),
+        lambda rows, table: rows.join(broadcast_or_spread(table), "key", "left"),
+    ],
+)
+def test_a_hot_key_is_split_over_tasks_when_the_table_is_too_large_to_broadcast(spark, configure, join):
     configure({
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.shuffle.partitions": "32",
@@ -26,8 +34,8 @@ def test_a_hot_key_is_split_over_tasks_when_the_table_is_too_large_to_broadcast(
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
     })
     rows = spark.range(300_000, numPartitions=16).selectExpr("if(id % 3 = 0, 'hot', string(id % 999)) AS key", "id")
-    per_key = rows.groupBy("key").agg(F.max("id").alias("highest"))
-    tasks = lookup(rows, per_key, ["key"]).groupBy(F.spark_partition_id()).agg(F.count_if(F.expr("id <= highest")))
+    per_key = rows.groupBy("key").agg(F.max("id").cast("string").alias("highest"))
+    tasks = join(rows, per_key).groupBy(F.spark_partition_id()).agg(F.count_if(F.expr("id <= highest")))
     sizes = [size for _, size in tasks.collect()]
     assert sum(sizes) == 300_000
     assert max(sizes) < 25_000
@@ -36,7 +44,7 @@ def test_a_hot_key_is_split_over_tasks_when_the_table_is_too_large_to_broadcast(
 def test_only_rules_within_the_threshold_are_broadcast(spark, configure, sample_dir):
     configure({"spark.sql.autoBroadcastJoinThreshold": "2000"})
     shipments = views.stg_shipments(spark, sample_dir)
-    joins = re.findall(r"(\w+Join) \[coalesce\((\w+)", plan_of(shipments))
+    joins = re.findall(r"(\w+Join) \[(\w+)", plan_of(shipments))
     assert sorted(joins) == [("BroadcastHashJoin", "warehouse_id"), ("SortMergeJoin", "product_sku")]
     assert_matches_sql(shipments, plain_sql("stg_shipments"), sample_dir)
 
@@ -67,6 +75,10 @@ def test_the_mart_reads_no_prices_or_remarks(spark, tiny_dir):
     assert not re.search("unit_price|cancel_reason|pos_sales|safety_stock_qty|tracking_number", scans)
 
 
+def test_mappings_that_a_report_does_not_use_are_not_joined(spark, tiny_dir):
+    assert "raw_value" not in plan_of(carrier_scorecard(spark, tiny_dir))
+
+
 def test_a_campaign_listed_very_often_is_multiplied_out_and_not_joined(spark):
     many = spark.range(100_000).selectExpr("'CMP-1' AS campaign_id", "'SKU-1' AS product_sku")
     performance = many.selectExpr("campaign_id", "2BD AS spend", "1BD AS clicks", "0BD AS conversions")

@@ -87,3 +87,11 @@ def test_a_writer_removes_only_superseded_files_of_its_own(spark, rows, tmp_path
     assert_same_rows(this_run.read().collect(), [(JANUARY, "a", 3), (FEBRUARY, "a", 1)])
     assert {str(file.relative_to(tmp_path)) for file in tmp_path.rglob("*.parquet")} == {old_january, *this_run.files()}
     assert f"{tmp_path}/{old_january}" in this_run.unused_paths()
+
+
+def test_partitions_at_the_ends_of_the_calendar(spark, rows, tmp_path):
+    table = Table(spark, tmp_path, ["month"])
+    months = [date.min, date(1582, 10, 1), date(9999, 12, 1)]
+    for _ in range(2):
+        merge(table, rows(*[(month, "a", 1) for month in months]), ["month", "key"], add_up)
+    assert_same_rows(table.read().collect(), [(month, "a", 2) for month in months])
