@@ -1,7 +1,3 @@
 """Supply-chain and commercial analytics on Spark: raw text extracts in, checked and typed models out."""
 
-import logging
-
 __version__ = "0.1.0"
-
-logging.getLogger(__name__).addHandler(logging.NullHandler())

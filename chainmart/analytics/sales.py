@@ -61,28 +61,27 @@ def channel_sales_by_day(orders: DataFrame, pos: DataFrame, customers: DataFrame
         .agg(F.count("*").alias("order_lines"), total("ordered_units").alias("units"))
     )
 
-    # Each day with sales is stretched up to the next one, and the first also back to the start of the calendar.
-    by_day = Window.partitionBy("channel").orderBy("date_key")
-    span = trading_span(daily.selectExpr("date_key AS order_date"), pos)
-    bounds = span.select(F.struct("first_day", "last_day")).scalar()
-    stretches = daily.withColumn("bounds", bounds).withColumns({
-        "sale_day": F.col("date_key"),
-        "from": F.when(F.row_number().over(by_day) == 1, F.col("bounds.first_day")).otherwise(F.col("date_key")),
-        "to": F.coalesce(F.date_sub(F.lead("date_key").over(by_day), 1), "bounds.last_day"),
-    })
-    has_sales = F.col("date_key") == F.col("sale_day")
-    days = each_day(stretches, "from", "to", "date_key").withColumns({
-        column: or_zero(F.when(has_sales, F.col(column))) for column in ("order_lines", "units")
-    })
-
-    recent = by_day.rowsBetween(1 - MOVING_AVERAGE_DAYS, Window.currentRow)
-    return days.select(
+    # Each day's sales are handed to the later days that look back at them. Unlike a window over the calendar, that
+    # costs nothing for the empty centuries that one mistyped year adds.
+    averaged_on = F.explode(F.sequence("date_key", F.date_add("date_key", MOVING_AVERAGE_DAYS - 1)))
+    figures = stack([
+        daily,
+        daily.select("channel", averaged_on.alias("date_key"), F.col("units").alias("recent_units")),
+        daily.selectExpr("channel", f"date_add(date_key, {YEAR_AGO_DAYS}) AS date_key", "units AS units_year_ago"),
+    ]).groupBy("channel", "date_key").agg(*totals("order_lines", "units", "recent_units", "units_year_ago"))
+
+    span = trading_span(daily.selectExpr("date_key AS order_date"), pos).select(F.struct("*")).scalar()
+    channels = daily.select("channel").distinct().withColumn("span", span)
+    calendar = each_day(channels, "span.first_day", "span.last_day", "date_key")
+    days_before = F.datediff("date_key", "span.first_day")
+    days_averaged = F.least(days_before + 1, F.lit(MOVING_AVERAGE_DAYS))
+    return lookup(calendar, figures, ["channel", "date_key"], match_nulls=True).select(
         "channel",
         "date_key",
-        "order_lines",
+        or_zero("order_lines").alias("order_lines"),
         reported("units"),
-        ratio(F.sum("units").over(recent), F.count("*").over(recent)).alias("units_28_day_avg"),
-        F.lag("units", YEAR_AGO_DAYS).over(by_day).cast("double").alias("units_year_ago"),
+        ratio(or_zero("recent_units"), days_averaged).alias("units_28_day_avg"),
+        F.when(days_before >= YEAR_AGO_DAYS, or_zero("units_year_ago")).cast("double").alias("units_year_ago"),
     )
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import date
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -17,6 +18,8 @@ from chainmart.operators.lookup import lookup
 from chainmart.operators.stacking import stack
 from chainmart.session import materialize, scratch_path, summary_table
 
+log = logging.getLogger(__name__)
+
 # The traits that the model may use. Each is a category, and each is known when the shipment leaves the warehouse.
 TRAITS = {
     "carrier": "carrier_id",
@@ -73,7 +76,9 @@ def late_delivery_risk(
     dispatch = ("shipment_id", "carrier_id", "warehouse_id", "ship_date", "shipped_units")
     shipments = materialize(judged.select(*dispatch, "delivered_ts", "was_late"))
     model = train_risk_model(shipments, cutoff)
-    model.save(output_dir or scratch_path(spark, "late-delivery-model"))
+    model_dir = output_dir or scratch_path(spark, "late-delivery-model")
+    model.save(model_dir)
+    log.info("The delivery risk model is stored in %s", model_dir)
     scored = score_shipments(shipments.where(F.col("ship_date") >= cutoff), model)
     return scored.select("shipment_id", "carrier_id", "late_probability", "was_late")
 

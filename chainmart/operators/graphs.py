@@ -58,7 +58,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     halve the number of nodes that are left.
     """
     edges = _downhill(edges)
-    labels = edges.selectExpr("a AS node", "b AS component").limit(0)
+    labels = edges.selectExpr("a AS node", "b AS component").where("false")
     while not edges.isEmpty():
         forest = edges.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("parent"))
         merged = find_roots(forest).selectExpr("node", "root AS component")

@@ -51,6 +51,7 @@ def in_same_partitions(stored: DataFrame, batch: DataFrame, partition_by: Sequen
 
 
 def _files_holding(table: Table, keys: DataFrame) -> set[str]:
+    """The names of the files with one of the keys; at most as many as the table's commit lists."""
     if table.latest() is None:
         return set()
     candidates = in_same_partitions(table.read(file_column="_file"), keys, table.partition_by)

@@ -109,6 +109,7 @@ def build(
     run = last["run"] + 1 if last else 1
     first_run = last["first_run"] if last and resume else run
     warehouse.start_run(run, first_run=first_run, source_dir=extracts.path, settings=settings.to_dict())
+    log.info("Run %d builds %d models into %s", run, len(models), warehouse.path)
 
     outcomes = _Run(warehouse, extracts, settings, failing, run, first_run).execute(models, inspect=report)
     checks = [check for outcome in outcomes.values() for check in outcome.checks]

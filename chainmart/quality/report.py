@@ -72,6 +72,7 @@ def store_report(
 
     What earlier runs stored about other checks is carried over.
     """
+    # One row per check.
     counts = dict(violations.groupBy(F.expr(_CHECK_ID)).count().collect())
     results = [_result(check, counts.get(check.id, 0), check in failing) for check in checks]
     _replace_checks(warehouse.table(QUALITY, VIOLATIONS), _shown(violations, checks), checks)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +14,8 @@ from chainmart.sources.files import Folder
 from chainmart.sources.schemas import EXTRACTS, PARTNER_SOURCES, PARTNERS, SOURCES, text_schema
 from chainmart.sources.warehouse import RAW, Warehouse
 
-# Reader options per file format, in order of preference. In CSV a bare empty field is null and "" is empty text.
+# Reader options per file format, in order of preference. In CSV a bare empty field or \N is null and "" is empty text.
+# Its fields may hold line breaks, so a CSV file can't be split and a large extract should come as many files.
 FORMATS = {
     "parquet": {},
     "orc": {},
@@ -25,7 +27,7 @@ _COLUMNS = {**EXTRACTS, **SOURCES}
 
 
 class MissingSourceError(LookupError):
-    """A declared extract, or one of its columns, was not delivered."""
+    """A declared extract was not delivered, or lacks one of its text columns."""
 
 
 class Extracts:
@@ -87,11 +89,13 @@ class Extracts:
 
     def _problem_with(self, name: str) -> str | None:
         try:
-            delivered = {column.lower() for column in self._load(name, declared=False).columns}
+            delivered = {column.lower(): kind for column, kind in self._load(name, declared=False).dtypes}
         except MissingSourceError as error:
             return str(error)
-        missing = [column for column in _COLUMNS[name] if column not in delivered]
-        return f"Extract {name} lacks the columns {', '.join(missing)}." if missing else None
+        except AnalysisException as error:
+            return f"Extract {name} can't be read: {error}"
+        missing = [column for column in _COLUMNS[name] if delivered.get(column) != "string"]
+        return f"Extract {name} lacks the text columns {', '.join(missing)}." if missing else None
 
 
 def _shared_names(source: str) -> dict[str, str]:

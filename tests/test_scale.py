@@ -11,7 +11,10 @@ from chainmart.models import views
 from chainmart.models.mart import marketing_by_listing
 from chainmart.operators.lookup import broadcast_or_spread, lookup
 from chainmart.plain_sql import plain_sql
+from chainmart.sources.extracts import stream_extract
+from chainmart.streaming.shipments import ShipmentMilestones
 from tests.comparing import assert_matches_sql
+from tests.hostile import write_extract
 
 
 def plan_of(rows: DataFrame) -> str:
@@ -83,3 +86,16 @@ def test_a_campaign_listed_very_often_is_multiplied_out_and_not_joined(spark):
     many = spark.range(100_000).selectExpr("'CMP-1' AS campaign_id", "'SKU-1' AS product_sku")
     performance = many.selectExpr("campaign_id", "2BD AS spend", "1BD AS clicks", "0BD AS conversions")
     assert marketing_by_listing(performance, many).collect() == [("SKU-1", 2 * 10**15, 10**15, 0)]
+
+
+def test_micro_batches_are_merged_with_adaptive_execution(spark, tmp_path):
+    plans = []
+
+    class Probe(ShipmentMilestones):
+        def apply(self, batch, batch_id):
+            plans.append(plan_of(batch.distinct()))
+
+    write_extract(tmp_path / "landing", "shipment_events_raw", [{}])
+    stream = stream_extract(spark, "shipment_events_raw", str(tmp_path / "landing"))
+    Probe(spark, tmp_path / "job").start(stream).awaitTermination()
+    assert plans[0].startswith("AdaptiveSparkPlan")

@@ -35,10 +35,13 @@ def test_loading_keeps_values_unchanged_and_replaces_earlier_loads(spark, empty_
 
 def test_everything_missing_is_named_and_nothing_is_stored(spark, tiny_dir, tmp_path):
     events = Extracts(spark, tiny_dir).read("shipment_events_raw")
-    events.drop("event_type").write.parquet(f"{tmp_path}/source/shipment_events_raw.parquet")
+    damaged = events.drop("event_type").withColumn("event_status", F.lit(1))
+    damaged.write.parquet(f"{tmp_path}/source/shipment_events_raw.parquet")
+    (tmp_path / "source" / "shipments_raw.parquet").mkdir()
     with pytest.raises(MissingSourceError) as error:
         load_raw_sources(spark, f"{tmp_path}/source", f"{tmp_path}/warehouse")
-    assert "shipment_events_raw lacks the columns event_type" in str(error.value)
+    assert "shipment_events_raw lacks the text columns event_type, event_status" in str(error.value)
+    assert "Extract shipments_raw can't be read" in str(error.value)
     assert "Extract products_raw is not in" in str(error.value)
     assert "partners_raw" in str(error.value)
     assert not (tmp_path / "warehouse").exists()
