@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainmart.functions.measures import DAYS_PER_WEEK
+from chainmart.functions.measures import DAYS_PER_WEEK, or_zero
 from chainmart.learning.seasonality import PAIR, period_index, with_index
 from chainmart.models.catalog import Models
 from chainmart.session import materialize
@@ -13,13 +13,16 @@ from chainmart.session import materialize
 # A pair that hasn't reported for longer than this is taken to be delisted.
 ACTIVE_DAYS = 56
 
+# One mistyped figure can multiply a mean but moves a geometric mean far less. A level is held to this multiple of it.
+MAX_TIMES_TYPICAL = 2
+
 
 def forecast_demand(pos: DataFrame, cutoff: date, horizon_weeks: int = 4, half_life_weeks: float = 6.0) -> DataFrame:
     """Forecast each active retailer and SKU for `horizon_weeks` from `cutoff` on, from the weeks before it alone.
 
     A forecast is the pair's recent level times the seasonal index of the week of the year. The level is an average of
     its sales with the season taken out, in which a week's weight halves every `half_life_weeks`. The index is learned
-    from all pairs together, so a new listing gets its peak too. Net returns count as no demand. All of it is
+    from all pairs together, so a new listing gets its peak too. Weeks of net returns are skipped. All of it is
     aggregation: no pair's series is gathered anywhere.
 
     ``naive_units`` is the pair's last reported figure and ``actual_units`` what really sold, to judge the forecast by.
@@ -27,18 +30,21 @@ def forecast_demand(pos: DataFrame, cutoff: date, horizon_weeks: int = 4, half_l
     columns = [*PAIR, "week_start_date", "pos_units"]
     weeks = materialize(pos.select(*columns).dropna())
     history = weeks.where(F.col("week_start_date") < cutoff).withColumns({
-        "units": F.greatest(F.col("pos_units").cast("double"), F.lit(0.0)),
+        "units": F.when(F.col("pos_units") >= 0, F.col("pos_units").cast("double")),
         "week_of_year": F.weekofyear("week_start_date"),
         "age_days": F.datediff(F.lit(cutoff), "week_start_date"),
     })
-    season = materialize(period_index(history, "week_of_year"))
+    season = materialize(period_index(history.dropna(subset="units"), "week_of_year"))
 
-    weight = F.pow(0.5, F.col("age_days") / (DAYS_PER_WEEK * half_life_weeks))
+    units, index = F.col("units"), F.col("index")
+    weight = F.when(units.isNotNull(), F.pow(0.5, F.col("age_days") / (DAYS_PER_WEEK * half_life_weeks)))
+    mean = F.try_divide(F.sum(weight * units), F.sum(weight * index))
+    typical = F.exp(F.try_divide(F.sum(weight * F.log1p(units / index)), F.sum(weight)))
     active = (
         with_index(history, season, "week_of_year")
         .groupBy(*PAIR)
         .agg(
-            F.try_divide(F.sum(weight * F.col("units")), F.sum(weight * F.col("index"))).alias("level"),
+            or_zero(F.least(mean, MAX_TIMES_TYPICAL * typical)).alias("level"),
             F.min_by("pos_units", "age_days").alias("naive_units"),
             F.min("age_days").alias("silent_days"),
         )

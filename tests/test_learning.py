@@ -54,6 +54,17 @@ def test_forecast_covers_the_active_pairs_and_ignores_the_future(spark):
     assert_same_rows(informed.drop("forecast_units").collect(), expected)
 
 
+def test_forecast_withstands_a_barcode_typed_as_units(spark):
+    cutoff = date(2025, 11, 3)
+    weeks = [
+        (f"R{shop}", "P", cutoff - timedelta(weeks=age), Decimal(10**12 if (shop, age) == (0, 20) else 50))
+        for shop in range(50)
+        for age in range(1, 30)
+    ]
+    forecasts = forecast_demand(summary_table(spark, weeks, POS_SCHEMA), cutoff).collect()
+    assert all(40 < row.forecast_units < 200 for row in forecasts)
+
+
 def test_delivery_risk_beats_the_base_rate_and_can_be_reloaded(spark, sample_build, tmp_path):
     models = Models(spark, sample_build.warehouse.path)
     scored = late_delivery_risk(spark, sample_build.warehouse.path, str(tmp_path / "model"))
