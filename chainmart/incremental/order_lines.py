@@ -9,10 +9,6 @@ from chainmart.operators.merge import merge
 from chainmart.sources.tables import Table
 
 
-def _with_raw(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("raw", F.struct(*rows.columns))
-
-
 class OrderLines:
     """The table at `path`: for each order line, the version with the latest order day.
 
@@ -24,12 +20,17 @@ class OrderLines:
 
     def apply(self, raw: DataFrame, taxonomy: DataFrame) -> None:
         """Merge a batch of ``sales_orders_raw`` rows: insert new lines and replace those it supersedes."""
+        delivered = F.struct(*raw.columns).alias("raw")
 
         def clean_latest(versions: DataFrame) -> DataFrame:
-            latest = keep_latest_version(versions.select("raw.*"), ORDER_LINE_KEY, "order_date", as_date=True)
-            return clean_sales_orders(_with_raw(latest), taxonomy)
-
-        merge(self.table, _with_raw(raw).select(*ORDER_LINE_KEY, "raw"), ORDER_LINE_KEY, clean_latest)
+            # Only the raw text is shuffled. A stored line keeps the SKU it was given, even if the rules have changed.
+            candidates = versions.selectExpr("raw.*", "product_sku AS stored_sku")
+            latest = keep_latest_version(candidates, ORDER_LINE_KEY, "order_date", as_date=True)
+            cleaned = clean_sales_orders(latest.select("*", delivered), taxonomy)
+            return cleaned.withColumn("product_sku", F.coalesce("stored_sku", "product_sku")).drop("stored_sku")
+
+        versions = raw.select(*ORDER_LINE_KEY, F.expr("string(NULL) AS product_sku"), delivered)
+        merge(self.table, versions, ORDER_LINE_KEY, clean_latest)
 
     def read(self) -> DataFrame:
         return self.table.read().drop("raw")

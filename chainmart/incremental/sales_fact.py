@@ -35,13 +35,13 @@ def _with_month(sales: DataFrame) -> DataFrame:
 
 
 class MonthlySales:
-    """The sales fact at `path`, divided by month.
+    """The sales fact at `path`, divided by month and source, so that a retail feed never rewrites wholesale rows.
 
     Retail rows are stored with the feed they came from, so that a stale feed can be told from a restatement.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = Table(spark, path, partition_by=["month"])
+        self.table = Table(spark, path, partition_by=["month", "source_type"])
 
     def rebuild(self, orders: DataFrame, pos_raw: DataFrame, taxonomy: DataFrame) -> Version:
         """Store the whole fact from staged order lines and ``retail_pos_raw`` rows."""

@@ -1,8 +1,8 @@
-"""Change some keys of a stored table at a cost that follows the size of the change.
+"""Change some keys of a stored table without rewriting the rest.
 
-Only the key columns of the table are scanned, and only the files that hold a changed key are rewritten. Their other
-rows are written apart from the changed ones, so rows that have stopped changing aren't carried along batch after batch.
-Nulls in a key match each other.
+Only the table's key columns are scanned, to find the files that hold a changed key, and only those files are rewritten.
+The search compares 64-bit digests of the keys: a chance match rewrites a row needlessly, but never changes it. Nulls in
+a key match each other.
 """
 
 from __future__ import annotations
@@ -15,8 +15,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chainmart.operators.lookup import lookup
+from chainmart.operators.stacking import stack
+from chainmart.session import temporary_copy
 from chainmart.sources.tables import Table, Version
 
+# Up to this many rewritten rows per changed key are simply combined with the changes. Beyond it the unchanged rows are
+# set apart in files of their own, so that rows which have stopped changing aren't carried along batch after batch.
+MAX_ROWS_PER_CHANGE = 8
+
 
 def merge(
     table: Table, changes: DataFrame, keys: Sequence[str], combine: Callable[[DataFrame], DataFrame], **notes: Any
@@ -24,21 +30,37 @@ def merge(
     """Merge `changes` into `table` as one new version.
 
     Args:
-        changes: Rows to merge in. They are read more than once and must be the same each time.
+        changes: Rows to merge in. They are read twice and must be the same each time.
         keys: What makes a changed row and a stored one the same. The table's partition columns must follow from them.
-        combine: Reduces the stored and changed rows of each key to what should be stored. It may add columns that it
-            derives from the others.
+        combine: Reduces the stored and changed rows of each key to what should be stored, and leaves a lone stored row
+            as it is. It may add columns that it derives from the others.
     """
-    changed_keys = changes.select(*dict.fromkeys([*keys, *table.partition_by])).distinct()
-    touched = _files_holding(table, changed_keys)
-    if touched:
-        changes = changes.unionByName(_rows_in(table, touched, changed_keys, "left_semi"), allowMissingColumns=True)
-    return _rewrite(table, touched, changed_keys, combine(changes), notes)
+    base = table.latest()
+    if base is None:
+        return table.publish(table.draft(combine(changes), after=None), **notes)
+
+    with temporary_copy(_digests(changes, keys, base)) as digests:
+        touched = _files_holding(table, base, keys, digests)
+        if not touched.paths:
+            merged = combine(changes)
+        elif (stored := table.read(touched)).count() <= MAX_ROWS_PER_CHANGE * digests.count():
+            merged = combine(stack([changes, stored]))
+        else:
+            changed, unchanged = (_matching(stored, keys, digests, how) for how in ("left_semi", "left_anti"))
+            merged = unchanged.unionByName(combine(stack([changes, changed])))
+        return _rewrite(table, base, touched, merged, notes)
 
 
 def replace_keys(table: Table, keys: DataFrame, rows: DataFrame, **notes: Any) -> Version:
     """Store `rows` in place of all stored rows that have one of `keys`, which include the table's partition columns."""
-    return _rewrite(table, _files_holding(table, keys), keys, rows, notes)
+    base = table.latest()
+    if base is None:
+        return table.publish(table.draft(rows, after=None), **notes)
+
+    touched = _files_holding(table, base, keys.columns, _digests(keys, keys.columns, base))
+    if touched.paths:
+        rows = lookup(table.read(touched), keys, keys.columns, "left_anti", match_nulls=True).unionByName(rows)
+    return _rewrite(table, base, touched, rows, notes)
 
 
 def in_same_partitions(stored: DataFrame, batch: DataFrame, partition_by: Sequence[str]) -> DataFrame:
@@ -50,24 +72,24 @@ def in_same_partitions(stored: DataFrame, batch: DataFrame, partition_by: Sequen
     return stored
 
 
-def _files_holding(table: Table, keys: DataFrame) -> set[str]:
-    """The names of the files with one of the keys; at most as many as the table's commit lists."""
-    if table.latest() is None:
-        return set()
-    candidates = in_same_partitions(table.read(file_column="_file"), keys, table.partition_by)
-    hits = lookup(candidates, keys, keys.columns, "left_semi", match_nulls=True)
-    return {file for (file,) in hits.select("_file").distinct().collect()}
+def _digests(rows: DataFrame, keys: Sequence[str], base: Version) -> DataFrame:
+    return rows.select(F.xxhash64(*keys).alias("_digest"), *base.partition_by).distinct()
+
+
+def _matching(stored: DataFrame, keys: Sequence[str], digests: DataFrame, how: str) -> DataFrame:
+    digested = stored.withColumn("_digest", F.xxhash64(*keys))
+    return lookup(digested, digests.select("_digest"), ["_digest"], how).drop("_digest")
 
 
-def _rows_in(table: Table, files: set[str], keys: DataFrame, how: str) -> DataFrame:
-    return lookup(table.read(replace(table.latest(), paths=sorted(files))), keys, keys.columns, how, match_nulls=True)
+def _files_holding(table: Table, base: Version, keys: Sequence[str], digests: DataFrame) -> Version:
+    """The version cut down to the files that hold one of the digests. Only their names leave the executors."""
+    candidates = in_same_partitions(table.read(base, file_column="_file"), digests, base.partition_by)
+    files = _matching(candidates, keys, digests, "left_semi").select("_file").distinct().collect()
+    return replace(base, paths=sorted(file for (file,) in files))
 
 
-def _rewrite(table: Table, touched: set[str], keys: DataFrame, rows: DataFrame, notes: dict) -> Version:
-    if not touched:
-        return table.append(rows, **notes)
-    bystanders = _rows_in(table, touched, keys, "left_anti")
-    untouched = [file for file in table.files() if file not in touched]
-    version = table.publish(table.draft(bystanders.unionByName(rows), keep=untouched), **notes)
-    table.retire(touched)
+def _rewrite(table: Table, base: Version, touched: Version, rows: DataFrame, notes: dict) -> Version:
+    untouched = sorted({*table.files(base)} - {*touched.paths}) if touched.paths else base.paths
+    version = table.publish(table.draft(rows, after=base, keep=untouched), **notes)
+    table.retire(touched.paths)
     return version

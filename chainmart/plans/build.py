@@ -163,7 +163,7 @@ class _Run:
 
         available = {name: outcome.rows for name, outcome in ready.items() if outcome.status != SKIPPED}
         rows = model.rows(available | {source: self.extracts.read(source) for source in model.sources}, self.settings)
-        draft = table.draft(rows.sortWithinPartitions(*model.sorted_by) if model.sorted_by else rows)
+        draft = table.draft(rows.sortWithinPartitions(*model.sorted_by) if model.sorted_by else rows, after=latest)
         available[model.name] = table.read(draft)
 
         gates = _runnable(self.failing, model.name, available)

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any, TypeVar
 from urllib.parse import unquote
 
@@ -65,11 +66,26 @@ def materialize(rows: DataFrame) -> DataFrame:
     The copy survives the loss of any executor and is removed when the application ends. It is a Parquet table, so
     later steps read only the columns they need and plan their joins from its true size.
     """
+    copy, folder = _write_scratch(rows)
+    folder.remove_at_exit()
+    return copy
+
+
+@contextmanager
+def temporary_copy(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like `materialize`, but removed when the block ends, for steps that a long-running job repeats."""
+    copy, folder = _write_scratch(rows)
+    try:
+        yield copy
+    finally:
+        folder.remove()
+
+
+def _write_scratch(rows: DataFrame) -> tuple[DataFrame, Folder]:
     spark = rows.sparkSession
     path = scratch_path(spark, "step")
     rows.write.parquet(path, mode="errorifexists")
-    Folder(spark, path).remove_at_exit()
-    return spark.read.schema(rows.schema).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path), Folder(spark, path)
 
 
 def read_together(tables: Sequence[DataFrame]) -> DataFrame:

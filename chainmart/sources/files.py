@@ -64,6 +64,10 @@ class Folder:
         """Remove a single file. Only for files that the application wrote itself."""
         self._files.delete(self._locate(name), False)
 
+    def remove(self) -> None:
+        """Remove this folder. Only for scratch folders that the application made itself."""
+        self._files.delete(self._path_class(self.path), True)
+
     def remove_at_exit(self) -> None:
         """Remove this folder when the application ends. Only for scratch folders that the application made itself."""
         self._files.deleteOnExit(self._path_class(self.path))

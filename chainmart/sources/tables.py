@@ -84,40 +84,40 @@ class Table:
             columns.append(F.concat(F.lit(f"{_WRITE}="), below_write).alias(file_column))
         return reader.schema(schema).parquet(*[f"{self.path}/{path}" for path in version.paths]).select(*columns)
 
-    def files(self) -> list[str]:
-        """The data files of the current version, relative to the table."""
-        return _relative_files(self.read())
+    def files(self, version: Version | None = None) -> list[str]:
+        """The data files of a version, by default the current one, relative to the table."""
+        return sorted(file[file.rindex(f"/{_WRITE}=") + 1 :] for file in self.read(version).inputFiles())
 
-    def draft(self, rows: DataFrame, keep: Sequence[str] = ()) -> Version:
-        """Write `rows` and return the version they form with the kept paths, without showing it to readers yet."""
-        previous = self.latest()
+    def draft(self, rows: DataFrame, *, after: Version | None, keep: Sequence[str] = ()) -> Version:
+        """Write `rows`. With the kept paths they form the version that follows `after`, which readers don't see yet."""
         folder = f"{_WRITE}={uuid.uuid4().hex}"
         if self.partition_by:
             # Gathers a small partition into one file and splits a large one over many tasks.
             rows = rows.hint("rebalance", *self.partition_by)
         rows.write.partitionBy(self.partition_by).parquet(f"{self.path}/{folder}")
         self._own_folders.add(folder)
-        number = previous.number + 1 if previous else 1
+        number = after.number + 1 if after else 1
         return Version(number, [*keep, folder], rows.schema.jsonValue(), self.partition_by)
 
     def publish(self, draft: Version, **notes: Any) -> Version:
-        """Make a draft current. Fails if another version was published since the draft was begun."""
+        """Make a draft current. Fails if another writer has already published a version in its place."""
         version = replace(draft, notes=notes)
         self._commits.create_text(_commit_name(version.number), json.dumps(asdict(version)))
         self._latest = version
         return version
 
     def overwrite(self, rows: DataFrame, **notes: Any) -> Version:
-        return self.publish(self.draft(rows), **notes)
+        return self.publish(self.draft(rows, after=self.latest()), **notes)
 
     def append(self, rows: DataFrame, **notes: Any) -> Version:
         previous = self.latest()
-        return self.publish(self.draft(rows, keep=previous.paths if previous else ()), **notes)
+        return self.publish(self.draft(rows, after=previous, keep=previous.paths if previous else ()), **notes)
 
     def compact(self) -> Version:
         """Rewrite the current rows into fewer, larger files, as is worthwhile after many small changes."""
-        rows = self.read()
-        return Table(self.spark, self.path, self.latest().partition_by).overwrite(rows, **self.notes())
+        base = self.latest()
+        rows = self.read(base)
+        return self.publish(Table(self.spark, self.path, base.partition_by).draft(rows, after=base), **base.notes)
 
     def retire(self, files: Iterable[str]) -> None:
         """Note that files were superseded. Those that this writer made are removed after `RETENTION_SECONDS`."""
@@ -133,7 +133,7 @@ class Table:
         live = {_folder_of(path) for path in version.paths} if version else set()
         unused = [name for name in self._folder.names() if name.startswith(f"{_WRITE}=") and name not in live]
         if version:
-            unused += sorted({*_relative_files(self.read(replace(version, paths=sorted(live))))} - {*self.files()})
+            unused += sorted({*self.files(replace(version, paths=sorted(live)))} - {*self.files(version)})
         return [f"{self.path}/{path}" for path in unused]
 
     def _load(self, name: str) -> Version:
@@ -146,7 +146,3 @@ def _commit_name(number: int) -> str:
 
 def _folder_of(path: str) -> str:
     return path.partition("/")[0]
-
-
-def _relative_files(rows: DataFrame) -> list[str]:
-    return sorted(file[file.rindex(f"/{_WRITE}=") + 1 :] for file in rows.inputFiles())

@@ -91,7 +91,7 @@ class DailyScanCounts(StreamJob):
 
         # The new scans are published last. Until then a repeated batch finds the same ones new, and `counts` knows by
         # itself whether it has added them.
-        draft = self.seen.draft(scans)
+        draft = self.seen.draft(scans, after=earlier)
         increments = self.seen.read(draft).selectExpr(
             "date(event_timestamp) AS event_date",
             "event_location",

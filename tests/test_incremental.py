@@ -12,6 +12,7 @@ from chainmart.incremental.product_history import ProductHistory
 from chainmart.incremental.sales_fact import MonthlySales, commercial_sales_late_feed_refresh
 from chainmart.models.catalog import TAXONOMY, Models
 from chainmart.models.staging_commercial import stage_sales_orders
+from chainmart.models.taxonomy import SKU
 from chainmart.plain_sql import plain_sql
 from tests.comparing import assert_matches_sql, assert_same_rows, raw_rows
 from tests.failures import stop_before_publishing
@@ -46,6 +47,15 @@ def test_order_lines_equal_staging_everything_at_once(spark, models, tmp_path):
     assert_same_rows(lines.read().collect(), at_once.collect())
 
 
+def test_new_rules_leave_stored_order_lines_alone(spark, tmp_path):
+    lines = OrderLines(spark, str(tmp_path))
+    for order, standard in [("SO-1", "SKU-1"), ("SO-2", "SKU-2")]:
+        rule = {"mapping_type": SKU, "raw_value": "alias", "standard_value": standard}
+        batch = raw_rows(spark, "sales_orders_raw", {"order_id": order, "product_sku": "alias"})
+        lines.apply(batch, raw_rows(spark, "taxonomy_lookup_raw", rule))
+    assert dict(lines.read().select("order_id", "product_sku").collect()) == {"SO-1": "SKU-1", "SO-2": "SKU-2"}
+
+
 def test_monthly_sales_ignore_stale_and_repeated_feeds(spark, models, hostile_dir, tmp_path):
     first, second, third = three_batches(spark, "retail_pos_raw")
     sales = MonthlySales(spark, str(tmp_path))
@@ -55,7 +65,8 @@ def test_monthly_sales_ignore_stale_and_repeated_feeds(spark, models, hostile_di
 
     files = set(sales.table.files())
     sales.apply(first.where(F.month(read_date("week_start_date")) == 3), models[TAXONOMY])
-    assert {file.split("/")[1] for file in files ^ set(sales.table.files())} == {"month=2025-03-01"}
+    rewritten = files ^ set(sales.table.files())
+    assert all("/month=2025-03-01/source_type=POS/" in file for file in rewritten) and rewritten
     assert_matches_sql(sales.read().drop("month"), plain_sql("fact_commercial_sales"), hostile_dir)
 
 

@@ -1,5 +1,6 @@
 """Stored tables change atomically, and merges rewrite no more than they must."""
 
+from dataclasses import replace
 from datetime import date
 
 import pytest
@@ -25,13 +26,13 @@ def add_up(parts):
 
 def test_readers_see_only_published_versions(spark, rows, tmp_path):
     writer, reader = Table(spark, tmp_path), Table(spark, tmp_path)
-    draft = writer.draft(rows((JANUARY, "a", 1)))
+    draft = writer.draft(rows((JANUARY, "a", 1)), after=None)
     with pytest.raises(FileNotFoundError):
         reader.read()
 
     writer.publish(draft, author="test")
     begun = reader.read()
-    writer.draft(rows((JANUARY, "abandoned", 2)))
+    writer.draft(rows((JANUARY, "abandoned", 2)), after=draft)
     assert (reader.read().collect(), reader.notes()) == ([(JANUARY, "a", 1)], {"author": "test"})
 
     writer.overwrite(rows((JANUARY, "b", 3)))
@@ -42,13 +43,26 @@ def test_readers_see_only_published_versions(spark, rows, tmp_path):
 
 def test_the_second_of_two_writers_fails(spark, rows, tmp_path):
     first, second = Table(spark, tmp_path), Table(spark, tmp_path)
-    overtaken = second.draft(rows((JANUARY, "late", 1)))
+    overtaken = second.draft(rows((JANUARY, "late", 1)), after=None)
     first.overwrite(rows((JANUARY, "early", 1)))
     with pytest.raises(FileExistsError):
         second.publish(overtaken)
     assert second.read().collect() == [(JANUARY, "early", 1)]
 
 
+def test_a_merge_never_overwrites_a_change_made_meanwhile(spark, rows, tmp_path):
+    table = Table(spark, tmp_path)
+    table.overwrite(rows((JANUARY, "a", 1)))
+
+    def overtaken(parts):
+        Table(spark, tmp_path).overwrite(rows((JANUARY, "a", 100)))
+        return add_up(parts)
+
+    with pytest.raises(FileExistsError):
+        merge(table, rows((JANUARY, "a", 1)), ["month", "key"], overtaken)
+    assert table.read().collect() == [(JANUARY, "a", 100)]
+
+
 @pytest.mark.parametrize("partition_by", [[], ["month"]])
 def test_merge_rewrites_only_files_with_changed_keys(spark, rows, tmp_path, partition_by):
     table = Table(spark, tmp_path / "write=odd name", partition_by)
@@ -69,6 +83,16 @@ def test_merge_rewrites_only_files_with_changed_keys(spark, rows, tmp_path, part
     assert (len(table.latest().paths), table.latest().partition_by, table.notes()) == (1, partition_by, {"batch_id": 7})
 
 
+def test_rows_that_stop_changing_stop_being_rewritten(spark, rows, tmp_path):
+    table = Table(spark, tmp_path)
+    quiet = [(JANUARY, f"quiet {number}", 1) for number in range(50)]
+    table.overwrite(rows(*quiet, (None, "busy", 1)))
+    for _ in range(2):
+        version = merge(table, rows((None, "busy", 1)), ["month", "key"], add_up)
+    assert_same_rows(table.read().collect(), [*quiet, (None, "busy", 3)])
+    assert table.read(replace(version, paths=version.paths[-1:])).collect() == [(None, "busy", 3)]
+
+
 def test_replacing_keys_also_removes_rows(spark, rows, tmp_path):
     table = Table(spark, tmp_path)
     table.overwrite(rows((JANUARY, "a", 1), (FEBRUARY, "a", 2), (JANUARY, "b", 3), (JANUARY, "c", 4)))
