@@ -15,9 +15,9 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from chainmart.analytics import customers, inventory, logistics, marketing, products, sales
-from chainmart.incremental import sales_fact
 from chainmart.incremental.order_lines import OrderLines
 from chainmart.incremental.product_history import ProductHistory
+from chainmart.incremental.sales_fact import MonthlySales
 from chainmart.learning import attribution, delivery_risk, demand
 from chainmart.models import views
 from chainmart.models.catalog import TAXONOMY, Models
@@ -27,7 +27,7 @@ from chainmart.plans.load import load_raw_sources
 from chainmart.quality import audits, checks, feeds, impact, partner_names, profile
 from chainmart.session import create_session
 from chainmart.settings import Settings
-from chainmart.sources.extracts import MissingSourceError, stream_extract
+from chainmart.sources.extracts import Extracts, MissingSourceError, stream_extract
 from chainmart.sources.tables import Table
 from chainmart.sources.warehouse import FAILED, Warehouse
 from chainmart.streaming.retail import RetailFeed
@@ -42,7 +42,7 @@ _QUERY_MODULES = (
 # Each incremental table, and the extract that its batches come as.
 _INCREMENTAL_TABLES = {
     "order-lines": (OrderLines, "sales_orders_raw"),
-    "monthly-sales": (sales_fact.MonthlySales, "retail_pos_raw"),
+    "monthly-sales": (MonthlySales, "retail_pos_raw"),
     "product-history": (ProductHistory, "products_raw"),
 }
 _STREAMS = ("shipment-milestones", "scan-counts", "overdue-shipments", "retail-feed", "current-stock")
@@ -116,9 +116,14 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Merge a batch of raw rows into an incremental table."""
-    table, extract = _INCREMENTAL_TABLES[args.table]
-    table(spark, args.output).apply(Models(spark, args.batch)[extract], Models(spark, args.source)[TAXONOMY])
+    """Merge a batch of raw rows into an incremental table. The monthly sales start out as those of --source."""
+    kind, extract = _INCREMENTAL_TABLES[args.table]
+    target, models = kind(spark, args.output), Models(spark, args.source)
+    if isinstance(target, MonthlySales) and not target.table.latest():
+        target.rebuild(models["stg_sales_orders"], models[extract], models[TAXONOMY])
+    batch = Extracts(spark, args.batch)
+    batch.verify([extract])
+    target.apply(batch.read(extract), models[TAXONOMY])
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:

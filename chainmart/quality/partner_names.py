@@ -12,6 +12,7 @@ from chainmart.session import materialize
 # What two spellings of a name may differ in and still count as equal, besides ASCII case.
 PUNCTUATION = " -.,"
 
+# About how many records of one name a single task pairs with all the others.
 BLOCK_RECORDS = 200
 
 

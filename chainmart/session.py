@@ -20,7 +20,7 @@ from chainmart.sources.files import Folder
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-# No result depends on these settings. The first can only be given when a session starts.
+# No result depends on these settings. Those in STARTUP_CONF can't be changed once a session runs.
 STARTUP_CONF = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",

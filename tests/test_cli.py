@@ -6,6 +6,7 @@ import pytest
 
 from chainmart.cli import main
 from chainmart.incremental.order_lines import OrderLines
+from chainmart.incremental.sales_fact import MonthlySales
 from chainmart.streaming.stock import CurrentStock
 from tests.hostile import write_extract, write_extracts
 
@@ -52,6 +53,15 @@ def test_merge_and_compact(spark, run, empty_dir, tmp_path):
     assert OrderLines(spark, lines).read().select("order_id", "ordered_units").collect() == [("SO-1", 3)]
 
 
+def test_monthly_sales_start_from_the_source(spark, run, tmp_path):
+    source = write_extracts(tmp_path / "source", {"sales_orders_raw": [{"ordered_units": "3"}]})
+    write_extract(tmp_path / "batch", "retail_pos_raw", [{"week_start_date": "2025-01-06", "pos_units": "5"}])
+    sales = tmp_path / "sales"
+    assert run("merge", "monthly-sales", "--batch", tmp_path / "batch", "--source", source, "--output", sales) == 0
+    stored = MonthlySales(spark, sales).read().select("source_type", "units")
+    assert dict(stored.collect()) == {"SALES_ORDER": 3, "POS": 5}
+
+
 def test_stream(spark, run, empty_dir, tmp_path):
     count = {"snapshot_date": "2025-01-01", "warehouse_id": "WH-1", "product_sku": "SKU-1"}
     write_extract(tmp_path / "inventory_snapshots_raw", "inventory_snapshots_raw", [count])
