@@ -52,7 +52,7 @@ def merge(shards: Sequence[np.ndarray], depth: int) -> tuple[np.ndarray, np.ndar
     """Interleave the rows of several transforms by their first `depth` symbols, without the texts behind them.
 
     Rows are numbered through the shards in turn. Returns the rows in merged order and, for each, a length of prefix
-    that it shares with the row before: `depth` if they share that many symbols, otherwise over half of what they share.
+    that it shares with the row before: `depth` if they share that many symbols, or else at least half of what they share.
     """
     offsets = np.cumsum([0, *map(len, shards)])
     # The k-th row that a symbol precedes is what remains of the k-th row that starts with it.
@@ -68,23 +68,26 @@ def merge(shards: Sequence[np.ndarray], depth: int) -> tuple[np.ndarray, np.ndar
     row_bits = len(first).bit_length()
     for binary_digit in f"{depth:b}"[1:]:
         keys = interval << row_bits | interval.take(jump)
-        jump, reached = jump.take(jump), 2 * reached
+        jump, reached, ended = jump.take(jump), 2 * reached, None
         if binary_digit == "1":
-            keys = keys << _SYMBOL_BITS | symbols.take(jump)
+            last = symbols.take(jump)
+            keys, ended = keys << _SYMBOL_BITS | last, last == 0
             jump, reached = onward.take(jump), reached + 1
         # The keys of each shard ascend already, so this only merges one run for each shard.
         interleave = np.argsort(keys, kind="stable")
-        interval, tied = _ranks(keys, interleave)
+        interval, tied = _ranks(keys, interleave, ended)
         if not tied.any():
             break
         np.maximum(common, tied * np.int32(reached), out=common)
     return interleave, common
 
 
-def _ranks(keys: np.ndarray, order: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The dense rank of each key, and along `order` whether a key equals the one before."""
+def _ranks(keys: np.ndarray, order: np.ndarray, alone: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """The dense rank of each key, and along `order` whether it ties with the one before. Those `alone` never tie."""
     ordered = keys.take(order)
     tied = np.concatenate([[False], ordered[1:] == ordered[:-1]])
+    if alone is not None:
+        tied &= ~alone.take(order)
     rank = np.empty(len(keys), np.int64)
     rank[order] = np.cumsum(~tied) - 1
     return rank, tied

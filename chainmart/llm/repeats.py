@@ -130,9 +130,13 @@ def _cut_slab(texts: list[bytes], cut: _Cut) -> tuple[np.ndarray, np.ndarray, np
     bounds = np.cumsum([0, *map(len, texts)])
     starts, anchors = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
     for first in range(0, len(data) - cut.length + 1, 2 * _SLAB_BYTES):
-        least = _anchors(data[first : first + 2 * _SLAB_BYTES + cut.length - 1], cut)
+        least, at_front = _anchors(data[first : first + 2 * _SLAB_BYTES + cut.length - 1], cut)
         opens = np.concatenate([[True], least[1:] != least[:-1]])
         opens[bounds[(bounds >= first) & (bounds < first + len(least))] - first] = True
+        # A run that outlasts its anchor's string holds that string again and may repeat itself. Cut it once, so that
+        # its anchor doesn't pass for one that occurs only there.
+        renewed = np.flatnonzero(at_front[:-1] & ~opens[1:]) + 1
+        opens[renewed[np.diff(np.flatnonzero(opens).searchsorted(renewed), prepend=0) > 0]] = True
         starts.append(first + np.flatnonzero(opens))
         anchors.append(least[opens])
     starts, anchors = np.concatenate(starts), np.concatenate(anchors)
@@ -145,15 +149,15 @@ def _cut_slab(texts: list[bytes], cut: _Cut) -> tuple[np.ndarray, np.ndarray, np
     return rows[runs], starts[runs] + skipped - bounds[rows[runs]], sizes, anchors[runs]
 
 
-def _anchors(data: np.ndarray, cut: _Cut) -> np.ndarray:
-    """The anchor of the window at each position of `data` where a whole one starts."""
+def _anchors(data: np.ndarray, cut: _Cut) -> tuple[np.ndarray, np.ndarray]:
+    """For each whole window of `data`, its anchor and whether the window starts with that anchor's string."""
     hashes = _BYTE_HASHES.take(data)
     for step, multiplier in zip(_doubling_steps(cut.length - cut.choices + 1), _MULTIPLIERS):
         hashes = hashes[:-step] * multiplier + hashes[step:]
     least = hashes.view(np.int64)
     for step in _doubling_steps(cut.choices):
         least = np.minimum(least[:-step], least[step:])
-    return least
+    return least, least == hashes.view(np.int64)[: len(least)]
 
 
 def _doubling_steps(width: int) -> Iterator[int]:
