@@ -45,8 +45,8 @@ class Alignment(NamedTuple):
 class LicenseIndex:
     """Templates, given as pairs of a licence and a text, and the inverted index of their fingerprints.
 
-    A template counts as found if `min_coverage` of its words align. One of 15 words or fewer must align whole, since a
-    single word tells such notices apart.
+    A template counts as found if `min_coverage` of its words align. One of 15 words or fewer must match word for word,
+    since a single word tells such notices apart.
     """
 
     def __init__(self, templates: Sequence[tuple[str, str]] = TEMPLATES, min_coverage: float = 0.5):
@@ -72,8 +72,9 @@ class LicenseIndex:
         found = []
         for template, low, high in self._candidates(words):
             alignment = align(self._words[template], words, low - _BAND, high + _BAND)
-            if alignment.matched >= self._needed[template]:
-                found.append((alignment, alignment.matched / len(self._words[template]), self._names[template]))
+            size = len(self._words[template])
+            if alignment.matched >= self._needed[template] and (size > _SHORT_WORDS or alignment.score == _MATCH * size):
+                found.append((alignment, alignment.matched / size, self._names[template]))
         if not found:
             return []
 
