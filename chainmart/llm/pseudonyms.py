@@ -30,7 +30,8 @@ SHAPES = {
     "date": r"\d{4}[-/]\d\d[-/]\d\d|\d\d/\d\d/\d{4}|\d\d\.\d\d\.\d{4}",
 }
 
-_PATTERNS = {kind: re.compile(rf"(?<!\w)(?:{shape})(?:(?!\w)|(?=T\d))", re.ASCII) for kind, shape in SHAPES.items()}
+# Matches may overlap, so that one that fails to validate doesn't hide a value that starts inside it.
+_PATTERNS = {kind: re.compile(rf"(?<!\w)(?=({shape})(?:(?!\w)|T\d))", re.ASCII) for kind, shape in SHAPES.items()}
 _CLUES = re.compile(r"[0-9@](?:[^0-9@]{0,200}[0-9@])*")
 # How far a value reaches before its first clue and after its last.
 _BEFORE, _AFTER = 64, 540
@@ -49,7 +50,7 @@ class Pseudonymiser:
         """The text with its values replaced, and the kind, start and exclusive end of each."""
         text = data.decode(errors="surrogateescape")
         candidates = sorted({
-            (match.start(), rank, match.end(), kind)
+            (match.start(), rank, match.end(1), kind)
             for clues in _CLUES.finditer(text)
             for rank, (kind, pattern) in enumerate(_PATTERNS.items())
             for match in pattern.finditer(text, max(clues.start() - _BEFORE, 0), clues.end() + _AFTER)
@@ -67,7 +68,7 @@ class Pseudonymiser:
         """Letters stay letters and digits digits. Addresses of one domain still share one, under the same ending."""
         name, _, domain = value.partition("@")
         host, _, ending = domain.rpartition(".")
-        return f"{self._scramble(name, f'mailbox {domain.lower()}')}@{self._scramble(host, 'host')}.{ending}"
+        return f"{self._scramble(name, 'mailbox')}@{self._scramble(host, 'host')}.{ending}"
 
     def iban(self, value: str) -> str | None:
         """The country stays, and the check digits are worked out anew."""
@@ -89,11 +90,16 @@ class Pseudonymiser:
         return self._numbers(value, (3, 2, 4), (_SSN_AREAS, range(1, 100), range(1, 10_000)), "ssn")
 
     def phone(self, value: str) -> str | None:
-        """North American numbers keep to their numbering plan. Others keep their first two digits, for the country."""
+        """North American numbers keep to their numbering plan. Others keep their first two digits, for the country.
+
+        A number outside the plan counts only if a plus sign or brackets leave no doubt, and then stays outside it.
+        """
         if value.startswith("+") and not value.startswith("+1"):
             length = len(_digits(value)) - 2
             return self._numbers(value, (length,), (range(10**length),), f"phone {_digits(value)[:2]}")
-        return self._numbers(value, (3, 3, 4), (range(200, 1000), range(200, 1000), range(10_000)), "phone 1")
+        marked = "+" in value or "(" in value
+        codes = [range(200) if marked and first in "01" else range(200, 1000) for first in _digits(value)[-10:-4:3]]
+        return self._numbers(value, (3, 3, 4), (*codes, range(10_000)), "phone 1")
 
     def ipv4(self, value: str) -> str | None:
         """Each part keeps its number of digits."""
