@@ -122,7 +122,8 @@ def labelled_samples(docs: DataFrame, max_documents: int = MAX_VOCABULARY_DOCUME
         *(F.array_join(words, separator) for separator in ("", "_", "-", "/")),
         *(F.upper(F.array_join(words, separator)) for separator in ("", "_")),
         *(F.array_join(capitalised, separator) for separator in ("", "", "-")),
-        F.concat(F.array_join(capitalised, ""), F.pmod(F.hash(words), F.lit(300))),
+        *(F.concat(F.lit(line * 4), words[0], F.lit(line * 4)) for line in "_-/"),
+        F.concat(words[0], capitalised[1], F.pmod(F.hash(words), F.lit(130)), capitalised[2]),
         F.concat_ws("_", words, F.pmod(F.hash(words), F.lit(3000)).cast("string")),
         F.concat_ws("-", words[0], F.date_add(F.lit("1990-01-01"), F.pmod(F.hash(words), F.lit(15000))), words[1]),
     )
