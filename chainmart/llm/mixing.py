@@ -22,7 +22,8 @@ from chainmart.session import materialize, read_together
 class Recipe:
     """The mix holds `total` times the words of the corpus, and no document more than `max_repeats` times.
 
-    Documents are sampled in blocks of about `block_size`, which bounds a task's work but not the result's balance.
+    Documents are sampled in blocks of about `block_size`. That bounds a task's work; it should be enough documents to
+    make up for taking or leaving the longest one.
     """
 
     total: float = 1.5
