@@ -21,10 +21,8 @@ _MONTH_FIRST = rf"^(?:{DATE_SHAPES['MM/DD/YYYY']}|{DATE_SHAPES['M/DD/YYYY']})(?<
 
 _MANTISSA = r"[+-]?(?:\d++\.?+\d*+|\.\d++)"
 _EXPONENT = r"[eE][+-]?\d++"
-# An exponent of five or more digits overflows or vanishes, so the value is 0 either way. Refusing to match it keeps a
-# text like 1e-99999999 from costing minutes of big-number arithmetic.
-_SHORT_EXPONENT = r"[eE][+-]?0*\d{1,4}(?!\d)"
-_NUMBER_PREFIX = rf"^\s*+({_MANTISSA}(?:{_SHORT_EXPONENT}|(?!{_EXPONENT})))"
+_NUMBER_PREFIX = rf"^\s*+({_MANTISSA})(?!{_EXPONENT})"
+_SCALED_PREFIX = rf"^\s*+({_MANTISSA}{_EXPONENT})"
 _PLAIN_NUMBER = r"^\d++\.?+\d*+\z"
 
 _CLOCK = r"(?:[01]\d|2[0-3]):[0-5]\d(?::[0-5]\d(?:\.\d++)?)?"
@@ -55,12 +53,15 @@ def read_number(column: str) -> Column:
     Text that starts with no number, or with one too large for `QUANTITY`, is 0. Null stays null.
     """
     text = _quoted(column)
+    # A double tells at once whether a value overflows or vanishes. Exact arithmetic on 1e-99999999 would take minutes.
+    scaled = f"regexp_extract({text}, r'{_SCALED_PREFIX}')"
     return F.expr(f"""
         CASE WHEN {text} IS NOT NULL THEN coalesce(
             try_cast(
                 CASE
                     WHEN {text} RLIKE r'{_PLAIN_NUMBER}' THEN {text}
                     WHEN {text} RLIKE r'{_NUMBER_PREFIX}' THEN regexp_extract({text}, r'{_NUMBER_PREFIX}')
+                    WHEN {text} RLIKE r'{_SCALED_PREFIX}' AND abs(log10(abs(double({scaled})))) < 15 THEN {scaled}
                 END AS {QUANTITY}),
             0)
         END
