@@ -9,10 +9,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from chainmart.operators.lookup import lookup
 from chainmart.operators.stacking import stack
+from chainmart.session import materialize
 
 _DAYS_PER_CHUNK = 1000
 
+# No aligned block of more than 2 ** 21 days fits between the years 1 and 9999.
+_LONGEST_BLOCK_LEVEL = 21
+
 
 def each_day(spans: DataFrame, first: str, last: str, day: str) -> DataFrame:
     """Repeat each row for every `day` from `first` to `last`. A row with a null bound stays once, with a null day.
@@ -44,21 +49,34 @@ def periods_to_changes(periods: DataFrame, key: str, start: str, end: str, value
 
     Both ends of a period count, a null end is open, and a period without a start is ignored. Where periods overlap the
     latest start wins, then the greatest value. In a gap the value is null.
+
+    A period that starts wins that day. Where one ends, an earlier one may come back. To find it, periods are cut into
+    aligned blocks of 1, 2, 4 and more days, and the day asks the one block of each length that holds it. That is a few
+    dozen rows for each period however they overlap, and a key's blocks spread over all tasks.
     """
     forever = F.date_add(F.lit("9999-12-31"), 1)
-    distinct = (
+    spans = materialize(
         periods.dropna(subset=[key, start])
-        .groupBy(key, start, value)
+        .groupBy(key, F.struct(start, value).alias("_claim"))
         .agg(F.max(F.coalesce(F.date_add(end, 1), forever)).alias("_after"))
+        .withColumn("_start", F.col("_claim")[start])
+        .where("_start < _after")
+    )
+    starts = spans.groupBy(key, F.col("_start").alias(day)).agg(F.max("_claim").alias("_claim"))
+    ends = spans.where(F.col("_after") < forever).select(key, F.col("_after").alias(day)).subtract(starts.drop("_claim"))
+
+    level = F.explode(F.sequence(F.lit(0), F.lit(_LONGEST_BLOCK_LEVEL))).alias("_level")
+    first, after = F.expr("-shiftright(-unix_date(_start), _level)"), F.expr("shiftright(unix_date(_after), _level)")
+    # The whole blocks between the outer two pair up into blocks of the next level.
+    unpaired = F.array(F.when(first % 2 != 0, first), F.when(after % 2 != 0, after - 1))
+    blocks = (
+        lookup(spans, ends.select(key).distinct(), [key], "inner")
+        .select("*", level)
+        .where(first < after)
+        .withColumn("_block", F.explode(F.array_compact(unpaired)))
+        .groupBy(key, "_level", "_block")
+        .agg(F.max("_claim").alias("_claim"))
     )
-    # An open period hides all weaker ones for good. Cutting them off there leaves few overlaps to resolve.
-    stronger = Window.partitionBy(key).orderBy(F.desc(start), F.desc(value)).rowsBetween(Window.unboundedPreceding, -1)
-    hidden_from = F.min(F.when(F.col("_after") == forever, F.col(start))).over(stronger)
-    visible = distinct.withColumn("_after", F.least("_after", hidden_from)).where(F.col(start) < F.col("_after"))
-
-    # The winner can change only on a day when some period starts or has just ended.
-    turning_days = F.array_union(*[F.collect_set(edge).over(Window.partitionBy(key)) for edge in (start, "_after")])
-    own_days = F.filter("_days", lambda candidate: candidate.between(F.col(start), F.col("_after")))
-    claims = visible.withColumn("_days", turning_days).withColumn(day, F.explode(own_days))
-    claim = F.when(F.col(day) < F.col("_after"), F.struct(start, value))
-    return claims.groupBy(key, day).agg(F.max(claim)[value].alias(value))
+    asking = ends.select("*", level).withColumn("_block", F.expr(f"shiftright(unix_date({day}), _level)"))
+    returns = lookup(asking, blocks, [key, "_level", "_block"]).groupBy(key, day).agg(F.max("_claim").alias("_claim"))
+    return starts.unionByName(returns).select(key, day, F.col("_claim")[value].alias(value))
