@@ -8,13 +8,25 @@ from pyspark.sql import functions as F
 from chainmart.functions.measures import DAYS_PER_WEEK, or_zero
 from chainmart.learning.seasonality import PAIR, period_index, with_index
 from chainmart.models.catalog import Models
+from chainmart.operators.lookup import lookup
 from chainmart.session import materialize
 
 # A pair that hasn't reported for longer than this is taken to be delisted.
 ACTIVE_DAYS = 56
 
-# One mistyped figure can multiply a mean but moves a geometric mean far less. A level is held to this multiple of it.
-MAX_TIMES_TYPICAL = 2
+# A week counts as at most this multiple of its pair's other selling weeks, so a barcode typed as units does no harm.
+MAX_TIMES_TYPICAL = 10
+
+
+def damp_outliers(weeks: DataFrame) -> DataFrame:
+    """Hold each week's ``units`` to `MAX_TIMES_TYPICAL` times the geometric mean of its pair's other selling weeks.
+
+    Weeks without sales take no part in that mean, so demand that comes in rare lumps keeps its level.
+    """
+    logged = F.when(F.col("units") > 0, F.ln("units"))
+    selling = weeks.groupBy(*PAIR).agg(F.sum(logged).alias("_logs"), F.count(logged).alias("_weeks"))
+    ceiling = MAX_TIMES_TYPICAL * F.exp(F.try_divide(F.col("_logs") - logged, F.col("_weeks") - 1))
+    return lookup(weeks, selling, PAIR).withColumn("units", F.least("units", ceiling)).select(*weeks.columns)
 
 
 def forecast_demand(pos: DataFrame, cutoff: date, horizon_weeks: int = 4, half_life_weeks: float = 6.0) -> DataFrame:
@@ -34,17 +46,17 @@ def forecast_demand(pos: DataFrame, cutoff: date, horizon_weeks: int = 4, half_l
         "week_of_year": F.weekofyear("week_start_date"),
         "age_days": F.datediff(F.lit(cutoff), "week_start_date"),
     })
+    history = materialize(damp_outliers(history))
     season = materialize(period_index(history.dropna(subset="units"), "week_of_year"))
 
     units, index = F.col("units"), F.col("index")
     weight = F.when(units.isNotNull(), F.pow(0.5, F.col("age_days") / (DAYS_PER_WEEK * half_life_weeks)))
     mean = F.try_divide(F.sum(weight * units), F.sum(weight * index))
-    typical = F.exp(F.try_divide(F.sum(weight * F.log1p(units / index)), F.sum(weight)))
     active = (
         with_index(history, season, "week_of_year")
         .groupBy(*PAIR)
         .agg(
-            or_zero(F.least(mean, MAX_TIMES_TYPICAL * typical)).alias("level"),
+            or_zero(mean).alias("level"),
             F.min_by("pos_units", "age_days").alias("naive_units"),
             F.min("age_days").alias("silent_days"),
         )
