@@ -10,15 +10,27 @@ PRIOR_WEEKS = 1.0
 
 
 def nonnegative_ridge(gram: np.ndarray, moments: np.ndarray) -> np.ndarray:
-    """Solve penalised least squares with no coefficient below 0, by coordinate descent on its normal equations."""
+    """Solve penalised least squares with no coefficient below 0, by the active sets of Lawson and Hanson.
+
+    Every step solves a linear system exactly, so platforms that always run together cost no more than any others.
+    """
     system = gram + PRIOR_WEEKS * np.eye(len(moments))
-    lifts = np.zeros(len(moments))
-    while True:
-        before = lifts.copy()
-        for i, row in enumerate(system):
-            lifts[i] = max(0.0, lifts[i] + (moments[i] - row @ lifts) / row[i])
-        if np.allclose(lifts, before, rtol=1e-9, atol=1e-12):
-            return lifts
+    lifts, free, tried = np.zeros(len(moments)), np.zeros(len(moments), bool), set()
+    # In exact arithmetic no set of free coefficients comes up twice; one that does means only rounding error is left.
+    while (gains := np.where(free, 0, moments - system @ lifts)).max() > 0 and free.tobytes() not in tried:
+        tried.add(free.tobytes())
+        free[gains.argmax()] = True
+        while True:
+            best = np.zeros(len(moments))
+            best[free] = np.linalg.solve(system[np.ix_(free, free)], moments[free])
+            negative = np.flatnonzero(best < 0)
+            if not len(negative):
+                break
+            shares = lifts[negative] / (lifts[negative] - best[negative])
+            lifts = (lifts + shares.min() * (best - lifts)).clip(min=0)
+            free[negative[shares.argmin()]] = False
+        lifts = best
+    return lifts
 
 
 def fit_brand(sums: pd.DataFrame) -> pd.DataFrame:
