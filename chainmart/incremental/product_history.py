@@ -6,10 +6,9 @@ from pyspark.sql import functions as F
 from chainmart.functions.calendar import hour_number
 from chainmart.models.staging_products import clean_products
 from chainmart.operators.dedupe import keep_greatest
-from chainmart.operators.lookup import lookup
-from chainmart.operators.merge import merge, replace_keys
+from chainmart.operators.merge import merge, replace_keys, stored_rows
 from chainmart.operators.sequences import with_neighbours
-from chainmart.session import materialize
+from chainmart.session import temporary_copy
 from chainmart.sources.tables import Table
 
 # A change in one of these opens a new version.
@@ -41,12 +40,12 @@ class ProductHistory:
     def apply(self, raw: DataFrame, taxonomy: DataFrame) -> None:
         """Merge a delivery of ``products_raw`` rows, and work out the versions of just the SKUs in it anew."""
         cleaned = clean_products(raw, taxonomy).dropna(subset=_RECORD_KEY)
-        delivered = materialize(cleaned.select(*_RECORD_KEY, *TRACKED, "raw"))
-        merge(self.records, delivered, _RECORD_KEY, lambda rows: keep_greatest(rows, _RECORD_KEY, ["raw"]))
-
-        skus = delivered.select("product_sku").distinct()
-        records = lookup(self.records.read(), skus, ["product_sku"], "left_semi")
-        replace_keys(self.versions, skus, versions_of(records))
+        with temporary_copy(cleaned.select(*_RECORD_KEY, *TRACKED, "raw")) as delivered:
+            merged = merge(self.records, delivered, _RECORD_KEY, lambda rows: keep_greatest(rows, _RECORD_KEY, ["raw"]))
+            skus = delivered.select("product_sku")
+            with stored_rows(self.records, merged, skus) as records:
+                versions = versions_of(delivered if records is None else records)
+                replace_keys(self.versions, skus, versions, ["product_sku", "version"])
 
     def read(self) -> DataFrame:
         return self.versions.read()

@@ -19,7 +19,7 @@ from chainmart.operators.stacking import stack
 from chainmart.session import scratch_path
 from chainmart.sources.tables import Table, Version
 
-_RETAIL_WEEK = ("source_type", "customer_id", "product_sku", "transaction_date")
+_RETAIL_WEEK = ("transaction_date", "source_type", "customer_id", "product_sku")
 
 
 def _as_sales(keyed_pos: DataFrame) -> DataFrame:
@@ -46,7 +46,7 @@ class MonthlySales:
     def rebuild(self, orders: DataFrame, pos_raw: DataFrame, taxonomy: DataFrame) -> Version:
         """Store the whole fact from staged order lines and ``retail_pos_raw`` rows."""
         sales = stack([wholesale_sales(orders), _as_sales(latest_feed(key_retail_pos(pos_raw, taxonomy)))])
-        return self.table.overwrite(_with_month(sales))
+        return self.table.overwrite(_with_month(sales), _RETAIL_WEEK)
 
     def apply(self, pos_raw: DataFrame, taxonomy: DataFrame) -> Version:
         """Add new weeks and replace restated ones. Months that the feed has no row for are neither read nor written."""

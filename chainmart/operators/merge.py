@@ -1,14 +1,19 @@
-"""Change some keys of a stored table without rewriting the rest.
+"""Change some keys of a stored table at a cost that follows the batch, not the table.
 
-Only the table's key columns are scanned, to find the files that hold a changed key, and only those files are rewritten.
-The search compares 64-bit digests of the keys: a chance match rewrites a row needlessly, but never changes it. Nulls in
-a key match each other.
+A merge opens only the folders whose key range the batch falls into, and there first only the key columns. It drops the
+changes that equal or lose to a stored row and writes just the rest, as entries that hide the rows they replace. No
+stored file is rewritten, however the changes are scattered. Small writes are folded together from time to time, so
+that over its life a row is rewritten a number of times that grows with the logarithm of the table's size.
+
+Keys should begin with what batches tend to share, such as a day or an id that rises over time. Nulls in a key match.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from dataclasses import replace
+import math
+from bisect import bisect_left
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -17,11 +22,13 @@ from pyspark.sql import functions as F
 from chainmart.operators.lookup import lookup
 from chainmart.operators.stacking import stack
 from chainmart.session import temporary_copy
-from chainmart.sources.tables import Table, Version
+from chainmart.sources.tables import GONE, HIDES, Table, Version, key_label, rows_among
+
+# Up to this many values of the first key are pushed into the scan one by one. More are pushed as their range.
+MAX_PUSHED_VALUES = 256
 
-# Up to this many rewritten rows per changed key are simply combined with the changes. Beyond it the unchanged rows are
-# set apart in files of their own, so that rows which have stopped changing aren't carried along batch after batch.
-MAX_ROWS_PER_CHANGE = 8
+# This many of the newest writes are folded into one, once the oldest of them is no larger than the others together.
+WRITES_PER_FOLD = 8
 
 
 def merge(
@@ -32,64 +39,88 @@ def merge(
     Args:
         changes: Rows to merge in. They are read twice and must be the same each time.
         keys: What makes a changed row and a stored one the same. The table's partition columns must follow from them.
-        combine: Reduces the stored and changed rows of each key to what should be stored, and leaves a lone stored row
-            as it is. It may add columns that it derives from the others.
+        combine: Reduces the stored and changed rows of each key to the one that should be stored, and leaves a lone
+            stored row as it is. It may add columns that it derives from the others.
     """
     base = table.latest()
-    if base is None:
-        return table.publish(table.draft(combine(changes), after=None), **notes)
-
-    with temporary_copy(_digests(changes, keys, base)) as digests:
-        touched = _files_holding(table, base, keys, digests)
-        if not touched.paths:
-            merged = combine(changes)
-        elif (stored := table.read(touched)).count() <= MAX_ROWS_PER_CHANGE * digests.count():
-            merged = combine(stack([changes, stored]))
-        else:
-            changed, unchanged = (_matching(stored, keys, digests, how) for how in ("left_semi", "left_anti"))
-            merged = unchanged.unionByName(combine(stack([changes, changed])))
-        return _rewrite(table, base, touched, merged, notes)
-
-
-def replace_keys(table: Table, keys: DataFrame, rows: DataFrame, **notes: Any) -> Version:
-    """Store `rows` in place of all stored rows that have one of `keys`, which include the table's partition columns."""
-    base = table.latest()
-    if base is None:
-        return table.publish(table.draft(rows, after=None), **notes)
-
-    touched = _files_holding(table, base, keys.columns, _digests(keys, keys.columns, base))
-    if touched.paths:
-        rows = lookup(table.read(touched), keys, keys.columns, "left_anti", match_nulls=True).unionByName(rows)
-    return _rewrite(table, base, touched, rows, notes)
-
-
-def in_same_partitions(stored: DataFrame, batch: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-    """The rows of `stored` in the partitions that `batch` has rows for, as a filter that skips the other folders."""
-    for column in partition_by:
-        # Passed around as text, which also holds for null and for days that Python can't hand back to Spark.
-        label = F.expr(f"coalesce(string({column}), '')")
-        stored = stored.where(label.isin([value for (value,) in batch.select(label).distinct().collect()]))
-    return stored
-
+    with stored_rows(table, base, changes.select(*keys)) as before:
+        if before is None:
+            return _add(table, base, combine(changes), keys, notes)
+        return _add(table, base, _differences(before, combine(stack([changes, before])), keys, "left"), keys, notes)
 
-def _digests(rows: DataFrame, keys: Sequence[str], base: Version) -> DataFrame:
-    return rows.select(F.xxhash64(*keys).alias("_digest"), *base.partition_by).distinct()
 
-
-def _matching(stored: DataFrame, keys: Sequence[str], digests: DataFrame, how: str) -> DataFrame:
-    digested = stored.withColumn("_digest", F.xxhash64(*keys))
-    return lookup(digested, digests.select("_digest"), ["_digest"], how).drop("_digest")
-
-
-def _files_holding(table: Table, base: Version, keys: Sequence[str], digests: DataFrame) -> Version:
-    """The version cut down to the files that hold one of the digests. Only their names leave the executors."""
-    candidates = in_same_partitions(table.read(base, file_column="_file"), digests, base.partition_by)
-    files = _matching(candidates, keys, digests, "left_semi").select("_file").distinct().collect()
-    return replace(base, paths=sorted(file for (file,) in files))
+def replace_keys(table: Table, groups: DataFrame, rows: DataFrame, keys: Sequence[str], **notes: Any) -> Version:
+    """Store `rows`, which `keys` tell apart, in place of all rows of `groups`, whose columns are the leading keys."""
+    base = table.latest()
+    with stored_rows(table, base, groups) as before:
+        return _add(table, base, rows if before is None else _differences(before, rows, keys, "full"), keys, notes)
+
+
+@contextmanager
+def stored_rows(table: Table, version: Version | None, wanted: DataFrame) -> Iterator[DataFrame | None]:
+    """A temporary copy of the stored rows that agree with a row of `wanted`, the leading keys; None if there are none."""
+    if version is None:
+        yield None
+        return
+
+    def agreeing(entries: DataFrame) -> DataFrame:
+        return lookup(entries, distinct, wanted.columns, "left_semi", match_nulls=True)
+
+    with temporary_copy(wanted.distinct()) as distinct:
+        # Most keys of a batch are new, so the few that are stored narrow the search again before whole rows are read.
+        scope = _narrowed(table, version, distinct, wanted.columns[0])
+        scope = scope and _narrowed(table, scope[0], agreeing(scope[1]), wanted.columns[0])
+        if scope is None:
+            yield None
+            return
+        with temporary_copy(agreeing(scope[1])) as entries:
+            yield rows_among(entries, scope[0])
+
+
+def fold_small_writes(table: Table) -> Version:
+    """Keep the number of folders, and the share of hidden rows, small; see `WRITES_PER_FOLD`."""
+    version = table.latest()
+    writes = list(version.writes().values())
+    sizes = [sum(version.extents[path].entries if path in version.extents else math.inf for path in paths) for paths in writes]
+    for oldest in range(len(writes) - WRITES_PER_FOLD + 1):
+        if sizes[oldest] <= sum(sizes[oldest + 1 :]):
+            return table.compact(keep=[path for paths in writes[:oldest] for path in paths])
+    return version
 
 
-def _rewrite(table: Table, base: Version, touched: Version, rows: DataFrame, notes: dict) -> Version:
-    untouched = sorted({*table.files(base)} - {*touched.paths}) if touched.paths else base.paths
-    version = table.publish(table.draft(rows, after=base, keep=untouched), **notes)
-    table.retire(touched.paths)
-    return version
+def _narrowed(table: Table, version: Version, rows: DataFrame, key: str) -> tuple[Version, DataFrame] | None:
+    """The folders that may hold the values of the first `key` in `rows`, and their entries; None if there are none."""
+    label = key_label(key)
+    values = sorted(value for (value,) in rows.select(label).distinct().take(MAX_PUSHED_VALUES + 1))
+    if len(values) <= MAX_PUSHED_VALUES:
+        lows = highs = values
+        kind = dict(rows.dtypes)[key]
+        literals = ", ".join(f"try_cast(string(X'{value.encode().hex()}') AS {kind})" for value in values or [""])
+        in_scope = F.expr(f"{key} IN ({literals})")
+    else:
+        low, high = rows.agg(F.min(label), F.max(label)).first()
+        lows, highs, in_scope = [low], [high], F.col(key).cast("string").between(low, high)
+
+    def overlaps(path: str) -> bool:
+        if path not in version.extents:
+            return bool(values)
+        first = bisect_left(highs, version.extents[path].low)
+        return first < len(lows) and lows[first] <= version.extents[path].high
+
+    near = version.only(list(filter(overlaps, version.paths)))
+    return (near, table.entries(near).where(in_scope | F.isnull(key))) if near.paths else None
+
+
+def _differences(before: DataFrame, after: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """The entries that turn the rows `before` into those `after`. Only a full join also notices rows that are gone."""
+    old = before.select(F.struct(*after.columns).alias("old"))
+    new = after.select(F.struct(*after.columns).alias("new"))
+    same_key = " AND ".join(f"new.{key} <=> old.{key}" for key in keys)
+    return new.join(old, F.expr(same_key), how).where("NOT (new <=> old)").selectExpr(
+        "inline(array(coalesce(new, old)))", f"old IS NOT NULL AS {HIDES}", f"new IS NULL AS {GONE}"
+    )
+
+
+def _add(table: Table, base: Version | None, entries: DataFrame, keys: Sequence[str], notes: dict) -> Version:
+    table.publish(table.draft(entries, after=base, keep=base.paths if base else (), keys=keys), **notes)
+    return fold_small_writes(table)

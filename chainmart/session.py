@@ -60,32 +60,38 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_dir(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A `scratch_path` that is removed, with all that was written to it, when the block ends."""
+    path = scratch_path(spark, purpose)
+    try:
+        yield path
+    finally:
+        Folder(spark, path).remove()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into shared storage and return them without their lineage.
 
     The copy survives the loss of any executor and is removed when the application ends. It is a Parquet table, so
     later steps read only the columns they need and plan their joins from its true size.
     """
-    copy, folder = _write_scratch(rows)
-    folder.remove_at_exit()
+    path = scratch_path(rows.sparkSession, "step")
+    copy = _copy_to(rows, path)
+    Folder(rows.sparkSession, path).remove_at_exit()
     return copy
 
 
 @contextmanager
 def temporary_copy(rows: DataFrame) -> Iterator[DataFrame]:
     """Like `materialize`, but removed when the block ends, for steps that a long-running job repeats."""
-    copy, folder = _write_scratch(rows)
-    try:
-        yield copy
-    finally:
-        folder.remove()
+    with scratch_folder(rows.sparkSession, "step") as path:
+        yield _copy_to(rows, path)
 
 
-def _write_scratch(rows: DataFrame) -> tuple[DataFrame, Folder]:
-    spark = rows.sparkSession
-    path = scratch_path(spark, "step")
+def _copy_to(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path, mode="errorifexists")
-    return spark.read.schema(rows.schema).parquet(path), Folder(spark, path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def read_together(tables: Sequence[DataFrame]) -> DataFrame:

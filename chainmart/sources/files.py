@@ -12,6 +12,7 @@ class Folder:
     """A folder on any storage that the session is configured for. It need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
         self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         location = self._path_class(str(path))
         self._files = location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
@@ -34,12 +35,17 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._locate(".")))
 
+    def is_file(self, name: str) -> bool:
+        return self._files.getFileStatus(self._locate(name)).isFile()
+
     def describe(self, name: str) -> str:
-        """Where a file or subfolder is, how much it holds and, for a file, when it was written."""
+        """A text that changes with the name, size or time of writing of a file, or of any data file in a subfolder."""
         status = self._files.getFileStatus(self._locate(name))
-        summary = self._files.getContentSummary(self._locate(name))
-        written = f", written at {status.getModificationTime()}" if status.isFile() else ""
-        return f"{status.getPath().toString()}: {summary.getLength()} bytes in {summary.getFileCount()} files{written}"
+        if status.isFile():
+            return f"{self.path}/{name}: {status.getLen()} bytes, written at {status.getModificationTime()}"
+        files = self._spark.read.load(f"{self.path}/{name}", "binaryFile", recursiveFileLookup=True)
+        count, digest = files.selectExpr("count(*)", "bit_xor(xxhash64(path, length, modificationTime))").first()
+        return f"{self.path}/{name}: {count} files with digest {digest}"
 
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._locate(name))
@@ -60,10 +66,6 @@ class Folder:
             self._files.delete(draft, False)
             raise FileExistsError(f"{self.path}/{name} was created by another writer.")
 
-    def remove_file(self, name: str) -> None:
-        """Remove a single file. Only for files that the application wrote itself."""
-        self._files.delete(self._locate(name), False)
-
     def remove(self) -> None:
         """Remove this folder. Only for scratch folders that the application made itself."""
         self._files.delete(self._path_class(self.path), True)

@@ -6,8 +6,11 @@ Every write goes to a folder of its own and becomes visible only when a small nu
     <table>/_commits/0000000007.json
 
 A job that stops halfway leaves an unlisted folder, which no reader ever sees. Nothing is overwritten, so a query
-that started on one version can finish on it. A writer removes only superseded files that it wrote itself; what earlier
-runs left behind is listed by `Table.unused_paths`. Each table expects one writer at a time.
+that started on one version can finish on it. A writer removes only superseded folders that it wrote itself; what
+earlier runs left behind is listed by `Table.unused_paths`. Each table expects one writer at a time.
+
+A table with keys is written in key order, and the commit notes the range of the first key in each folder. Its rows are
+changed by adding entries that hide the older ones of their key; see `chainmart.operators.merge`.
 """
 
 from __future__ import annotations
@@ -15,89 +18,138 @@ from __future__ import annotations
 import json
 import time
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
-from typing import Any
+from datetime import date
+from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from chainmart.functions.calendar import month_of
+from chainmart.operators.lookup import lookup
 from chainmart.sources.files import Folder
 
-_WRITE = "write"
+# Flags of an entry in a table with keys: it hides the older entries of its key, and it is no row itself.
+HIDES, GONE = "_hides", "_gone"
+
+# The output of this many tasks, a few gigabytes, shares a folder and so a line in the commit.
+TASKS_PER_FOLDER = 64
 
-# How long superseded files stay, for the sake of queries that are still reading them.
+# How long superseded folders stay, for the sake of queries that are still reading them.
 RETENTION_SECONDS = 24 * 3600
 
+_WRITE, _RANGE, _MONTH, _WRITTEN_IN = "write", "range", "stored_month", "_written_in"
+
+
+class Extent(NamedTuple):
+    """What a folder of a table with keys holds. `low` and `high` bound the `key_label` of its first key."""
+
+    entries: int
+    hiding: int
+    low: str
+    high: str
+
 
 @dataclass(frozen=True)
 class Version:
-    """One state of a table: its files or folders relative to the table, and what the writer noted about it."""
+    """One state of a table: its folders relative to the table, oldest first, and what the writer noted about it."""
 
     number: int
     paths: Sequence[str]
     schema: Mapping[str, Any]
     partition_by: Sequence[str]
     notes: Mapping[str, Any] = field(default_factory=dict)
+    keys: Sequence[str] = ()
+    extents: Mapping[str, Extent] = field(default_factory=dict)
+
+    def only(self, paths: Sequence[str]) -> Version:
+        return replace(self, paths=paths)
+
+    def writes(self) -> dict[str, list[str]]:
+        """The folders by the write that made them, oldest first."""
+        grouped = {}
+        for path in self.paths:
+            grouped.setdefault(path.partition("/")[0], []).append(path)
+        return grouped
+
+
+def key_label(column: str) -> Column:
+    """A key as text, which also holds for null and for days that Python can't hand back to Spark."""
+    return F.expr(f"coalesce(string({column}), '')")
 
 
 class Table:
-    """A stored table at `path`. `partition_by` names the columns that new writes are divided by."""
+    """A stored table at `path`. New writes are divided by the columns `partition_by`, or by the month of `dated_by`."""
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()):
+    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = (), dated_by: str | None = None):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self.partition_by = list(partition_by)
+        self.partition_by = [_MONTH] if dated_by else list(partition_by)
+        self._dated_by = dated_by
         self._folder = Folder(spark, self.path)
         self._commits = self._folder.child("_commits")
         self._latest: Version | None = None
-        self._own_folders: set[str] = set()
+        self._own_writes: set[str] = set()
         self._superseded_at: dict[str, float] = {}
 
     def latest(self) -> Version | None:
         """The current version; None until the first one is published."""
         if self._latest is None:
             names = [name for name in self._commits.names() if name[0].isdigit()]
-            self._latest = self._load(names[-1]) if names else None
-        while self._latest and self._commits.contains(name := _commit_name(self._latest.number + 1)):
-            self._latest = self._load(name)
+            self._latest = self.version(int(names[-1].partition(".")[0])) if names else None
+        while self._latest and self._commits.contains(_commit_name(self._latest.number + 1)):
+            self._latest = self.version(self._latest.number + 1)
         return self._latest
 
+    def version(self, number: int) -> Version:
+        version = Version(**json.loads(self._commits.read_text(_commit_name(number))))
+        return replace(version, extents={path: Extent(*extent) for path, extent in version.extents.items()})
+
     def notes(self) -> Mapping[str, Any]:
         """What the writer noted about the current version; empty if there is none."""
         version = self.latest()
         return version.notes if version else {}
 
-    def read(self, version: Version | None = None, *, file_column: str | None = None) -> DataFrame:
-        """The rows of a version, by default the current one. `file_column` adds the file that holds each row."""
+    def read(self, version: Version | None = None, *, since: date | None = None) -> DataFrame:
+        """The rows of a version, by default the current one. If it is stored by month, `since` skips earlier months."""
         version = version or self.latest()
         if version is None:
             raise FileNotFoundError(f"No table has been published at {self.path}.")
-        schema = StructType.fromJson(version.schema)
-        columns = schema.fieldNames()
-        reader = self.spark.read
-        if version.partition_by:
+        entries = self.entries(version)
+        if since and _MONTH in version.partition_by:
+            entries = entries.where(F.col(_MONTH) >= since.replace(day=1))
+        return rows_among(entries, version)
+
+    def entries(self, version: Version) -> DataFrame:
+        """All that a version's files hold, hidden rows included."""
+        schema, reader = StructType.fromJson(version.schema), self.spark.read
+        if version.keys:
+            schema = schema.add(_WRITTEN_IN, "integer").add(HIDES, "boolean").add(GONE, "boolean")
+        if version.partition_by and version.paths:
             reader, schema = reader.option("basePath", self.path), schema.add(_WRITE, "string")
-        if file_column:
-            below_write = F.substring_index("_metadata.file_path", f"/{_WRITE}=", -1)
-            columns.append(F.concat(F.lit(f"{_WRITE}="), below_write).alias(file_column))
-        return reader.schema(schema).parquet(*[f"{self.path}/{path}" for path in version.paths]).select(*columns)
-
-    def files(self, version: Version | None = None) -> list[str]:
-        """The data files of a version, by default the current one, relative to the table."""
-        return sorted(file[file.rindex(f"/{_WRITE}=") + 1 :] for file in self.read(version).inputFiles())
-
-    def draft(self, rows: DataFrame, *, after: Version | None, keep: Sequence[str] = ()) -> Version:
-        """Write `rows`. With the kept paths they form the version that follows `after`, which readers don't see yet."""
-        folder = f"{_WRITE}={uuid.uuid4().hex}"
-        if self.partition_by:
-            # Gathers a small partition into one file and splits a large one over many tasks.
-            rows = rows.hint("rebalance", *self.partition_by)
-        rows.write.partitionBy(self.partition_by).parquet(f"{self.path}/{folder}")
-        self._own_folders.add(folder)
-        number = after.number + 1 if after else 1
-        return Version(number, [*keep, folder], rows.schema.jsonValue(), self.partition_by)
+        if _MONTH in version.partition_by:
+            schema = schema.add(_MONTH, "date")
+        return reader.schema(schema).parquet(*[f"{self.path}/{path}" for path in version.paths])
+
+    def draft(
+        self, rows: DataFrame, *, after: Version | None, keep: Sequence[str] = (), keys: Sequence[str] = ()
+    ) -> Version:
+        """Write `rows`. With the kept paths they form the version that follows `after`, which readers don't see yet.
+
+        With `keys`, the rows may carry the flags `HIDES` and `GONE`.
+        """
+        write, number = f"{_WRITE}={uuid.uuid4().hex}", after.number + 1 if after else 1
+        self._own_writes.add(write)
+        schema = rows.drop(_MONTH, _WRITTEN_IN, HIDES, GONE).schema.jsonValue()
+        written = Version(number, [write], schema, self.partition_by, keys=list(keys))
+        if not keys:
+            self._write_plainly(rows, write)
+            return written.only([*keep, write])
+        extents = self._write_in_key_order(rows.withColumn(_WRITTEN_IN, F.lit(number)), written)
+        kept = {path: after.extents[path] for path in keep if path in after.extents}
+        return replace(written, paths=[*keep, *extents], extents=kept | extents)
 
     def publish(self, draft: Version, **notes: Any) -> Version:
         """Make a draft current. Fails if another writer has already published a version in its place."""
@@ -106,43 +158,83 @@ class Table:
         self._latest = version
         return version
 
-    def overwrite(self, rows: DataFrame, **notes: Any) -> Version:
-        return self.publish(self.draft(rows, after=self.latest()), **notes)
+    def overwrite(self, rows: DataFrame, keys: Sequence[str] = (), **notes: Any) -> Version:
+        return self.publish(self.draft(rows, after=self.latest(), keys=keys), **notes)
 
     def append(self, rows: DataFrame, **notes: Any) -> Version:
-        previous = self.latest()
-        return self.publish(self.draft(rows, after=previous, keep=previous.paths if previous else ()), **notes)
-
-    def compact(self) -> Version:
-        """Rewrite the current rows into fewer, larger files, as is worthwhile after many small changes."""
+        """Add rows to a table without keys. If there are none, the new version only carries the notes."""
+        base = self.latest() or Version(0, [], rows.schema.jsonValue(), self.partition_by)
+        if rows.isEmpty():
+            return self.publish(replace(base, number=base.number + 1), **notes)
+        return self.publish(self.draft(rows, after=base, keep=base.paths), **notes)
+
+    def compact(self, keep: Sequence[str] = ()) -> Version:
+        """Rewrite all but the oldest folders, `keep`, as one write without the rows that are hidden within it."""
         base = self.latest()
-        rows = self.read(base)
-        return self.publish(Table(self.spark, self.path, base.partition_by).draft(rows, after=base), **base.notes)
-
-    def retire(self, files: Iterable[str]) -> None:
-        """Note that files were superseded. Those that this writer made are removed after `RETENTION_SECONDS`."""
-        now = time.monotonic()
-        self._superseded_at |= {file: now for file in files if _folder_of(file) in self._own_folders}
-        for file in [file for file, since in self._superseded_at.items() if now - since >= RETENTION_SECONDS]:
-            self._folder.remove_file(file)
-            del self._superseded_at[file]
+        self.partition_by = list(base.partition_by)
+        folded = base.only(base.paths[len(keep) :])
+        if keep and base.keys:
+            rows = _unhidden(self.entries(folded), folded).drop(_WRITE)
+        else:
+            rows = self.read(folded) if base.keys else self.entries(folded).drop(_WRITE)
+        version = self.publish(self.draft(rows, after=base, keep=keep, keys=base.keys), **base.notes)
+        self._retire(folded.writes().keys() - version.writes().keys())
+        return version
 
     def unused_paths(self) -> list[str]:
-        """The files and folders that the current version doesn't use. They can go once no job reads or writes them."""
-        version = self.latest()
-        live = {_folder_of(path) for path in version.paths} if version else set()
+        """The folders that the current version doesn't use. They can go once no job reads or writes them."""
+        live = self.latest().writes() if self.latest() else {}
         unused = [name for name in self._folder.names() if name.startswith(f"{_WRITE}=") and name not in live]
-        if version:
-            unused += sorted({*self.files(replace(version, paths=sorted(live)))} - {*self.files(version)})
-        return [f"{self.path}/{path}" for path in unused]
+        return [f"{self.path}/{name}" for name in unused]
+
+    def _write_plainly(self, rows: DataFrame, write: str) -> None:
+        if self._dated_by:
+            rows = rows.withColumn(_MONTH, month_of(self._dated_by))
+        if self.partition_by:
+            # Gathers a small partition into one file and splits a large one over many tasks.
+            rows = rows.hint("rebalance", *self.partition_by)
+        if self._dated_by:
+            rows = rows.sortWithinPartitions(_MONTH, self._dated_by)
+        rows.write.partitionBy(self.partition_by).parquet(f"{self.path}/{write}")
+
+    def _write_in_key_order(self, entries: DataFrame, written: Version) -> dict[str, Extent]:
+        """Write the entries and describe each folder that they went to. Without any, nothing is left behind."""
+        [write], folders = written.paths, self.partition_by or [_RANGE]
+        entries = entries.repartitionByRange(*self.partition_by, *written.keys)
+        if not self.partition_by:
+            entries = entries.withColumn(_RANGE, F.floor(F.spark_partition_id() / TASKS_PER_FOLDER))
+        entries.sortWithinPartitions(*folders, *written.keys).write.partitionBy(folders).parquet(f"{self.path}/{write}")
+
+        stored, label = self.entries(replace(written, partition_by=folders)), key_label(written.keys[0])
+        folder = F.regexp_extract("_metadata.file_path", f"({write}/.*)/", 1)
+        extents = stored.groupBy(folder).agg(F.count("*"), F.count_if(HIDES), F.min(label), F.max(label)).collect()
+        if not extents:
+            self._folder.child(write).remove()
+        return {path: Extent(*extent) for path, *extent in sorted(extents)}
+
+    def _retire(self, writes: set[str]) -> None:
+        """Note that writes were superseded. Those that this writer made are removed after `RETENTION_SECONDS`."""
+        now = time.monotonic()
+        self._superseded_at |= dict.fromkeys(writes & self._own_writes, now)
+        for write in [write for write, since in self._superseded_at.items() if now - since >= RETENTION_SECONDS]:
+            self._folder.child(write).remove()
+            del self._superseded_at[write]
 
-    def _load(self, name: str) -> Version:
-        return Version(**json.loads(self._commits.read_text(name)))
 
+def rows_among(entries: DataFrame, version: Version) -> DataFrame:
+    """The table's rows among some of a version's entries, which must hold all or none of each key's."""
+    if version.keys:
+        entries = _unhidden(entries, version).where(f"{GONE} IS NOT TRUE")
+    return entries.select(*StructType.fromJson(version.schema).fieldNames())
 
-def _commit_name(number: int) -> str:
-    return f"{number:010d}.json"
 
+def _unhidden(entries: DataFrame, version: Version) -> DataFrame:
+    if not any(version.extents[path].hiding for path in version.paths if path in version.extents):
+        return entries
+    newest = entries.where(HIDES).groupBy(*version.keys).agg(F.max(_WRITTEN_IN).alias("_newest"))
+    compared = lookup(entries, newest, version.keys, match_nulls=True)
+    return compared.where(f"_newest IS NULL OR {_WRITTEN_IN} >= _newest").drop("_newest")
 
-def _folder_of(path: str) -> str:
-    return path.partition("/")[0]
+
+def _commit_name(number: int) -> str:
+    return f"{number:010d}.json"

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from typing import Any
@@ -10,9 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from chainmart.operators.merge import merge
+from chainmart.sources.files import Folder
 from chainmart.sources.tables import Table
 
 
+class CheckpointMismatchError(RuntimeError):
+    """The checkpoint isn't the one that the tables were filled from, so its batch ids say nothing about them."""
+
+
 class StreamJob(ABC):
     """A stream with its tables and its checkpoint below `path`. Starting it again there resumes where it stopped."""
 
@@ -38,22 +44,31 @@ class StreamJob(ABC):
         self.start(stream).awaitTermination()
         return self.read()
 
-    def _table(self, name: str, partition_by: Sequence[str] = ()) -> Table:
-        return Table(self.spark, f"{self.path}/{name}", partition_by)
-
-
-def has_applied(table: Table, batch_id: int) -> bool:
-    """Whether the table already holds a batch. The batch id is committed in the same step as the batch's rows."""
-    return table.notes().get("batch_id", -1) >= batch_id
-
-
-def merge_once(
-    table: Table, batch_id: int, changes: DataFrame, keys: Sequence[str], combine: Callable[[DataFrame], DataFrame]
-) -> None:
-    if not has_applied(table, batch_id):
-        merge(table, changes, keys, combine, batch_id=batch_id)
-
-
-def append_once(table: Table, batch_id: int, rows: DataFrame) -> None:
-    if not has_applied(table, batch_id):
-        table.append(rows, batch_id=batch_id)
+    def _table(self, name: str) -> Table:
+        return Table(self.spark, f"{self.path}/{name}")
+
+    def _position(self, batch_id: int) -> dict[str, Any]:
+        """What is committed in the same step as a batch's rows: its id, and the id of the stream that numbered it."""
+        checkpoint = Folder(self.spark, f"{self.path}/_checkpoint")
+        stream_id = json.loads(checkpoint.read_text("metadata"))["id"] if checkpoint.contains("metadata") else None
+        return {"stream_id": stream_id, "batch_id": batch_id}
+
+    def _has_applied(self, table: Table, batch_id: int) -> bool:
+        """Whether the table holds a batch already. Spark repeats only the last one, so any other old id is an error."""
+        stored, position = table.notes(), self._position(batch_id)
+        if stored and (stored.get("stream_id") != position["stream_id"] or stored["batch_id"] > batch_id):
+            raise CheckpointMismatchError(
+                f"{table.path} is at {stored} but was sent {position}. Restore the checkpoint that belongs to it, or"
+                " replay the stream into a new folder."
+            )
+        return stored == position
+
+    def _merge_once(
+        self, table: Table, batch_id: int, rows: DataFrame, keys: Sequence[str], combine: Callable[..., DataFrame]
+    ) -> None:
+        if not self._has_applied(table, batch_id):
+            merge(table, rows, keys, combine, **self._position(batch_id))
+
+    def _append_once(self, table: Table, batch_id: int, rows: DataFrame) -> None:
+        if not self._has_applied(table, batch_id):
+            table.append(rows, **self._position(batch_id))

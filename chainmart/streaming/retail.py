@@ -3,18 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainmart.functions.calendar import month_of
 from chainmart.functions.parsing import read_date
-from chainmart.models.staging_commercial import POS_KEY, key_retail_pos, latest_feed, type_retail_pos
-from chainmart.streaming.job import StreamJob, append_once, merge_once
+from chainmart.models.staging_commercial import key_retail_pos, latest_feed, type_retail_pos
+from chainmart.streaming.job import StreamJob
 
-
-def _with_month(weeks: DataFrame) -> DataFrame:
-    return weeks.withColumn("month", month_of("week_start_date"))
+# The week comes first, so that a feed is compared only with the stored rows of its own weeks.
+_KEY = ("week_start_date", "retailer_id", "product_sku")
 
 
 def _type_latest(versions: DataFrame) -> DataFrame:
-    return _with_month(type_retail_pos(latest_feed(versions)))
+    return type_retail_pos(latest_feed(versions))
 
 
 class RetailFeed(StreamJob):
@@ -27,15 +25,15 @@ class RetailFeed(StreamJob):
     def __init__(self, spark: SparkSession, path: str, taxonomy: DataFrame):
         super().__init__(spark, path)
         self.taxonomy = taxonomy
-        self.weeks = self._table("weeks", partition_by=["month"])
+        self.weeks = self._table("weeks")
         self.set_aside = self._table("set_aside")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         identified = F.expr("retailer_id IS NOT NULL AND product_sku IS NOT NULL")
         usable = identified & read_date("week_start_date").isNotNull()
-        versions = _with_month(key_retail_pos(batch.where(usable), self.taxonomy))
-        append_once(self.set_aside, batch_id, batch.where(~usable))
-        merge_once(self.weeks, batch_id, versions, POS_KEY, _type_latest)
+        versions = key_retail_pos(batch.where(usable), self.taxonomy)
+        self._append_once(self.set_aside, batch_id, batch.where(~usable))
+        self._merge_once(self.weeks, batch_id, versions, _KEY, _type_latest)
 
     def read(self) -> DataFrame:
-        return self.weeks.read().drop("raw", "month")
+        return self.weeks.read().drop("raw")

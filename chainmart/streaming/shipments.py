@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
 from datetime import date
 from typing import Any
 
@@ -10,17 +9,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from chainmart.functions.calendar import month_of
 from chainmart.functions.measures import days_between
 from chainmart.functions.parsing import read_date, read_time
 from chainmart.models.facts import DELIVERED, PICKED_UP, time_of
 from chainmart.models.staging_supply import stage_shipment_events
 from chainmart.operators.lookup import lookup
-from chainmart.operators.merge import in_same_partitions, merge
+from chainmart.operators.merge import fold_small_writes, merge, stored_rows
 from chainmart.operators.stacking import stack
 from chainmart.quality.rules import MAX_FULFILLMENT_DAYS
 from chainmart.settings import utc_today
-from chainmart.streaming.job import StreamJob, append_once, has_applied, merge_once
+from chainmart.streaming.job import StreamJob
 
 
 class ShipmentMilestones(StreamJob):
@@ -44,8 +42,8 @@ class ShipmentMilestones(StreamJob):
             F.col("event_timestamp").alias("last_event_ts"),
             F.col("event_type").alias("last_event_type"),
         )
-        append_once(self.set_aside, batch_id, batch.where(~usable))
-        merge_once(self.milestones, batch_id, scans, ["shipment_id"], self._combine)
+        self._append_once(self.set_aside, batch_id, batch.where(~usable))
+        self._merge_once(self.milestones, batch_id, scans, ["shipment_id"], self._combine)
 
     def read(self) -> DataFrame:
         return self.milestones.read()
@@ -68,40 +66,35 @@ class DailyScanCounts(StreamJob):
     """Distinct scans per UTC day, location and type, from a stream of ``shipment_events_raw``.
 
     Every scan is remembered, so that one resent however much later counts once. A batch is compared only with the
-    remembered scans of its own months.
+    remembered scans of its own days.
     """
 
-    SCAN = ("shipment_id", "event_timestamp", "event_type", "event_location")
+    SCAN = ("event_date", "shipment_id", "event_timestamp", "event_type", "event_location")
     GROUP = ("event_date", "event_location", "event_type")
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
         self.counts = self._table("counts")
-        self.seen = self._table("seen", partition_by=["month"])
+        self.seen = self._table("seen")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        if has_applied(self.seen, batch_id):
+        if self._has_applied(self.seen, batch_id):
             return
-        scans = stage_shipment_events(batch).dropna(subset="event_timestamp").select(*self.SCAN).distinct()
-        scans = scans.withColumn("month", month_of(F.col("event_timestamp").cast("date")))
+        timed = stage_shipment_events(batch).dropna(subset="event_timestamp")
+        scans = timed.withColumn("event_date", F.col("event_timestamp").cast("date")).select(*self.SCAN).distinct()
         earlier = self.seen.latest()
-        if earlier:
-            seen = in_same_partitions(self.seen.read(), scans, ["month"])
-            scans = lookup(scans, seen, scans.columns, "left_anti", match_nulls=True)
-
+        kept = earlier.paths if earlier else ()
         # The new scans are published last. Until then a repeated batch finds the same ones new, and `counts` knows by
         # itself whether it has added them.
-        draft = self.seen.draft(scans, after=earlier)
-        increments = self.seen.read(draft).selectExpr(
-            "date(event_timestamp) AS event_date",
-            "event_location",
-            "event_type",
-            "1 AS scans",
-            "event_timestamp AS first_ts",
-            "event_timestamp AS last_ts",
+        with stored_rows(self.seen, earlier, scans) as resent:
+            new = scans if resent is None else lookup(scans, resent, self.SCAN, "left_anti", match_nulls=True)
+            draft = self.seen.draft(new, after=earlier, keep=kept, keys=self.SCAN)
+        increments = self.seen.read(draft.only(draft.paths[len(kept) :])).selectExpr(
+            *self.GROUP, "1 AS scans", "event_timestamp AS first_ts", "event_timestamp AS last_ts"
         )
-        merge_once(self.counts, batch_id, increments, self.GROUP, self._combine)
-        self.seen.publish(replace(draft, paths=[*(earlier.paths if earlier else ()), *draft.paths]), batch_id=batch_id)
+        self._merge_once(self.counts, batch_id, increments, self.GROUP, self._combine)
+        self.seen.publish(draft, **self._position(batch_id))
+        fold_small_writes(self.seen)
 
     def read(self) -> DataFrame:
         return self.counts.read()
@@ -137,7 +130,7 @@ class OverdueShipments(StreamJob):
         return super().start(stream, **trigger)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        merge_once(self.shipments, batch_id, batch, ["shipment_id"], self._combine)
+        self._merge_once(self.shipments, batch_id, batch, ["shipment_id"], self._combine)
 
     def read(self) -> DataFrame:
         return self.shipments.read().dropna(subset="finding")

@@ -5,11 +5,15 @@ from pyspark.sql import functions as F
 
 from chainmart.models.staging_supply import clean_inventory_snapshots
 from chainmart.operators.dedupe import keep_greatest
-from chainmart.streaming.job import StreamJob, merge_once
+from chainmart.streaming.job import StreamJob
 
 _KEY = ("warehouse_id", "product_sku")
 
 
+def _latest(counts: DataFrame) -> DataFrame:
+    return keep_greatest(counts, _KEY, ["snapshot_date", "raw"])
+
+
 class CurrentStock(StreamJob):
     """The latest count of each warehouse and SKU, from a stream of ``inventory_snapshots_raw``.
 
@@ -35,7 +39,7 @@ class CurrentStock(StreamJob):
             "on_hand_qty - allocated_qty != available_qty AS unbalanced",
             "raw",
         )
-        merge_once(self.stock, batch_id, counts, _KEY, lambda rows: keep_greatest(rows, _KEY, ["snapshot_date", "raw"]))
+        self._merge_once(self.stock, batch_id, counts, _KEY, _latest)
 
     def read(self) -> DataFrame:
         return self.stock.read().drop("raw")

@@ -14,6 +14,7 @@ from chainmart.models.catalog import TAXONOMY, Models
 from chainmart.models.staging_commercial import stage_sales_orders
 from chainmart.models.taxonomy import SKU
 from chainmart.plain_sql import plain_sql
+from chainmart.sources import tables
 from tests.comparing import assert_matches_sql, assert_same_rows, raw_rows
 from tests.failures import stop_before_publishing
 from tests.hostile import hostile_tables
@@ -47,6 +48,34 @@ def test_order_lines_equal_staging_everything_at_once(spark, models, tmp_path):
     assert_same_rows(lines.read().collect(), at_once.collect())
 
 
+def test_a_batch_costs_what_it_changes_and_opens_only_its_own_key_range(spark, models, configure, tmp_path, monkeypatch):
+    def orders(first: int, last: int, day: str):
+        numbered = spark.range(first, last).selectExpr("printf('SO-%06d', id) AS order_id", f"'{day}' AS order_date")
+        return raw_rows(spark, "sales_orders_raw").unionByName(numbered, allowMissingColumns=True)
+
+    def data_files() -> set:
+        return set(tmp_path.rglob("*.parquet"))
+
+    monkeypatch.setattr(tables, "TASKS_PER_FOLDER", 4)
+    configure({"spark.sql.shuffle.partitions": "32", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    lines = OrderLines(spark, str(tmp_path))
+    lines.apply(orders(0, 32_000, "2025-06-01"), models[TAXONOMY])
+    base, files = lines.table.latest(), data_files()
+    assert (len(files), len(base.paths)) == (32, 8)
+
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "true"})
+    lines.apply(orders(0, 32_000, "2025-06-01").sample(0.01, 1).union(orders(0, 50, "2025-01-01")), models[TAXONOMY])
+    assert (data_files(), lines.table.latest().paths) == (files, base.paths)
+
+    opened, entries = set(), lines.table.entries
+    monkeypatch.setattr(lines.table, "entries", lambda version: opened.update(version.paths) or entries(version))
+    lines.apply(orders(31_950, 32_100, "2025-06-02").union(orders(7, 9, "2025-06-02")), models[TAXONOMY])
+    *kept, added = lines.table.latest().paths
+    assert kept == base.paths and opened & set(kept) == {kept[0], kept[-1]}
+    assert lines.table.latest().extents[added][:2] == (152, 52)
+    assert dict(lines.read().groupBy("order_date").count().collect()) == {date(2025, 6, 1): 31_948, date(2025, 6, 2): 152}
+
+
 def test_new_rules_leave_stored_order_lines_alone(spark, tmp_path):
     lines = OrderLines(spark, str(tmp_path))
     for order, standard in [("SO-1", "SKU-1"), ("SO-2", "SKU-2")]:
@@ -60,13 +89,12 @@ def test_monthly_sales_ignore_stale_and_repeated_feeds(spark, models, hostile_di
     first, second, third = three_batches(spark, "retail_pos_raw")
     sales = MonthlySales(spark, str(tmp_path))
     sales.rebuild(models["stg_sales_orders"], first, models[TAXONOMY])
-    for feed in (second, third):
-        sales.apply(feed, models[TAXONOMY])
-
-    files = set(sales.table.files())
-    sales.apply(first.where(F.month(read_date("week_start_date")) == 3), models[TAXONOMY])
-    rewritten = files ^ set(sales.table.files())
-    assert all("/month=2025-03-01/source_type=POS/" in file for file in rewritten) and rewritten
+    in_march = F.month(read_date("week_start_date")).eqNullSafe(3)
+    sales.apply(second, models[TAXONOMY])
+    before = sales.apply(third.where(~in_march), models[TAXONOMY])
+    after = sales.apply(third.where(in_march), models[TAXONOMY])
+    assert [path.partition("/")[2] for path in {*before.paths} ^ {*after.paths}] == ["month=2025-03-01/source_type=POS"]
+    assert sales.apply(first, models[TAXONOMY]).paths == after.paths
     assert_matches_sql(sales.read().drop("month"), plain_sql("fact_commercial_sales"), hostile_dir)
 
 

@@ -9,6 +9,7 @@ import pytest
 from chainmart.models.catalog import TAXONOMY, Models
 from chainmart.plain_sql import plain_sql, self_contained
 from chainmart.sources.extracts import stream_extract
+from chainmart.streaming.job import CheckpointMismatchError
 from chainmart.streaming.retail import RetailFeed
 from chainmart.streaming.shipments import DailyScanCounts, OverdueShipments, ShipmentMilestones
 from chainmart.streaming.stock import CurrentStock
@@ -42,7 +43,7 @@ def interrupted(new_job, table: str, stream):
         job.catch_up(stream)
     job = new_job()
     job.catch_up(stream)
-    assert getattr(job, table).notes() == {"batch_id": 2}
+    assert getattr(job, table).notes()["batch_id"] == 2
     return job
 
 
@@ -70,6 +71,21 @@ def test_shipment_milestones(spark, models, landed, hostile_dir, tmp_path):
     assert_matches_sql(job.set_aside.read(), self_contained(unusable), hostile_dir)
 
 
+def test_batches_of_another_checkpoint_raise_instead_of_being_skipped(spark, models, landed, tmp_path):
+    job, stream = ShipmentMilestones(spark, tmp_path / "job"), landed("shipment_events_raw")
+    before = job.catch_up(stream).collect()
+    with pytest.raises(CheckpointMismatchError):
+        job.apply(models["shipment_events_raw"], 0)
+
+    restarted = ShipmentMilestones(spark, tmp_path / "new checkpoint")
+    restarted.milestones, restarted.set_aside = job.milestones, job.set_aside
+    with pytest.raises(Exception, match="Restore the checkpoint"):
+        restarted.catch_up(stream)
+    with pytest.raises(CheckpointMismatchError):
+        restarted.apply(models["shipment_events_raw"], 3)
+    assert_same_rows(job.read().collect(), before)
+
+
 @pytest.mark.parametrize("table", ["counts", "seen"])
 def test_daily_scan_counts(spark, models, landed, tmp_path, table):
     job = interrupted(lambda: DailyScanCounts(spark, tmp_path / "job"), table, landed("shipment_events_raw"))

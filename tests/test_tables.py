@@ -1,11 +1,13 @@
-"""Stored tables change atomically, and merges rewrite no more than they must."""
+"""Stored tables change atomically, and the cost of a merge follows its batch."""
 
-from dataclasses import replace
+import random
+from collections import Counter
 from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
+from chainmart.operators import merge as merging
 from chainmart.operators.merge import merge, replace_keys
 from chainmart.session import summary_table
 from chainmart.sources import tables
@@ -13,6 +15,7 @@ from chainmart.sources.tables import Table
 from tests.comparing import assert_same_rows
 
 JANUARY, FEBRUARY = date(2025, 1, 1), date(2025, 2, 1)
+KEYS = ["month", "key"]
 
 
 @pytest.fixture
@@ -21,7 +24,7 @@ def rows(spark):
 
 
 def add_up(parts):
-    return parts.groupBy("month", "key").agg(F.sum("amount").alias("amount"))
+    return parts.groupBy(*KEYS).agg(F.sum("amount").alias("amount"))
 
 
 def test_readers_see_only_published_versions(spark, rows, tmp_path):
@@ -59,63 +62,78 @@ def test_a_merge_never_overwrites_a_change_made_meanwhile(spark, rows, tmp_path)
         return add_up(parts)
 
     with pytest.raises(FileExistsError):
-        merge(table, rows((JANUARY, "a", 1)), ["month", "key"], overtaken)
+        merge(table, rows((JANUARY, "a", 1)), KEYS, overtaken)
     assert table.read().collect() == [(JANUARY, "a", 100)]
 
 
 @pytest.mark.parametrize("partition_by", [[], ["month"]])
-def test_merge_rewrites_only_files_with_changed_keys(spark, rows, tmp_path, partition_by):
+def test_a_merge_writes_only_the_rows_that_change(spark, rows, tmp_path, partition_by):
     table = Table(spark, tmp_path / "write=odd name", partition_by)
-    merge(table, rows((JANUARY, "a", 1)), ["month", "key"], add_up)
-    january = set(table.files())
-    merge(table, rows((FEBRUARY, "a", 2), (FEBRUARY, "b", 3), (None, None, 4)), ["month", "key"], add_up)
-    others = set(table.files()) - january
-
-    merge(table, rows((FEBRUARY, "a", 10), (None, None, 20), (None, "", 30)), ["month", "key"], add_up)
-    expected = [(JANUARY, "a", 1), (FEBRUARY, "a", 12), (FEBRUARY, "b", 3), (None, None, 24), (None, "", 30)]
-    assert_same_rows(table.read().collect(), expected)
-    assert january <= set(table.files())
-    assert not others & set(table.files())
-
-    merge(table, rows(), ["month", "key"], add_up, batch_id=7)
-    Table(spark, table.path).compact()
+    table.overwrite(rows((JANUARY, "a", 1), (FEBRUARY, "a", 2)))
+    before = merge(table, rows((FEBRUARY, "b", 3), (None, None, 4)), KEYS, add_up)
+
+    after = merge(table, rows((FEBRUARY, "a", 10), (FEBRUARY, "b", 0), (None, None, 20), (None, "", 30)), KEYS, add_up)
+    changed = [(FEBRUARY, "a", 12), (None, None, 24), (None, "", 30)]
+    expected = [(JANUARY, "a", 1), (FEBRUARY, "b", 3), *changed]
+    assert_same_rows(Table(spark, table.path).read().collect(), expected)
+    assert after.paths[: len(before.paths)] == before.paths
+    assert_same_rows(table.read(after.only(after.paths[len(before.paths) :])).collect(), changed)
+
+    assert merge(table, rows(), KEYS, add_up, batch_id=7).paths == after.paths
+    assert table.unused_paths() == []
+    compacted = Table(spark, table.path).compact()
     assert_same_rows(table.read().collect(), expected)
-    assert (len(table.latest().paths), table.latest().partition_by, table.notes()) == (1, partition_by, {"batch_id": 7})
+    assert (len(compacted.writes()), compacted.partition_by, table.notes()) == (1, partition_by, {"batch_id": 7})
+    assert table.entries(compacted).count() == len(expected)
 
 
-def test_rows_that_stop_changing_stop_being_rewritten(spark, rows, tmp_path):
+def test_empty_appends_add_no_path(spark, rows, tmp_path):
     table = Table(spark, tmp_path)
-    quiet = [(JANUARY, f"quiet {number}", 1) for number in range(50)]
-    table.overwrite(rows(*quiet, (None, "busy", 1)))
-    for _ in range(2):
-        version = merge(table, rows((None, "busy", 1)), ["month", "key"], add_up)
-    assert_same_rows(table.read().collect(), [*quiet, (None, "busy", 3)])
-    assert table.read(replace(version, paths=version.paths[-1:])).collect() == [(None, "busy", 3)]
+    assert (table.append(rows(), batch_id=0).paths, table.read().collect()) == ([], [])
+    filled = table.append(rows((JANUARY, "a", 1)), batch_id=1)
+    assert (table.append(rows(), batch_id=2).paths, table.notes()) == (filled.paths, {"batch_id": 2})
 
 
 def test_replacing_keys_also_removes_rows(spark, rows, tmp_path):
-    table = Table(spark, tmp_path)
-    table.overwrite(rows((JANUARY, "a", 1), (FEBRUARY, "a", 2), (JANUARY, "b", 3), (JANUARY, "c", 4)))
-    replace_keys(table, summary_table(spark, [["a"], ["b"]], "key string"), rows((JANUARY, "a", 9)))
+    table, keys = Table(spark, tmp_path), ["key", "month"]
+    base = table.overwrite(rows((JANUARY, "a", 1), (FEBRUARY, "a", 2), (JANUARY, "b", 3), (JANUARY, "c", 4)), keys)
+    replace_keys(table, summary_table(spark, [["a"], ["b"]], "key string"), rows((JANUARY, "a", 9)), keys)
     assert_same_rows(table.read().collect(), [(JANUARY, "a", 9), (JANUARY, "c", 4)])
+    assert_same_rows(table.read(table.compact(keep=base.paths)).collect(), [(JANUARY, "a", 9), (JANUARY, "c", 4)])
 
 
-def test_a_writer_removes_only_superseded_files_of_its_own(spark, rows, tmp_path, monkeypatch):
+def test_small_writes_are_folded_and_a_writer_removes_only_its_own(spark, rows, tmp_path, monkeypatch):
     monkeypatch.setattr(tables, "RETENTION_SECONDS", 0)
-    earlier_run, this_run = (Table(spark, tmp_path, ["month"]) for _ in range(2))
-    earlier_run.overwrite(rows((JANUARY, "a", 1), (FEBRUARY, "a", 1)))
-    old_january = earlier_run.files()[0]
-    for _ in range(2):
-        merge(this_run, rows((JANUARY, "a", 1)), ["month", "key"], add_up)
-
-    assert_same_rows(this_run.read().collect(), [(JANUARY, "a", 3), (FEBRUARY, "a", 1)])
-    assert {str(file.relative_to(tmp_path)) for file in tmp_path.rglob("*.parquet")} == {old_january, *this_run.files()}
-    assert f"{tmp_path}/{old_january}" in this_run.unused_paths()
+    monkeypatch.setattr(merging, "WRITES_PER_FOLD", 3)
+    monkeypatch.setattr(merging, "MAX_PUSHED_VALUES", 2)
+    chance, names = random.Random(1), [None, "", "it's", "é", "😀", "￮", *"abcdefgh"]
+    expected = Counter(names)
+    first = Table(spark, tmp_path).overwrite(rows(*[(None, name, 1) for name in names]), KEYS[::-1])
+
+    table, untouched = Table(spark, tmp_path), []
+    for size in (2, 3, 2, 5, 9, 9):
+        batch = chance.sample(names, size)
+        expected.update(batch)
+        version = merge(table, rows(*[(None, name, 1) for name in batch]), KEYS[::-1], add_up)
+        untouched.append(first.paths[0] in version.paths)
+        assert len(version.writes()) <= 3
+    assert_same_rows(table.read().drop("month").collect(), expected.items())
+    assert all(untouched[:3]) and not untouched[-1]
+    assert table.unused_paths() == [f"{tmp_path}/{write}" for write in first.writes()]
 
 
 def test_partitions_at_the_ends_of_the_calendar(spark, rows, tmp_path):
     table = Table(spark, tmp_path, ["month"])
     months = [date.min, date(1582, 10, 1), date(9999, 12, 1)]
     for _ in range(2):
-        merge(table, rows(*[(month, "a", 1) for month in months]), ["month", "key"], add_up)
+        merge(table, rows(*[(month, "a", 1) for month in months]), KEYS, add_up)
     assert_same_rows(table.read().collect(), [(month, "a", 2) for month in months])
+
+
+def test_a_dated_table_is_stored_by_month_without_showing_it(spark, rows, tmp_path):
+    days = [(day, "a", 1) for day in (None, date.min, date(2025, 1, 31), date(2025, 2, 14))]
+    Table(spark, tmp_path, dated_by="month").overwrite(rows(*days))
+    reader = Table(spark, tmp_path)
+    reader.compact()
+    assert_same_rows(reader.read().collect(), days)
+    assert reader.read(since=date(2025, 2, 20)).collect() == days[-1:]
