@@ -22,9 +22,11 @@ FORMATS = {
     "csv": {"mode": "FAILFAST", "header": "true", "escape": '"', "multiLine": "true", "nullValue": "\\N"},
 }
 
-
 _COLUMNS = {**EXTRACTS, **SOURCES}
 
+# The text columns of single files that have been opened before, by `Folder.describe`.
+_KNOWN_FILES: dict[str, set[str]] = {}
+
 
 class MissingSourceError(LookupError):
     """A declared extract was not delivered, or lacks one of its text columns."""
@@ -41,21 +43,32 @@ class Extracts:
         self._spark = spark
         self._folder = Folder(spark, path)
         self.path = self._folder.path
+        self._text_columns: dict[str, set[str]] = {}
 
     def read(self, name: str) -> DataFrame:
-        """An extract or partner source with exactly its declared columns, as text; further columns are ignored."""
-        holder = self._holder_of(name)
-        if holder != name:
-            return _partners_of_type(self.read(holder), name)
+        """An extract or partner source with exactly its declared columns, as text; further columns are ignored.
+
+        Raises `MissingSourceError` if one of them is absent, which Spark would read as nulls.
+        """
         if name == PARTNERS and not self._locate(name):
             return stack(_as_partners(self.read(source), source) for source in PARTNER_SOURCES).select(*EXTRACTS[name])
-        return self._load(name, declared=True)
+        if problem := self._problem_with(name):
+            raise MissingSourceError(problem)
+        rows = self._load(self._holder_of(name), declared=True)
+        return rows if self._holder_of(name) == name else _partners_of_type(rows, name)
 
     def verify(self, sources: Iterable[str]) -> None:
-        """Raise `MissingSourceError` naming all that the sources lack. Spark would read a lost column as nulls."""
-        problems = concurrently(self._spark, self._problem_with, dict.fromkeys(map(self._holder_of, sources)))
+        """Raise `MissingSourceError` naming all that the sources lack."""
+        problems = concurrently(self._spark, self._problem_with, dict.fromkeys(sources))
         if any(problems):
-            raise MissingSourceError(" ".join(filter(None, problems)))
+            raise MissingSourceError(" ".join(dict.fromkeys(filter(None, problems))))
+
+    def missing_columns(self, source: str) -> list[str]:
+        """The text columns that a source needs and its extract lacks, in table order; all if that can't be read."""
+        try:
+            return self._absent(source, self._delivered(self._holder_of(source)))
+        except MissingSourceError:
+            return self._absent(source, set())
 
     def fingerprint(self, source: str) -> str:
         """A text that changes when the source is delivered anew. It is taken from file metadata alone."""
@@ -87,15 +100,39 @@ class Extracts:
             return reader.load(path).select(*_COLUMNS[name])
         return reader.schema(text_schema(_COLUMNS[name])).load(path)
 
-    def _problem_with(self, name: str) -> str | None:
+    def _delivered(self, name: str) -> set[str]:
+        """The text columns that a table really has."""
+        place = self._locate(name)
+        if place and self._folder.is_file(place):
+            known, key = _KNOWN_FILES, self._folder.describe(place)
+        else:
+            known, key = self._text_columns, name
+        if key not in known:
+            try:
+                known[key] = _text_columns(self._load(name, declared=False))
+            except AnalysisException as error:
+                raise MissingSourceError(f"Extract {name} can't be read: {error}") from None
+        return known[key]
+
+    def _absent(self, source: str, delivered: set[str]) -> list[str]:
+        holder = self._holder_of(source)
+        needed = _COLUMNS[source] if holder == source else ["partner_type", *_shared_names(source).values()]
+        return [column for column in _COLUMNS[holder] if column in needed and column not in delivered]
+
+    def _problem_with(self, source: str) -> str | None:
+        holder = self._holder_of(source)
         try:
-            delivered = {column.lower(): kind for column, kind in self._load(name, declared=False).dtypes}
+            return _lacking(holder, self._absent(source, self._delivered(holder)))
         except MissingSourceError as error:
             return str(error)
-        except AnalysisException as error:
-            return f"Extract {name} can't be read: {error}"
-        missing = [column for column in _COLUMNS[name] if delivered.get(column) != "string"]
-        return f"Extract {name} lacks the text columns {', '.join(missing)}." if missing else None
+
+
+def _text_columns(rows: DataFrame) -> set[str]:
+    return {column.lower() for column, kind in rows.dtypes if kind == "string"}
+
+
+def _lacking(name: str, columns: list[str]) -> str | None:
+    return f"Extract {name} lacks the text columns {', '.join(columns)}." if columns else None
 
 
 def _shared_names(source: str) -> dict[str, str]:
@@ -115,7 +152,15 @@ def _as_partners(rows: DataFrame, source: str) -> DataFrame:
 
 
 def stream_extract(spark: SparkSession, name: str, landing_dir: str, files_per_batch: int | None = None) -> DataFrame:
-    """The Parquet files of one extract as a stream, as they land anywhere below `landing_dir`."""
+    """The Parquet files of one extract as a stream, as they land anywhere below `landing_dir`.
+
+    Raises `MissingSourceError` if the newest file that is there at the start lacks a column.
+    """
+    landed = spark.read.load(landing_dir, "binaryFile", recursiveFileLookup=True)
+    for (newest,) in landed.orderBy(F.desc("modificationTime")).select("path").take(1):
+        delivered = _text_columns(spark.read.parquet(newest))
+        if problem := _lacking(name, [column for column in EXTRACTS[name] if column not in delivered]):
+            raise MissingSourceError(problem)
     reader = spark.readStream.schema(text_schema(EXTRACTS[name])).option("recursiveFileLookup", "true")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

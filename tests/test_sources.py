@@ -9,7 +9,7 @@ from chainmart.models import views
 from chainmart.plain_sql import plain_sql
 from chainmart.plans.load import load_raw_sources
 from chainmart.session import checkpoint_dir, materialize
-from chainmart.sources.extracts import Extracts, MissingSourceError
+from chainmart.sources.extracts import Extracts, MissingSourceError, stream_extract
 from chainmart.sources.schemas import SOURCES
 from chainmart.sources.warehouse import Warehouse
 from tests.comparing import assert_matches_sql, assert_same_rows
@@ -46,6 +46,11 @@ def test_everything_missing_is_named_and_nothing_is_stored(spark, tiny_dir, tmp_
     assert "partners_raw" in str(error.value)
     assert not (tmp_path / "warehouse").exists()
 
+    with pytest.raises(MissingSourceError, match="event_type, event_status"):
+        views.stg_shipment_events(spark, f"{tmp_path}/source")
+    with pytest.raises(MissingSourceError, match="event_type, event_status"):
+        stream_extract(spark, "shipment_events_raw", f"{tmp_path}/source/shipment_events_raw.parquet")
+
 
 @pytest.mark.parametrize("file_format", ["parquet", "orc", "csv"])
 def test_columns_are_matched_by_name_and_further_ones_ignored(spark, hostile_dir, tmp_path, file_format):
