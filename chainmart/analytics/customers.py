@@ -10,7 +10,7 @@ from chainmart.operators.graphs import find_roots
 from chainmart.operators.lookup import lookup
 from chainmart.quality.rules import LATE_SHIPMENT_DAYS
 from chainmart.session import materialize
-from chainmart.settings import YEAR_END_2025, Settings
+from chainmart.settings import Settings
 
 # A HyperLogLog sketch of 2^13 buckets takes 4 KB and has a standard error of 1.1%.
 SKETCH_BITS = 13
@@ -48,7 +48,7 @@ def service_levels(orders: DataFrame, customers: DataFrame) -> DataFrame:
     )
 
 
-def customer_service_level(spark: SparkSession, location: str, settings: Settings = YEAR_END_2025) -> DataFrame:
+def customer_service_level(spark: SparkSession, location: str, settings: Settings | None = None) -> DataFrame:
     """Fill rate and shipping punctuality of each customer; see `service_levels`."""
     models = Models(spark, location, settings)
     return service_levels(models.upto("stg_sales_orders", "shipped_units"), models["dim_customers"])
@@ -76,7 +76,7 @@ def family_sales(sales: DataFrame, customers: DataFrame) -> DataFrame:
     )
 
 
-def customer_family_sales(spark: SparkSession, location: str, settings: Settings = YEAR_END_2025) -> DataFrame:
+def customer_family_sales(spark: SparkSession, location: str, settings: Settings | None = None) -> DataFrame:
     """Units sold, rolled up the chain of ownership; see `family_sales`."""
     models = Models(spark, location, settings)
     return family_sales(models.upto("fact_commercial_sales", "units"), models["dim_customers"])
@@ -107,7 +107,7 @@ def brand_reach(orders: DataFrame, products: DataFrame) -> DataFrame:
     return periods.groupBy("brand_family", "period").agg(*totals("order_lines"), *estimates)
 
 
-def approx_distinct_buyers(spark: SparkSession, location: str, settings: Settings = YEAR_END_2025) -> DataFrame:
+def approx_distinct_buyers(spark: SparkSession, location: str, settings: Settings | None = None) -> DataFrame:
     """How many customers and orders each brand reaches; see `brand_reach`."""
     models = Models(spark, location, settings)
     return brand_reach(models.upto("stg_sales_orders", "order_date"), models.upto("stg_products", "brand_family"))

@@ -1,4 +1,4 @@
-"""How long stock lasts, when it ran out, and what has to be ordered."""
+"""How long stock lasts, when it ran out, where it went, whom it can be promised to and what has to be ordered."""
 
 from datetime import date
 
@@ -11,11 +11,15 @@ from chainmart.models.catalog import Models
 from chainmart.models.facts import DEMAND_DAYS
 from chainmart.models.mart import latest_stock
 from chainmart.operators.lookup import lookup
+from chainmart.operators.ranking import with_total_before
 from chainmart.operators.stacking import stack
-from chainmart.settings import YEAR_END_2025, Settings
+from chainmart.settings import Settings
 
 STOCK_KEY = ["warehouse_id", "product_sku"]
 
+# The statuses of an order line that may still owe units.
+OPEN_STATUSES = ("OPEN", "PART SHIPPED")
+
 
 def rolling_supply(snapshots: DataFrame, sales: DataFrame) -> DataFrame:
     """Each stock count with its SKU's sales in the `DEMAND_DAYS` ending on that day, and its weeks of supply.
@@ -51,7 +55,7 @@ def rolling_supply(snapshots: DataFrame, sales: DataFrame) -> DataFrame:
     )
 
 
-def inventory_rolling_supply(spark: SparkSession, location: str, settings: Settings = YEAR_END_2025) -> DataFrame:
+def inventory_rolling_supply(spark: SparkSession, location: str, settings: Settings | None = None) -> DataFrame:
     """Weeks of supply as it stood on each snapshot's own day; see `rolling_supply`."""
     models = Models(spark, location, settings)
     snapshots = models.upto("stg_inventory_snapshots", "available_qty")
@@ -88,16 +92,20 @@ def find_stockouts(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def stockout_spells(spark: SparkSession, location: str, settings: Settings = YEAR_END_2025) -> DataFrame:
+def stockout_spells(spark: SparkSession, location: str, settings: Settings | None = None) -> DataFrame:
     """When and for how long warehouses ran out; see `find_stockouts`."""
     return find_stockouts(Models(spark, location, settings).upto("stg_inventory_snapshots", "available_qty"))
 
 
+def _still_open(purchase_orders: DataFrame) -> DataFrame:
+    return purchase_orders.where(folded("po_status") == "open")
+
+
 def shortfalls(snapshots: DataFrame, purchase_orders: DataFrame) -> DataFrame:
     """Stock whose latest count is below its safety level, and what open purchase orders leave of that gap."""
     low = latest_stock(snapshots, "safety_stock_qty").where("available_qty < safety_stock_qty")
     on_order = (
-        purchase_orders.where(folded("po_status") == "open")
+        _still_open(purchase_orders)
         .groupBy(*STOCK_KEY)
         .agg(total("ordered_qty").alias("open_qty"), F.min("requested_delivery_date").alias("next_due_date"))
     )
@@ -108,44 +116,145 @@ def shortfalls(snapshots: DataFrame, purchase_orders: DataFrame) -> DataFrame:
     })
 
 
-def replenishment_shortfall(spark: SparkSession, location: str, settings: Settings = YEAR_END_2025) -> DataFrame:
+def replenishment_shortfall(spark: SparkSession, location: str, settings: Settings | None = None) -> DataFrame:
     """What still has to be ordered to restore safety stock; see `shortfalls`."""
     models = Models(spark, location, settings)
     snapshots = models.upto("stg_inventory_snapshots", "safety_stock_qty")
     return shortfalls(snapshots, models.upto("stg_purchase_orders", "ordered_qty"))
 
 
-def order_backlog(orders: DataFrame, snapshots: DataFrame, as_of: date) -> DataFrame:
-    """Per SKU, the order lines that were waiting to ship on `as_of`, and the units that the stock then didn't cover.
+def open_lines(orders: DataFrame, as_of: date) -> DataFrame:
+    """The order lines placed by `as_of` that still owed units on that day, with those as ``open_units``.
 
-    A line waits from its order date until its ship date, unless it was cancelled. One with shipped units but no ship
-    date has left. A line is overdue once its requested ship date has passed. Stock is the latest count of each
-    warehouse, with negative counts taken as empty.
+    A line of one of the `OPEN_STATUSES` owes what was ordered less what has shipped. A line that shipped only after
+    `as_of` still owed all of it, unless it was cancelled.
     """
-    placed = (F.col("order_date") <= as_of) & ~F.col("order_status").eqNullSafe("CANCELLED")
-    unshipped = F.coalesce(F.col("ship_date") > as_of, or_zero("shipped_units") == 0)
+    shipped_later = (F.col("ship_date") > as_of) & ~F.col("order_status").eqNullSafe("CANCELLED")
+    remainder = F.col("ordered_units") - or_zero("shipped_units")
+    owed = F.when(shipped_later, F.col("ordered_units")).when(F.col("order_status").isin(*OPEN_STATUSES), remainder)
+    return orders.where(F.col("order_date") <= as_of).withColumn("open_units", owed).where("open_units > 0")
+
+
+def current_available(snapshots: DataFrame, as_of: date) -> DataFrame:
+    """Each SKU's ``current_available``: the sum of every warehouse's latest count by `as_of`, negative ones included."""
+    counts = latest_stock(snapshots.where(F.col("snapshot_date") <= as_of))
+    return counts.groupBy("product_sku").agg(F.sum("available_qty").alias("current_available"))
+
+
+def order_backlog(orders: DataFrame, snapshots: DataFrame, as_of: date) -> DataFrame:
+    """Per SKU, its `open_lines`, the units overdue by their requested ship date, and those that stock doesn't cover."""
     backlog = (
-        orders.where(placed & unshipped & F.col("product_sku").isNotNull())
+        open_lines(orders.dropna(subset="product_sku"), as_of)
         .groupBy("product_sku")
         .agg(
             F.count("*").alias("open_lines"),
-            total("ordered_units").alias("open_units"),
-            total(F.when(F.col("requested_ship_date") < as_of, F.col("ordered_units"))).alias("overdue_units"),
+            *totals("open_units"),
+            total(F.when(F.col("requested_ship_date") < as_of, F.col("open_units"))).alias("overdue_units"),
             F.min("order_date").alias("oldest_order_date"),
         )
     )
-    counts = latest_stock(snapshots.where(F.col("snapshot_date") <= as_of)).where("available_qty > 0")
-    stock = counts.groupBy("product_sku").agg(F.sum("available_qty").alias("available_units"))
-    amounts = ("open_units", "overdue_units", "available_units", "uncovered_units")
+    amounts = ("open_units", "overdue_units", "current_available", "uncovered_units")
     return (
-        backlog.join(stock, "product_sku", "left")
-        .withColumn("uncovered_units", F.greatest(F.col("open_units") - or_zero("available_units"), F.lit(0)))
+        backlog.join(current_available(snapshots, as_of), "product_sku", "left")
+        .withColumn("uncovered_units", F.expr("greatest(open_units - greatest(current_available, 0), 0)"))
         .withColumns({column: reported(column) for column in amounts})
     )
 
 
-def open_order_backlog(spark: SparkSession, location: str, settings: Settings = YEAR_END_2025) -> DataFrame:
+def open_order_backlog(spark: SparkSession, location: str, settings: Settings | None = None) -> DataFrame:
     """What customers are still waiting for, and whether stock can cover it; see `order_backlog`."""
     models = Models(spark, location, settings)
     orders = models.upto("stg_sales_orders", "shipped_units")
-    return order_backlog(orders, models.upto("stg_inventory_snapshots", "available_qty"), settings.as_of)
+    return order_backlog(orders, models.upto("stg_inventory_snapshots", "available_qty"), models.settings.as_of)
+
+
+def promise_dates(orders: DataFrame, snapshots: DataFrame, purchase_orders: DataFrame, as_of: date) -> DataFrame:
+    """Each of the `open_lines` with the units it gets from stock and from open purchase orders, and when it is full.
+
+    A SKU's lines are served by requested ship date and then by id. Each takes what it owes from the earliest supply
+    left: stock, ready on `as_of`, then purchase orders, ready on their requested day but not before `as_of`. A line
+    that can't be filled has no promise date.
+    """
+    stock = current_available(snapshots, as_of).select(
+        "product_sku", F.lit(as_of).alias("ready"), F.col("current_available").alias("units"), "current_available"
+    )
+    inbound = _still_open(purchase_orders).dropna(subset="requested_delivery_date").select(
+        "product_sku", F.greatest("requested_delivery_date", F.lit(as_of)).alias("ready"), F.expr("ordered_qty AS units")
+    )
+    # One step per day, so the calendar bounds a SKU's list.
+    supply = (
+        stack([stock, inbound])
+        .where("units > 0")
+        .groupBy("product_sku", "ready")
+        .agg(*totals("units", "current_available"))
+        .withColumn("reached", F.sum("units").over(Window.partitionBy("product_sku").orderBy("ready")))
+        .groupBy("product_sku")
+        .agg(*totals("units", "current_available"), F.collect_list(F.struct("reached", "ready")).alias("steps"))
+    )
+
+    in_turn = [F.asc_nulls_last(column) for column in ("requested_ship_date", "order_id", "order_line_id")]
+    line = ("order_id", "order_line_id", "customer_id", "product_sku", "requested_ship_date", "open_units")
+    queue = with_total_before(open_lines(orders, as_of).select(*line), "product_sku", in_turn, "open_units", "ahead")
+    from_stock, filled = (
+        F.expr(f"least(open_units, greatest({supplied} - ahead, 0))") for supplied in ("current_available", "units")
+    )
+    shares = {"from_stock": from_stock, "from_inbound": filled - from_stock, "unfilled_units": F.col("open_units") - filled}
+    return (
+        lookup(queue, supply, ["product_sku"])
+        .withColumns({name: units.cast(queue.schema["open_units"].dataType) for name, units in shares.items()})
+        .withColumn("promise_date", F.expr("array_min(filter(steps, step -> step.reached >= ahead + open_units).ready)"))
+        .withColumn("days_late", F.datediff("promise_date", "requested_ship_date"))
+        .selectExpr(*line, *shares, "promise_date", "if(days_late < 0, 0, days_late) AS days_late")
+    )
+
+
+def order_promise_dates(spark: SparkSession, location: str, settings: Settings | None = None) -> DataFrame:
+    """The day on which each open order line can be filled; see `promise_dates`."""
+    models = Models(spark, location, settings)
+    return promise_dates(
+        models.upto("stg_sales_orders", "shipped_units"),
+        models.upto("stg_inventory_snapshots", "available_qty"),
+        models.upto("stg_purchase_orders", "ordered_qty"),
+        models.settings.as_of,
+    )
+
+
+def reconcile_flows(snapshots: DataFrame, purchase_orders: DataFrame, shipments: DataFrame) -> DataFrame:
+    """For each two successive counts of a warehouse and SKU, the receipts and shipments between and what they miss.
+
+    A movement belongs to the first count on or after its day. If a day was counted twice, the higher count decides.
+    Orders that customers collect name no warehouse and so stay unexplained. Counts and movements are merged into one
+    row per day first, so no movement is ever joined to more than one count.
+    """
+    flows = ("received_qty", "shipped_units")
+    days = (
+        stack([
+            snapshots.selectExpr(*STOCK_KEY, "snapshot_date AS to_date", "on_hand_qty"),
+            purchase_orders.selectExpr(*STOCK_KEY, "received_date AS to_date", "received_qty"),
+            shipments.selectExpr(*STOCK_KEY, "ship_date AS to_date", "shipped_units"),
+        ])
+        .dropna(subset=[*STOCK_KEY, "to_date"])
+        .groupBy(*STOCK_KEY, "to_date")
+        .agg(F.max("on_hand_qty").alias("closing_qty"), *totals(*flows))
+    )
+    by_day = Window.partitionBy(*STOCK_KEY).orderBy("to_date")
+    counts = days.withColumns({flow: F.sum(flow).over(by_day) for flow in flows}).dropna(subset="closing_qty")
+    periods = counts.withColumns({
+        "from_date": F.lag("to_date").over(by_day),
+        "opening_qty": F.lag("closing_qty").over(by_day),
+        **{flow: F.col(flow) - F.lag(flow).over(by_day) for flow in flows},
+    })
+    unexplained = F.expr("double(closing_qty - opening_qty - received_qty + shipped_units) AS unexplained_qty")
+    return periods.dropna(subset="from_date").select(
+        *STOCK_KEY, "from_date", "to_date", "opening_qty", "closing_qty", *map(reported, flows), unexplained
+    )
+
+
+def inventory_flow_reconciliation(spark: SparkSession, location: str, settings: Settings | None = None) -> DataFrame:
+    """How far recorded receipts and shipments explain the changes in stock; see `reconcile_flows`."""
+    models = Models(spark, location, settings)
+    return reconcile_flows(
+        models.upto("stg_inventory_snapshots", "on_hand_qty"),
+        models.upto("stg_purchase_orders", "received_qty"),
+        models.upto("stg_shipments", "shipped_units"),
+    )

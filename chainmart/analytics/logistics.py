@@ -10,7 +10,7 @@ from chainmart.models.catalog import Models
 from chainmart.operators.lookup import lookup
 from chainmart.operators.sequences import with_neighbours
 from chainmart.operators.stacking import stack
-from chainmart.settings import YEAR_END_2025, Settings
+from chainmart.settings import Settings
 
 SECONDS_PER_HOUR = 3600
 
@@ -49,7 +49,7 @@ def score_suppliers(supply: DataFrame, suppliers: DataFrame) -> DataFrame:
     return scores.join(quoted, "supplier_id", "left")
 
 
-def supplier_scorecard(spark: SparkSession, location: str, settings: Settings = YEAR_END_2025) -> DataFrame:
+def supplier_scorecard(spark: SparkSession, location: str, settings: Settings | None = None) -> DataFrame:
     """Which suppliers keep their promises; see `score_suppliers`."""
     models = Models(spark, location, settings)
     return score_suppliers(models["fact_inbound_supply"], models["dim_suppliers"])
@@ -77,7 +77,7 @@ def score_carriers(fulfillment: DataFrame, carriers: DataFrame) -> DataFrame:
     )
 
 
-def carrier_scorecard(spark: SparkSession, location: str, settings: Settings = YEAR_END_2025) -> DataFrame:
+def carrier_scorecard(spark: SparkSession, location: str, settings: Settings | None = None) -> DataFrame:
     """Which carriers keep their contracts; see `score_carriers`."""
     models = Models(spark, location, settings)
     return score_carriers(models["fact_shipment_fulfillment"], models["dim_carriers"])
@@ -95,7 +95,7 @@ def transit_percentiles(fulfillment: DataFrame) -> DataFrame:
     )
 
 
-def approx_transit_percentiles(spark: SparkSession, location: str, settings: Settings = YEAR_END_2025) -> DataFrame:
+def approx_transit_percentiles(spark: SparkSession, location: str, settings: Settings | None = None) -> DataFrame:
     """Typical and worst-case transit times; see `transit_percentiles`."""
     return transit_percentiles(Models(spark, location, settings)["fact_shipment_fulfillment"])
 
@@ -124,7 +124,7 @@ def reconcile_shipments(orders: DataFrame, shipments: DataFrame) -> DataFrame:
     )
 
 
-def order_shipment_reconciliation(spark: SparkSession, location: str, settings: Settings = YEAR_END_2025) -> DataFrame:
+def order_shipment_reconciliation(spark: SparkSession, location: str, settings: Settings | None = None) -> DataFrame:
     """Where orders and shipments tell different stories; see `reconcile_shipments`."""
     models = Models(spark, location, settings)
     orders, shipments = (models.upto(name, "shipped_units") for name in ("stg_sales_orders", "stg_shipments"))
@@ -192,7 +192,7 @@ def cycle_times(orders: DataFrame, fulfillment: DataFrame) -> DataFrame:
     )
 
 
-def order_cycle_times(spark: SparkSession, location: str, settings: Settings = YEAR_END_2025) -> DataFrame:
+def order_cycle_times(spark: SparkSession, location: str, settings: Settings | None = None) -> DataFrame:
     """Whether customers wait on the warehouse or on the carrier; see `cycle_times`."""
     models = Models(spark, location, settings)
     return cycle_times(models.upto("stg_sales_orders", "order_date"), models["fact_shipment_fulfillment"])

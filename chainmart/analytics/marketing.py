@@ -9,7 +9,7 @@ from chainmart.models.staging_commercial import campaign_records
 from chainmart.operators.lookup import lookup
 from chainmart.operators.ranking import with_ranks
 from chainmart.operators.timeline import as_of_join
-from chainmart.settings import YEAR_END_2025, Settings
+from chainmart.settings import Settings
 
 # The stretch before a campaign that its sales are compared with.
 BASELINE_DAYS = 56
@@ -37,7 +37,7 @@ def rank_campaigns(performance: DataFrame, campaigns: DataFrame) -> DataFrame:
     )
 
 
-def campaign_ranking(spark: SparkSession, location: str, settings: Settings = YEAR_END_2025) -> DataFrame:
+def campaign_ranking(spark: SparkSession, location: str, settings: Settings | None = None) -> DataFrame:
     """Which campaigns convert the most; see `rank_campaigns`."""
     models = Models(spark, location, settings)
     return rank_campaigns(models["stg_marketing_performance"], models["stg_marketing_campaigns"])
@@ -66,7 +66,7 @@ def return_by_platform_and_region(performance: DataFrame, campaigns: DataFrame)
 
 
 def marketing_roi_by_platform_region(
-    spark: SparkSession, location: str, settings: Settings = YEAR_END_2025
+    spark: SparkSession, location: str, settings: Settings | None = None
 ) -> DataFrame:
     """Where advertising pays; see `return_by_platform_and_region`."""
     models = Models(spark, location, settings)
@@ -95,7 +95,7 @@ def pace_budgets(performance: DataFrame, campaigns: DataFrame) -> DataFrame:
     )
 
 
-def campaign_budget_pacing(spark: SparkSession, location: str, settings: Settings = YEAR_END_2025) -> DataFrame:
+def campaign_budget_pacing(spark: SparkSession, location: str, settings: Settings | None = None) -> DataFrame:
     """Whether campaigns spend on schedule; see `pace_budgets`."""
     models = Models(spark, location, settings)
     return pace_budgets(models["stg_marketing_performance"], models["stg_marketing_campaigns"])
@@ -139,7 +139,7 @@ def sales_lift(pos: DataFrame, campaigns: DataFrame) -> DataFrame:
     })
 
 
-def campaign_sales_lift(spark: SparkSession, location: str, settings: Settings = YEAR_END_2025) -> DataFrame:
+def campaign_sales_lift(spark: SparkSession, location: str, settings: Settings | None = None) -> DataFrame:
     """Whether shop sales rose during each campaign; see `sales_lift`."""
     models = Models(spark, location, settings)
     return sales_lift(models.upto("stg_retail_pos", "pos_units"), models["stg_marketing_campaigns"])
@@ -167,7 +167,7 @@ def spend_elasticity(performance: DataFrame, campaigns: DataFrame) -> DataFrame:
     return lines.where((F.col("days") >= MIN_DAYS_FOR_RESPONSE) & F.col("spend_varies")).drop("spend_varies")
 
 
-def marketing_diminishing_returns(spark: SparkSession, location: str, settings: Settings = YEAR_END_2025) -> DataFrame:
+def marketing_diminishing_returns(spark: SparkSession, location: str, settings: Settings | None = None) -> DataFrame:
     """Where more spend stops paying; see `spend_elasticity`."""
     models = Models(spark, location, settings)
     return spend_elasticity(models["stg_marketing_performance"], models["stg_marketing_campaigns"])

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainmart.analytics.marketing import with_campaign
-from chainmart.functions.measures import or_zero, ratio, reported, totals, weeks_of_supply
+from chainmart.functions.measures import or_zero, ratio, ratio_in_millionths, reported, totals, weeks_of_supply
 from chainmart.functions.text import is_filled
 from chainmart.models.catalog import TAXONOMY, Models
-from chainmart.models.facts import DEMAND_DAYS
+from chainmart.models.facts import DEMAND_DAYS, demand_start
 from chainmart.models.mart import latest_stock, marketing_by_listing
 from chainmart.models.staging_products import clean_products
 from chainmart.models.taxonomy import SKU, rules_of
@@ -18,7 +18,7 @@ from chainmart.operators.lookup import lookup
 from chainmart.operators.ranking import with_ranks
 from chainmart.operators.stacking import stack
 from chainmart.session import materialize
-from chainmart.settings import YEAR_END_2025, Settings
+from chainmart.settings import Settings
 
 
 def _with_totals(products: DataFrame, *amounts: DataFrame) -> DataFrame:
@@ -42,7 +42,7 @@ def rank_products(products: DataFrame, sales: DataFrame, performance: DataFrame,
     )
     units, spend = F.col("total_units_sold"), F.col("total_marketing_spend")
     ranks = {"units_rank": "total_units_sold", "spend_rank": "total_marketing_spend", "efficiency_rank": "efficiency"}
-    return with_ranks(figures.withColumn("efficiency", F.when(spend > 0, F.round(units / spend, 6))), ranks).select(
+    return with_ranks(figures.withColumn("efficiency", ratio_in_millionths(units, spend)), ranks).select(
         "product_sku",
         "product_name",
         reported("total_units_sold"),
@@ -52,7 +52,7 @@ def rank_products(products: DataFrame, sales: DataFrame, performance: DataFrame,
     )
 
 
-def product_sales_ranking(spark: SparkSession, location: str, settings: Settings = YEAR_END_2025) -> DataFrame:
+def product_sales_ranking(spark: SparkSession, location: str, settings: Settings | None = None) -> DataFrame:
     """Where spend and sales disagree; see `rank_products`."""
     models = Models(spark, location, settings)
     return rank_products(
@@ -97,16 +97,16 @@ def product_health(
     )
 
 
-def product_health_current(spark: SparkSession, location: str, settings: Settings = YEAR_END_2025) -> DataFrame:
+def product_health_current(spark: SparkSession, location: str, settings: Settings | None = None) -> DataFrame:
     """The state of every product on ``settings.as_of``; see `product_health`."""
     models = Models(spark, location, settings)
     return product_health(
         models.upto("stg_products", "product_name"),
-        models.upto("fact_commercial_sales", "units"),
+        models.upto("fact_commercial_sales", "units", since=demand_start(models.settings.as_of)),
         models.upto("stg_inventory_snapshots", "available_qty"),
         models["stg_marketing_performance"],
         models["stg_marketing_campaigns"],
-        settings.as_of,
+        models.settings.as_of,
     )
 
 

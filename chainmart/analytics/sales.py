@@ -12,7 +12,7 @@ from chainmart.operators.lookup import lookup
 from chainmart.operators.stacking import stack
 from chainmart.operators.timeline import as_of_join, each_day, periods_to_changes
 from chainmart.session import materialize
-from chainmart.settings import YEAR_END_2025, Settings
+from chainmart.settings import Settings
 
 MOVING_AVERAGE_DAYS = 28
 
@@ -41,7 +41,7 @@ def sales_by_division(sales: DataFrame, periods: DataFrame) -> DataFrame:
     )
 
 
-def sales_by_division_as_of(spark: SparkSession, location: str, settings: Settings = YEAR_END_2025) -> DataFrame:
+def sales_by_division_as_of(spark: SparkSession, location: str, settings: Settings | None = None) -> DataFrame:
     """Divisional sales that stay put when products are reorganised; see `sales_by_division`."""
     models = Models(spark, location, settings)
     periods = clean_product_hierarchy(models["product_hierarchy_raw"], models[TAXONOMY])
@@ -85,7 +85,7 @@ def channel_sales_by_day(orders: DataFrame, pos: DataFrame, customers: DataFrame
     )
 
 
-def daily_channel_sales(spark: SparkSession, location: str, settings: Settings = YEAR_END_2025) -> DataFrame:
+def daily_channel_sales(spark: SparkSession, location: str, settings: Settings | None = None) -> DataFrame:
     """A gap-free daily series of wholesale demand per channel; see `channel_sales_by_day`."""
     models = Models(spark, location, settings)
     return channel_sales_by_day(
@@ -115,7 +115,7 @@ def best_sellers(sales: DataFrame, customers: DataFrame, products: DataFrame, to
     )
 
 
-def top_products_by_market(spark: SparkSession, location: str, settings: Settings = YEAR_END_2025) -> DataFrame:
+def top_products_by_market(spark: SparkSession, location: str, settings: Settings | None = None) -> DataFrame:
     """The ten best sellers of each region, channel and quarter, wholesale and retail apart; see `best_sellers`."""
     models = Models(spark, location, settings)
     sales, brands = models.upto("fact_commercial_sales", "units"), models.upto("stg_products", "brand_family")
@@ -151,7 +151,7 @@ def stock_in_trade(orders: DataFrame, pos: DataFrame) -> DataFrame:
     )
 
 
-def sell_in_vs_sell_through(spark: SparkSession, location: str, settings: Settings = YEAR_END_2025) -> DataFrame:
+def sell_in_vs_sell_through(spark: SparkSession, location: str, settings: Settings | None = None) -> DataFrame:
     """Whether what retailers buy reaches shoppers; see `stock_in_trade`."""
     models = Models(spark, location, settings)
     return stock_in_trade(models.upto("stg_sales_orders", "shipped_units"), models.upto("stg_retail_pos", "pos_units"))

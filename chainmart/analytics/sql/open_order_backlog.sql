@@ -1,20 +1,12 @@
-WITH stock AS (
-    SELECT DISTINCT ON (warehouse_id, product_sku) product_sku, greatest(available_qty, 0) AS units
-    FROM stg_inventory_snapshots
-    WHERE snapshot_date <= DATE '2025-12-31' AND warehouse_id IS NOT NULL
-    ORDER BY snapshot_date DESC, available_qty DESC
-)
-SELECT *, greatest(open_units - available_units, 0) AS uncovered_units
-FROM (
-    SELECT
-        product_sku,
-        count(*) AS open_lines,
-        ifnull(sum(ordered_units), 0)::DOUBLE AS open_units,
-        ifnull(sum(ordered_units) FILTER (requested_ship_date < DATE '2025-12-31'), 0)::DOUBLE AS overdue_units,
-        min(order_date) AS oldest_order_date,
-        (SELECT ifnull(sum(units), 0) FROM stock WHERE product_sku = o.product_sku)::DOUBLE AS available_units
-    FROM stg_sales_orders o
-    WHERE product_sku IS NOT NULL AND order_date <= DATE '2025-12-31' AND ifnull(order_status, '') <> 'CANCELLED'
-        AND (ship_date > DATE '2025-12-31' OR (ship_date IS NULL AND ifnull(shipped_units, 0) = 0))
-    GROUP BY product_sku
-)
+SELECT
+    product_sku,
+    count(*) AS open_lines,
+    sum(l.open_units)::DOUBLE AS open_units,
+    ifnull(sum(l.open_units) FILTER (requested_ship_date < DATE '2025-12-31'), 0)::DOUBLE AS overdue_units,
+    min(order_date) AS oldest_order_date,
+    ifnull(stock, 0)::DOUBLE AS current_available,
+    greatest(sum(l.open_units) - greatest(stock, 0), 0)::DOUBLE AS uncovered_units
+FROM open_order_lines l
+LEFT JOIN available_stock USING (product_sku)
+WHERE product_sku IS NOT NULL
+GROUP BY product_sku, stock

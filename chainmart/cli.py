@@ -22,9 +22,13 @@ from chainmart.learning import attribution, delivery_risk, demand
 from chainmart.models import views
 from chainmart.models.catalog import TAXONOMY, Models
 from chainmart.plans.build import build
-from chainmart.plans.jobs import run_all_checks
+from chainmart.plans.jobs import run_all_checks, run_declared_checks
 from chainmart.plans.load import load_raw_sources
+from chainmart.plans.refresh import refresh
+from chainmart.plans.restate import restate
 from chainmart.quality import audits, checks, feeds, impact, partner_names, profile
+from chainmart.quality.certified import publish_certified_facts
+from chainmart.quality.declared import read_declarations
 from chainmart.session import create_session
 from chainmart.settings import Settings
 from chainmart.sources.extracts import Extracts, MissingSourceError, stream_extract
@@ -62,7 +66,7 @@ def available_queries() -> dict[str, Callable[..., DataFrame]]:
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
-    """Run one command. Returns 0, or 1 if a build had a failing check, or 2 if the arguments or sources are wrong."""
+    """Run one command. Returns 0, or 1 if the run is recorded as failed, or 2 if the arguments or sources are wrong."""
     args = _parser().parse_args(argv)
     if args.command is _list:
         return _list()
@@ -91,14 +95,36 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
 def _build(spark: SparkSession, args: argparse.Namespace) -> int:
     """Store the models in a warehouse and run their checks."""
     options = {"select": args.select, "fail_on": args.fail_on, "resume": args.resume}
-    result = build(spark, args.source, args.output, _settings(args), **options)
+    options |= {"declared": read_declarations(spark, args.checks) if args.checks else ()}
+    result = build(spark, args.source, args.output, _settings(spark, args), allow_missing=args.allow_missing, **options)
     result.summary().show(_REPORT_ROWS, truncate=False)
     return 1 if result.status == FAILED else 0
 
 
-def _check(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run all checks as warnings and store their report."""
-    run_all_checks(spark, args.source, args.output, _settings(args)).show(_REPORT_ROWS, truncate=False)
+def _check(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Run the standard checks as warnings, or declared ones, and store their report."""
+    target = (spark, args.source, args.output, _settings(spark, args))
+    report = run_declared_checks(*target, args.checks) if args.checks else run_all_checks(*target)
+    report.show(_REPORT_ROWS, truncate=False)
+    return 0 if report.where("status = 'fail'").isEmpty() else 1
+
+
+def _certify(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Split the facts into certified and quarantined rows."""
+    summary = publish_certified_facts(spark, args.source, args.output, _settings(spark, args))
+    summary.orderBy("model", "broken_rules").show(_REPORT_ROWS, truncate=False)
+
+
+def _restate(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Apply changed mapping rules to a warehouse and report the rows that change."""
+    restate(spark, args.output, args.source).show(_REPORT_ROWS, truncate=False)
+    return _exit_code(spark, args.output)
+
+
+def _refresh(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Bring a warehouse's weeks of supply up to today without reading the extracts."""
+    refresh(spark, args.output, args.as_of)
+    return _exit_code(spark, args.output)
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -107,7 +133,7 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     accepted = inspect.signature(query).parameters
     if args.cutoff and "cutoff" not in accepted:
         raise ValueError(f"{args.name} takes no cutoff.")
-    offered = {"settings": _settings(args), "cutoff": args.cutoff}
+    offered = {"settings": _settings(spark, args), "cutoff": args.cutoff}
     rows = query(spark, args.source, **{name: value for name, value in offered.items() if value and name in accepted})
     if args.output:
         rows.write.parquet(args.output)
@@ -121,9 +147,7 @@ def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
     target, models = kind(spark, args.output), Models(spark, args.source)
     if isinstance(target, MonthlySales) and not target.table.latest():
         target.rebuild(models["stg_sales_orders"], models[extract], models[TAXONOMY])
-    batch = Extracts(spark, args.batch)
-    batch.verify([extract])
-    target.apply(batch.read(extract), models[TAXONOMY])
+    target.apply(Extracts(spark, args.batch).read(extract), models[TAXONOMY])
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -158,14 +182,20 @@ def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _unused(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Print the superseded and unfinished files of a warehouse or a single table."""
+    """Print the superseded and unfinished folders of a warehouse or a single table."""
     for table in Warehouse(spark, args.path).tables().values() or [Table(spark, args.path)]:
         for path in table.unused_paths():
             print(path)
 
 
-def _settings(args: argparse.Namespace) -> Settings:
-    settings = Settings.from_dict(json.loads(args.settings.read_text())) if args.settings else Settings()
+def _exit_code(spark: SparkSession, warehouse_dir: str) -> int:
+    return 1 if Warehouse(spark, warehouse_dir).last_run()["status"] == FAILED else 0
+
+
+def _settings(spark: SparkSession, args: argparse.Namespace) -> Settings:
+    """The settings in the given file, or else those that the source was built with, or else the defaults."""
+    given = Settings.from_dict(json.loads(args.settings.read_text())) if args.settings else None
+    settings = Models(spark, args.source, given).settings
     return replace(settings, as_of=args.as_of) if args.as_of else settings
 
 
@@ -195,8 +225,16 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--select", nargs="+", metavar="LABEL", help="only these models, tags or layers and their parents")
     sub.add_argument("--fail-on", nargs="+", default=[], metavar="PATTERN", help="checks that fail rather than warn")
     sub.add_argument("--resume", action="store_true", help="keep the models that the latest build completed")
+    sub.add_argument("--checks", type=Path, help="TOML file of further checks to run")
+    sub.add_argument("--allow-missing", action="store_true", help="finish the models whose sources lack no column")
 
-    add(_check, source=True, output=False, settings=True)
+    sub = add(_check, source=True, output=False, settings=True)
+    sub.add_argument("--checks", type=Path, help="TOML file of checks to run instead of the standard ones")
+
+    add(_certify, source=True, output=False, settings=True)
+    add(_restate, source=False, output=True)
+    sub = add(_refresh, output=True)
+    sub.add_argument("--as-of", type=date.fromisoformat, help="the day that stands for today")
 
     sub = add(_query, source=True, output=False, settings=True)
     sub.add_argument("name", choices=available_queries(), metavar="NAME", help="see the list command")

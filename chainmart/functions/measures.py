@@ -32,6 +32,17 @@ def ratio(numerator: Column | str, denominator: Column | str) -> Column:
     return F.when(bottom > 0, top.cast("double") / bottom.cast("double"))
 
 
+def ratio_in_millionths(numerator: Column, denominator: Column) -> Column:
+    """The quotient of two amounts in whole millionths, rounded half away from zero; null unless it divides by over 0.
+
+    Spark's decimal division rounds by itself, so rounding its result would round twice. This divides without remainder.
+    """
+    top, bottom = ((amount * 10_000).cast("decimal(38,0)") for amount in (F.abs(numerator), denominator))
+    raised = top * 2_000_000 + bottom
+    millionths = (raised - raised % (2 * bottom)) / (2 * bottom)
+    return F.when(denominator > 0, F.when(numerator < 0, -millionths).otherwise(millionths))
+
+
 def seconds_between(start: Column | str, end: Column | str) -> Column:
     """Whole seconds between two zone-free timestamps, untouched by the session zone's daylight saving."""
     first, last = (F.col(time) if isinstance(time, str) else time for time in (start, end))

@@ -11,19 +11,20 @@ as far as campaigns aren't timed to coincide with other things that lift the sam
 """
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chainmart.analytics.marketing import with_campaign
 from chainmart.functions.calendar import monday_of
-from chainmart.functions.measures import DAYS_PER_WEEK, or_zero, ratio
+from chainmart.functions.measures import DAYS_PER_WEEK, or_zero, ratio, totals
 from chainmart.functions.text import folded, is_filled
 from chainmart.learning import response_fit
 from chainmart.learning.seasonality import PAIR, pair_levels, period_index, with_index
 from chainmart.models.catalog import Models
 from chainmart.operators.lookup import lookup
+from chainmart.operators.stacking import stack
 from chainmart.session import materialize
-from chainmart.settings import YEAR_END_2025, Settings
+from chainmart.settings import Settings
 
 # The solver travels with its tasks, so executors don't need this package installed.
 cloudpickle.register_pickle_by_value(response_fit)
@@ -68,27 +69,31 @@ def advertising_pressure(spend: DataFrame) -> DataFrame:
 
 
 def baselines(sales: DataFrame) -> DataFrame:
-    """The ``units`` and ``baseline`` of each advertised SKU and week, over the retailers that also have quiet weeks."""
+    """Each advertised SKU and week with its ``advertised_units``.
+
+    ``fitted_units`` and their ``baseline`` cover those retailers whose quiet weeks show a level to compare with.
+    """
     quiet = sales.where("NOT advertised")
     season = materialize(period_index(quiet, "week"))
     levels = pair_levels(with_index(quiet, season, "week"))
-    return (
-        lookup(with_index(sales.where("advertised"), season, "week"), levels, PAIR, "inner")
-        .groupBy("brand_family", *_SKU_WEEK)
-        .agg(F.sum("units").alias("units"), F.sum(F.col("level") * F.col("index")).alias("baseline"))
-        .where("baseline > 0")
-    )
+    weeks = lookup(with_index(sales.where("advertised"), season, "week"), levels, PAIR).withColumns({
+        "advertised_units": F.col("units"),
+        "fitted_units": F.when(F.col("level") > 0, F.col("units")),
+        "baseline": F.col("level") * F.col("index"),
+    })
+    return weeks.groupBy("brand_family", *_SKU_WEEK).agg(*totals("advertised_units", "fitted_units", "baseline"))
 
 
 def fit_responses(advertised: DataFrame, pressure: DataFrame) -> DataFrame:
-    """Each brand's response curve, and each platform's ``max_lift`` and ``attributed_units`` under it.
+    """Each brand's response curve and each platform's ``max_lift`` under it. The null brand is all of them together.
 
     Spark reduces the weeks to the sums of a weighted regression, so a brand's solver gets a matrix of its platforms
     however much the brand sells.
     """
     mixes = pressure.groupBy(*_SKU_WEEK, "carry_over").agg(F.expr("collect_list(struct(platform, pressure)) AS mix"))
     terms = (
-        advertised.join(mixes, _SKU_WEEK)
+        advertised.where("baseline > 0")
+        .join(mixes, _SKU_WEEK)
         .withColumn("half_saturation", F.explode(F.lit(list(HALF_SATURATIONS))))
         .withColumn("own", F.explode("mix"))
         .withColumn("rival", F.explode("mix"))
@@ -99,20 +104,43 @@ def fit_responses(advertised: DataFrame, pressure: DataFrame) -> DataFrame:
     sums = materialize(
         terms.groupBy("brand_family", *_CURVE, "own.platform", F.col("rival.platform").alias("other")).agg(
             F.sum(weight * own * rival).alias("overlap"),
-            F.sum(weight * own * (F.col("units") / baseline - 1)).alias("moment"),
-            F.sum(baseline * own).alias("reach"),
+            F.sum(weight * own * (F.col("fitted_units") / baseline - 1)).alias("moment"),
         )
     )
-    fits = sums.groupBy("brand_family").applyInPandas(response_fit.fit_brand, response_fit.FIT_SCHEMA)
-    reached = lookup(fits, sums.where("platform = other"), ["brand_family", "platform", *_CURVE])
-    return reached.select(*fits.columns, (F.col("max_lift") * F.col("reach")).alias("attributed_units"))
+    pooled = sums.groupBy(*_CURVE, "platform", "other").agg(*totals("overlap", "moment"))
+    return stack([sums, pooled]).groupBy("brand_family").applyInPandas(response_fit.fit_brand, response_fit.FIT_SCHEMA)
+
+
+def responses_for(budgets: DataFrame, fits: DataFrame) -> DataFrame:
+    """Give each brand and platform its own fit, or else that of all brands. ``fitted_on`` says which it has."""
+    response = F.struct(*_CURVE, "max_lift", F.nvl2("brand_family", F.lit("brand"), F.lit("all brands")).alias("fitted_on"))
+    own = fits.select("brand_family", "platform", response.alias("own"))
+    pooled = fits.where("brand_family IS NULL").select("platform", response.alias("pooled"))
+    either = lookup(lookup(budgets, own, ["brand_family", "platform"]), pooled, ["platform"])
+    return either.withColumn("own", F.coalesce("own", "pooled")).select(*budgets.columns, "own.*")
+
+
+def credit_platforms(advertised: DataFrame, pressure: DataFrame, responses: DataFrame) -> DataFrame:
+    """Per brand and platform, the units sold under its pressure and the ``attributed_units`` among them.
+
+    A retailer without a quiet week has no level of its own. Its baseline is what remains of its sales once the fitted
+    lifts are taken out, so a product that is always advertised is credited too.
+    """
+    pressed = pressure.withColumnRenamed("carry_over", "fading").join(advertised, _SKU_WEEK)
+    curves = responses.select("brand_family", "platform", *_CURVE, "max_lift")
+    weeks = lookup(pressed, curves, ["brand_family", "platform"]).where("fading = coalesce(carry_over, 0)")
+    lift = F.expr("max_lift * pressure / (pressure + half_saturation)")
+    implied = F.expr("advertised_units - fitted_units") / (1 + F.sum(lift).over(Window.partitionBy(*_SKU_WEEK)))
+    credited = weeks.withColumn("credit", lift * (F.col("baseline") + implied)).groupBy("brand_family", "platform")
+    return credited.agg(F.sum("credit").alias("attributed_units"), *totals("advertised_units", "fitted_units"))
 
 
 def attribute_sales(pos: DataFrame, products: DataFrame, performance: DataFrame, campaigns: DataFrame) -> DataFrame:
     """One row per brand and platform that it spent on, with the shop units credited to that platform.
 
-    Platforms are named in lower case, which merges their spellings. ``spend`` adds up currencies as they are. Where no
-    advertised SKU had shop sales to compare, nothing is credited and the columns of the curve are null.
+    Platforms are named in lower case, which merges their spellings. ``spend`` adds up currencies as they are. The
+    credit covers all ``advertised_units``, of which ``fitted_units`` also shaped the curve. It is null where it can't
+    be estimated: no advertised SKU had shop sales, or no brand gives a fit for the platform.
     """
     brands = materialize(products.where(is_filled("brand_family")).select("product_sku", "brand_family"))
     spend = materialize(weekly_spend(performance, campaigns))
@@ -127,16 +155,18 @@ def attribute_sales(pos: DataFrame, products: DataFrame, performance: DataFrame,
 
     budgets = lookup(spend, brands, ["product_sku"], "inner").groupBy("brand_family", "platform")
     brand_units = sales.groupBy("brand_family").agg(F.sum("units").alias("brand_units"))
+    advertised = materialize(baselines(sales))
+    fits = materialize(fit_responses(advertised, pressure))
+    responses = responses_for(budgets.agg(F.sum("spend").cast("double").alias("spend")), fits)
     return (
-        budgets.agg(F.sum("spend").cast("double").alias("spend"))
-        .join(fit_responses(baselines(sales), pressure), ["brand_family", "platform"], "left")
+        responses.join(credit_platforms(advertised, pressure, responses), ["brand_family", "platform"], "left")
         .join(brand_units, "brand_family", "left")
-        .withColumns({column: or_zero(column) for column in ("attributed_units", "brand_units")})
+        .withColumns({column: or_zero(column) for column in ("advertised_units", "fitted_units", "brand_units")})
         .withColumn("attributed_share", ratio("attributed_units", "brand_units"))
     )
 
 
-def marketing_sales_attribution(spark: SparkSession, location: str, settings: Settings = YEAR_END_2025) -> DataFrame:
+def marketing_sales_attribution(spark: SparkSession, location: str, settings: Settings | None = None) -> DataFrame:
     """Shop sales credited to each advertising platform, per brand; see `attribute_sales`."""
     models = Models(spark, location, settings)
     return attribute_sales(

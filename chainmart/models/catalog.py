@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,9 +14,10 @@ from chainmart.models import staging_partners as partners
 from chainmart.models import staging_products as products
 from chainmart.models import staging_supply as supply
 from chainmart.models.pruning import blank_after, inputs_needed
-from chainmart.settings import Settings
+from chainmart.settings import Settings, utc_today
 from chainmart.sources.extracts import Extracts
 from chainmart.sources.schemas import SOURCES
+from chainmart.sources.tables import Table
 from chainmart.sources.warehouse import DIMENSION, OPERATIONAL, PASSED, STAGING, Warehouse
 
 TAXONOMY = "stg_taxonomy_lookup"
@@ -29,10 +31,11 @@ class Model:
         reads: The sources and models that `define` takes, in the order of its arguments.
         reads_upto: For inputs of which `define` uses only the leading columns and the date that versions are
             chosen by, the last of those leading columns.
+        reads_recent: Dated inputs of which `define` uses only the rows from `facts.demand_start` on.
         tags: Labels to select the model by. Its layer serves as one too.
         settings: The fields of `Settings` that `define` takes as keyword arguments.
         also_needs: Models whose figures this one reproduces without reading them. They must be sound all the same.
-        sorted_by: Columns to order each stored file by, so that filters on them skip most of it.
+        dated_by: The column by whose month the model is stored, so that readers of recent rows skip the rest.
     """
 
     name: str
@@ -40,10 +43,11 @@ class Model:
     define: Callable[..., DataFrame]
     reads: Sequence[str]
     reads_upto: Mapping[str, str] = field(default_factory=dict)
+    reads_recent: Sequence[str] = ()
     tags: Sequence[str] = ()
     settings: Sequence[str] = ()
     also_needs: Sequence[str] = ()
-    sorted_by: Sequence[str] = ()
+    dated_by: str | None = None
 
     @property
     def sources(self) -> list[str]:
@@ -53,6 +57,12 @@ class Model:
     def parents(self) -> list[str]:
         return [name for name in (*self.reads, *self.also_needs) if name not in SOURCES]
 
+    def table(self, warehouse: Warehouse) -> Table:
+        return warehouse.table(self.layer, self.name, self.dated_by)
+
+    def reads_since(self, name: str, settings: Settings) -> date | None:
+        return facts.demand_start(settings.as_of) if name in self.reads_recent else None
+
     def rows(self, inputs: Mapping[str, DataFrame], settings: Settings) -> DataFrame:
         keywords = {name: getattr(settings, name) for name in self.settings}
         return self.define(*[inputs[name] for name in self.reads], **keywords)
@@ -61,7 +71,7 @@ class Model:
 # Every model is listed after the models that it reads.
 _MODELS = (
     Model(TAXONOMY, STAGING, taxonomy.stage_taxonomy,
-          reads=["taxonomy_lookup_raw"]),
+          reads=["taxonomy_lookup_raw"], settings=["rules_before"]),
     Model("stg_products", STAGING, products.stage_products,
           reads=["products_raw", TAXONOMY], tags=["product"]),
     Model("stg_product_hierarchy", STAGING, products.stage_product_hierarchy,
@@ -107,16 +117,18 @@ _MODELS = (
           reads_upto={"stg_sales_orders": "order_line_id", "stg_retail_pos": "week_start_date"}),
 
     Model("fact_commercial_sales", OPERATIONAL, facts.commercial_sales,
-          reads=["stg_sales_orders", "stg_retail_pos"], tags=["fact"], sorted_by=["transaction_date"]),
+          reads=["stg_sales_orders", "stg_retail_pos"], tags=["fact"], dated_by="transaction_date"),
     Model("fact_inventory_position", OPERATIONAL, facts.inventory_position,
           reads=["stg_inventory_snapshots", "fact_commercial_sales"], tags=["fact"], settings=["as_of"],
-          reads_upto={"fact_commercial_sales": "units"}),
+          reads_upto={"fact_commercial_sales": "units"}, reads_recent=["fact_commercial_sales"],
+          dated_by="snapshot_date"),
     Model("fact_shipment_fulfillment", OPERATIONAL, facts.shipment_fulfillment,
-          reads=["stg_shipments", "stg_shipment_events"], tags=["fact"]),
+          reads=["stg_shipments", "stg_shipment_events"], tags=["fact"], dated_by="ship_date"),
     Model("fact_inbound_supply", OPERATIONAL, facts.inbound_supply,
-          reads=["stg_purchase_orders"], tags=["fact"]),
+          reads=["stg_purchase_orders"], tags=["fact"], dated_by="po_create_date"),
     Model("fact_marketing_performance", OPERATIONAL, facts.marketing_performance,
-          reads=["stg_marketing_performance", "stg_marketing_campaigns"], tags=["marketing"]),
+          reads=["stg_marketing_performance", "stg_marketing_campaigns"], tags=["marketing"],
+          dated_by="performance_date"),
     Model("mart_product_performance", OPERATIONAL, mart.product_performance,
           reads=["dim_products", "fact_commercial_sales", "stg_inventory_snapshots", "stg_shipments",
                  "stg_marketing_performance", "stg_marketing_campaigns"],
@@ -148,50 +160,75 @@ def with_upstream(names: Iterable[str]) -> list[Model]:
     return [model for model in MODELS.values() if model.name in needed]
 
 
+def sources_behind(names: Iterable[str]) -> list[str]:
+    return [source for model in with_upstream(names) for source in model.sources]
+
+
+def settings_behind(name: str, settings: Settings) -> dict:
+    """The settings that a model's rows depend on, directly or through its parents, as values that JSON can hold."""
+    values = settings.to_dict()
+    return {setting: values[setting] for model in with_upstream([name]) for setting in model.settings}
+
+
 class Models:
     """The rows of any model or raw source by name, as in ``Models(spark, location)["dim_products"]``.
 
-    `location` is a folder of raw extracts or the output of a build. Over extracts, models are views that are computed
-    when read. Over a build, stored models are read as they are, and everything else comes from that build's extracts.
-    A model that the build held back is available only in an earlier, sound version.
+    `location` is a folder of raw extracts or the output of a build, and equal `settings` give equal rows from either.
+    Over extracts, models are views that are computed when read. Over a build, a model is read as stored if it was
+    built with these settings, and is otherwise a view over its parents or that build's extracts. The default settings
+    are those of the last build, if any, but always for the current UTC day. A model that the build held back is
+    available only in an earlier, sound version.
     """
 
     def __init__(self, spark: SparkSession, location: str, settings: Settings | None = None):
         warehouse = Warehouse(spark, location)
-        last_run = warehouse.last_run()
-        self.settings = settings or Settings()
+        last_run = warehouse.last_run() or {}
+        self.spark, self.location = spark, location
+        self.settings = settings or replace(Settings.from_dict(last_run.get("settings", {})), as_of=utc_today())
         self.warehouse = warehouse if last_run else None
-        self.extracts = Extracts(spark, last_run["source_dir"] if last_run else location)
-        self._statuses = last_run.get("models", {}) if last_run else {}
-        self._known: dict[tuple[str, str | None], DataFrame] = {}
+        self.extracts = Extracts(spark, last_run.get("source_dir", location))
+        self._statuses = last_run.get("models", {})
+        self._known: dict[tuple[str, str | None, date | None], DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self._rows(name, None)
+        return self._rows(name, None, None)
 
-    def upto(self, name: str, last_column: str) -> DataFrame:
-        """A model's columns from the first to `last_column`. Over extracts this reads less than a select would."""
-        rows = self._rows(name, last_column)
+    def upto(self, name: str, last_column: str, since: date | None = None) -> DataFrame:
+        """A model's columns from the first to `last_column`, and of a dated model only the rows from `since` on.
+
+        This reads less than a select and a filter would: fewer columns of extracts, and fewer months of a stored model.
+        """
+        rows = self._rows(name, last_column, since)
+        if since:
+            rows = rows.where(rows[MODELS[name].dated_by] >= since)
         return rows.selectExpr(*rows.columns[: rows.columns.index(last_column) + 1])
 
+    def computed(self, name: str, last_column: str | None = None) -> DataFrame:
+        """A model as a view over its inputs, even if it is stored. Columns after `last_column` may be blank."""
+        model = MODELS[name]
+        needed = {**model.reads_upto, **inputs_needed(name, model.reads[0], last_column)}
+        inputs = {each: self._rows(each, needed.get(each), model.reads_since(each, self.settings)) for each in model.reads}
+        return model.rows(inputs, self.settings)
+
     def publish(self, *names: str) -> DataFrame:
         """Register the models as views of the session under their own names, and return the last one's rows."""
         for name in names:
             self[name].createOrReplaceTempView(name)
         return self[names[-1]]
 
-    def _rows(self, name: str, last_column: str | None) -> DataFrame:
-        """All columns of a model or source. Those after `last_column`, if one is given, may have been blanked."""
-        if (name, last_column) not in self._known:
-            self._known[name, last_column] = self._derive(name, last_column)
-        return self._known[name, last_column]
+    def _rows(self, name: str, last_column: str | None, since: date | None) -> DataFrame:
+        """A model or source. Columns after `last_column` may be blank, and months before `since` may be missing."""
+        if (name, last_column, since) not in self._known:
+            self._known[name, last_column, since] = self._derive(name, last_column, since)
+        return self._known[name, last_column, since]
 
-    def _derive(self, name: str, last_column: str | None) -> DataFrame:
+    def _derive(self, name: str, last_column: str | None, since: date | None) -> DataFrame:
         if name not in MODELS:
             return blank_after(self[name], name, last_column) if last_column else self.extracts.read(name)
-        model = MODELS[name]
-        if self.warehouse and (table := self.warehouse.table(model.layer, name)).latest():
-            return table.read()
+        if self.warehouse and (table := MODELS[name].table(self.warehouse)).latest():
+            if table.notes()["basis"]["settings"] == settings_behind(name, self.settings):
+                return table.read(since=since)
         if (status := self._statuses.get(name, PASSED)) != PASSED:
-            raise FileNotFoundError(f"{name} has never been published in {self.warehouse.path}; it is {status}.")
-        needed = {**model.reads_upto, **inputs_needed(name, model.reads[0], last_column)}
-        return model.rows({source: self._rows(source, needed.get(source)) for source in model.reads}, self.settings)
+            self.extracts.verify(sources_behind([name]))
+            raise FileNotFoundError(f"{name} isn't published in {self.location} with these settings; it is {status}.")
+        return self.computed(name, last_column)

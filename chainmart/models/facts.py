@@ -57,13 +57,18 @@ def commercial_sales(orders: DataFrame, pos: DataFrame) -> DataFrame:
     return wholesale_sales(orders).unionByName(retail_sales(pos))
 
 
+def demand_start(as_of: date) -> date:
+    """The first day whose sales count towards the rate of sale on `as_of`."""
+    return as_of - timedelta(days=DEMAND_DAYS)
+
+
 def inventory_position(snapshots: DataFrame, sales: DataFrame, as_of: date | None = None) -> DataFrame:
     """Every stock count with its SKU's current rate of sale and the weeks that the counted stock would last.
 
     The rate comes from all sales dated at most `DEMAND_DAYS` before `as_of`, by default the current UTC day. The one
     rate serves all of a SKU's warehouses and snapshot dates.
     """
-    since = (as_of or utc_today()) - timedelta(days=DEMAND_DAYS)
+    since = demand_start(as_of or utc_today())
     recent = sales.where(F.col("transaction_date") >= since).groupBy("product_sku").agg(F.sum("units").alias("units"))
     return (
         lookup(snapshots, recent, ["product_sku"])

@@ -1,11 +1,13 @@
 """The rules that map source spellings to standard values, and how to apply them."""
 
+from datetime import date
 from functools import lru_cache
 from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chainmart.functions.parsing import read_date
 from chainmart.operators.lookup import broadcast_or_spread
 
 # The taxonomy's mapping types.
@@ -18,9 +20,14 @@ COUNTRY = "country"
 STATUS = "status"
 
 
-def stage_taxonomy(raw: DataFrame) -> DataFrame:
-    """The active rules, without the spaces around their values. Repeated rules stay."""
+def stage_taxonomy(raw: DataFrame, rules_before: date | None = None) -> DataFrame:
+    """The active rules, without the spaces around their values. Repeated rules stay.
+
+    `rules_before` leaves out those with a readable start on or after that day.
+    """
     active = raw.where(F.col("active_flag") == "Y")
+    if rules_before:
+        active = active.where(F.coalesce(read_date("effective_start_date") < rules_before, F.lit(True)))
     return active.withColumns({column: F.trim(column) for column in ("raw_value", "standard_value")})
 
 

@@ -7,139 +7,139 @@ Each returns the model's rows and publishes them as a session view of the same n
 from pyspark.sql import DataFrame, SparkSession
 
 from chainmart.models.catalog import Models
-from chainmart.settings import YEAR_END_2025, Settings
+from chainmart.settings import Settings
 
 
-def stg_taxonomy_lookup(spark: SparkSession, location: str, settings: Settings = YEAR_END_2025) -> DataFrame:
+def stg_taxonomy_lookup(spark: SparkSession, location: str, settings: Settings | None = None) -> DataFrame:
     """The active rules that map source spellings to standard values."""
     return Models(spark, location, settings).publish("stg_taxonomy_lookup")
 
 
-def stg_products(spark: SparkSession, location: str, settings: Settings = YEAR_END_2025) -> DataFrame:
+def stg_products(spark: SparkSession, location: str, settings: Settings | None = None) -> DataFrame:
     """The most recently updated record of each standard SKU."""
     return Models(spark, location, settings).publish("stg_products")
 
 
-def stg_product_hierarchy(spark: SparkSession, location: str, settings: Settings = YEAR_END_2025) -> DataFrame:
+def stg_product_hierarchy(spark: SparkSession, location: str, settings: Settings | None = None) -> DataFrame:
     """The latest hierarchy period of each SKU."""
     return Models(spark, location, settings).publish("stg_product_hierarchy")
 
 
-def stg_customers(spark: SparkSession, location: str, settings: Settings = YEAR_END_2025) -> DataFrame:
+def stg_customers(spark: SparkSession, location: str, settings: Settings | None = None) -> DataFrame:
     """One record per customer, with standard channel, region, country and tier."""
     return Models(spark, location, settings).publish("stg_customers")
 
 
-def stg_suppliers(spark: SparkSession, location: str, settings: Settings = YEAR_END_2025) -> DataFrame:
+def stg_suppliers(spark: SparkSession, location: str, settings: Settings | None = None) -> DataFrame:
     """Supplier records with a standard country and numeric lead time."""
     return Models(spark, location, settings).publish("stg_suppliers")
 
 
-def stg_warehouse_locations(spark: SparkSession, location: str, settings: Settings = YEAR_END_2025) -> DataFrame:
+def stg_warehouse_locations(spark: SparkSession, location: str, settings: Settings | None = None) -> DataFrame:
     """Warehouse records with a valid id and a standard country."""
     return Models(spark, location, settings).publish("stg_warehouse_locations")
 
 
-def stg_carrier_performance(spark: SparkSession, location: str, settings: Settings = YEAR_END_2025) -> DataFrame:
+def stg_carrier_performance(spark: SparkSession, location: str, settings: Settings | None = None) -> DataFrame:
     """Carrier records with numeric contracted transit days."""
     return Models(spark, location, settings).publish("stg_carrier_performance")
 
 
-def stg_sales_orders(spark: SparkSession, location: str, settings: Settings = YEAR_END_2025) -> DataFrame:
+def stg_sales_orders(spark: SparkSession, location: str, settings: Settings | None = None) -> DataFrame:
     """The latest version of each wholesale order line, typed."""
     return Models(spark, location, settings).publish("stg_sales_orders")
 
 
-def stg_retail_pos(spark: SparkSession, location: str, settings: Settings = YEAR_END_2025) -> DataFrame:
+def stg_retail_pos(spark: SparkSession, location: str, settings: Settings | None = None) -> DataFrame:
     """The latest feed row of each retailer, week and SKU, typed."""
     return Models(spark, location, settings).publish("stg_retail_pos")
 
 
-def stg_marketing_campaigns(spark: SparkSession, location: str, settings: Settings = YEAR_END_2025) -> DataFrame:
+def stg_marketing_campaigns(spark: SparkSession, location: str, settings: Settings | None = None) -> DataFrame:
     """Campaign listings that have a start date, typed."""
     return Models(spark, location, settings).publish("stg_marketing_campaigns")
 
 
-def stg_marketing_performance(spark: SparkSession, location: str, settings: Settings = YEAR_END_2025) -> DataFrame:
+def stg_marketing_performance(spark: SparkSession, location: str, settings: Settings | None = None) -> DataFrame:
     """Daily advertising results that have a date, typed."""
     return Models(spark, location, settings).publish("stg_marketing_performance")
 
 
-def stg_inventory_snapshots(spark: SparkSession, location: str, settings: Settings = YEAR_END_2025) -> DataFrame:
+def stg_inventory_snapshots(spark: SparkSession, location: str, settings: Settings | None = None) -> DataFrame:
     """Stock counts without repeats, typed."""
     return Models(spark, location, settings).publish("stg_inventory_snapshots")
 
 
-def stg_purchase_orders(spark: SparkSession, location: str, settings: Settings = YEAR_END_2025) -> DataFrame:
+def stg_purchase_orders(spark: SparkSession, location: str, settings: Settings | None = None) -> DataFrame:
     """The latest version of each purchase order line, typed."""
     return Models(spark, location, settings).publish("stg_purchase_orders")
 
 
-def stg_shipments(spark: SparkSession, location: str, settings: Settings = YEAR_END_2025) -> DataFrame:
+def stg_shipments(spark: SparkSession, location: str, settings: Settings | None = None) -> DataFrame:
     """The latest version of each outbound shipment, typed."""
     return Models(spark, location, settings).publish("stg_shipments")
 
 
-def stg_shipment_events(spark: SparkSession, location: str, settings: Settings = YEAR_END_2025) -> DataFrame:
+def stg_shipment_events(spark: SparkSession, location: str, settings: Settings | None = None) -> DataFrame:
     """Carrier scans with their times in UTC."""
     return Models(spark, location, settings).publish("stg_shipment_events")
 
 
-def dim_products(spark: SparkSession, location: str, settings: Settings = YEAR_END_2025) -> DataFrame:
+def dim_products(spark: SparkSession, location: str, settings: Settings | None = None) -> DataFrame:
     """The product master with each product's division."""
     return Models(spark, location, settings).publish("dim_products")
 
 
-def dim_customers(spark: SparkSession, location: str, settings: Settings = YEAR_END_2025) -> DataFrame:
+def dim_customers(spark: SparkSession, location: str, settings: Settings | None = None) -> DataFrame:
     """The customer dimension."""
     return Models(spark, location, settings).publish("stg_customers", "dim_customers")
 
 
-def dim_suppliers(spark: SparkSession, location: str, settings: Settings = YEAR_END_2025) -> DataFrame:
+def dim_suppliers(spark: SparkSession, location: str, settings: Settings | None = None) -> DataFrame:
     """The supplier dimension."""
     return Models(spark, location, settings).publish("stg_suppliers", "dim_suppliers")
 
 
-def dim_warehouses(spark: SparkSession, location: str, settings: Settings = YEAR_END_2025) -> DataFrame:
+def dim_warehouses(spark: SparkSession, location: str, settings: Settings | None = None) -> DataFrame:
     """The warehouse dimension."""
     return Models(spark, location, settings).publish("stg_warehouse_locations", "dim_warehouses")
 
 
-def dim_carriers(spark: SparkSession, location: str, settings: Settings = YEAR_END_2025) -> DataFrame:
+def dim_carriers(spark: SparkSession, location: str, settings: Settings | None = None) -> DataFrame:
     """The distinct carrier records."""
     return Models(spark, location, settings).publish("stg_carrier_performance", "dim_carriers")
 
 
-def dim_dates(spark: SparkSession, location: str, settings: Settings = YEAR_END_2025) -> DataFrame:
+def dim_dates(spark: SparkSession, location: str, settings: Settings | None = None) -> DataFrame:
     """A calendar of every day from the first to the last sale."""
     return Models(spark, location, settings).publish("dim_dates")
 
 
-def fact_commercial_sales(spark: SparkSession, location: str, settings: Settings = YEAR_END_2025) -> DataFrame:
+def fact_commercial_sales(spark: SparkSession, location: str, settings: Settings | None = None) -> DataFrame:
     """Wholesale order lines and retail point-of-sale weeks as one sales table."""
     return Models(spark, location, settings).publish("fact_commercial_sales")
 
 
-def fact_inventory_position(spark: SparkSession, location: str, settings: Settings = YEAR_END_2025) -> DataFrame:
+def fact_inventory_position(spark: SparkSession, location: str, settings: Settings | None = None) -> DataFrame:
     """Stock counts with the rate of sale at ``settings.as_of`` and the weeks of supply it implies."""
     return Models(spark, location, settings).publish("fact_inventory_position")
 
 
-def fact_shipment_fulfillment(spark: SparkSession, location: str, settings: Settings = YEAR_END_2025) -> DataFrame:
+def fact_shipment_fulfillment(spark: SparkSession, location: str, settings: Settings | None = None) -> DataFrame:
     """Shipments with their pick-up time, delivery time and the days between."""
     return Models(spark, location, settings).publish("fact_shipment_fulfillment")
 
 
-def fact_inbound_supply(spark: SparkSession, location: str, settings: Settings = YEAR_END_2025) -> DataFrame:
+def fact_inbound_supply(spark: SparkSession, location: str, settings: Settings | None = None) -> DataFrame:
     """Purchase order lines with their quantity variance and delivery lag."""
     return Models(spark, location, settings).publish("fact_inbound_supply")
 
 
-def fact_marketing_performance(spark: SparkSession, location: str, settings: Settings = YEAR_END_2025) -> DataFrame:
+def fact_marketing_performance(spark: SparkSession, location: str, settings: Settings | None = None) -> DataFrame:
     """Daily advertising results with the attributes of their campaign."""
     return Models(spark, location, settings).publish("fact_marketing_performance")
 
 
-def mart_product_performance(spark: SparkSession, location: str, settings: Settings = YEAR_END_2025) -> DataFrame:
+def mart_product_performance(spark: SparkSession, location: str, settings: Settings | None = None) -> DataFrame:
     """Each product with its total sales, stock, shipments and marketing."""
     return Models(spark, location, settings).publish("mart_product_performance")

@@ -1,8 +1,8 @@
-"""Rank all rows of a table without sorting them in one task."""
+"""Ranks and running totals that never sort all rows, or all rows of a key, in one task."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chainmart.operators.lookup import lookup
@@ -37,3 +37,18 @@ def with_ranks(rows: DataFrame, ranks: Mapping[str, str]) -> DataFrame:
         by_value = ranked.where(F.col("_rank") == rank).selectExpr(column, f"1 + _above + _ahead AS {rank}")
         rows = lookup(rows, by_value, [column])
     return rows
+
+
+def with_total_before(rows: DataFrame, key: str, order: Sequence[Column], amount: str, name: str) -> DataFrame:
+    """Add as `name` the sum of `amount` over the earlier rows of each row's `key`, by an `order` that is unique in it.
+
+    The rows are split into ranges that are added up in parallel, and only one sum per key and range meets the others.
+    """
+    # The range bounds come from a sample, so they are pinned down before two steps rely on them.
+    ranges = materialize(rows.repartitionByRange(key, *order).withColumn("_range", F.spark_partition_id()))
+    sums = ranges.groupBy(key, "_range").agg(F.sum(amount).alias("_sum"))
+    in_earlier_ranges = F.sum("_sum").over(Window.partitionBy(key).orderBy("_range")) - F.col("_sum")
+    offsets = sums.select(key, "_range", in_earlier_ranges.alias("_offset"))
+    within_range = F.sum(amount).over(Window.partitionBy(key, "_range").orderBy(*order)) - F.col(amount)
+    shifted = lookup(ranges, offsets, [key, "_range"], match_nulls=True)
+    return shifted.select(*rows.columns, (F.col("_offset") + within_range).alias(name))

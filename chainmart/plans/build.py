@@ -5,42 +5,46 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterable, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import ExitStack
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chainmart.models.catalog import MODELS, Model, select_models, with_upstream
+from chainmart.models.catalog import MODELS, Model, select_models, settings_behind, sources_behind, with_upstream
 from chainmart.quality.report import CheckResult, find_violations, store_report
-from chainmart.quality.rules import CHECKS, Check, select_checks
-from chainmart.session import materialize, read_together, submit, summary_table
+from chainmart.quality.rules import FAIL, Check, checks_for
+from chainmart.session import submit, summary_table, temporary_copy
 from chainmart.settings import Settings
 from chainmart.sources.extracts import Extracts
-from chainmart.sources.warehouse import FAILED, PASSED, SKIPPED, Warehouse
+from chainmart.sources.tables import Version
+from chainmart.sources.warehouse import ERROR, FAILED, PASSED, SKIPPED, Warehouse
 
 log = logging.getLogger(__name__)
 
 SUMMARY_SCHEMA = (
     "model string, layer string, reason string, status string, built_in_run int, row_count bigint,"
-    " checks_run bigint, checks_warned bigint, failing_violations bigint"
+    " checks_run bigint, checks_warned bigint, failing_violations bigint, missing_columns string"
 )
 
 
 @dataclass(frozen=True)
 class Outcome:
-    """What became of one model. A failed model has rows, but they were not published; a skipped one has none."""
+    """What became of one model. A failed one has rows that weren't published; a skipped or error one has none."""
 
     status: str
     rows: DataFrame | None = None
-    version: int | None = None
+    version: Version | None = None
     built_in_run: int | None = None
     row_count: int | None = None
     checks: Sequence[Check] = ()
+    unrunnable: Sequence[Check] = ()
     violations: DataFrame | None = None
+    missing_columns: Sequence[str] = ()
 
 
 @dataclass(frozen=True)
 class BuildResult:
-    """One run: the outcome of each model that it covered, and the result of each check that it ran."""
+    """One run: the outcome of each model that it covered, and the result of each of their checks."""
 
     warehouse: Warehouse
     run: int
@@ -50,14 +54,15 @@ class BuildResult:
 
     @property
     def status(self) -> str:
-        return FAILED if any(outcome.status == FAILED for outcome in self.outcomes.values()) else PASSED
+        sound = all(outcome.status == PASSED for outcome in self.outcomes.values())
+        return PASSED if sound and all(check.status != FAIL for check in self.checks) else FAILED
 
     def summary(self) -> DataFrame:
         """One row per model, laid out as `SUMMARY_SCHEMA`."""
         rows = []
         for name, outcome in self.outcomes.items():
-            checks = [check for check in self.checks if check.model == name]
-            failing_violations = sum(check.violations for check in checks if check.status == "fail")
+            checks = [check for check in self.checks if check.model == name and check.status != SKIPPED]
+            failing_violations = sum(check.violations for check in checks if check.status == FAIL)
             rows.append((
                 name,
                 MODELS[name].layer,
@@ -67,7 +72,8 @@ class BuildResult:
                 outcome.row_count,
                 len(checks),
                 sum(check.status == "warn" for check in checks),
-                None if outcome.status == SKIPPED else failing_violations,
+                None if outcome.rows is None else failing_violations,
+                ",".join(outcome.missing_columns) or None,
             ))
         return summary_table(self.warehouse.spark, rows, SUMMARY_SCHEMA)
 
@@ -80,130 +86,153 @@ def build(
     *,
     select: Iterable[str] | None = None,
     fail_on: Iterable[str] = (),
+    declared: Sequence[Check] = (),
     resume: bool = False,
     report: bool = True,
+    allow_missing: bool = False,
+    register_views: bool = True,
 ) -> BuildResult:
     """Build models from the extracts in `source_dir` into the warehouse at `output_dir`, and run their checks.
 
     Each model is computed once, from the stored rows of its parents, and replaces its earlier version in one step.
-    Models that don't depend on each other are built at the same time.
+    Models that don't depend on each other are built at the same time. A model that is needed only for a check to
+    compare with is computed from the extracts and not stored, so a check finds the same whatever the selection.
 
     Args:
         settings: Business parameters; by default `Settings()`, in which today is the current UTC day.
         select: Names, tags or layers of the models to build, together with all they depend on. By default, all.
         fail_on: Patterns of the checks that fail rather than warn. A model that breaks one is not published and all
-            that is built on it is skipped; the other models are finished.
+            that is built on it is skipped; the other models are finished. Every violation of such a check is kept.
+        declared: Checks to run beside the standard ones; see `chainmart.quality.declared`.
         resume: Continue the latest build, keeping each model that it completed unless the extracts, parents,
             settings or failing checks behind that model have changed since.
-        report: Run all checks of the built models and store their report. If false, only those in `fail_on` are run.
+        report: Run all checks of the built models and store their report. If false, only the failing ones are run.
+        allow_missing: If a source lacks columns, finish the models that don't depend on it and record the run as
+            failed. By default `MissingSourceError` is raised before anything is written.
+        register_views: Make each published model a view of the session.
     """
-    settings = settings or Settings()
+    settings, fail_on = settings or Settings(), list(fail_on)
     selected = set(MODELS) if select is None else select_models(select)
-    failing = select_checks(fail_on)
-    models = _models_needed(selected, failing)
+    models = with_upstream(selected)
+    names = [model.name for model in models]
+    checks = [check for check in checks_for(fail_on, declared) if check.model in names]
+    checks = [check for check in checks if report or check.severity == FAIL]
     extracts = Extracts(spark, source_dir)
-    extracts.verify(source for model in models for source in model.sources)
+    if not allow_missing:
+        extracts.verify(sources_behind([*names, *(name for check in checks for name in check.reads)]))
 
     warehouse = Warehouse(spark, output_dir)
     last = warehouse.last_run()
     run = last["run"] + 1 if last else 1
     first_run = last["first_run"] if last and resume else run
-    warehouse.start_run(run, first_run=first_run, source_dir=extracts.path, settings=settings.to_dict())
+    warehouse.start_run(run, first_run=first_run, source_dir=extracts.path, settings=settings.to_dict(), fail_on=fail_on)
     log.info("Run %d builds %d models into %s", run, len(models), warehouse.path)
 
-    outcomes = _Run(warehouse, extracts, settings, failing, run, first_run).execute(models, inspect=report)
-    checks = [check for outcome in outcomes.values() for check in outcome.checks]
-    found = [outcome.violations for outcome in outcomes.values() if outcome.checks]
-    results = store_report(warehouse, checks, read_together(found), failing) if checks else []
+    with ExitStack() as scratch:
+        outcomes = _Run(warehouse, extracts, settings, checks, run, first_run, scratch).execute(models)
+        ran = [check for outcome in outcomes.values() for check in outcome.checks]
+        unrunnable = [check for outcome in outcomes.values() for check in outcome.unrunnable]
+        found = [outcome.violations for outcome in outcomes.values() if outcome.checks]
+        results = store_report(warehouse, ran, found, unrunnable) if ran else []
+    for name, outcome in outcomes.items():
+        if register_views and outcome.status == PASSED:
+            outcome.rows.createOrReplaceTempView(name)
     result = BuildResult(warehouse, run, selected, outcomes, results)
     warehouse.finish_run(run, result.status, models={name: outcome.status for name, outcome in outcomes.items()})
     return result
 
 
-def _prerequisites(model: Model, failing: Sequence[Check]) -> set[str]:
-    """The models that must be ready before this one can be built and put to its failing checks."""
-    compared_with = {name for check in failing if check.model == model.name for name in check.reads}
-    return {*model.parents, *compared_with} - {model.name}
-
-
-def _models_needed(selected: set[str], failing: Sequence[Check]) -> list[Model]:
-    return with_upstream(selected.union(*[_prerequisites(model, failing) for model in with_upstream(selected)]))
-
-
 @dataclass(frozen=True)
 class _Run:
-    """Run `number` of the build that began with `first_run`."""
+    """Run `number` of the build that began with `first_run`. What it enters in `scratch` is removed when it is over."""
 
     warehouse: Warehouse
     extracts: Extracts
     settings: Settings
-    failing: Sequence[Check]
+    checks: Sequence[Check]
     number: int
     first_run: int
+    scratch: ExitStack
 
-    def execute(self, models: Sequence[Model], inspect: bool) -> dict[str, Outcome]:
-        """Store and inspect the models. Each step has a thread that waits for the steps it needs, then runs its job."""
+    def execute(self, models: Sequence[Model]) -> dict[str, Outcome]:
+        """Store and inspect the models. Each step has a thread that waits for earlier steps, then runs its job."""
         spark = self.warehouse.spark
         stored: dict[str, Future[Outcome]] = {}
         with ThreadPoolExecutor(max_workers=2 * len(MODELS)) as pool:
             for model in models:
-                stored[model.name] = submit(spark, pool, self._store_when_ready, model, stored)
-            checks = list(CHECKS.values()) if inspect else self.failing
-            inspected = {name: submit(spark, pool, self._inspect_when_ready, name, checks, stored) for name in stored}
+                stored[model.name] = submit(spark, pool, self._store_when_ready, model, dict(stored))
+            inspected = {name: submit(spark, pool, self._inspect_when_ready, name, stored) for name in stored}
         return {name: outcome.result() for name, outcome in inspected.items()}
 
-    def _store_when_ready(self, model: Model, stored: Mapping[str, Future[Outcome]]) -> Outcome:
-        ready = {name: stored[name].result() for name in _prerequisites(model, self.failing)}
-        if any(ready[parent].status != PASSED for parent in model.parents):
+    def _store_when_ready(self, model: Model, earlier: Mapping[str, Future[Outcome]]) -> Outcome:
+        if missing := [column for source in model.sources for column in self.extracts.missing_columns(source)]:
+            return Outcome(ERROR, missing_columns=missing)
+        parents = {name: earlier[name].result() for name in model.parents}
+        if any(parent.status != PASSED for parent in parents.values()):
             return Outcome(SKIPPED)
-        table = self.warehouse.table(model.layer, model.name)
-        basis = self._basis(model, ready)
+        table = model.table(self.warehouse)
+        gates = [check for check in self.checks if check.model == model.name and check.severity == FAIL]
+        basis = self._basis(model, parents, gates)
         if (latest := table.latest()) and latest.notes["run"] >= self.first_run and latest.notes["basis"] == basis:
-            return Outcome(PASSED, table.read(latest), latest.number, latest.notes["run"])
-
-        available = {name: outcome.rows for name, outcome in ready.items() if outcome.status != SKIPPED}
-        rows = model.rows(available | {source: self.extracts.read(source) for source in model.sources}, self.settings)
-        draft = table.draft(rows.sortWithinPartitions(*model.sorted_by) if model.sorted_by else rows, after=latest)
-        available[model.name] = table.read(draft)
-
-        gates = _runnable(self.failing, model.name, available)
-        if gates and find_violations(available, gates).count():
-            return Outcome(FAILED, available[model.name], draft.number, self.number)
-        table.publish(draft, run=self.number, basis=basis)
-        return Outcome(PASSED, available[model.name], draft.number, self.number)
+            return Outcome(PASSED, table.read(latest), latest, latest.notes["run"])
 
-    def _basis(self, model: Model, ready: Mapping[str, Outcome]) -> dict:
+        inputs = {source: self.extracts.read(source) for source in model.sources} | {
+            name: MODELS[name].table(self.warehouse).read(parent.version, since=model.reads_since(name, self.settings))
+            for name, parent in parents.items()
+            if name in model.reads_recent
+        }
+        rows = model.rows({name: parent.rows for name, parent in parents.items()} | inputs, self.settings)
+        draft = table.draft(rows, after=latest)
+        drafted = Outcome(FAILED, table.read(draft), draft, self.number)
+        if gates:
+            # A failing check that can't be run holds the model back too.
+            compared = self._rows_read_by(gates, earlier, {model.name: drafted.rows})
+            if any(rows is None for rows in compared.values()) or find_violations(compared, gates).count():
+                return drafted
+        return replace(drafted, status=PASSED, version=table.publish(draft, run=self.number, basis=basis))
+
+    def _basis(self, model: Model, parents: Mapping[str, Outcome], gates: Sequence[Check]) -> dict:
         """All that a model's stored rows, and their having passed, depend on."""
         return {
             "sources": {source: self.extracts.fingerprint(source) for source in model.sources},
-            "parents": {parent: ready[parent].version for parent in model.parents},
-            "settings": {name: self.settings.to_dict()[name] for name in model.settings},
-            "failing_checks": sorted(check.name for check in self.failing if check.model == model.name),
+            "parents": {name: parent.version.number for name, parent in parents.items()},
+            "settings": settings_behind(model.name, self.settings),
+            "failing_checks": {check.name: check.definition for check in gates},
         }
 
-    def _inspect_when_ready(self, name: str, checks: Sequence[Check], stored: Mapping[str, Future[Outcome]]) -> Outcome:
+    def _inspect_when_ready(self, name: str, stored: Mapping[str, Future[Outcome]]) -> Outcome:
         """Count a model's rows and find its violations, while the models built on it are already under way."""
         outcome = stored[name].result()
         log.info("%s: %s", name, outcome.status)
-        if outcome.status == SKIPPED:
+        if outcome.rows is None:
             return outcome
-        if outcome.status == PASSED:
-            outcome.rows.createOrReplaceTempView(name)
-
-        needed = {other for check in checks if check.model == name for other in check.reads}
-        available = {other: rows for other in needed if (rows := self._newest_rows(other, stored)) is not None}
-        runnable = _runnable(checks, name, available)
-        violations = materialize(find_violations(available, runnable)) if runnable else None
-        return replace(outcome, row_count=outcome.rows.count(), checks=runnable, violations=violations)
-
-    def _newest_rows(self, name: str, stored: Mapping[str, Future[Outcome]]) -> DataFrame | None:
-        """A model's rows from this run, or from an earlier one if this run doesn't cover it; None if there are none."""
-        if name in stored:
-            return stored[name].result().rows
-        table = self.warehouse.table(MODELS[name].layer, name)
-        return table.read() if table.latest() else None
-
-
-def _runnable(checks: Iterable[Check], model: str, available: Mapping[str, DataFrame]) -> list[Check]:
-    """The checks of a model, without those that compare it with a model that isn't there."""
-    return [check for check in checks if check.model == model and all(name in available for name in check.reads)]
+        own = [check for check in self.checks if check.model == name]
+        compared = self._rows_read_by(own, stored, {})
+        runnable = [check for check in own if all(compared[other] is not None for other in check.reads)]
+        violations = temporary_copy(find_violations(compared, runnable)) if runnable else None
+        return replace(
+            outcome,
+            row_count=outcome.rows.count(),
+            checks=runnable,
+            unrunnable=[check for check in own if check not in runnable],
+            violations=violations and self.scratch.enter_context(violations),
+        )
+
+    def _rows_read_by(
+        self, checks: Sequence[Check], stored: Mapping[str, Future[Outcome]], given: Mapping[str, DataFrame]
+    ) -> dict[str, DataFrame | None]:
+        """The models that the checks read: as this run wrote them, or else as views. None if a source lacks columns."""
+        known = dict(given)
+
+        def rows_of(name: str) -> DataFrame | None:
+            if name not in MODELS:
+                return None if self.extracts.missing_columns(name) else self.extracts.read(name)
+            if name not in known:
+                known[name] = stored[name].result().rows if name in stored else None
+            if known[name] is None:
+                inputs = {other: rows_of(other) for other in MODELS[name].reads}
+                if all(rows is not None for rows in inputs.values()):
+                    known[name] = MODELS[name].rows(inputs, self.settings)
+            return known[name]
+
+        return {name: rows_of(name) for check in checks for name in check.reads}

@@ -1,26 +1,28 @@
-"""Entry points for the usual kinds of build. Each returns a small report on what it did.
+"""Entry points for the usual kinds of build and check run. Each returns a small report on what it did.
 
 Without an `output_dir`, the warehouse is a new folder in the cluster's shared checkpoint folder.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainmart.models.catalog import Models
 from chainmart.plans.build import build
-from chainmart.quality.report import REPORT, VIOLATIONS, report_table, run_checks
-from chainmart.quality.rules import CHECKS
-from chainmart.session import scratch_path
-from chainmart.settings import YEAR_END_2025, Settings
-from chainmart.sources.warehouse import QUALITY, Warehouse
+from chainmart.quality.declared import PROJECT_CHECKS, read_declarations
+from chainmart.quality.report import CheckResult, report_table, run_checks
+from chainmart.quality.rules import CHECKS, FAIL, Check
+from chainmart.session import scratch_folder, scratch_path, summary_table
+from chainmart.settings import Settings
+from chainmart.sources.warehouse import FAILED, PASSED, Warehouse
 
 
 def build_all_models(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, settings: Settings = YEAR_END_2025
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, settings: Settings | None = None
 ) -> DataFrame:
     """Store all 27 models and run all 73 checks as warnings. Reports each model's size and how its checks went."""
     result = build(spark, source_dir, output_dir or scratch_path(spark, "warehouse"), settings)
@@ -31,7 +33,7 @@ def build_selected_models(
     spark: SparkSession,
     source_dir: str,
     output_dir: str | None = None,
-    settings: Settings = YEAR_END_2025,
+    settings: Settings | None = None,
     select: Iterable[str] = ("marketing",),
 ) -> DataFrame:
     """Store and check only the models with the given names or tags, and those they depend on."""
@@ -40,37 +42,73 @@ def build_selected_models(
 
 
 def build_with_failing_checks(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, settings: Settings = YEAR_END_2025
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    settings: Settings | None = None,
+    fail_on: Iterable[str] = ("unique:*",),
 ) -> DataFrame:
-    """A production build, in which a model with a repeated key fails and holds back all that is built on it."""
-    result = build(spark, source_dir, output_dir or scratch_path(spark, "warehouse"), settings, fail_on=["unique:*"])
+    """A production build, in which a model that breaks a check in `fail_on` holds back all that is built on it.
+
+    ``repeated_keys`` counts the violations of those checks, which by default are the unique keys.
+    """
+    result = build(spark, source_dir, output_dir or scratch_path(spark, "warehouse"), settings, fail_on=fail_on)
     return result.summary().select("model", "status", "row_count", F.col("failing_violations").alias("repeated_keys"))
 
 
-def resume_build(
-    spark: SparkSession, source_dir: str, output_dir: str, settings: Settings = YEAR_END_2025
+def build_what_is_complete(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, settings: Settings | None = None
 ) -> DataFrame:
+    """Build from a delivery that may lack columns. Reports each model as 'built', 'error' or 'skipped', and why."""
+    result = build(spark, source_dir, output_dir or scratch_path(spark, "warehouse"), settings, allow_missing=True)
+    return result.summary().replace(PASSED, "built", "status").select("model", "status", "missing_columns", "row_count")
+
+
+def resume_build(spark: SparkSession, source_dir: str, output_dir: str, settings: Settings | None = None) -> DataFrame:
     """Finish the build that stopped in `output_dir`. Reports which run wrote each model."""
     result = build(spark, source_dir, output_dir, settings, resume=True)
     return result.summary().select("model", "built_in_run", "row_count")
 
 
 def run_all_checks(
-    spark: SparkSession, location: str, output_dir: str | None = None, settings: Settings = YEAR_END_2025
+    spark: SparkSession, location: str, output_dir: str | None = None, settings: Settings | None = None
 ) -> DataFrame:
     """Run all 73 checks as warnings, store the report and the violations to review, and return the report.
 
     If `location` is the output of a build, its stored models are checked, and by default the report goes there too.
     If it holds raw extracts, the models are first built in scratch space, so that the many checks that read one model
-    don't each compute it again.
+    don't each compute it again. They are removed once the report is stored.
+    """
+    return report_table(spark, _check(Models(spark, location, settings), list(CHECKS.values()), output_dir))
+
+
+def run_declared_checks(
+    spark: SparkSession,
+    location: str,
+    output_dir: str | None = None,
+    settings: Settings | None = None,
+    declarations: str | Path = PROJECT_CHECKS,
+) -> DataFrame:
+    """Like `run_all_checks`, for the checks in the file `declarations`; see `chainmart.quality.declared`.
+
+    Every violation is stored. All checks are finished whatever they find, and the run is recorded as failed if one of
+    severity 'fail' has violations.
     """
-    models = Models(spark, location, settings)
-    destination = Warehouse(spark, output_dir) if output_dir else models.warehouse
-    if models.warehouse:
-        return report_table(spark, run_checks(models, list(CHECKS.values()), destination))
-
-    built = build(spark, location, scratch_path(spark, "warehouse"), settings)
-    if destination:
-        for name in (VIOLATIONS, REPORT):
-            destination.table(QUALITY, name).overwrite(built.warehouse.read(name))
-    return report_table(spark, built.checks)
+    checks = read_declarations(spark, declarations)
+    results = _check(Models(spark, location, settings), checks, output_dir)
+    rows = [(check.name, check.severity, got.violations, got.status, got.shown_rows) for check, got in zip(checks, results)]
+    return summary_table(spark, rows, "check_name string, severity string, violations long, status string, stored_rows long")
+
+
+def _check(models: Models, checks: Sequence[Check], output_dir: str | None) -> list[CheckResult]:
+    spark = models.spark
+    destination = Warehouse(spark, output_dir or (models.location if models.warehouse else scratch_path(spark, "checks")))
+    run = destination.continue_runs(source_dir=models.extracts.path, settings=models.settings.to_dict())
+    with scratch_folder(spark, "warehouse") as scratch:
+        if not models.warehouse:
+            needed = {name for check in checks for name in check.reads}
+            build(spark, models.location, scratch, models.settings, select=needed, report=False, register_views=False)
+            models = Models(spark, scratch, models.settings)
+        results = run_checks(models, checks, destination)
+    destination.finish_run(run, FAILED if any(result.status == FAIL for result in results) else PASSED)
+    return results

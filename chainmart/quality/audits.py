@@ -16,7 +16,7 @@ from chainmart.models.taxonomy import CHANNEL, COUNTRY, REGION, UNIT, WAREHOUSE
 from chainmart.operators.lookup import lookup
 from chainmart.operators.stacking import cells, stack
 from chainmart.session import summary_table
-from chainmart.settings import YEAR_END_2025, Settings
+from chainmart.settings import Settings
 from chainmart.sources.schemas import EXTRACTS
 
 # The raw columns that hold numbers: those with one of these endings, and these others.
@@ -162,7 +162,7 @@ def audit_duplicate_keys(spark: SparkSession, location: str) -> DataFrame:
     return declared.join(tables, "table_name", "left").fillna(0)
 
 
-def audit_orphan_references(spark: SparkSession, location: str, settings: Settings = YEAR_END_2025) -> DataFrame:
+def audit_orphan_references(spark: SparkSession, location: str, settings: Settings | None = None) -> DataFrame:
     """Ids that staged facts use but their master data or parent table lacks, with the number of rows affected."""
     models = Models(spark, location, settings)
     # A model that both refers and is referred to is read once, up to its last id.

@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 from chainmart.models.catalog import Models
 from chainmart.operators.stacking import cells, stack
 from chainmart.quality.rules import CHECKS, COMPOSITE_GRAINS, REQUIRED_COLUMNS, UNIQUE_COLUMNS, repeated, rule_breaks
-from chainmart.settings import YEAR_END_2025, Settings
+from chainmart.settings import Settings
 
 
 def _breaks(models: Models, model: str, *rules: str) -> DataFrame:
     return rule_breaks(models[model], [CHECKS[f"{model}.{rule}"] for rule in rules])
 
 
-def check_not_null(spark: SparkSession, location: str, settings: Settings = YEAR_END_2025) -> DataFrame:
+def check_not_null(spark: SparkSession, location: str, settings: Settings | None = None) -> DataFrame:
     """How many rows lack a value, for each required column of each model."""
     models = Models(spark, location, settings)
     counts = []
@@ -26,7 +26,7 @@ def check_not_null(spark: SparkSession, location: str, settings: Settings = YEAR
     return stack(counts).withColumnRenamed("value", "null_rows")
 
 
-def check_unique_keys(spark: SparkSession, location: str, settings: Settings = YEAR_END_2025) -> DataFrame:
+def check_unique_keys(spark: SparkSession, location: str, settings: Settings | None = None) -> DataFrame:
     """Values that occur more than once in a column that should identify a model's rows."""
     models = Models(spark, location, settings)
     keys = stack(
@@ -38,7 +38,7 @@ def check_unique_keys(spark: SparkSession, location: str, settings: Settings = Y
     return repeated(keys.dropna(subset="key_value"))
 
 
-def check_composite_grain(spark: SparkSession, location: str, settings: Settings = YEAR_END_2025) -> DataFrame:
+def check_composite_grain(spark: SparkSession, location: str, settings: Settings | None = None) -> DataFrame:
     """Compound keys that occur more than once in staged point-of-sale weeks or advertising days."""
     models = Models(spark, location, settings)
     keys = stack(
@@ -48,84 +48,84 @@ def check_composite_grain(spark: SparkSession, location: str, settings: Settings
     return repeated(keys)
 
 
-def check_order_ship_lag(spark: SparkSession, location: str, settings: Settings = YEAR_END_2025) -> DataFrame:
+def check_order_ship_lag(spark: SparkSession, location: str, settings: Settings | None = None) -> DataFrame:
     """Order lines that shipped a week or more after the requested date."""
     return CHECKS["stg_sales_orders.ship_lag"].violations(Models(spark, location, settings))
 
 
-def check_pos_negative_values(spark: SparkSession, location: str, settings: Settings = YEAR_END_2025) -> DataFrame:
+def check_pos_negative_values(spark: SparkSession, location: str, settings: Settings | None = None) -> DataFrame:
     """Point-of-sale weeks with negative units or money."""
     return CHECKS["stg_retail_pos.negative_pos"].violations(Models(spark, location, settings))
 
 
-def check_inventory_balances(spark: SparkSession, location: str, settings: Settings = YEAR_END_2025) -> DataFrame:
+def check_inventory_balances(spark: SparkSession, location: str, settings: Settings | None = None) -> DataFrame:
     """Stock counts that don't add up or hold negative quantities, once per broken rule."""
     return _breaks(Models(spark, location, settings), "stg_inventory_snapshots", "inventory_math", "negative_stock")
 
 
-def check_campaign_dates(spark: SparkSession, location: str, settings: Settings = YEAR_END_2025) -> DataFrame:
+def check_campaign_dates(spark: SparkSession, location: str, settings: Settings | None = None) -> DataFrame:
     """Campaigns that start after they end."""
     return CHECKS["stg_marketing_campaigns.start_after_end"].violations(Models(spark, location, settings))
 
 
-def check_marketing_funnel(spark: SparkSession, location: str, settings: Settings = YEAR_END_2025) -> DataFrame:
+def check_marketing_funnel(spark: SparkSession, location: str, settings: Settings | None = None) -> DataFrame:
     """Advertising days on which the funnel from impressions to views, clicks and conversions doesn't narrow."""
     return CHECKS["stg_marketing_performance.funnel_order"].violations(Models(spark, location, settings))
 
 
-def check_shipment_tracking(spark: SparkSession, location: str, settings: Settings = YEAR_END_2025) -> DataFrame:
+def check_shipment_tracking(spark: SparkSession, location: str, settings: Settings | None = None) -> DataFrame:
     """Shipments without a tracking number."""
     return CHECKS["stg_shipments.missing_tracking"].violations(Models(spark, location, settings))
 
 
-def check_event_missing_times(spark: SparkSession, location: str, settings: Settings = YEAR_END_2025) -> DataFrame:
+def check_event_missing_times(spark: SparkSession, location: str, settings: Settings | None = None) -> DataFrame:
     """Pick-up and delivery scans whose time is missing or unreadable."""
     return CHECKS["stg_shipment_events.missing_time"].violations(Models(spark, location, settings))
 
 
-def check_event_sequence(spark: SparkSession, location: str, settings: Settings = YEAR_END_2025) -> DataFrame:
+def check_event_sequence(spark: SparkSession, location: str, settings: Settings | None = None) -> DataFrame:
     """Shipments whose last pick-up scan is not before their last delivery scan."""
     return CHECKS["stg_shipment_events.event_sequence"].violations(Models(spark, location, settings))
 
 
-def check_purchase_order_dates(spark: SparkSession, location: str, settings: Settings = YEAR_END_2025) -> DataFrame:
+def check_purchase_order_dates(spark: SparkSession, location: str, settings: Settings | None = None) -> DataFrame:
     """Staged purchase order lines that were received before they were created."""
     return CHECKS["stg_purchase_orders.received_before_created"].violations(Models(spark, location, settings))
 
 
-def check_sales_negative_gross(spark: SparkSession, location: str, settings: Settings = YEAR_END_2025) -> DataFrame:
+def check_sales_negative_gross(spark: SparkSession, location: str, settings: Settings | None = None) -> DataFrame:
     """Sales with a negative gross amount."""
     return CHECKS["fact_commercial_sales.negative_gross"].violations(Models(spark, location, settings))
 
 
-def check_sales_orphan_products(spark: SparkSession, location: str, settings: Settings = YEAR_END_2025) -> DataFrame:
+def check_sales_orphan_products(spark: SparkSession, location: str, settings: Settings | None = None) -> DataFrame:
     """Sales of SKUs that the product dimension doesn't know."""
     return CHECKS["fact_commercial_sales.orphan_product"].violations(Models(spark, location, settings))
 
 
-def check_inventory_position(spark: SparkSession, location: str, settings: Settings = YEAR_END_2025) -> DataFrame:
+def check_inventory_position(spark: SparkSession, location: str, settings: Settings | None = None) -> DataFrame:
     """Stock positions with negative availability or implausible weeks of supply, once per broken rule."""
     return _breaks(Models(spark, location, settings), "fact_inventory_position", "negative_available", "supply_outlier")
 
 
-def check_marketing_efficiency(spark: SparkSession, location: str, settings: Settings = YEAR_END_2025) -> DataFrame:
+def check_marketing_efficiency(spark: SparkSession, location: str, settings: Settings | None = None) -> DataFrame:
     """Advertising days with only one of spend and clicks, or with an implausible return, once per broken rule."""
     models = Models(spark, location, settings)
     return _breaks(models, "fact_marketing_performance", "click_spend_mismatch", "roi_outlier")
 
 
-def check_inbound_supply(spark: SparkSession, location: str, settings: Settings = YEAR_END_2025) -> DataFrame:
+def check_inbound_supply(spark: SparkSession, location: str, settings: Settings | None = None) -> DataFrame:
     """Purchase order lines received before they were created or far beyond the order, once per broken rule."""
     return _breaks(Models(spark, location, settings), "fact_inbound_supply", "received_before_created", "over_receipt")
 
 
-def check_fulfillment_durations(spark: SparkSession, location: str, settings: Settings = YEAR_END_2025) -> DataFrame:
+def check_fulfillment_durations(spark: SparkSession, location: str, settings: Settings | None = None) -> DataFrame:
     """Shipments delivered before their pick-up or implausibly long after it."""
     models = Models(spark, location, settings)
     return _breaks(models, "fact_shipment_fulfillment", "slow_fulfillment", "negative_duration")
 
 
-def check_product_cross_domain(spark: SparkSession, location: str, settings: Settings = YEAR_END_2025) -> DataFrame:
+def check_product_cross_domain(spark: SparkSession, location: str, settings: Settings | None = None) -> DataFrame:
     """Products in the mart that never sold or were never stocked."""
     models = Models(spark, location, settings)
     # Sales and stock are read as far as the mart reads them, so that their staging is shared with it.

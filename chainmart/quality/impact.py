@@ -7,7 +7,7 @@ from chainmart.functions.measures import or_zero, reported, totals
 from chainmart.functions.parsing import read_date
 from chainmart.models.catalog import Models
 from chainmart.operators.stacking import stack
-from chainmart.settings import YEAR_END_2025, Settings
+from chainmart.settings import Settings
 
 # The extracts whose rows come in dated versions: the id, the line id if there is one, and the version's date.
 VERSIONED = {
@@ -65,7 +65,7 @@ def repeated_listings(campaigns: DataFrame, performance: DataFrame) -> DataFrame
     })
 
 
-def audit_campaign_listings(spark: SparkSession, location: str, settings: Settings = YEAR_END_2025) -> DataFrame:
+def audit_campaign_listings(spark: SparkSession, location: str, settings: Settings | None = None) -> DataFrame:
     """Campaigns listed several times, and how far that inflates their spend; see `repeated_listings`.
 
     `Settings.one_row_per_campaign` prevents it.

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import logging
 from collections import defaultdict
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Mapping, Sequence
+from contextlib import ExitStack
 from dataclasses import astuple, dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -13,9 +14,9 @@ from pyspark.sql import functions as F
 from chainmart.models.catalog import Models
 from chainmart.operators.stacking import stack
 from chainmart.quality.rules import Check, RowRule, rule_breaks
-from chainmart.session import concurrently, materialize, read_together, summary_table
+from chainmart.session import concurrently, read_together, summary_table, temporary_copy
 from chainmart.sources.tables import Table
-from chainmart.sources.warehouse import QUALITY, Warehouse
+from chainmart.sources.warehouse import QUALITY, SKIPPED, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -31,11 +32,11 @@ _POSITION_IN_TASK = f"(monotonically_increasing_id() & {2**33 - 1})"
 
 @dataclass(frozen=True)
 class CheckResult:
-    """A row of the report. `status` is 'pass', 'warn' or, for a check that was raised to a failure, 'fail'."""
+    """A row of the report. `status` is 'pass', the check's severity, or 'skipped' if a source was incomplete."""
 
     model: str
     check_name: str
-    violations: int
+    violations: int | None
     status: str
     shown_rows: int
 
@@ -57,26 +58,34 @@ def find_violations(models: Mapping[str, DataFrame] | Models, checks: Sequence[C
     return stack(found)
 
 
-def run_checks(models: Models, checks: Sequence[Check], warehouse: Warehouse) -> list[CheckResult]:
+def run_checks(
+    models: Mapping[str, DataFrame] | Models, checks: Sequence[Check], warehouse: Warehouse
+) -> list[CheckResult]:
     """Run the checks, one job per model, and `store_report`. No violation raises an error or changes a model."""
     rows = {name: models[name] for check in checks for name in check.reads}
     per_model = [[check for check in checks if check.model == name] for name in rows]
-    found = concurrently(warehouse.spark, lambda own: materialize(find_violations(rows, own)), filter(None, per_model))
-    return store_report(warehouse, checks, read_together(found))
+    with ExitStack() as scratch:
+
+        def find(own: Sequence[Check]) -> DataFrame:
+            return scratch.enter_context(temporary_copy(find_violations(rows, own)))
+
+        return store_report(warehouse, checks, concurrently(warehouse.spark, find, filter(None, per_model)))
 
 
 def store_report(
-    warehouse: Warehouse, checks: Sequence[Check], violations: DataFrame, failing: Collection[Check] = ()
+    warehouse: Warehouse, checks: Sequence[Check], found: Sequence[DataFrame], unrunnable: Sequence[Check] = ()
 ) -> list[CheckResult]:
-    """Count what `find_violations` found, and store `REPORT` and `VIOLATIONS` in the warehouse's quality layer.
+    """Count copies of what `find_violations` found, and store `REPORT` and `VIOLATIONS` in the quality layer.
 
-    What earlier runs stored about other checks is carried over.
+    `unrunnable` checks are reported as skipped. What earlier runs stored about other checks is carried over.
     """
+    violations, covered = read_together(found), [*checks, *unrunnable]
     # One row per check.
     counts = dict(violations.groupBy(F.expr(_CHECK_ID)).count().collect())
-    results = [_result(check, counts.get(check.id, 0), check in failing) for check in checks]
-    _replace_checks(warehouse.table(QUALITY, VIOLATIONS), _shown(violations, checks), checks)
-    _replace_checks(warehouse.table(QUALITY, REPORT), report_table(warehouse.spark, results), checks)
+    results = [_result(check, counts.get(check.id, 0)) for check in checks]
+    results += [CheckResult(check.model, check.name, None, SKIPPED, 0) for check in unrunnable]
+    _replace_checks(warehouse.table(QUALITY, VIOLATIONS), _shown(violations, checks), covered)
+    _replace_checks(warehouse.table(QUALITY, REPORT), report_table(warehouse.spark, results), covered)
     for result in results:
         if result.violations:
             level = logging.ERROR if result.status == "fail" else logging.WARNING
@@ -89,15 +98,15 @@ def report_table(spark: SparkSession, results: Sequence[CheckResult]) -> DataFra
 
 
 def _as_records(model: str, violations: DataFrame, per_task: int | None = None) -> DataFrame:
-    fields = ", ".join(column for column in violations.columns if column != "check_name")
+    fields = ", ".join(f"`{column}`" for column in violations.columns if column != "check_name")
     record = f"to_json(struct({fields}), map('ignoreNullFields', 'false'))"
     if per_task is not None:
         record = f"CASE WHEN {_POSITION_IN_TASK} < {per_task} THEN {record} END"
     return violations.selectExpr(f"'{model}' AS model", "check_name", f"{record} AS record")
 
 
-def _result(check: Check, violations: int, fails: bool) -> CheckResult:
-    status = "pass" if not violations else "fail" if fails else "warn"
+def _result(check: Check, violations: int) -> CheckResult:
+    status = check.severity if violations else "pass"
     shown_rows = violations if check.shown is None else min(violations, check.shown)
     return CheckResult(check.model, check.name, violations, status, shown_rows)
 

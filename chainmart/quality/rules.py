@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterable, Mapping
-from dataclasses import dataclass, field
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from fnmatch import fnmatchcase
 
 from pyspark.sql import DataFrame
@@ -24,9 +24,11 @@ MAX_RETURN_ON_SPEND = 50
 MIN_WEEKS_OF_SUPPLY = -365
 MAX_WEEKS_OF_SUPPLY = 730
 
-# How many violations of a rule on an operational model are kept for review. All of them are counted.
+# How many violations of a rule on an operational model are kept for review while it only warns. All are counted.
 EXAMPLES = 5
 
+WARN, FAIL = "warn", "fail"
+
 
 @dataclass(frozen=True)
 class Check(ABC):
@@ -35,6 +37,7 @@ class Check(ABC):
     model: str
     name: str
     shown: int | None = field(default=None, kw_only=True)
+    severity: str = field(default=WARN, kw_only=True)
 
     @property
     def id(self) -> str:
@@ -44,6 +47,11 @@ class Check(ABC):
     def reads(self) -> tuple[str, ...]:
         return (self.model,)
 
+    @property
+    def definition(self) -> str:
+        """A text that changes when the check is redefined, so that a resumed build runs it again."""
+        return ""
+
     @abstractmethod
     def violations(self, models: Mapping[str, DataFrame] | Models) -> DataFrame:
         """One row per violation."""
@@ -55,19 +63,28 @@ class RowRule(Check):
 
     broken_when: str
 
+    @property
+    def definition(self) -> str:
+        return self.broken_when
+
     def violations(self, models: Mapping[str, DataFrame] | Models) -> DataFrame:
         return models[self.model].where(self.broken_when)
 
 
 @dataclass(frozen=True)
 class UniqueKey(Check):
-    """Reports each key that several rows share. A null single-column key is left to the not-null check."""
+    """Reports each key that several rows share. Unless `nulls_count`, null keys are left to the not-null check."""
 
     columns: tuple[str, ...]
+    nulls_count: bool = False
+
+    @property
+    def definition(self) -> str:
+        return f"{self.columns} {self.nulls_count}"
 
     def violations(self, models: Mapping[str, DataFrame] | Models) -> DataFrame:
         rows = models[self.model]
-        keyed = rows.dropna(subset=self.columns) if len(self.columns) == 1 else rows
+        keyed = rows if self.nulls_count else rows.dropna(subset=self.columns)
         return repeated(keyed.select(*self.columns))
 
 
@@ -233,12 +250,20 @@ CHECKS: dict[str, Check] = {
             for column in columns
         ],
         *[UniqueKey(model, f"unique:{column}", (column,)) for model, column in UNIQUE_COLUMNS.items()],
-        *[UniqueKey(model, "unique_combination", columns) for model, columns in COMPOSITE_GRAINS.items()],
+        *[UniqueKey(model, "unique_combination", key, nulls_count=True) for model, key in COMPOSITE_GRAINS.items()],
         *BUSINESS_RULES,
     )
 }
 
 
+def checks_for(fail_on: Iterable[str] = (), declared: Sequence[Check] = ()) -> list[Check]:
+    """The standard checks and the `declared` ones. Standard checks that match `fail_on` fail and keep every violation."""
+    if taken := [check.id for check in declared if check.id in CHECKS]:
+        raise ValueError(f"{taken[0]} is the name of a standard check.")
+    raised = {check.id: replace(check, severity=FAIL, shown=None) for check in select_checks(fail_on)}
+    return [*(CHECKS | raised).values(), *declared]
+
+
 def select_checks(patterns: Iterable[str]) -> list[Check]:
     """The checks whose name, or ``model.name``, matches one of the shell-style patterns, such as ``unique:*``."""
     selected = {}
@@ -256,5 +281,5 @@ def select_checks(patterns: Iterable[str]) -> list[Check]:
 
 def rule_breaks(rows: DataFrame, rules: Iterable[RowRule]) -> DataFrame:
     """Each row once per rule that it breaks, with the rule as ``check_name`` in front. All rules share one scan."""
-    names = ", ".join(f"CASE WHEN {rule.broken_when} THEN '{rule.name}' END" for rule in rules)
-    return rows.selectExpr(f"explode(array({names})) AS check_name", "*").where("check_name IS NOT NULL")
+    names = F.array(*[F.when(F.expr(rule.broken_when), rule.name) for rule in rules])
+    return rows.select(F.explode(names).alias("check_name"), "*").where("check_name IS NOT NULL")

@@ -3,13 +3,20 @@
 from __future__ import annotations
 
 import json
+import os
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass, field
 from datetime import date, datetime, timezone
 from typing import Any
 
+# A scheduler sets this environment variable to an ISO date to run jobs as if it were that day, as in a backfill.
+TODAY_VARIABLE = "CHAINMART_TODAY"
+
 
 def utc_today() -> date:
+    """The current UTC day, unless `TODAY_VARIABLE` names another."""
+    if pinned := os.environ.get(TODAY_VARIABLE):
+        return date.fromisoformat(pinned)
     return datetime.now(timezone.utc).date()
 
 
@@ -19,6 +26,7 @@ class Settings:
 
     Attributes:
         as_of: The day that stands for "today".
+        rules_before: Leave out the mapping rules that take effect on or after this day. By default all apply.
         excluded_customer_name: A name under which a customer was entered by mistake.
         excluded_supplier: Id and name of a supplier record known to be a duplicate.
         excluded_warehouse_id: A warehouse id known to be a misspelling.
@@ -35,6 +43,7 @@ class Settings:
     """
 
     as_of: date = field(default_factory=utc_today)
+    rules_before: date | None = None
 
     excluded_customer_name: str = "Wixfen Toy Barn"
     excluded_supplier: tuple[str, str] = ("SUP-004", "Orvlum Resin Mill")
@@ -54,10 +63,5 @@ class Settings:
     def from_dict(cls, values: Mapping[str, Any]) -> Settings:
         """The reverse of `to_dict`; fields that are left out keep their defaults."""
         fields = {name: tuple(value) if isinstance(value, list) else value for name, value in values.items()}
-        if "as_of" in fields:
-            fields["as_of"] = date.fromisoformat(fields["as_of"])
-        return cls(**fields)
-
-
-# The close of the 2025 books. The ready-made queries default to it, so their figures don't move with the clock.
-YEAR_END_2025 = Settings(as_of=date(2025, 12, 31))
+        days = {name: date.fromisoformat(fields[name]) for name in ("as_of", "rules_before") if fields.get(name)}
+        return cls(**fields | days)

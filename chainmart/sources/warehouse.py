@@ -14,12 +14,15 @@ RAW = "raw"
 STAGING = "staging"
 DIMENSION = "dimension"
 OPERATIONAL = "operational"
+CERTIFIED = "certified"
 QUALITY = "quality"
-LAYERS = (RAW, STAGING, DIMENSION, OPERATIONAL, QUALITY)
+LAYERS = (RAW, STAGING, DIMENSION, OPERATIONAL, CERTIFIED, QUALITY)
 
-# How a model, or a whole run, ended. A model is skipped when one that it depends on has failed.
+# How a model, or a whole run, ended. A model is in error when its source lacks columns, and is skipped when one that it
+# depends on hasn't passed.
 PASSED = "passed"
 FAILED = "failed"
+ERROR = "error"
 SKIPPED = "skipped"
 
 
@@ -31,8 +34,8 @@ class Warehouse:
         self.path = str(path).rstrip("/")
         self._runs = Folder(spark, f"{self.path}/_runs")
 
-    def table(self, layer: str, name: str) -> Table:
-        return Table(self.spark, f"{self.path}/{layer}/{name}")
+    def table(self, layer: str, name: str, dated_by: str | None = None) -> Table:
+        return Table(self.spark, f"{self.path}/{layer}/{name}", dated_by=dated_by)
 
     def tables(self) -> dict[str, Table]:
         """Every table that was ever begun, by name. One that was never finished has no `Table.latest` version."""
@@ -69,6 +72,13 @@ class Warehouse:
         record = {"run": run, "status": "unfinished", **details}
         self._runs.create_text(_record_name(run, "started"), json.dumps(record))
 
+    def continue_runs(self, **defaults: Any) -> int:
+        """Start a run that builds nothing from extracts, carrying over what the last one recorded. Returns its number."""
+        last = self.last_run() or {"run": 0, "first_run": 1}
+        carried = {name: value for name, value in last.items() if name not in ("run", "status")}
+        self.start_run(last["run"] + 1, **defaults | carried)
+        return last["run"] + 1
+
     def finish_run(self, run: int, status: str, **details: Any) -> None:
         self._runs.create_text(_record_name(run, "finished"), json.dumps({"status": status, **details}))
 

@@ -1,15 +1,24 @@
 import os
 from collections.abc import Callable, Iterator
+from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
 from chainmart.plans.build import BuildResult, build
 from chainmart.session import create_session
-from chainmart.settings import YEAR_END_2025
+from chainmart.settings import TODAY_VARIABLE
 from tests.hostile import hostile_tables, write_extracts
 
 
+@pytest.fixture(scope="session", autouse=True)
+def year_end() -> Iterator[None]:
+    """The samples end with 2025, so its last day stands for today."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setenv(TODAY_VARIABLE, "2025-12-31")
+        yield
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     """A local session in a zone with daylight saving, so that any reliance on the session's zone shows."""
@@ -18,6 +27,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         {
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.driver.memory": "6g",
+            "spark.executorEnv.PYTHONPATH": str(Path(__file__).parents[1]),
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
@@ -52,6 +62,15 @@ def sample_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_dir() -> str:
+    """A copy of the samples with more nulls, repeated rows and repeated keys."""
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    if not os.path.isdir(folder):
+        pytest.skip(f"{folder} is not there")
+    return folder
+
+
 @pytest.fixture(scope="session")
 def hostile_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_extracts(tmp_path_factory.mktemp("hostile"), hostile_tables(seed=1))
@@ -65,4 +84,4 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture(scope="session")
 def sample_build(spark: SparkSession, sample_dir: str, tmp_path_factory: pytest.TempPathFactory) -> BuildResult:
     """A full build of the sample extracts. Tests must leave its models as they are."""
-    return build(spark, sample_dir, str(tmp_path_factory.mktemp("warehouse")), YEAR_END_2025)
+    return build(spark, sample_dir, str(tmp_path_factory.mktemp("warehouse")))

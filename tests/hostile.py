@@ -69,7 +69,7 @@ POOLS = {
     "age_grade": ["Ages 4 and up", "4+", "ages 4 and up"],
     "lifecycle_status": ["active", "Active", "retiré"],
     "taxonomy_code": ["B1-NAM-NAME", "B1-nam", "B1-NA"],
-    "order_status": ["Shipped", "cancelled", "CANCELLED", " Cancelled"],
+    "order_status": ["Shipped", "cancelled", "Part Shipped", "open"],
     "shipment_status": ["delivered", "DELIVERED", "delıvered", "Lost"],
     "inventory_status": ["available", "AVAILABLE", "available ", "Held"],
     "event_type": ["PICKED_UP", "PICKED_UP", "DELIVERED", "DELIVERED", "IN_TRANSIT", "delivered"],
@@ -108,6 +108,12 @@ PARTNER_IDS = {
 }
 
 
+def records(text: str) -> list[dict]:
+    """Rows from a header and lines of comma-separated values. Values lose their padding, and an empty one is null."""
+    header, *lines = ([value.strip() or None for value in line.split(",")] for line in text.strip().splitlines())
+    return [dict(zip(header, line, strict=True)) for line in lines]
+
+
 def write_extract(folder: Path, name: str, rows: list[dict]) -> None:
     """Write one extract into the folder. A column that a row lacks is null."""
     folder.mkdir(parents=True, exist_ok=True)

@@ -4,6 +4,8 @@ import pytest
 
 from chainmart.cli import available_queries
 from chainmart.plain_sql import plain_sql, statements
+from chainmart.plans.build import build
+from chainmart.session import concurrently
 from tests.comparing import assert_matches_sql
 
 QUERIES = available_queries()
@@ -35,3 +37,11 @@ def test_from_hostile_extracts(spark, hostile_dir, name):
 @pytest.mark.parametrize("name", STATED)
 def test_from_a_built_warehouse(spark, sample_dir, sample_build, name):
     assert_matches_sql(QUERIES[name](spark, sample_build.warehouse.path), plain_sql(name), sample_dir)
+
+
+def test_from_samples_with_nulls_and_repeats(spark, odd_dir, tmp_path):
+    def compare(name: str) -> None:
+        assert_matches_sql(QUERIES[name](spark, str(tmp_path)), plain_sql(name), odd_dir)
+
+    build(spark, odd_dir, str(tmp_path), report=False)
+    concurrently(spark, compare, STATED)

@@ -1,5 +1,6 @@
 """Builds: what they store, what they leave alone, and how they recover."""
 
+import os
 from dataclasses import replace
 from datetime import date
 
@@ -11,10 +12,11 @@ from chainmart.plain_sql import plain_sql
 from chainmart.plans import jobs
 from chainmart.plans.build import build
 from chainmart.quality.report import REPORT, VIOLATIONS
-from chainmart.settings import YEAR_END_2025
-from chainmart.sources.warehouse import FAILED, OPERATIONAL, PASSED, SKIPPED, Warehouse
+from chainmart.settings import Settings
+from chainmart.sources.extracts import Extracts, MissingSourceError
+from chainmart.sources.warehouse import ERROR, FAILED, OPERATIONAL, PASSED, SKIPPED, Warehouse
 from tests.comparing import assert_matches_sql
-from tests.hostile import hostile_tables, write_extract, write_extracts
+from tests.hostile import hostile_tables, records, write_extract, write_extracts
 
 
 def published(warehouse: Warehouse) -> dict[str, int]:
@@ -37,7 +39,7 @@ def test_full_build(spark, tiny_dir, tmp_path):
 
 def test_selected_build_needs_only_its_own_sources_and_leaves_the_rest(spark, hostile_dir, tmp_path):
     output = str(tmp_path / "warehouse")
-    build(spark, hostile_dir, output, YEAR_END_2025, select=["dim_carriers", "stg_marketing_performance"])
+    build(spark, hostile_dir, output, select=["dim_carriers", "stg_marketing_performance"])
 
     tables = hostile_tables(seed=1)
     for name in ("taxonomy_lookup_raw", "marketing_campaigns_raw", "marketing_performance_raw"):
@@ -94,13 +96,14 @@ def test_resume_finishes_a_build_that_died_while_writing(spark, tiny_dir, tmp_pa
     sales = MODELS["fact_commercial_sales"]
 
     def dying(orders, pos):
+        sales.table(warehouse).draft(sales.define(orders, pos.limit(0)), after=None)
         broken = F.when(F.col("source_type") == "POS", F.raise_error("disk full")).otherwise(F.col("currency"))
         return sales.define(orders, pos).withColumn("currency", broken)
 
     warehouse = Warehouse(spark, str(tmp_path))
     with monkeypatch.context() as patch, pytest.raises(Exception, match="disk full"):
         patch.setitem(MODELS, sales.name, replace(sales, define=dying))
-        build(spark, tiny_dir, warehouse.path, YEAR_END_2025, report=False)
+        build(spark, tiny_dir, warehouse.path, report=False)
     unfinished = {sales.name, "fact_inventory_position", "mart_product_performance"}
     assert set(MODELS) - set(published(warehouse)) == unfinished
     assert warehouse.last_run()["status"] == "unfinished"
@@ -112,7 +115,7 @@ def test_resume_finishes_a_build_that_died_while_writing(spark, tiny_dir, tmp_pa
     for name in unfinished:
         assert_matches_sql(warehouse.read(name), plain_sql(name), tiny_dir)
 
-    build(spark, tiny_dir, warehouse.path, YEAR_END_2025, resume=True, report=False)
+    build(spark, tiny_dir, warehouse.path, resume=True, report=False)
     assert published(warehouse) == dict.fromkeys(MODELS, 1)
 
 
@@ -124,8 +127,57 @@ def test_resume_redoes_what_changed_in_between(spark, tmp_path):
         result = build(spark, source, output, settings, select=["fact_inventory_position"], resume=True, report=False)
         return {name for name, outcome in result.outcomes.items() if outcome.built_in_run == result.run}
 
-    assert len(rebuilt(YEAR_END_2025)) == 6
-    next_day = replace(YEAR_END_2025, as_of=date(2026, 1, 1))
+    assert len(rebuilt(Settings())) == 6
+    next_day = Settings(as_of=date(2026, 1, 1))
     assert rebuilt(next_day) == {"fact_inventory_position"}
     write_extract(tmp_path / "source", "retail_pos_raw", [{"retailer_id": "CUST-1"}])
     assert rebuilt(next_day) == {"stg_retail_pos", "fact_commercial_sales", "fact_inventory_position"}
+
+
+def test_resume_notices_a_folder_redelivered_with_the_same_size(spark, tmp_path):
+    folder = tmp_path / "source" / "shipment_events_raw.parquet"
+    for written_at, shipment in enumerate(["SHP-1", "SHP-2"], 1):
+        write_extract(folder, "shipment_events_raw", [{"shipment_id": shipment}])
+        os.utime(folder / folder.name, (written_at, written_at))
+        result = build(spark, str(folder.parent), str(tmp_path / "out"), select=["stg_shipment_events"], resume=True, report=False)
+        assert result.warehouse.read("stg_shipment_events").first().shipment_id == shipment
+
+
+def test_a_failing_check_keeps_every_violation(spark, tmp_path):
+    refunds = [{"retailer_id": str(number), "pos_sales": "-1"} for number in range(105)]
+    source, output = write_extracts(tmp_path / "source", {"retail_pos_raw": refunds}), str(tmp_path / "warehouse")
+    summary = jobs.build_with_failing_checks(spark, source, output, fail_on=["negative_gross"])
+    assert summary.where("status = 'failed'").collect() == [("fact_commercial_sales", FAILED, 105, 105)]
+    kept = dict(Warehouse(spark, output).read(VIOLATIONS).distinct().groupBy("check_name").count().collect())
+    assert (kept["negative_gross"], kept["orphan_product"]) == (105, 5)
+
+
+def test_a_selection_runs_the_same_checks_as_the_full_build(spark, sample_dir, sample_build, tmp_path):
+    result = build(spark, sample_dir, str(tmp_path), select=["fact_inventory_position"])
+    assert "dim_products" not in result.warehouse.tables()
+    assert result.checks == [check for check in sample_build.checks if check.model in result.outcomes]
+
+
+def test_models_that_lack_a_source_column_hold_back_only_their_dependants(spark, tmp_path):
+    tables = {"sales_orders_raw": records("order_id \n SO-1"), "partners_raw": records("partner_type \n customer")}
+    complete, source = Extracts(spark, write_extracts(tmp_path / "complete", tables)), tmp_path / "source"
+    lost = {"products_raw": ["updated_at", "alt_sku"], "partners_raw": ["service_level"]}
+    for name in hostile_tables(seed=1):
+        if name in lost:
+            complete.read(name).drop(*lost[name]).write.parquet(f"{source}/{name}.parquet")
+        else:
+            write_extract(source, name, tables.get(name, []))
+
+    summary = jobs.build_what_is_complete(spark, str(source), str(tmp_path / "out"))
+    held_back = {row.model: row[1:] for row in summary.collect() if row.status != "built"}
+    assert held_back == {
+        "stg_products": (ERROR, "alt_sku,updated_at", None),
+        "stg_carrier_performance": (ERROR, "service_level", None),
+        **dict.fromkeys(["dim_products", "dim_carriers", "mart_product_performance"], (SKIPPED, None, None)),
+    }
+    warehouse = Warehouse(spark, tmp_path / "out")
+    assert warehouse.last_run()["status"] == FAILED and not set(warehouse.tables()) & set(held_back)
+    assert warehouse.read(REPORT).where("status = 'skipped'").select("check_name").collect() == [("orphan_product",)]
+    for location in (str(source), warehouse.path):
+        with pytest.raises(MissingSourceError, match="products_raw lacks the text columns alt_sku, updated_at"):
+            Models(spark, location).upto("dim_products", "product_sku")

@@ -2,6 +2,7 @@
 
 import json
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
@@ -64,7 +65,10 @@ def test_empty_extracts_have_no_duplicates(spark, empty_dir):
 
 
 def test_report_on_raw_extracts_is_stored_with_the_violations_to_review(spark, hostile_dir, tmp_path):
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(scratch.iterdir())
     report = run_all_checks(spark, hostile_dir, str(tmp_path))
+    assert set(scratch.iterdir()) == before
     assert_matches_sql(report, plain_sql("run_all_checks"), hostile_dir)
 
     stored = Warehouse(spark, str(tmp_path))

@@ -2,6 +2,7 @@
 
 import math
 import random
+import time
 from datetime import date, timedelta
 from decimal import Decimal
 from statistics import fmean
@@ -21,6 +22,7 @@ from chainmart.session import materialize, summary_table
 from tests.comparing import assert_matches_sql, assert_same_rows
 
 POS_SCHEMA = "retailer_id string, product_sku string, week_start_date date, pos_units decimal(18,4)"
+RESULTS_SCHEMA = "campaign_id string, performance_date date, platform string, spend decimal(18,4), currency string"
 
 
 def test_forecast_beats_the_last_reported_figure(spark, sample_build):
@@ -65,6 +67,17 @@ def test_forecast_withstands_a_barcode_typed_as_units(spark):
     assert all(40 < row.forecast_units < 200 for row in forecasts)
 
 
+def test_intermittent_demand_keeps_its_level(spark):
+    cutoff = date(2025, 11, 3)
+    weeks = [
+        (f"R{shop}", "P", cutoff - timedelta(weeks=age), Decimal(100 if (age + shop) % 4 == 0 else 0))
+        for shop in range(8)
+        for age in range(1, 5 if shop < 4 else 25)
+    ]
+    forecasts = forecast_demand(summary_table(spark, weeks, POS_SCHEMA), cutoff).collect()
+    assert fmean(row.forecast_units for row in forecasts) == pytest.approx(25)
+
+
 def test_delivery_risk_beats_the_base_rate_and_can_be_reloaded(spark, sample_build, tmp_path):
     models = Models(spark, sample_build.warehouse.path)
     scored = late_delivery_risk(spark, sample_build.warehouse.path, str(tmp_path / "model"))
@@ -125,10 +138,9 @@ def test_attribution_recovers_planted_effects(spark):
             ]
 
     products = summary_table(spark, [(f"P{n}", "Brand") for n in range(40)], "product_sku string, brand_family string")
-    results = "campaign_id string, performance_date date, platform string, spend decimal(18,4), currency string"
     campaigns = products.withColumn("campaign_id", F.col("product_sku"))
     estimates = attribute_sales(
-        summary_table(spark, pos, POS_SCHEMA), products, summary_table(spark, performance, results), campaigns
+        summary_table(spark, pos, POS_SCHEMA), products, summary_table(spark, performance, RESULTS_SCHEMA), campaigns
     )
     idle, works = estimates.orderBy("platform").collect()
     assert (works.carry_over, works.half_saturation) == (0.3, 1.0)
@@ -136,10 +148,35 @@ def test_attribution_recovers_planted_effects(spark):
     assert idle.attributed_units < 0.05 * caused
 
 
+def test_products_that_are_always_advertised_are_credited_and_unsold_ones_are_unknown(spark):
+    """Made-up sales that advertising lifts by half."""
+    mondays = [date(2025, 1, 6) + timedelta(weeks=week) for week in range(40)]
+    advertised = {"quiet": (), "sometimes": range(10, 30), "always": range(40), "alone": range(40), "unsold": range(9)}
+    brands = [(sku, sku if sku in ("alone", "unsold") else "mixed") for sku in advertised]
+    pos = [
+        ("R", sku, monday, Decimal(3000 if week in weeks else 2000))
+        for sku, weeks in advertised.items()
+        for week, monday in enumerate(mondays)
+        if sku != "unsold"
+    ]
+    spend = [(sku, mondays[week], "Ads", Decimal(100), "USD") for sku, weeks in advertised.items() for week in weeks]
+    products = summary_table(spark, brands, "product_sku string, brand_family string")
+    campaigns = products.withColumn("campaign_id", F.col("product_sku"))
+    estimates = attribute_sales(
+        summary_table(spark, pos, POS_SCHEMA), products, summary_table(spark, spend, RESULTS_SCHEMA), campaigns
+    )
+    alone, mixed, unsold = estimates.orderBy("brand_family").collect()
+    assert (mixed.fitted_on, mixed.advertised_units - mixed.fitted_units) == ("brand", 40 * 3000)
+    assert mixed.attributed_units == pytest.approx(60 * 1000, rel=0.1)
+    assert (alone.fitted_on, alone.attributed_units) == ("all brands", pytest.approx(40 * 1000, rel=0.1))
+    assert (unsold.attributed_units, unsold.advertised_units) == (None, 0)
+
+
 def test_attribution_on_hostile_extracts(spark, hostile_dir):
     rows = marketing_sales_attribution(spark, hostile_dir).collect()
     assert rows and len({row[:2] for row in rows}) == len(rows)
-    assert all(row.spend > 0 and 0 <= row.attributed_units <= row.brand_units for row in rows)
+    assert all((row.attributed_units is None) == (row.max_lift is None) for row in rows if row.advertised_units)
+    assert all(row.spend > 0 and 0 <= (row.attributed_units or 0) <= row.brand_units for row in rows)
 
 
 def test_nonnegative_ridge_is_optimal():
@@ -150,3 +187,10 @@ def test_nonnegative_ridge_is_optimal():
     slopes = gram @ lifts + PRIOR_WEEKS * lifts - moments
     assert (lifts >= 0).all() and (lifts == 0).any()
     assert np.allclose(slopes[lifts > 0], 0, atol=1e-5) and (slopes[lifts == 0] > 0).all()
+
+
+def test_platforms_that_always_run_together_are_solved_at_once():
+    started = time.thread_time()
+    lifts = nonnegative_ridge(np.full((3, 3), 1e9), np.full(3, 0.6e9))
+    assert lifts == pytest.approx([0.2] * 3, rel=1e-5)
+    assert time.thread_time() - started < 0.1

@@ -1,6 +1,5 @@
 """Worked examples of the staging rules and their options. All rows are made up for the tests."""
 
-from dataclasses import replace
 from datetime import date, timedelta
 
 import pytest
@@ -10,7 +9,7 @@ from chainmart.models.catalog import MODELS, Models
 from chainmart.models.pruning import ALWAYS_READ, BEGINS_LIKE, INPUTS_NEEDED
 from chainmart.models.taxonomy import SKU, conform, stage_taxonomy
 from chainmart.plain_sql import self_contained
-from chainmart.settings import YEAR_END_2025, Settings, utc_today
+from chainmart.settings import TODAY_VARIABLE, Settings, utc_today
 from chainmart.sources.schemas import SOURCES
 from tests.comparing import assert_matches_sql, assert_same_rows, raw_rows
 from tests.hostile import write_extracts
@@ -21,7 +20,7 @@ def sku_rule(raw: str, standard: str | None, active: str = "Y") -> dict:
 
 
 def column_of(spark, location: str, model: str, column: str, **options) -> list:
-    rows = Models(spark, location, replace(YEAR_END_2025, **options))[model].select(column).collect()
+    rows = Models(spark, location, Settings(**options))[model].select(column).collect()
     return [value for (value,) in rows]
 
 
@@ -81,11 +80,13 @@ def test_mart_options(spark, tmp_path):
     })
     totals = ("total_marketing_spend", "total_inventory_available")
     assert views.mart_product_performance(spark, location).select(*totals).collect() == [(40, 75)]
-    corrected = replace(YEAR_END_2025, one_row_per_campaign=True, latest_stock_only=True)
+    corrected = Settings(one_row_per_campaign=True, latest_stock_only=True)
     assert views.mart_product_performance(spark, location, corrected).select(*totals).collect() == [(10, 5)]
 
 
-def test_weeks_of_supply_count_back_from_today_by_default(spark, tmp_path):
+def test_weeks_of_supply_count_back_from_today_by_default(spark, tmp_path, monkeypatch):
+    monkeypatch.delenv(TODAY_VARIABLE)
+    assert abs(utc_today() - date.today()).days <= 1
     sales = [
         {"order_id": str(age), "product_sku": "SKU-1", "order_date": str(utc_today() - timedelta(days=age)),
          "ordered_units": units}
@@ -93,7 +94,7 @@ def test_weeks_of_supply_count_back_from_today_by_default(spark, tmp_path):
     ]
     stock = [{"product_sku": "SKU-1", "available_qty": "70"}]
     location = write_extracts(tmp_path, {"sales_orders_raw": sales, "inventory_snapshots_raw": stock})
-    position = views.fact_inventory_position(spark, location, Settings())
+    position = views.fact_inventory_position(spark, location)
     assert position.select("avg_daily_sales", "weeks_of_supply").collect() == [(1, 10)]
 
 
@@ -133,5 +134,5 @@ def test_pruning_tables_describe_the_models(spark, empty_dir):
 
 
 def test_settings_survive_json():
-    settings = replace(YEAR_END_2025, excluded_supplier=("SUP-9", "Mill"), latest_stock_only=True)
+    settings = Settings(excluded_supplier=("SUP-9", "Mill"), latest_stock_only=True)
     assert Settings.from_dict(settings.to_dict()) == settings

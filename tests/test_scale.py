@@ -1,6 +1,7 @@
 """The plans keep the properties that let them scale."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import DataFrame
@@ -10,6 +11,8 @@ from chainmart.analytics.logistics import carrier_scorecard
 from chainmart.models import views
 from chainmart.models.mart import marketing_by_listing
 from chainmart.operators.lookup import broadcast_or_spread, lookup
+from chainmart.operators.ranking import with_total_before
+from chainmart.operators.timeline import periods_to_changes
 from chainmart.plain_sql import plain_sql
 from chainmart.sources.extracts import stream_extract
 from chainmart.streaming.shipments import ShipmentMilestones
@@ -88,6 +91,25 @@ def test_a_campaign_listed_very_often_is_multiplied_out_and_not_joined(spark):
     assert marketing_by_listing(performance, many).collect() == [("SKU-1", 2 * 10**15, 10**15, 0)]
 
 
+def test_many_nested_periods_of_one_key_are_resolved_across_tasks(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    nested = spark.range(20_000).selectExpr(
+        "'SKU-1' AS sku", "date_from_unix_date(id - 20000) AS since", "date_from_unix_date(20000 - id) AS until", "id"
+    )
+    changes = periods_to_changes(nested, "sku", "since", "until", "id", day="day")
+    rows = changes.selectExpr("unix_date(day) AS day", "id", "spark_partition_id() AS task").collect()
+    expected = {day: 20_000 - abs(day) for day in (*range(-20_000, 0), *range(2, 20_001))} | {20_001: None}
+    assert {row.day: row.id for row in rows} == expected
+    assert max(Counter(row.task for row in rows).values()) < len(rows) / 8
+
+
+def test_running_totals_carry_over_between_the_ranges_of_a_hot_key(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    rows = spark.range(3000).selectExpr("if(id % 3 = 0, NULL, 'hot') AS key", "id", "1 AS amount")
+    totals = with_total_before(rows, "key", [F.asc("id")], "amount", "before").collect()
+    assert {row.id: row.before for row in totals} == {n: n - n // 3 - 1 if n % 3 else n // 3 for n in range(3000)}
+
+
 def test_micro_batches_are_merged_with_adaptive_execution(spark, tmp_path):
     plans = []
 
