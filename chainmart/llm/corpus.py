@@ -16,6 +16,9 @@ from xxhash import xxh3_64_intdigest
 # The same words that ``bytes.split`` gives.
 WORD = r"[^\x20\x09-\x0D]+"
 
+MAX_BROADCAST_NUMBERS = 2_000_000
+
+_SAMPLE_TASKS = 8
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -86,18 +89,20 @@ def count_up(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return owners, np.arange(len(owners)) - (np.cumsum(counts) - counts)[owners]
 
 
-def bounded_sample(docs: DataFrame, limit: int) -> DataFrame:
-    """The rows of the `limit` ids with the smallest hashes: the same ones however the table is laid out.
+def broadcast_if_few(ids: DataFrame) -> DataFrame:
+    """Mark a stored table of ids and other numbers for broadcast if it has at most `MAX_BROADCAST_NUMBERS` of them.
 
-    Only ids are read to find them. Where the last of those ids has so many rows that they would pass the limit, just
-    as many as fit are taken.
+    That spares shuffling the texts that it is joined to. A larger table is left to a shuffled join.
     """
-    draw = F.xxhash64("doc_id")
-    smallest = [row[0] for row in docs.select(draw.alias("draw")).orderBy("draw").take(limit + 1)]
-    if len(smallest) <= limit:
+    return F.broadcast(ids) if ids.count() * len(ids.columns) <= MAX_BROADCAST_NUMBERS else ids
+
+
+def bounded_sample(docs: DataFrame, limit: int) -> DataFrame:
+    """At most `limit` rows, chosen by their hashes: the same ones however the table is laid out."""
+    rows = docs.count()
+    if rows <= limit:
         return docs
-    first_left_out = smallest.pop()
-    sample = docs.where(draw < first_left_out)
-    if tied := smallest.count(first_left_out):
-        return sample.unionByName(docs.where(draw == first_left_out).orderBy(F.xxhash64("text")).limit(tied))
-    return sample
+    # A few times the limit pass this filter, so what is sorted doesn't grow with the table.
+    draw = F.pmod(F.xxhash64("doc_id", "text"), F.lit(rows))
+    chosen = docs.where(draw < 3 * limit).orderBy(draw, "doc_id", "text").limit(limit)
+    return chosen.repartition(_SAMPLE_TASKS)
