@@ -43,11 +43,12 @@ def sentencepiece_counter(model_file: str) -> Callable[[str], int]:
 
 @dataclass(frozen=True)
 class ChatFormat:
-    """How tokens are counted, whose turns are learned from, and how long a row of output grows before the next starts."""
+    """How tokens are counted, whose turns are learned from, and where a very long conversation is divided."""
 
     count_tokens: Callable[[str], int] = count_words
     costs: MediaCosts = MediaCosts()
     trained_role: str = "assistant"
+    block_turns: int = 1000
     segment_chars: int = 1 << 18
 
     def format_turn(self, role: str, parts: Iterable[Mapping | None]) -> Formatted:
@@ -94,22 +95,27 @@ def format_chats(turns: DataFrame, chat_format: ChatFormat = ChatFormat(), parts
     """Format the rows of ``conv_id``, ``turn`` and ``role`` by the template of `chat_template`.
 
     `parts` names a column of typed parts, an array of `chat_parts.PART_SCHEMA`; without it, ``text`` is each turn's
-    only part. Returns ``conv_id``, ``segment``, ``text``, ``n_turns``, ``n_tokens``, ``loss_spans`` over the trained
-    role's texts, and ``attachments``, each with the ``start`` of its placeholder and the ``tokens`` it expands to.
-    ``n_tokens`` counts those, the texts' tokens and one for each other control string.
-
-    A conversation is one row, unless it passes `segment_chars` and goes on in further segments of whole turns. Turns
-    are formatted where they lie and then streamed in order, so no conversation is ever held in memory. They go by
-    ``turn``, null last, then by role and text; repeated rows all stay. A null text, role or list of parts is empty, a
-    null part is skipped, and the rows without a ``conv_id`` form one conversation.
+    only part. Returns ``conv_id``, ``block``, ``segment``, ``text``, ``n_turns``, ``n_tokens``, ``loss_spans`` over the
+    trained role's texts, and ``attachments``, each with the ``start`` of its placeholder and the ``tokens`` it expands
+    to. ``n_tokens`` counts those, the texts' tokens and one for each other control string.
+
+    An ordinary conversation is one row. A very long one is divided by turn number into blocks of `block_turns`, which
+    are formatted in parallel, and a block goes on in a new segment once it passes `segment_chars`. Turns go by
+    ``turn``, null last in a block of their own, then by role and text; repeated rows all stay. A null text, role or
+    list of parts is empty, a null part is skipped, and the rows without a ``conv_id`` form one conversation.
     """
     content = F.col(parts) if parts else F.array(F.struct(F.lit("text").alias("type"), F.col("text").alias("text")))
     role = F.coalesce(F.col("role").cast("string"), F.lit(""))
     rows = turns.select(F.col("conv_id").cast("long"), F.col("turn").cast("long"), role, content)
-    formatted = _map_rows(rows, partial(_format_turns, chat_format), f"conv_id long, turn long, role string, {_FORMATTED}")
-    ordered = formatted.repartition("conv_id").sortWithinPartitions("conv_id", F.asc_nulls_last("turn"), "role", "text")
+    ordered = (
+        _map_rows(rows, partial(_format_turns, chat_format), f"conv_id long, turn long, role string, {_FORMATTED}")
+        .withColumn("block", F.floor(F.col("turn") / chat_format.block_turns))
+        .repartition("conv_id", "block")
+        .sortWithinPartitions("conv_id", "block", "turn", "role", "text")
+        .select("conv_id", "block", *vars(Formatted()))
+    )
     join_turns = partial(_join_turns, chat_format.segment_chars)
-    return _map_rows(ordered.drop("turn", "role"), join_turns, f"conv_id long, segment long, {_FORMATTED}")
+    return _map_rows(ordered, join_turns, f"conv_id long, block long, segment long, {_FORMATTED}")
 
 
 def read_back(formatted: DataFrame) -> DataFrame:
@@ -117,9 +123,10 @@ def read_back(formatted: DataFrame) -> DataFrame:
 
     Returns for each ``conv_id``: ``n_turns``; ``turns_sha256`` over the role and text of each turn, both followed by a
     line break; ``loss_chars`` and ``loss_sha256`` over the unescaped text under the loss mask; ``formatted_chars``,
-    ``n_tokens`` and ``n_attachments``.
+    ``n_tokens`` and ``n_attachments``. A digest can't be computed in parts, so a conversation's segments are streamed
+    through one task, one at a time.
     """
-    segments = formatted.repartition("conv_id").sortWithinPartitions("conv_id", "segment")
+    segments = formatted.repartition("conv_id").sortWithinPartitions("conv_id", F.asc_nulls_last("block"), "segment")
     return _map_rows(segments.select("conv_id", "text", "loss_spans", "n_tokens", "attachments"), _digest, _READ_BACK)
 
 
@@ -129,14 +136,14 @@ def _format_turns(chat_format: ChatFormat, rows: Iterator[tuple]) -> Iterator[tu
 
 
 def _join_turns(segment_chars: int, rows: Iterator[tuple]) -> Iterator[tuple]:
-    for conv_id, turns in groupby(rows, itemgetter(0)):
+    for block, turns in groupby(rows, itemgetter(0, 1)):
         number, segment = 0, Formatted(chat_template.BEGIN, n_tokens=1)
-        for _, *turn in turns:
+        for _, _, *turn in turns:
             if segment.n_turns and len(segment.text) >= segment_chars:
-                yield conv_id, number, *vars(segment).values()
-                number, segment = number + 1, Formatted()
+                yield *block, number, *vars(segment).values()
+                number, segment = number + 1, Formatted(chat_template.BEGIN, n_tokens=1)
             segment.extend(Formatted(*turn))
-        yield conv_id, number, *vars(segment).values()
+        yield *block, number, *vars(segment).values()
 
 
 def _digest(rows: Iterator[tuple]) -> Iterator[tuple]:
@@ -154,7 +161,8 @@ def _digest(rows: Iterator[tuple]) -> Iterator[tuple]:
             formatted_chars += len(text)
             n_tokens += tokens
             n_attachments += len(attachments)
-        yield conv_id, n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), formatted_chars, n_tokens, n_attachments
+        sizes = (formatted_chars, n_tokens, n_attachments)
+        yield conv_id, n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), *sizes
 
 
 def _map_rows(rows: DataFrame, function: Callable[[Iterator[tuple]], Iterator[tuple]], schema: str) -> DataFrame:

@@ -37,7 +37,8 @@ def test_typed_parts_become_ordered_placeholders(spark):
     [chat] = format_chats(turns, parts="content").collect()
 
     assert chat.text == (
-        "<s>[INST]Compare [IMAGE][AUDIO] with [\\IMAGE] [DOCUMENT][/INST][ANSWER]Like [IMAGE] é</s>[ROLE]tool[SAYS][/ROLE]"
+        "<s>[INST]Compare [IMAGE][AUDIO] with [\\IMAGE] [DOCUMENT][/INST]"
+        "[ANSWER]Like [IMAGE] é</s>[ROLE]tool[SAYS][/ROLE]"
     )
     assert [tuple(each) for each in chat.attachments] == [
         ("image", "cat.png", 6, 17), ("audio", "purr.wav", 38, 24), ("document", "cats.pdf", 1024, 46),
@@ -50,7 +51,7 @@ def test_typed_parts_become_ordered_placeholders(spark):
 
 def test_no_text_or_role_can_forge_a_turn():
     chance = random.Random(1)
-    fragments = [*CONTROL_STRINGS, *(control[1:] for control in CONTROL_STRINGS), "[", "<", "\\", "[\\", "\n", "a", "[INST"]
+    fragments = [*CONTROL_STRINGS, *(each[1:] for each in CONTROL_STRINGS), "[", "<", "\\", "[\\", "\n", "a", "[INST"]
 
     def hostile() -> str:
         return "".join(chance.choices(fragments, k=chance.randrange(8)))
@@ -63,8 +64,10 @@ def test_no_text_or_role_can_forge_a_turn():
         assert learned == [text for role, [text] in turns if role == "assistant" and text]
 
 
-@pytest.mark.parametrize("segment_chars", [40, 1 << 30])
-def test_round_trip_with_odd_rows(spark, segment_chars):
+@pytest.mark.parametrize(
+    ("chat_format", "segments"), [(ChatFormat(), 4), (ChatFormat(block_turns=7, segment_chars=1), 1009)]
+)
+def test_round_trip_with_odd_rows(spark, chat_format, segments):
     in_order = {
         1: [(0, "system", "Be brief."), (1, "user", None), (2, "assistant", ""), (3, "assistant", "</s>😀" * 100_000)],
         2: [(5, None, "who"), (5, "assistant", "a"), (5, "assistant", "a"), (5, "assistant", "b"), (None, "user", "z")],
@@ -72,7 +75,7 @@ def test_round_trip_with_odd_rows(spark, segment_chars):
     }
     rows = [(conv_id, *turn) for conv_id, turns in in_order.items() for turn in turns]
     random.Random(2).shuffle(rows)
-    formatted = format_chats(with_clashing_columns(summary_table(spark, rows, TURNS)), ChatFormat(segment_chars=segment_chars))
+    formatted = format_chats(with_clashing_columns(summary_table(spark, rows, TURNS)), chat_format)
 
     expected = []
     for conv_id, turns in in_order.items():
@@ -80,7 +83,7 @@ def test_round_trip_with_odd_rows(spark, segment_chars):
         learned = "".join(text for _, role, text in turns if role == "assistant")
         expected.append((conv_id, len(turns), digest(whole), len(learned), digest(learned)))
     assert_same_rows([row[:5] for row in read_back(formatted).collect()], expected)
-    assert (formatted.count() == 3) == (segment_chars > 40)
+    assert formatted.count() == segments
 
 
 def test_empty_table(spark):
