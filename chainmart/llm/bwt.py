@@ -52,7 +52,7 @@ def merge(shards: Sequence[np.ndarray], depth: int) -> tuple[np.ndarray, np.ndar
     """Interleave the rows of several transforms by their first `depth` symbols, without the texts behind them.
 
     Rows are numbered through the shards in turn. Returns the rows in merged order and, for each, a length of prefix
-    that it shares with the row before: `depth` if they share that many symbols, or else at least half of what they share.
+    that it shares with the row before: `depth` if they share that many symbols, else at least half of what they share.
     """
     offsets = np.cumsum([0, *map(len, shards)])
     # The k-th row that a symbol precedes is what remains of the k-th row that starts with it.

@@ -59,7 +59,8 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400, pieces_per_anchor: int
     texts = docs.select(row_key().alias("id"), text_bytes().alias("data"), F.lit(1).cast("long").alias("copies"))
     covered = _covered(texts, _Cut(min_bytes, max(min_bytes * 3 // 4, 1)), pieces_per_anchor)
     with_spans = lookup(texts, _maximal_runs(covered), ["id"]).withColumn("spans", F.coalesce("spans", F.array()))
-    gaps = "zip_with(array(0) || spans.end, spans.start || array(length(data)), (a, b) -> substr(data, a + 1, b - a))"
+    starts, ends = "array(0) || spans.end", "spans.start || array(length(d))"
+    gaps = _on_data(f"zip_with({starts}, {ends}, (a, b) -> substr(d, a + 1, b - a))")
     return with_spans.selectExpr(
         "id.doc_id",
         "bigint(length(data)) AS n_bytes",
@@ -93,9 +94,15 @@ def _distinct_pieces(places: DataFrame, texts: DataFrame) -> DataFrame:
     )
     pieces = materialize(pieces.select("anchor", "piece", "copies", "place.*"))
     pieces = lookup(pieces, pieces.groupBy("anchor").agg(F.count("*").alias("variants")), ["anchor"], "inner")
-    return lookup(pieces, texts.select("id", "data"), ["id"], "inner").selectExpr(
-        "anchor", "piece", "copies", "substr(data, offset + 1, size) AS data", "variants"
-    )
+    wanted = pieces.groupBy("id").agg(F.collect_list(F.struct(*pieces.drop("id").columns)).alias("wanted"))
+    cut_out = "transform(wanted, p -> (p.anchor, p.piece, p.copies, substr(d, p.offset + 1, p.size), p.variants))"
+    with_data = texts.join(wanted, "id").selectExpr(f"inline({_on_data(cut_out)})")
+    return with_data.toDF("anchor", "piece", "copies", "data", "variants")
+
+
+def _on_data(expression: str) -> str:
+    """`expression` with ``d`` for the column ``data``, which Spark would otherwise copy whole for every slice."""
+    return f"transform(array(data), d -> {expression})[0]"
 
 
 def _maximal_runs(stretches: DataFrame) -> DataFrame:

@@ -63,8 +63,8 @@ def test_the_exact_length_overlaps_boundaries_and_odd_rows(spark):
     twice, long = prose(chance, 100), prose(chance, 40_000)
     texts = [
         f"<{enough}>", f"[{enough}]", f"<{too_short}>", f"[{too_short}]", split[:250], split[250:], split,
-        f"é{too_short[::-1]}", f"©{too_short[::-1]}", "z" * 400, "y" * 401, "ab" * 100_000, f"{twice}|{twice}", "\0" * 500,
-        long, long[65_000:66_000], long[-400:], None, "",
+        f"é{too_short[::-1]}", f"©{too_short[::-1]}", "z" * 400, "y" * 401, "ab" * 100_000, f"{twice}|{twice}",
+        "\0" * 500, long, long[65_000:66_000], long[-400:], None, "",
     ]
     rows = [(number, text, "x") for number, text in enumerate(texts)]
     rows += [(50, prose(chance, 90), None)] * 2 + [(50, prose(chance, 90), "x"), (None, enough + enough, "x")]
@@ -74,7 +74,8 @@ def test_the_exact_length_overlaps_boundaries_and_odd_rows(spark):
 def test_crowded_anchors_are_divided_without_changing_the_result(spark):
     chance = random.Random(2)
     passage = prose(chance, 12)
-    rows = [(n, "".join(chance.choices("ab", k=30)) + passage + "".join(chance.choices("abc", k=30)), "x") for n in range(200)]
+    edges = ["".join(chance.choices(letters, k=30)) for letters in ("ab", "abc") * 200]
+    rows = [(n, edges[2 * n] + passage + edges[2 * n + 1], "x") for n in range(200)]
     assert_like_brute_force(spark, rows, 48, pieces_per_anchor=4)
 
 
