@@ -73,7 +73,8 @@ class LicenseIndex:
         for template, low, high in self._candidates(words):
             alignment = align(self._words[template], words, low - _BAND, high + _BAND)
             size = len(self._words[template])
-            if alignment.matched >= self._needed[template] and (size > _SHORT_WORDS or alignment.score == _MATCH * size):
+            verbatim = alignment.score == _MATCH * size
+            if verbatim or (size > _SHORT_WORDS and alignment.matched >= self._needed[template]):
                 found.append((alignment, alignment.matched / size, self._names[template]))
         if not found:
             return []

@@ -53,8 +53,9 @@ def strip_frequent_lines(docs: DataFrame, host: str = "source", limits: LineLimi
     base rules. A null host is a host of its own. Rows that share an id, or lack one, count as one document of their
     host, and each is judged on its own text.
     """
-    measured = docs.select(row_key(host).alias("key"), F.col(host).alias("host"), per_text(measure, _MEASURES).alias("m"))
-    measured = materialize(measured.select("key", "host", "m.*"))
+    measures = per_text(measure, _MEASURES).alias("measures")
+    measured = docs.select(row_key(host).alias("key"), F.col(host).alias("host"), measures)
+    measured = materialize(measured.select("key", "host", "measures.*"))
     removed = lookup(_lines(measured), _boilerplate(measured, limits), ["host", "line"], "inner", match_nulls=True)
     by_row = removed.groupBy("key").agg(F.collect_set(F.struct("words", "numbers")).alias("gone")).selectExpr(
         "key", "flatten(gone.numbers) AS gone", "aggregate(gone.words, 0L, (a, b) -> a + b) AS n_removed_words"
@@ -62,7 +63,8 @@ def strip_frequent_lines(docs: DataFrame, host: str = "source", limits: LineLimi
 
     n_words = F.col("n_words")
     repetitive = 100 * F.col("n_repeat_words") > limits.max_repeat_percent * n_words
-    judged = lookup(measured.drop("host", "lines").distinct(), by_row, ["key"]).fillna(0, "n_removed_words").withColumns({
+    counted = lookup(measured.drop("host", "lines").distinct(), by_row, ["key"]).fillna(0, "n_removed_words")
+    judged = counted.withColumns({
         "gone": F.coalesce("gone", F.array()),
         "base_failed": (n_words < limits.min_words) | repetitive,
         "depleted": 100 * F.col("n_removed_words") > limits.max_removed_percent * n_words,

@@ -54,7 +54,7 @@ def plan_mix(docs: DataFrame, weights: DataFrame | Sequence[float], recipe: Reci
 
 
 def mix_sources(docs: DataFrame, weights: DataFrame | Sequence[float], recipe: Recipe = Recipe()) -> DataFrame:
-    """The rows of `docs`, each as often as `plan_mix` takes it. Rows of equal id, source and text are interchangeable."""
+    """The rows of `docs`, each as often as `plan_mix` takes it. One row stands for all of its id, source and text."""
     taken = _plan(docs, weights, recipe).groupBy("key").agg(F.sum("copies").alias("copies")).where("copies > 0")
     rows = keep_first(docs.select(row_key("source").alias("key"), F.struct("*").alias("row")), ["key"], ["key"])
     return rows.join(taken, "key").select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")

@@ -11,7 +11,7 @@ import re
 from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date
-from string import ascii_lowercase, ascii_uppercase, digits
+from string import ascii_lowercase, digits
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -163,5 +163,5 @@ def _luhn_check(number: list[str]) -> str:
 
 
 def _iban_check(country: str, account: str) -> str:
-    spelled_out = "".join(str((digits + ascii_uppercase).index(symbol)) for symbol in account.replace(" ", "") + country)
+    spelled_out = "".join(str(int(symbol, 36)) for symbol in account.replace(" ", "") + country)
     return f"{98 - int(spelled_out + '00') % 97:02}"

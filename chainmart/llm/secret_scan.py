@@ -15,6 +15,7 @@ from string import ascii_lowercase, ascii_uppercase, digits
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chainmart.functions.measures import or_zero
 from chainmart.llm.corpus import bounded_sample, text_or_empty
 
 MAX_VOCABULARY_DOCUMENTS = 2000
@@ -58,8 +59,9 @@ class _Pattern:
     min_length: int
 
 
+_ASSIGNMENT = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
 _PATTERNS = (
-    _Pattern("assign", r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?""", "[A-Za-z0-9+/_.=-]+", 6),
+    _Pattern("assign", _ASSIGNMENT, "[A-Za-z0-9+/_.=-]+", 6),
     _Pattern("access", "", "AKIA[A-Z0-9]{16,}", 20),
     _Pattern("hex", "", "[0-9a-f]{24,}", 24),
 )
@@ -86,15 +88,15 @@ class SecretModel:
             counts[is_secret][step] = count
         random, ordinary = _chain(counts[True]), _chain(counts[False])
         pairs = (chr(first) + chr(second) for first in range(_ASCII) for second in range(_ASCII))
-        return cls(tuple(math.log(random[pair] / ordinary[pair]) if pair in random else 0.0 for pair in pairs), threshold)
+        log_ratios = (math.log(random[pair] / ordinary[pair]) if pair in random else 0.0 for pair in pairs)
+        return cls(tuple(log_ratios), threshold)
 
     def log_likelihood_ratio(self, token: Column) -> Column:
         """The score of a token of ASCII characters."""
         table = F.from_json(F.lit(str([round(ratio, 4) for ratio in self.log_ratios])), "array<double>")
         steps = F.regexp_extract_all(token, F.lit("(?=(..))"))
-        return F.aggregate(
-            steps, F.lit(0.0), lambda total, step: total + table[F.ascii(step) * _ASCII + F.ascii(F.substring(step, 2, 1))]
-        )
+        places = F.transform(steps, lambda step: F.ascii(step) * _ASCII + F.ascii(F.substring(step, 2, 1)))
+        return F.aggregate(places, F.lit(0.0), lambda total, place: total + table[place])
 
 
 def labelled_samples(docs: DataFrame, max_documents: int = MAX_VOCABULARY_DOCUMENTS, keys: int = 16_000) -> DataFrame:
@@ -157,7 +159,8 @@ def _with_secrets(docs: DataFrame, carried: Column, model: SecretModel | None) -
     model = model or SecretModel.train(labelled_samples(docs))
     patterns = (*_PATTERNS, _TOKEN)
     rows = docs.select(carried.alias("carried"), text_or_empty().alias("text"))
-    rows = rows.withColumns({each.kind: F.regexp_extract_all("text", F.lit(each.lead + each.value), 0) for each in patterns})
+    matches = {each.kind: F.regexp_extract_all("text", F.lit(each.lead + each.value), 0) for each in patterns}
+    rows = rows.withColumns(matches)
     rows = rows.withColumns({each.kind: _locate(each, rank) for rank, each in enumerate(patterns)})
 
     def bounds(found: Column) -> Column:
@@ -165,9 +168,8 @@ def _with_secrets(docs: DataFrame, carried: Column, model: SecretModel | None) -
 
     by_pattern = F.concat(*PATTERN_KINDS)
     suspects = F.filter(_TOKEN.kind, lambda span: model.log_likelihood_ratio(span.value) > model.threshold)
-    by_model = F.transform(
-        F.array_except(bounds(suspects), bounds(by_pattern)), lambda span: _span(span.start, len(_PATTERNS), span.end, F.lit(""))
-    )
+    further = F.array_except(bounds(suspects), bounds(by_pattern))
+    by_model = F.transform(further, lambda span: _span(span.start, len(_PATTERNS), span.end, F.lit("")))
     kinds = F.lit([each.kind for each in patterns])
     secrets = F.transform(
         F.sort_array(F.concat(by_pattern, by_model)),
@@ -196,7 +198,7 @@ def _running(values: Column, combine) -> Column:
 
     def look_back(totals: Column, power: Column) -> Column:
         distance = F.pow(F.lit(2), power).cast("int")
-        return F.transform(totals, lambda total, nth: combine(total, F.coalesce(F.get(totals, nth - distance), F.lit(0))))
+        return F.transform(totals, lambda total, nth: combine(total, or_zero(F.get(totals, nth - distance))))
 
     return F.aggregate(F.sequence(F.lit(0), F.log2(F.size(values) + 1).cast("int")), values, look_back)
 
@@ -213,5 +215,6 @@ def _chain(counts: Counter) -> dict[str, float]:
         from_class = sum(by_class[class_of[first], members] for members in _CLASSES)
         for second in _ALPHABET:
             coarse = by_class[class_of[first], class_of[second]] / from_class / len(class_of[second])
-            chain[first + second] = (1 - _BACK_OFF) * (counts[first + second] + coarse) / (seen + 1) + _BACK_OFF * coarse
+            fine = (counts[first + second] + coarse) / (seen + 1)
+            chain[first + second] = (1 - _BACK_OFF) * fine + _BACK_OFF * coarse
     return chain

@@ -10,7 +10,7 @@ WITH RECURSIVE split AS (
     FROM documents
 ), shingles AS (
     SELECT DISTINCT
-        doc_id, string_agg(word, ' ') OVER (PARTITION BY doc_id ORDER BY n ROWS BETWEEN 4 PRECEDING AND CURRENT ROW) AS shingle
+        doc_id, string_agg(word, ' ') OVER (PARTITION BY doc_id ORDER BY n ROWS 4 PRECEDING) AS shingle
     FROM (SELECT doc_id, len(words) AS n_words, unnest(words) AS word, generate_subscripts(words, 1) AS n FROM split)
     QUALIFY n >= least(5, n_words)
 ), members AS (

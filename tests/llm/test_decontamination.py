@@ -57,13 +57,15 @@ def test_odd_rows_and_items_in_several_blocks(spark):
     chance = random.Random(3)
     question = "Which river runs through the old town of Zürich and where does it end"
     other, long = prose(chance, 40), prose(chance, 200_000)
-    items = summary_table(spark, [(1, question), (1, question), (2, question), (None, other), (3, None), (4, " "), (5, "the")], BENCHMARK)
+    listed = [(1, question), (1, question), (2, question), (None, other), (3, None), (4, " "), (5, "the")]
+    items = summary_table(spark, listed, BENCHMARK)
     rewrapped = question.replace("river ", "RIVER \n\t").replace("old", "odd")
     clean = [(2, None, None), (3, "", "x"), (4, question[:50], "x"), (1, long, "x")]
     rows = [(1, f"😀  {rewrapped}?", "x")] * 2 + [(None, f"{long} {other}", "x")] + clean
     docs = with_clashing_columns(table(spark, rows))
 
-    found = find_contamination(docs, items, block_bytes=200).where("contaminated").selectExpr("doc_id", "inline(matches)")
+    contaminated = find_contamination(docs, items, block_bytes=200).where("contaminated")
+    found = contaminated.selectExpr("doc_id", "inline(matches)")
     edited = [(1, 3, 3 + len(rewrapped), item_id, 1) for item_id in (1, 2)]
     assert_same_rows(found.collect(), [*edited, *edited, (None, len(long) + 1, len(long) + 1 + len(other), None, 0)])
     kept = drop_contaminated(docs, items)

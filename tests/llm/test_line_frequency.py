@@ -34,7 +34,8 @@ def test_lines_go_per_host_and_depleted_documents_are_rejected(spark):
         (9, "Page 8 of 8", "shop"),
     ]
     result = strip_frequent_lines(with_clashing_columns(table(spark, rows)), limits=LineLimits(min_documents=2))
-    assert_same_rows(result.select("doc_id", "kept", "depleted", "n_removed_lines", "n_removed_words", "text").collect(), [
+    verdicts = result.select("doc_id", "kept", "depleted", "n_removed_lines", "n_removed_words", "text")
+    assert_same_rows(verdicts.collect(), [
         (0, True, False, 2, 8, f"{own[0]}\n"),
         (1, True, False, 1, 4, own[1]),
         (2, True, False, 1, 4, own[2]),
@@ -51,7 +52,7 @@ def test_lines_go_per_host_and_depleted_documents_are_rejected(spark):
 
 def test_the_limit_follows_the_size_of_the_host_up_to_a_maximum(spark):
     hosts = {"small": (4, 3), "middle": (8, 4), "large": (20, 6)}
-    rows = [(host, "menu" if number < with_menu else "") for host, (size, with_menu) in hosts.items() for number in range(size)]
+    rows = [(host, "menu" if n < with_menu else "") for host, (size, with_menu) in hosts.items() for n in range(size)]
     docs = documents(spark, [text for _, text in rows], [host for host, _ in rows])
     result = strip_frequent_lines(docs, limits=LineLimits(max_documents=5, min_documents=2, max_host_percent=50))
     assert {rows[row.doc_id][0] for row in result.collect() if row.n_removed_lines} == {"small", "large"}

@@ -39,11 +39,13 @@ def test_words_and_documents_are_balanced_across_blocks_whatever_the_layout(spar
 
 def test_targets_are_reshared_until_none_is_above_its_ceiling(spark):
     sizes = {"Z": 10, "a": 100, "b": 35, "é": 0, None: 55}
-    rows = [(None, "w", source) for source, size in sizes.items() for _ in range(size)] + [(1, None, "é"), (2, " ", "a")]
+    rows = [(None, "w", source) for source, size in sizes.items() for _ in range(size)]
+    rows += [(1, None, "é"), (2, " ", "a")]
     plan = plan_mix(with_clashing_columns(table(spark, rows)), [3, 1, 2]).collect()
     targets = {"Z": 20, "a": 105, "b": 70, "é": 0, None: 105}
     assert len(plan) == len(rows)
-    assert {row.source: (row.source_size, row.target) for row in plan} == {key: (sizes[key], targets[key]) for key in sizes}
+    assert {row.source: row.source_size for row in plan} == sizes
+    assert {row.source: row.target for row in plan} == targets
     assert {source: sum(row.taken for row in plan if row.source == source) for source in sizes} == targets
 
 

@@ -12,7 +12,8 @@ from tests.llm.samples import prose, table, with_clashing_columns
 def run_on(spark, folder, rows, items):
     docs = with_clashing_columns(table(spark, rows))
     docs.write.parquet(f"{folder}/documents.parquet")
-    summary_table(spark, list(enumerate(items)), "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    benchmark = summary_table(spark, list(enumerate(items)), "item_id long, text string")
+    benchmark.write.parquet(f"{folder}/benchmark.parquet")
     mixed = corpus_pipeline.run(spark, str(folder))
     assert mixed.dtypes == docs.dtypes
     return mixed.collect()

@@ -70,7 +70,8 @@ def test_a_value_stays_linked_however_it_is_written():
 
 
 def test_values_that_do_not_validate_stay():
-    text = "4111111111111112, 2023-02-29, 256.1.1.1, 1.2.3.4.5, 01.2.3.4, 000-12-3456, DE00370400440532013000, 111-555-0100"
+    text = "4111111111111112, 2023-02-29, 256.1.1.1, 1.2.3.4.5, 01.2.3.4, 000-12-3456, 111-555-0100"
+    text += ", DE00370400440532013000"
     assert FORWARD.rewrite(text.encode()) == (text.encode(), [])
 
 

@@ -50,11 +50,12 @@ def test_patterns_on_shuffled_fragments(spark, model):
 
 def test_unseen_keys_are_caught_and_unseen_identifiers_are_not(spark, model):
     chance = random.Random(2)
-    alphabets = (ascii_letters + digits, ascii_letters + digits + "+/", ascii_uppercase + digits, ascii_lowercase + digits)
+    alphabets = [each + digits for each in (ascii_letters, ascii_letters + "+/", ascii_uppercase, ascii_lowercase)]
     keys = ["".join(chance.choices(alphabets[number % 4], k=chance.randint(24, 48))) for number in range(400)]
     names = """
         AbstractSingletonProxyFactoryBean getElementsByTagNameNS MAXIMUM_RETRY_BACKOFF_MILLIS internationalization
-        Donaudampfschifffahrtsgesellschaft src/main/resources/templates quarterly-report-2024-final convertUtf8ToBase64String
+        Donaudampfschifffahrtsgesellschaft src/main/resources/templates quarterly-report-2024-final
+        convertUtf8ToBase64String
         ArrayIndexOutOfBoundsException kubernetes_namespace_selector counterrevolutionaries org/wiki/Byzantine_Empire
         ------------------------------ ______________________________ XMLHttpRequestUpload x86_64-unknown-linux-gnu
     """.split()
@@ -86,7 +87,8 @@ def test_redaction_with_odd_rows(spark, model):
     docs = with_clashing_columns(table(spark, rows))
     redacted = redact_secrets(docs, model)
     assert redacted.columns == docs.columns
-    assert_same_rows(redacted.select("doc_id", "text", "hex").collect(), [(n, texts[text], "extra") for n, text, _ in rows])
+    expected = [(doc_id, texts[text], "extra") for doc_id, text, _ in rows]
+    assert_same_rows(redacted.select("doc_id", "text", "hex").collect(), expected)
 
 
 def test_sample_documents_without_python_or_a_shuffle(spark, sample_dir):
