@@ -136,7 +136,7 @@ def open_lines(orders: DataFrame, as_of: date) -> DataFrame:
 
 
 def current_available(snapshots: DataFrame, as_of: date) -> DataFrame:
-    """Each SKU's ``current_available``: the sum of every warehouse's latest count by `as_of`, negative ones included."""
+    """Each SKU's ``current_available``: the sum of each warehouse's latest count by `as_of`, negative or not."""
     counts = latest_stock(snapshots.where(F.col("snapshot_date") <= as_of))
     return counts.groupBy("product_sku").agg(F.sum("available_qty").alias("current_available"))
 
@@ -179,7 +179,9 @@ def promise_dates(orders: DataFrame, snapshots: DataFrame, purchase_orders: Data
         "product_sku", F.lit(as_of).alias("ready"), F.col("current_available").alias("units"), "current_available"
     )
     inbound = _still_open(purchase_orders).dropna(subset="requested_delivery_date").select(
-        "product_sku", F.greatest("requested_delivery_date", F.lit(as_of)).alias("ready"), F.expr("ordered_qty AS units")
+        "product_sku",
+        F.greatest("requested_delivery_date", F.lit(as_of)).alias("ready"),
+        F.col("ordered_qty").alias("units"),
     )
     # One step per day, so the calendar bounds a SKU's list.
     supply = (
@@ -198,11 +200,13 @@ def promise_dates(orders: DataFrame, snapshots: DataFrame, purchase_orders: Data
     from_stock, filled = (
         F.expr(f"least(open_units, greatest({supplied} - ahead, 0))") for supplied in ("current_available", "units")
     )
-    shares = {"from_stock": from_stock, "from_inbound": filled - from_stock, "unfilled_units": F.col("open_units") - filled}
+    unfilled = F.col("open_units") - filled
+    shares = {"from_stock": from_stock, "from_inbound": filled - from_stock, "unfilled_units": unfilled}
+    filled_on = F.expr("array_min(filter(steps, step -> step.reached >= ahead + open_units).ready)")
     return (
         lookup(queue, supply, ["product_sku"])
         .withColumns({name: units.cast(queue.schema["open_units"].dataType) for name, units in shares.items()})
-        .withColumn("promise_date", F.expr("array_min(filter(steps, step -> step.reached >= ahead + open_units).ready)"))
+        .withColumn("promise_date", filled_on)
         .withColumn("days_late", F.datediff("promise_date", "requested_ship_date"))
         .selectExpr(*line, *shares, "promise_date", "if(days_late < 0, 0, days_late) AS days_late")
     )

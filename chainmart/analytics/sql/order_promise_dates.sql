@@ -18,9 +18,11 @@ WITH lots AS (
         ) AS line_end
     FROM open_order_lines
 ), takings AS (
-    SELECT queue.*, is_inbound, ready, least(line_end, lot_end) - greatest(line_end - open_units, lot_end - units) AS taken
+    SELECT
+        queue.*, is_inbound, ready, least(line_end, lot_end) - greatest(line_end - open_units, lot_end - units) AS taken
     FROM queue
-    LEFT JOIN lots ON queue.product_sku = lots.product_sku AND lot_end > line_end - open_units AND lot_end - units < line_end
+    LEFT JOIN lots
+        ON queue.product_sku = lots.product_sku AND lot_end > line_end - open_units AND lot_end - units < line_end
 )
 SELECT
     order_id, order_line_id, customer_id, product_sku, requested_ship_date, open_units,

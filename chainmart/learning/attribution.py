@@ -113,7 +113,7 @@ def fit_responses(advertised: DataFrame, pressure: DataFrame) -> DataFrame:
 
 def responses_for(budgets: DataFrame, fits: DataFrame) -> DataFrame:
     """Give each brand and platform its own fit, or else that of all brands. ``fitted_on`` says which it has."""
-    response = F.struct(*_CURVE, "max_lift", F.nvl2("brand_family", F.lit("brand"), F.lit("all brands")).alias("fitted_on"))
+    response = F.struct(*_CURVE, "max_lift", F.expr("if(brand_family IS NULL, 'all brands', 'brand') AS fitted_on"))
     own = fits.select("brand_family", "platform", response.alias("own"))
     pooled = fits.where("brand_family IS NULL").select("platform", response.alias("pooled"))
     either = lookup(lookup(budgets, own, ["brand_family", "platform"]), pooled, ["platform"])

@@ -207,7 +207,9 @@ class Models:
         """A model as a view over its inputs, even if it is stored. Columns after `last_column` may be blank."""
         model = MODELS[name]
         needed = {**model.reads_upto, **inputs_needed(name, model.reads[0], last_column)}
-        inputs = {each: self._rows(each, needed.get(each), model.reads_since(each, self.settings)) for each in model.reads}
+        inputs = {
+            each: self._rows(each, needed.get(each), model.reads_since(each, self.settings)) for each in model.reads
+        }
         return model.rows(inputs, self.settings)
 
     def publish(self, *names: str) -> DataFrame:

@@ -58,7 +58,7 @@ def replace_keys(table: Table, groups: DataFrame, rows: DataFrame, keys: Sequenc
 
 @contextmanager
 def stored_rows(table: Table, version: Version | None, wanted: DataFrame) -> Iterator[DataFrame | None]:
-    """A temporary copy of the stored rows that agree with a row of `wanted`, the leading keys; None if there are none."""
+    """A temporary copy of the stored rows whose leading keys are a row of `wanted`; None if there are none."""
     if version is None:
         yield None
         return
@@ -81,7 +81,8 @@ def fold_small_writes(table: Table) -> Version:
     """Keep the number of folders, and the share of hidden rows, small; see `WRITES_PER_FOLD`."""
     version = table.latest()
     writes = list(version.writes().values())
-    sizes = [sum(version.extents[path].entries if path in version.extents else math.inf for path in paths) for paths in writes]
+    entries = {path: extent.entries for path, extent in version.extents.items()}
+    sizes = [sum(entries.get(path, math.inf) for path in paths) for paths in writes]
     for oldest in range(len(writes) - WRITES_PER_FOLD + 1):
         if sizes[oldest] <= sum(sizes[oldest + 1 :]):
             return table.compact(keep=[path for paths in writes[:oldest] for path in paths])

@@ -63,7 +63,8 @@ def periods_to_changes(periods: DataFrame, key: str, start: str, end: str, value
         .where("_start < _after")
     )
     starts = spans.groupBy(key, F.col("_start").alias(day)).agg(F.max("_claim").alias("_claim"))
-    ends = spans.where(F.col("_after") < forever).select(key, F.col("_after").alias(day)).subtract(starts.drop("_claim"))
+    days_after = spans.where(F.col("_after") < forever).select(key, F.col("_after").alias(day))
+    ends = days_after.subtract(starts.drop("_claim"))
 
     level = F.explode(F.sequence(F.lit(0), F.lit(_LONGEST_BLOCK_LEVEL))).alias("_level")
     first, after = F.expr("-shiftright(-unix_date(_start), _level)"), F.expr("shiftright(unix_date(_after), _level)")

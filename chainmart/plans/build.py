@@ -125,7 +125,8 @@ def build(
     last = warehouse.last_run()
     run = last["run"] + 1 if last else 1
     first_run = last["first_run"] if last and resume else run
-    warehouse.start_run(run, first_run=first_run, source_dir=extracts.path, settings=settings.to_dict(), fail_on=fail_on)
+    inputs = {"source_dir": extracts.path, "settings": settings.to_dict(), "fail_on": fail_on}
+    warehouse.start_run(run, first_run=first_run, **inputs)
     log.info("Run %d builds %d models into %s", run, len(models), warehouse.path)
 
     with ExitStack() as scratch:

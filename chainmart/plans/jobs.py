@@ -96,13 +96,18 @@ def run_declared_checks(
     """
     checks = read_declarations(spark, declarations)
     results = _check(Models(spark, location, settings), checks, output_dir)
-    rows = [(check.name, check.severity, got.violations, got.status, got.shown_rows) for check, got in zip(checks, results)]
-    return summary_table(spark, rows, "check_name string, severity string, violations long, status string, stored_rows long")
+    rows = [
+        (check.name, check.severity, result.violations, result.status, result.shown_rows)
+        for check, result in zip(checks, results)
+    ]
+    schema = "check_name string, severity string, violations bigint, status string, stored_rows bigint"
+    return summary_table(spark, rows, schema)
 
 
 def _check(models: Models, checks: Sequence[Check], output_dir: str | None) -> list[CheckResult]:
     spark = models.spark
-    destination = Warehouse(spark, output_dir or (models.location if models.warehouse else scratch_path(spark, "checks")))
+    output_dir = output_dir or (models.location if models.warehouse else scratch_path(spark, "checks"))
+    destination = Warehouse(spark, output_dir)
     run = destination.continue_runs(source_dir=models.extracts.path, settings=models.settings.to_dict())
     with scratch_folder(spark, "warehouse") as scratch:
         if not models.warehouse:

@@ -44,10 +44,12 @@ def refresh(spark: SparkSession, warehouse_dir: str, today: date | None = None)
     if basis != earlier.notes["basis"]:
         run = warehouse.continue_runs()
         draft = table.draft(Models(spark, warehouse_dir, settings).computed(POSITIONS.name), after=earlier)
-        failed = any(result.status == FAIL for result in run_checks({POSITIONS.name: table.read(draft)}, checks, warehouse))
-        if not failed:
+        results = run_checks({POSITIONS.name: table.read(draft)}, checks, warehouse)
+        if any(result.status == FAIL for result in results):
+            warehouse.finish_run(run, FAILED)
+        else:
             table.publish(draft, run=run, basis=basis)
-        warehouse.finish_run(run, FAILED if failed else PASSED)
+            warehouse.finish_run(run, PASSED, settings=settings.to_dict())
     table.read().createOrReplaceTempView(POSITIONS.name)
     return table.read()
 
@@ -70,9 +72,10 @@ def refresh_for_new_day(
     built_on: date = date(2025, 11, 30),
     days: Sequence[date] = (date(2025, 12, 31), date(2026, 1, 20), date(2026, 3, 1)),
 ) -> DataFrame:
-    """Build the stock positions on one day, `refresh` them on each of `days`, and show `supply_by_sku` for all of them."""
+    """Build the stock positions on one day, `refresh` them on each of `days`, and show each day's `supply_by_sku`."""
     output_dir = output_dir or scratch_path(spark, "warehouse")
     build(spark, source_dir, output_dir, Settings(as_of=built_on), select=[POSITIONS.name], report=False)
     return stack(
-        supply_by_sku(refresh(spark, output_dir, day)).select(F.lit(day).alias("as_of"), "*") for day in (built_on, *days)
+        supply_by_sku(refresh(spark, output_dir, day)).select(F.lit(day).alias("as_of"), "*")
+        for day in (built_on, *days)
     )

@@ -20,7 +20,7 @@ _SUMMARY_SCHEMA = "model string, rows_before long, rows_after long, rows_removed
 
 
 def row_changes(before: DataFrame, after: DataFrame) -> DataFrame:
-    """The whole rows that differ, with ``change``, 'removed' or 'added', and the number of ``copies`` that it concerns."""
+    """The whole rows that differ, with their ``change``, 'removed' or 'added', and its number of ``copies``."""
     signed = stack([before.withColumn("copies", F.lit(-1)), after.withColumn("copies", F.lit(1))])
     net = signed.groupBy(*after.columns).agg(F.sum("copies").alias("copies")).where("copies != 0")
     return net.selectExpr(*after.columns, "if(copies < 0, 'removed', 'added') AS change", "abs(copies) AS copies")

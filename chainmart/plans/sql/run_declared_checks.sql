@@ -7,7 +7,9 @@ FROM (
     UNION ALL SELECT 'order_line_grain', 'fail', count(*)
         FROM (SELECT 1 FROM stg_sales_orders GROUP BY order_id, order_line_id HAVING count(*) > 1)
     UNION ALL SELECT 'stock_grain', 'fail', count(*)
-        FROM (SELECT 1 FROM stg_inventory_snapshots GROUP BY snapshot_date, warehouse_id, product_sku HAVING count(*) > 1)
+        FROM (
+            SELECT 1 FROM stg_inventory_snapshots GROUP BY snapshot_date, warehouse_id, product_sku HAVING count(*) > 1
+        )
     UNION ALL SELECT 'shipped_before_ordered', 'fail', count(*)
         FROM stg_shipments s
         WHERE EXISTS (SELECT 1 FROM stg_sales_orders o WHERE o.order_id = s.order_id AND o.order_date > s.ship_date)

@@ -18,7 +18,7 @@ braces too, so literal braces are doubled.
 from __future__ import annotations
 
 import tomllib
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from pathlib import Path
 from string import Formatter
@@ -37,7 +37,13 @@ from chainmart.sources.schemas import SOURCES, text_schema
 PROJECT_CHECKS = Path(__file__).parents[2] / "checks.toml"
 
 # The field that each kind is defined by.
-_KINDS = {"not_null": "column", "unique": "column", "unique_combination": "columns", "rule": "broken_when", "query": "sql"}
+_KINDS = {
+    "not_null": "column",
+    "unique": "column",
+    "unique_combination": "columns",
+    "rule": "broken_when",
+    "query": "sql",
+}
 
 
 @dataclass(frozen=True)
@@ -57,7 +63,8 @@ class Statement(Check):
         return f"{self.sql} {sorted(self.limits.items())}"
 
     def violations(self, models: Mapping[str, DataFrame] | Models) -> DataFrame:
-        return models[self.model].sparkSession.sql(self.sql, **{name: models[name] for name in self.reads}, **self.limits)
+        named = {name: models[name] for name in self.reads}
+        return named[self.model].sparkSession.sql(self.sql, **named, **self.limits)
 
 
 def read_declarations(spark: SparkSession, path: str | Path) -> list[Check]:
@@ -101,7 +108,7 @@ def _as_check(name: str, declaration: Mapping[str, Any]) -> Check:
     return Statement(model, name, defined_by, limits, severity=severity)
 
 
-def _with_empty_models(spark: SparkSession, names: tuple[str, ...], empty: dict[str, DataFrame]) -> dict[str, DataFrame]:
+def _with_empty_models(spark: SparkSession, names: Sequence[str], empty: dict[str, DataFrame]) -> dict[str, DataFrame]:
     if unknown := [name for name in names if name not in MODELS]:
         raise ValueError(f"unknown model or limit {unknown[0]!r}.")
     for model in with_upstream(names):

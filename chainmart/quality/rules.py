@@ -257,7 +257,7 @@ CHECKS: dict[str, Check] = {
 
 
 def checks_for(fail_on: Iterable[str] = (), declared: Sequence[Check] = ()) -> list[Check]:
-    """The standard checks and the `declared` ones. Standard checks that match `fail_on` fail and keep every violation."""
+    """The standard checks and the `declared` ones. Standard ones that match `fail_on` fail and keep every violation."""
     if taken := [check.id for check in declared if check.id in CHECKS]:
         raise ValueError(f"{taken[0]} is the name of a standard check.")
     raised = {check.id: replace(check, severity=FAIL, shown=None) for check in select_checks(fail_on)}

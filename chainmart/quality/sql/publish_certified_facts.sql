@@ -10,7 +10,8 @@ FROM (
         if(on_hand_qty::DECIMAL(19,4) - allocated_qty <> available_qty, 'inventory_math', NULL),
         if(available_qty < 0, 'negative_available', NULL),
         if(on_hand_qty < 0 OR allocated_qty < 0 OR available_qty < 0, 'negative_stock', NULL),
-        if(recent_units > 0 AND 30 * available_qty::DECIMAL(28,4) NOT BETWEEN -2555 * recent_units AND 5110 * recent_units,
+        if(recent_units > 0
+            AND 30 * available_qty::DECIMAL(28,4) NOT BETWEEN -365 * 7 * recent_units AND 730 * 7 * recent_units,
             'supply_outlier', NULL))
     FROM fact_inventory_position
     LEFT JOIN recent_units USING (product_sku)

@@ -73,7 +73,7 @@ class Warehouse:
         self._runs.create_text(_record_name(run, "started"), json.dumps(record))
 
     def continue_runs(self, **defaults: Any) -> int:
-        """Start a run that builds nothing from extracts, carrying over what the last one recorded. Returns its number."""
+        """Start a run that builds nothing from extracts and carries over the last one's record. Returns its number."""
         last = self.last_run() or {"run": 0, "first_run": 1}
         carried = {name: value for name, value in last.items() if name not in ("run", "status")}
         self.start_run(last["run"] + 1, **defaults | carried)

@@ -139,7 +139,8 @@ def test_resume_notices_a_folder_redelivered_with_the_same_size(spark, tmp_path)
     for written_at, shipment in enumerate(["SHP-1", "SHP-2"], 1):
         write_extract(folder, "shipment_events_raw", [{"shipment_id": shipment}])
         os.utime(folder / folder.name, (written_at, written_at))
-        result = build(spark, str(folder.parent), str(tmp_path / "out"), select=["stg_shipment_events"], resume=True, report=False)
+        options = {"select": ["stg_shipment_events"], "resume": True, "report": False}
+        result = build(spark, str(folder.parent), str(tmp_path / "out"), **options)
         assert result.warehouse.read("stg_shipment_events").first().shipment_id == shipment
 
 

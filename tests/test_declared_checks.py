@@ -49,10 +49,13 @@ def test_a_build_runs_them_beside_its_own(spark, tmp_path):
         "bulky": {"model": "stg_shipments", "severity": "warn", "kind": "rule", "broken_when": "shipped_units > 100"},
         "known_carrier": {
             "model": "stg_shipments", "severity": "fail", "kind": "query", "limits": {"least": 1},
-            "sql": "SELECT * FROM {stg_shipments} ANTI JOIN {dim_carriers} USING (carrier_id) WHERE shipped_units > {least}",
+            "sql": """
+                SELECT * FROM {stg_shipments} ANTI JOIN {dim_carriers} USING (carrier_id) WHERE shipped_units > {least}
+            """,
         },
     })
-    result = build(spark, source, str(tmp_path / "out"), select=["fact_shipment_fulfillment", "dim_carriers"], declared=declared)
+    selection = ["fact_shipment_fulfillment", "dim_carriers"]
+    result = build(spark, source, str(tmp_path / "out"), select=selection, declared=declared)
     statuses = [result.outcomes[name].status for name in ("stg_shipments", "fact_shipment_fulfillment", "dim_carriers")]
     assert statuses == [FAILED, SKIPPED, PASSED]
     found = {check.check_name: (check.status, check.violations) for check in result.checks if check.violations}

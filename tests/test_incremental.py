@@ -48,7 +48,7 @@ def test_order_lines_equal_staging_everything_at_once(spark, models, tmp_path):
     assert_same_rows(lines.read().collect(), at_once.collect())
 
 
-def test_a_batch_costs_what_it_changes_and_opens_only_its_own_key_range(spark, models, configure, tmp_path, monkeypatch):
+def test_a_batch_writes_what_it_changes_and_opens_only_its_key_range(spark, models, configure, tmp_path, monkeypatch):
     def orders(first: int, last: int, day: str):
         numbered = spark.range(first, last).selectExpr("printf('SO-%06d', id) AS order_id", f"'{day}' AS order_date")
         return raw_rows(spark, "sales_orders_raw").unionByName(numbered, allowMissingColumns=True)
@@ -73,7 +73,8 @@ def test_a_batch_costs_what_it_changes_and_opens_only_its_own_key_range(spark, m
     *kept, added = lines.table.latest().paths
     assert kept == base.paths and opened & set(kept) == {kept[0], kept[-1]}
     assert lines.table.latest().extents[added][:2] == (152, 52)
-    assert dict(lines.read().groupBy("order_date").count().collect()) == {date(2025, 6, 1): 31_948, date(2025, 6, 2): 152}
+    lines_by_day = dict(lines.read().groupBy("order_date").count().collect())
+    assert lines_by_day == {date(2025, 6, 1): 31_948, date(2025, 6, 2): 152}
 
 
 def test_new_rules_leave_stored_order_lines_alone(spark, tmp_path):

@@ -36,8 +36,8 @@ NUMBERS = {
     "12345678901234567890e-10": "1234567890.1235", "99999999999999.9999": "99999999999999.9999",
     "0." + "0" * 9999 + "1e10000": "1", "-25" + "0" * 10000 + "E-10001 pcs": "-2.5", "5e-5": "0.0001",
     **dict.fromkeys([
-        "0e99999999", "99999999999999.99995", "100000000000000", "9" * 60, "1e999", "1e-99999999", "1e99999999999999", "$5",
-        "n/a", "", " ", "-", ".", "--1", "- 1", "\x005", "\u00a05", "٣", "NaN", "Infinity",
+        "99999999999999.99995", "100000000000000", "9" * 60, "1e999", "1e-99999999", "1e99999999999999", "$5",
+        "0e99999999", "n/a", "", " ", "-", ".", "--1", "- 1", "\x005", "\u00a05", "٣", "NaN", "Infinity",
     ], "0"),
 }
 

@@ -37,24 +37,33 @@ def test_a_warehouse_honours_settings_that_it_was_not_built_with(spark, sample_d
 
 def test_readers_of_recent_sales_skip_the_earlier_months(spark, sample_build):
     path, settings = sample_build.warehouse.path, Settings(as_of=date(2025, 12, 15))
-    for rows in (Models(spark, path, settings)["fact_inventory_position"], product_health_current(spark, path, settings)):
+    positions = Models(spark, path, settings)["fact_inventory_position"]
+    for rows in (positions, product_health_current(spark, path, settings)):
         plan = rows._jdf.queryExecution().executedPlan().toString()
         assert re.search(r"PartitionFilters: \[[^]]*stored_month#\d+ >= 2025-11-01", plan)
 
 
 def test_each_new_day_gives_its_own_figures(spark, hostile_dir, tmp_path):
-    assert_matches_sql(refresh_for_new_day(spark, hostile_dir, str(tmp_path)), plain_sql("refresh_for_new_day"), hostile_dir)
-    versions = {name: table.latest().number for name, table in Warehouse(spark, tmp_path).tables().items() if name in MODELS}
+    by_day = refresh_for_new_day(spark, hostile_dir, str(tmp_path))
+    assert_matches_sql(by_day, plain_sql("refresh_for_new_day"), hostile_dir)
+    stored = Warehouse(spark, tmp_path).tables()
+    versions = {name: table.latest().number for name, table in stored.items() if name in MODELS}
     assert versions.pop("fact_inventory_position") == 4 and set(versions.values()) == {1}
 
 
 def test_a_refresh_follows_the_clock_reads_no_extract_and_respects_failing_checks(spark, tmp_path, monkeypatch):
     source = write_extracts(tmp_path / "source", {
-        "sales_orders_raw": records("order_id, product_sku, order_date, ordered_units \n 1, P, 2025-12-01, 600 \n 2, P, 2025-12-20, 299 \n 3, P, 2025-12-31, 1"),
+        "sales_orders_raw": records("""
+            order_id, product_sku, order_date, ordered_units
+            1,        P,           2025-12-01, 600
+            2,        P,           2025-12-20, 299
+            3,        P,           2025-12-31, 1
+        """),
         "inventory_snapshots_raw": records("product_sku, available_qty \n P, 700"),
     })
     output = str(tmp_path / "warehouse")
-    warehouse = build(spark, source, output, select=["fact_inventory_position"], fail_on=["supply_*"], report=False).warehouse
+    options = {"select": ["fact_inventory_position"], "fail_on": ["supply_outlier"], "report": False}
+    warehouse = build(spark, source, output, **options).warehouse
     monkeypatch.delattr(Extracts, "read")
 
     monkeypatch.setenv(TODAY_VARIABLE, "2026-01-05")

@@ -60,7 +60,10 @@ def test_promise_dates(report):
         6,     ,            2026-01-05,              Open,      5
     """
     rows = report(
-        inventory.order_promise_dates, sales_orders_raw=ORDERS, inventory_snapshots_raw=STOCK, purchase_orders_raw=inbound
+        inventory.order_promise_dates,
+        sales_orders_raw=ORDERS,
+        inventory_snapshots_raw=STOCK,
+        purchase_orders_raw=inbound,
     )
     assert {row.order_id: row[5:] for row in rows} == {
         "A": (60, 60, 0, 0, date(2025, 12, 31), 11),
@@ -104,8 +107,8 @@ def test_flow_reconciliation(report):
 def test_efficiency_is_rounded_once(report):
     figures = {
         "just below": ("266", "7320.06"), "exact": ("36338", "1000000"), "half up": ("72677", "2000000"),
-        "negative below": ("-266", "7320.06"), "negative exact": ("-36338", "1000000"), "half down": ("-72677", "2000000"),
-        "huge": ("99999999999999", "0.0001"), "free": ("5", "0"),
+        "negative below": ("-266", "7320.06"), "negative exact": ("-36338", "1000000"),
+        "half down": ("-72677", "2000000"), "huge": ("99999999999999", "0.0001"), "free": ("5", "0"),
     }
 
     def lines(header: str, line: str) -> str:
@@ -204,13 +207,17 @@ SCANS = """
 
 def test_carrier_scorecard(report):
     carriers = "partner_type, partner_id, partner_name, contracted_transit_days \n carrier, K, Vans, 2"
-    rows = report(logistics.carrier_scorecard, partners_raw=carriers, shipments_raw=SHIPMENTS, shipment_events_raw=SCANS)
+    rows = report(
+        logistics.carrier_scorecard, partners_raw=carriers, shipments_raw=SHIPMENTS, shipment_events_raw=SCANS
+    )
     assert rows == [("K", date(2025, 5, 1), 2, 3, 1, 2, 3.25, 0.5)]
 
 
 def test_cycle_times(report):
     orders = "order_id, order_line_id, product_sku, order_date \n O, 1, P, 2025-05-01 \n O, 2, P, 2025-05-02"
-    rows = report(logistics.order_cycle_times, sales_orders_raw=orders, shipments_raw=SHIPMENTS, shipment_events_raw=SCANS)
+    rows = report(
+        logistics.order_cycle_times, sales_orders_raw=orders, shipments_raw=SHIPMENTS, shipment_events_raw=SCANS
+    )
     assert rows == [("W", date(2025, 5, 1), 2, 3, 1, 3, 7, 10)]
 
 
@@ -267,8 +274,14 @@ def test_nine_typical_faults_raise_their_own_warnings_and_no_others(report):
             2025-06-02,    unbalanced,   Sold,        0,           8,             0
             2025-06-02,    negative,     Sold,        -3,          0,             -3
         """,
-        marketing_performance_raw="performance_date, campaign_id, impressions, clicks, conversions \n 2025-06-02, C, 90, -2, 0",
-        retail_pos_raw="retailer_id, week_start_date, product_sku, pos_units, pos_sales \n R, 2025-06-02, Sold, -2, -7.5",
+        marketing_performance_raw="""
+            performance_date, campaign_id, impressions, clicks, conversions
+            2025-06-02,       C,           90,          -2,     0
+        """,
+        retail_pos_raw="""
+            retailer_id, week_start_date, product_sku, pos_units, pos_sales
+            R,           2025-06-02,      Sold,        -2,        -7.5
+        """,
         sales_orders_raw="order_id, order_line_id, product_sku, order_date \n O, 1, Unlisted, 2025-06-02",
         purchase_orders_raw="po_id, po_line_id, po_create_date, received_date \n P, 1, 2025-06-02, 2025-05-30",
         shipments_raw="shipment_id, tracking_number \n untracked, \n backwards, T",
