@@ -5,8 +5,10 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StringType, StructField, StructType
 
 from chainmart.operators.stacking import stack
 from chainmart.session import concurrently
@@ -24,6 +26,9 @@ FORMATS = {
 
 _COLUMNS = {**EXTRACTS, **SOURCES}
 
+# What Spark is told to read, instead of null, for a column that a file lacks. U+FFFF occurs in no real text.
+_ABSENT = "\uffffabsent"
+
 # The text columns of single files that have been opened before, by `Folder.describe`.
 _KNOWN_FILES: dict[str, set[str]] = {}
 
@@ -98,7 +103,9 @@ class Extracts:
         if file_format == "csv":
             # A declared CSV schema would be matched by position. The header gives text columns matched by name.
             return reader.load(path).select(*_COLUMNS[name])
-        return reader.schema(text_schema(_COLUMNS[name])).load(path)
+        if self._folder.is_file(place):
+            return reader.schema(text_schema(_COLUMNS[name])).load(path)
+        return _load_many_files(reader, name, path)
 
     def _delivered(self, name: str) -> set[str]:
         """The text columns that a table really has."""
@@ -127,6 +134,16 @@ class Extracts:
             return str(error)
 
 
+def _load_many_files(reader: DataFrameReader | DataStreamReader, name: str, path: str) -> DataFrame:
+    """Only one of many files is opened beforehand. Any other that lacks a column makes the job that reads it fail."""
+    if_absent = {"EXISTS_DEFAULT": f"'{_ABSENT}'"}
+    fields = [StructField(column, StringType(), metadata=if_absent) for column in _COLUMNS[name]]
+    return reader.schema(StructType(fields)).load(path).selectExpr(*[
+        f"if({column} = '{_ABSENT}', raise_error('{_lacking(name, [column])}'), {column}) AS {column}"
+        for column in _COLUMNS[name]
+    ])
+
+
 def _text_columns(rows: DataFrame) -> set[str]:
     return {column.lower() for column, kind in rows.dtypes if kind == "string"}
 
@@ -154,14 +171,15 @@ def _as_partners(rows: DataFrame, source: str) -> DataFrame:
 def stream_extract(spark: SparkSession, name: str, landing_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files of one extract as a stream, as they land anywhere below `landing_dir`.
 
-    Raises `MissingSourceError` if the newest file that is there at the start lacks a column.
+    Raises `MissingSourceError` if the newest file that is there at the start lacks a column. Any other
+    such file stops the stream when it is read.
     """
     landed = spark.read.load(landing_dir, "binaryFile", recursiveFileLookup=True)
     for (newest,) in landed.orderBy(F.desc("modificationTime")).select("path").take(1):
         delivered = _text_columns(spark.read.parquet(newest))
         if problem := _lacking(name, [column for column in EXTRACTS[name] if column not in delivered]):
             raise MissingSourceError(problem)
-    reader = spark.readStream.schema(text_schema(EXTRACTS[name])).option("recursiveFileLookup", "true")
+    reader = spark.readStream.format("parquet").option("recursiveFileLookup", "true")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(landing_dir)
+    return _load_many_files(reader, name, landing_dir)

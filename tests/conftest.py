@@ -26,6 +26,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         "local[*]",
         {
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
             "spark.driver.memory": "6g",
             "spark.executorEnv.PYTHONPATH": str(Path(__file__).parents[1]),
             "spark.sql.session.timeZone": "America/New_York",

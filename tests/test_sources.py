@@ -12,7 +12,8 @@ from chainmart.session import checkpoint_dir, materialize
 from chainmart.sources.extracts import Extracts, MissingSourceError, stream_extract
 from chainmart.sources.schemas import SOURCES
 from chainmart.sources.warehouse import Warehouse
-from tests.comparing import assert_matches_sql, assert_same_rows
+from chainmart.streaming.shipments import ShipmentMilestones
+from tests.comparing import assert_matches_sql, assert_same_rows, raw_rows
 
 
 def test_loading_keeps_values_unchanged_and_replaces_earlier_loads(spark, empty_dir, hostile_dir, tmp_path):
@@ -52,6 +53,27 @@ def test_everything_missing_is_named_and_nothing_is_stored(spark, tiny_dir, tmp_
         stream_extract(spark, "shipment_events_raw", f"{tmp_path}/source/shipment_events_raw.parquet")
 
 
+@pytest.mark.parametrize("file_format", ["parquet", "orc"])
+def test_one_file_among_many_that_lacks_a_column_is_not_read_as_nulls(spark, tmp_path, file_format):
+    events, folder = raw_rows(spark, "shipment_events_raw", {}), f"{tmp_path}/shipment_events_raw.{file_format}"
+    events.write.save(folder, file_format)
+    extracts = Extracts(spark, str(tmp_path))
+    assert extracts.read("shipment_events_raw").collect() == events.collect()
+
+    events.drop("event_type").write.save(folder, file_format, "append")
+    with pytest.raises(Exception, match="shipment_events_raw lacks the text columns event_type"):
+        extracts.read("shipment_events_raw").where("event_type = 'DELIVERED'").collect()
+
+
+def test_a_later_file_that_lacks_a_column_stops_a_stream(spark, tmp_path):
+    events, landing = raw_rows(spark, "shipment_events_raw", {}), f"{tmp_path}/landing"
+    events.write.parquet(landing)
+    stream = stream_extract(spark, "shipment_events_raw", landing)
+    events.drop("event_type").write.parquet(landing, "append")
+    with pytest.raises(Exception, match="shipment_events_raw lacks the text columns event_type"):
+        ShipmentMilestones(spark, tmp_path / "job").catch_up(stream)
+
+
 @pytest.mark.parametrize("file_format", ["parquet", "orc", "csv"])
 def test_columns_are_matched_by_name_and_further_ones_ignored(spark, hostile_dir, tmp_path, file_format):
     events = Extracts(spark, hostile_dir).read("shipment_events_raw")
