@@ -102,17 +102,17 @@ def _sample(units: DataFrame, recipe: Recipe) -> DataFrame:
     Every block of a source flies on its own and leaves two units at most. Those are dealt to new blocks, until a
     source's fit into one, which lands.
     """
-    rounds = []
-    while not rounds or not units.isEmpty():
+    flights = []
+    while not flights or not units.isEmpty():
         blocks = units.groupBy("source").agg(F.ceil(F.count("*") / recipe.block_size).alias("blocks"))
         # Numbering the copies of a repeated row lets them part; being alike, any numbering gives the same result.
         numbered = units.withColumn("nth", F.expr("row_number() OVER (PARTITION BY key ORDER BY chance)"))
-        drawn = numbered.withColumn("draw", F.xxhash64("key", "nth", F.lit(recipe.seed), F.lit(len(rounds))))
+        drawn = numbered.withColumn("draw", F.xxhash64("key", "nth", F.lit(recipe.seed), F.lit(len(flights))))
         dealt = lookup(drawn, blocks, ["source"], match_nulls=True).withColumn("block", F.pmod("draw", "blocks"))
         flown = dealt.groupBy("source", "block").applyInArrow(_sample_block, dealt.schema)
-        rounds.append(materialize(flown.select(*units.columns)))
-        units = rounds[-1].where("chance > 0 AND chance < 1")
-    decided = read_together(rounds).where("chance IN (0, 1)")
+        flights.append(materialize(flown.select(*units.columns)))
+        units = flights[-1].where("chance > 0 AND chance < 1")
+    decided = read_together(flights).where("chance IN (0, 1)")
     return decided.withColumn("copies", F.col("copies") + F.col("chance").cast("long"))
 
 
