@@ -1,7 +1,7 @@
 """Licence texts and notices to look for, each under its SPDX identifier.
 
 These are the public wordings of the licences themselves, or of the notices that their stewards recommend, and the
-one-line statements that authors commonly use instead.
+one-line statements that authors commonly use instead. Licences of many pages are known by their title lines.
 """
 
 _BSD_CONDITIONS = """
@@ -56,6 +56,7 @@ TEMPLATES = (
         "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the
         specific language governing permissions and limitations under the License."""),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
+    ("Apache-2.0", "Apache License Version 2.0, January 2004"),
     ("BSD-2-Clause", _BSD_CONDITIONS + _BSD_DISCLAIMER),
     ("BSD-3-Clause", _BSD_CONDITIONS + _BSD_ENDORSEMENT + _BSD_DISCLAIMER),
     ("ISC", """
@@ -70,6 +71,11 @@ TEMPLATES = (
         purpose, commercial or non-commercial, and by any means."""),
     *((f"{spdx}-or-later", _GNU_NOTICE.format(name=name, version=version)) for spdx, (name, version) in _GNU.items()),
     *((f"{spdx}-only", f"Licensed under the {name}, version {version}") for spdx, (name, version) in _GNU.items()),
+    ("GPL-2.0-only", "GNU GENERAL PUBLIC LICENSE Version 2, June 1991"),
+    ("GPL-3.0-only", "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007"),
+    ("LGPL-2.1-only", "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999"),
+    ("LGPL-3.0-only", "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007"),
+    ("AGPL-3.0-only", "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007"),
     *((f"CC-{terms}-4.0", f"Licensed under CC {terms} 4.0") for terms in _CREATIVE_COMMONS),
     *(
         (f"CC-{terms}-4.0", f"Licensed under a Creative Commons {name} 4.0 International License")
