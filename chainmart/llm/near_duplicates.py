@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from chainmart.llm.components import components
-from chainmart.llm.corpus import hash_each, hash_runs, per_text
+from chainmart.llm.corpus import broadcast_if_few, hash_each, hash_runs, per_text
 from chainmart.operators.lookup import lookup
 from chainmart.session import materialize
 
@@ -95,7 +95,7 @@ def find_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataF
     copies = lookup(linkable.select("node", "digest"), originals.drop("halves"), ["digest"])
 
     stars = materialize(_stars(_table_keys(originals.selectExpr("original AS node", "halves"), minhash.halves)))
-    candidates = lookup(texts, stars.select("node").distinct(), ["node"], "inner")
+    candidates = lookup(texts, broadcast_if_few(stars.select("node")), ["node"], "semi")
     sets = materialize(candidates.select("node", per_text(minhash.shingles, "array<long>").alias("shingles")))
 
     copy_links = copies.where("node != original").selectExpr("node AS a", "original AS b")
@@ -136,7 +136,7 @@ def _stars(keys: DataFrame) -> DataFrame:
 
 
 def _links_to_pivots(stars: DataFrame, sets: DataFrame, minhash: MinHash) -> DataFrame:
-    pairs = lookup(stars.where("node != pivot"), sets, ["node"], "inner")
+    pairs = lookup(sets, broadcast_if_few(stars.where("node != pivot")), ["node"], "inner")
     pairs = lookup(pairs, sets.toDF("pivot", "others"), ["pivot"], "inner")
     sizes = (F.size(each).cast("long") for each in (F.array_intersect("shingles", "others"), "shingles", "others"))
     return pairs.where(minhash.similar(*sizes)).selectExpr("node AS a", "pivot AS b")
@@ -149,7 +149,7 @@ def _links_between_groups(stars: DataFrame, sets: DataFrame, groups: DataFrame,
     a document can't reach another group unless `percent` of its shingles occur outside its own.
     """
     members = materialize(_in_divided_stars(_with_component(stars, groups)))
-    undecided = lookup(sets, members.select("node", "component").distinct(), ["node"], "inner")
+    undecided = lookup(sets, broadcast_if_few(members.select("node", "component").distinct()), ["node"], "inner")
     shingles = undecided.selectExpr("node", "component", "size(shingles) AS size", "explode(shingles) AS shingle")
     outside = lookup(shingles, _divided(shingles, "shingle"), ["shingle"], "inner").groupBy("node", "size").count()
     in_reach = outside.where(100 * F.col("count") >= minhash.percent * F.col("size").cast("long")).drop("count")
