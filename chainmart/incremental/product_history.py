@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from chainmart.functions.calendar import hour_number
 from chainmart.models.staging_products import clean_products
 from chainmart.operators.dedupe import keep_greatest
-from chainmart.operators.merge import merge, replace_keys, stored_rows
+from chainmart.operators.merge import KeyScope, merge, replace_keys
 from chainmart.operators.sequences import with_neighbours
 from chainmart.session import temporary_copy
 from chainmart.sources.tables import Table
@@ -43,7 +43,7 @@ class ProductHistory:
         with temporary_copy(cleaned.select(*_RECORD_KEY, *TRACKED, "raw")) as delivered:
             merged = merge(self.records, delivered, _RECORD_KEY, lambda rows: keep_greatest(rows, _RECORD_KEY, ["raw"]))
             skus = delivered.select("product_sku")
-            with stored_rows(self.records, merged, skus) as records:
+            with KeyScope(skus).stored_rows(self.records, merged) as records:
                 versions = versions_of(delivered if records is None else records)
                 replace_keys(self.versions, skus, versions, ["product_sku", "version"])
 

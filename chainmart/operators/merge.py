@@ -1,6 +1,6 @@
 """Change some keys of a stored table at a cost that follows the batch, not the table.
 
-A merge opens only the folders whose key range the batch falls into, and there first only the key columns. It drops the
+A merge opens only the folders whose key range the batch falls into, and of large ones first only the keys. It drops the
 changes that equal or lose to a stored row and writes just the rest, as entries that hide the rows they replace. No
 stored file is rewritten, however the changes are scattered. Small writes are folded together from time to time, so
 that over its life a row is rewritten a number of times that grows with the logarithm of the table's size.
@@ -22,11 +22,17 @@ from pyspark.sql import functions as F
 from chainmart.operators.lookup import lookup
 from chainmart.operators.stacking import stack
 from chainmart.session import temporary_copy
-from chainmart.sources.tables import GONE, HIDES, Table, Version, key_label, rows_among
+from chainmart.sources.tables import GONE, HIDES, Extent, Table, Version, key_label, rows_among
 
-# Up to this many values of the first key are pushed into the scan one by one. More are pushed as their range.
+# Folders with up to this many entries for each row of a batch are read whole at once; larger ones by their keys first.
+MAX_ENTRIES_PER_ROW = 16
+
+# Up to about this many values of the first key are pushed into the scan one by one. More are pushed as their range.
 MAX_PUSHED_VALUES = 256
 
+# A batch of up to this many rows has no use for several key ranges, so each of its files is merely sorted.
+MAX_UNDIVIDED_ROWS = 5_000_000
+
 # This many of the newest writes are folded into one, once the oldest of them is no larger than the others together.
 WRITES_PER_FOLD = 8
 
@@ -37,82 +43,98 @@ def merge(
     """Merge `changes` into `table` as one new version.
 
     Args:
-        changes: Rows to merge in. They are read twice and must be the same each time.
+        changes: Rows to merge in. They are read more than once and must be the same each time.
         keys: What makes a changed row and a stored one the same. The table's partition columns must follow from them.
         combine: Reduces the stored and changed rows of each key to the one that should be stored, and leaves a lone
             stored row as it is. It may add columns that it derives from the others.
     """
-    base = table.latest()
-    with stored_rows(table, base, changes.select(*keys)) as before:
-        if before is None:
-            return _add(table, base, combine(changes), keys, notes)
-        return _add(table, base, _differences(before, combine(stack([changes, before])), keys, "left"), keys, notes)
+
+    def entries(before: DataFrame | None) -> DataFrame:
+        return combine(changes) if before is None else _differences(before, combine(stack([changes, before])), keys)
+
+    return _change(table, changes.select(*keys), entries, keys, notes)
 
 
 def replace_keys(table: Table, groups: DataFrame, rows: DataFrame, keys: Sequence[str], **notes: Any) -> Version:
     """Store `rows`, which `keys` tell apart, in place of all rows of `groups`, whose columns are the leading keys."""
-    base = table.latest()
-    with stored_rows(table, base, groups) as before:
-        return _add(table, base, rows if before is None else _differences(before, rows, keys, "full"), keys, notes)
-
-
-@contextmanager
-def stored_rows(table: Table, version: Version | None, wanted: DataFrame) -> Iterator[DataFrame | None]:
-    """A temporary copy of the stored rows whose leading keys are a row of `wanted`; None if there are none."""
-    if version is None:
-        yield None
-        return
-
-    def agreeing(entries: DataFrame) -> DataFrame:
-        return lookup(entries, distinct, wanted.columns, "left_semi", match_nulls=True)
-
-    with temporary_copy(wanted.distinct()) as distinct:
-        # Most keys of a batch are new, so the few that are stored narrow the search again before whole rows are read.
-        scope = _narrowed(table, version, distinct, wanted.columns[0])
-        scope = scope and _narrowed(table, scope[0], agreeing(scope[1]), wanted.columns[0])
-        if scope is None:
-            yield None
-            return
-        with temporary_copy(agreeing(scope[1])) as entries:
-            yield rows_among(entries, scope[0])
+
+    def entries(before: DataFrame | None) -> DataFrame:
+        return rows if before is None else _differences(before, rows, keys, "full")
+
+    return _change(table, groups, entries, keys, notes)
 
 
 def fold_small_writes(table: Table) -> Version:
     """Keep the number of folders, and the share of hidden rows, small; see `WRITES_PER_FOLD`."""
     version = table.latest()
     writes = list(version.writes().values())
-    entries = {path: extent.entries for path, extent in version.extents.items()}
-    sizes = [sum(entries.get(path, math.inf) for path in paths) for paths in writes]
+    sizes = [_entries(version, paths) for paths in writes]
     for oldest in range(len(writes) - WRITES_PER_FOLD + 1):
         if sizes[oldest] <= sum(sizes[oldest + 1 :]):
             return table.compact(keep=[path for paths in writes[:oldest] for path in paths])
     return version
 
 
-def _narrowed(table: Table, version: Version, rows: DataFrame, key: str) -> tuple[Version, DataFrame] | None:
-    """The folders that may hold the values of the first `key` in `rows`, and their entries; None if there are none."""
-    label = key_label(key)
-    values = sorted(value for (value,) in rows.select(label).distinct().take(MAX_PUSHED_VALUES + 1))
-    if len(values) <= MAX_PUSHED_VALUES:
-        lows = highs = values
-        kind = dict(rows.dtypes)[key]
-        literals = ", ".join(f"try_cast(string(X'{value.encode().hex()}') AS {kind})" for value in values or [""])
-        in_scope = F.expr(f"{key} IN ({literals})")
-    else:
-        low, high = rows.agg(F.min(label), F.max(label)).first()
-        lows, highs, in_scope = [low], [high], F.col(key).cast("string").between(low, high)
+class KeyScope:
+    """Where the rows of `wanted`, whose columns are a table's leading keys, lie in the order of the first key."""
+
+    def __init__(self, wanted: DataFrame):
+        key, kind = wanted.dtypes[0]
+        label = key_label(key)
+        summary = wanted.agg(F.count("*"), F.approx_count_distinct(label, 0.2), F.min(label), F.max(label))
+        self.rows, different, low, high = summary.first()
+        if different > MAX_PUSHED_VALUES:
+            self._lows, self._highs, pushed = [low], [high], F.col(key).cast("string").between(low, high)
+        else:
+            self._lows = self._highs = sorted(value for (value,) in wanted.select(label).distinct().collect())
+            literals = (f"try_cast(string(X'{value.encode().hex()}') AS {kind})" for value in self._lows)
+            pushed = F.expr(f"{key} IN ({', '.join(literals) or 'NULL'})")
+        self._wanted, self._condition = wanted, pushed | F.isnull(key)
+
+    @contextmanager
+    def stored_rows(self, table: Table, version: Version | None) -> Iterator[DataFrame | None]:
+        """The rows of `version` that have the wanted keys, for use within the block; None if no folder can hold any."""
+        near = version and self._folders(version)
+        if not near or not near.paths:
+            yield None
+        elif _entries(near, near.paths) <= MAX_ENTRIES_PER_ROW * self.rows:
+            yield rows_among(self._matching(table, near, self._wanted.distinct()), near)
+        else:
+            # Most keys of a batch are new, so the few that are stored narrow the search before whole rows are read.
+            with temporary_copy(self._wanted.distinct()) as keys:
+                found = KeyScope(self._matching(table, near, keys).select(*keys.columns))
+                near = found._folders(near)
+                with temporary_copy(found._matching(table, near, keys)) as entries:
+                    yield rows_among(entries, near)
+
+    def _folders(self, version: Version) -> Version:
+        def overlaps(extent: Extent | None) -> bool:
+            first = bisect_left(self._highs, extent.low) if extent else 0
+            return first < len(self._lows) and (not extent or self._lows[first] <= extent.high)
+
+        return version.only([path for path in version.paths if overlaps(version.extents.get(path))])
+
+    def _matching(self, table: Table, version: Version, keys: DataFrame) -> DataFrame:
+        return lookup(table.entries(version).where(self._condition), keys, keys.columns, "left_semi", match_nulls=True)
+
+
+def _change(table: Table, wanted: DataFrame, entries: Callable, keys: Sequence[str], notes: dict) -> Version:
+    """Add what `entries` makes of the stored rows with the `wanted` keys."""
+    if (base := table.latest()) is None:
+        return table.publish(table.draft(entries(None), after=None, keys=keys), **notes)
+    scope = KeyScope(wanted)
+    with scope.stored_rows(table, base) as before:
+        divided = scope.rows > MAX_UNDIVIDED_ROWS
+        table.publish(table.draft(entries(before), after=base, keep=base.paths, keys=keys, in_ranges=divided), **notes)
+    return fold_small_writes(table)
 
-    def overlaps(path: str) -> bool:
-        if path not in version.extents:
-            return bool(values)
-        first = bisect_left(highs, version.extents[path].low)
-        return first < len(lows) and lows[first] <= version.extents[path].high
 
-    near = version.only(list(filter(overlaps, version.paths)))
-    return (near, table.entries(near).where(in_scope | F.isnull(key))) if near.paths else None
+def _entries(version: Version, paths: Sequence[str]) -> float:
+    """How many entries the folders hold. One that was written without keys may hold any number."""
+    return sum(version.extents[path].entries if path in version.extents else math.inf for path in paths)
 
 
-def _differences(before: DataFrame, after: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+def _differences(before: DataFrame, after: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """The entries that turn the rows `before` into those `after`. Only a full join also notices rows that are gone."""
     old = before.select(F.struct(*after.columns).alias("old"))
     new = after.select(F.struct(*after.columns).alias("new"))
@@ -120,8 +142,3 @@ def _differences(before: DataFrame, after: DataFrame, keys: Sequence[str], how:
     return new.join(old, F.expr(same_key), how).where("NOT (new <=> old)").selectExpr(
         "inline(array(coalesce(new, old)))", f"old IS NOT NULL AS {HIDES}", f"new IS NULL AS {GONE}"
     )
-
-
-def _add(table: Table, base: Version | None, entries: DataFrame, keys: Sequence[str], notes: dict) -> Version:
-    table.publish(table.draft(entries, after=base, keep=base.paths if base else (), keys=keys), **notes)
-    return fold_small_writes(table)

@@ -134,11 +134,18 @@ class Table:
         return reader.schema(schema).parquet(*[f"{self.path}/{path}" for path in version.paths])
 
     def draft(
-        self, rows: DataFrame, *, after: Version | None, keep: Sequence[str] = (), keys: Sequence[str] = ()
+        self,
+        rows: DataFrame,
+        *,
+        after: Version | None,
+        keep: Sequence[str] = (),
+        keys: Sequence[str] = (),
+        in_ranges: bool = True,
     ) -> Version:
         """Write `rows`. With the kept paths they form the version that follows `after`, which readers don't see yet.
 
-        With `keys`, the rows may carry the flags `HIDES` and `GONE`.
+        With `keys`, the rows may carry the flags `HIDES` and `GONE`. Each file is sorted by them, and if `in_ranges`,
+        the files divide their range between them.
         """
         write, number = f"{_WRITE}={uuid.uuid4().hex}", after.number + 1 if after else 1
         self._own_writes.add(write)
@@ -147,7 +154,7 @@ class Table:
         if not keys:
             self._write_plainly(rows, write)
             return written.only([*keep, write])
-        extents = self._write_in_key_order(rows.withColumn(_WRITTEN_IN, F.lit(number)), written)
+        extents = self._write_in_key_order(rows.withColumn(_WRITTEN_IN, F.lit(number)), written, in_ranges)
         kept = {path: after.extents[path] for path in keep if path in after.extents}
         return replace(written, paths=[*keep, *extents], extents=kept | extents)
 
@@ -197,10 +204,11 @@ class Table:
             rows = rows.sortWithinPartitions(_MONTH, self._dated_by)
         rows.write.partitionBy(self.partition_by).parquet(f"{self.path}/{write}")
 
-    def _write_in_key_order(self, entries: DataFrame, written: Version) -> dict[str, Extent]:
+    def _write_in_key_order(self, entries: DataFrame, written: Version, in_ranges: bool) -> dict[str, Extent]:
         """Write the entries and describe each folder that they went to. Without any, nothing is left behind."""
         [write], folders = written.paths, self.partition_by or [_RANGE]
-        entries = entries.repartitionByRange(*self.partition_by, *written.keys)
+        if in_ranges or self.partition_by:
+            entries = entries.repartitionByRange(*self.partition_by, *written.keys)
         if not self.partition_by:
             entries = entries.withColumn(_RANGE, F.floor(F.spark_partition_id() / TASKS_PER_FOLDER))
         entries.sortWithinPartitions(*folders, *written.keys).write.partitionBy(folders).parquet(f"{self.path}/{write}")

@@ -14,7 +14,7 @@ from chainmart.functions.parsing import read_date, read_time
 from chainmart.models.facts import DELIVERED, PICKED_UP, time_of
 from chainmart.models.staging_supply import stage_shipment_events
 from chainmart.operators.lookup import lookup
-from chainmart.operators.merge import fold_small_writes, merge, stored_rows
+from chainmart.operators.merge import KeyScope, fold_small_writes, merge
 from chainmart.operators.stacking import stack
 from chainmart.quality.rules import MAX_FULFILLMENT_DAYS
 from chainmart.settings import utc_today
@@ -86,7 +86,7 @@ class DailyScanCounts(StreamJob):
         kept = earlier.paths if earlier else ()
         # The new scans are published last. Until then a repeated batch finds the same ones new, and `counts` knows by
         # itself whether it has added them.
-        with stored_rows(self.seen, earlier, scans) as resent:
+        with KeyScope(scans).stored_rows(self.seen, earlier) as resent:
             new = scans if resent is None else lookup(scans, resent, self.SCAN, "left_anti", match_nulls=True)
             draft = self.seen.draft(new, after=earlier, keep=kept, keys=self.SCAN)
         increments = self.seen.read(draft.only(draft.paths[len(kept) :])).selectExpr(

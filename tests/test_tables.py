@@ -106,6 +106,7 @@ def test_small_writes_are_folded_and_a_writer_removes_only_its_own(spark, rows,
     monkeypatch.setattr(tables, "RETENTION_SECONDS", 0)
     monkeypatch.setattr(merging, "WRITES_PER_FOLD", 3)
     monkeypatch.setattr(merging, "MAX_PUSHED_VALUES", 2)
+    monkeypatch.setattr(merging, "MAX_ENTRIES_PER_ROW", 3)
     chance, names = random.Random(1), [None, "", "it's", "é", "😀", "￮", *"abcdefgh"]
     expected = Counter(names)
     first = Table(spark, tmp_path).overwrite(rows(*[(None, name, 1) for name in names]), KEYS[::-1])
