@@ -84,8 +84,9 @@ def find_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataF
     document, linked through any of its texts. A row without an id is linked to nothing, has no component and is kept.
 
     Equal sets are collapsed first. Each remaining one is compared only with the smallest id, the pivot, of each of its
-    buckets, so a group of copies costs work in proportion to its size. Buckets that this leaves divided are then
-    settled exactly.
+    buckets, so a group of copies costs work in proportion to its size. Where that leaves a bucket divided,
+    members that provably can't be linked drop out, the others meet a better pivot, and the rest is compared exactly in
+    tiles of bounded size.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("node"), "text")
     sketch = per_text(minhash.sketch, "n_shingles long, digest binary, halves array<long>")
@@ -100,8 +101,10 @@ def find_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataF
 
     copy_links = copies.where("node != original").selectExpr("node AS a", "original AS b")
     groups = components(_links_to_pivots(stars, sets, minhash).unionByName(copy_links))
-    further_links = _links_between_groups(stars, sets, groups, minhash)
-    groups = components(groups.toDF("a", "b").unionByName(further_links))
+    unsettled = materialize(_unsettled(stars, sets, groups, minhash))
+    if not unsettled.isEmpty():
+        groups = components(groups.toDF("a", "b").union(_links_to_pivots(unsettled, sets, minhash)))
+        groups = components(groups.toDF("a", "b").union(_links_in_tiles(unsettled, sets, groups, minhash)))
     return _with_component(sketches.select("node", "n_shingles"), groups).selectExpr(
         "node AS doc_id", "n_shingles", "component AS component_id", "node <=> component AS kept"
     )
@@ -142,18 +145,29 @@ def _links_to_pivots(stars: DataFrame, sets: DataFrame, minhash: MinHash) -> Dat
     return pairs.where(minhash.similar(*sizes)).selectExpr("node AS a", "pivot AS b")
 
 
-def _links_between_groups(stars: DataFrame, sets: DataFrame, groups: DataFrame, minhash: MinHash) -> DataFrame:
-    """The links between members of one star that the pivots haven't brought into one group.
+def _unsettled(stars: DataFrame, sets: DataFrame, groups: DataFrame, minhash: MinHash) -> DataFrame:
+    """The members that might still be linked to another group of their star, with their ``size``, under a new pivot.
 
-    Documents that merely share a passage fill large stars. Nearly all of them are ruled out without any comparison:
-    a document can't reach another group unless `percent` of its shingles occur outside its own.
+    Documents that merely share a template or a passage fill large stars, and are ruled out without any comparison. A
+    document can have in common with another group only the shingles that occur outside its own, and a partner brings
+    at least as many private shingles as the star's member with the fewest. That member is the new pivot.
     """
-    members = materialize(_in_divided_stars(_with_component(stars, groups)))
+    members = _not_yet_compared(stars, groups)
     undecided = lookup(sets, broadcast_if_few(members.select("node", "component").distinct()), ["node"], "inner")
     shingles = undecided.selectExpr("node", "component", "size(shingles) AS size", "explode(shingles) AS shingle")
     outside = lookup(shingles, _divided(shingles, "shingle"), ["shingle"], "inner").groupBy("node", "size").count()
-    in_reach = outside.where(100 * F.col("count") >= minhash.percent * F.col("size").cast("long")).drop("count")
-    members = materialize(_in_divided_stars(lookup(members, in_reach, ["node"], "inner")))
+
+    size, shared = F.col("size").cast("long"), F.least("count", "size")
+    members = materialize(lookup(members, outside.where(minhash.similar(shared, size, shared)), ["node"], "inner"))
+    central = members.groupBy("pivot").agg(F.min(F.struct((size - shared).alias("private"), "node")).alias("central"))
+    within_reach = minhash.similar(shared, size, shared + F.col("central.private"))
+    remaining = _in_divided_stars(lookup(members, central, ["pivot"], "inner").where(within_reach))
+    return remaining.selectExpr("central.node AS pivot", "node", "size").distinct()
+
+
+def _links_in_tiles(stars: DataFrame, sets: DataFrame, groups: DataFrame, minhash: MinHash) -> DataFrame:
+    """Enough links to join all groups that have linked members in one star."""
+    members = _not_yet_compared(stars, groups)
 
     def compare(tile: pa.Table) -> pa.Table:
         return _compare_tile(tile, minhash)
@@ -162,6 +176,11 @@ def _links_between_groups(stars: DataFrame, sets: DataFrame, groups: DataFrame,
     return tiles.groupBy("pivot", "tile").applyInArrow(compare, "a long, b long")
 
 
+def _not_yet_compared(stars: DataFrame, groups: DataFrame) -> DataFrame:
+    """The members of stars that are divided even without their pivot, which has met them all."""
+    return materialize(_in_divided_stars(_with_component(stars.where("node != pivot"), groups)))
+
+
 def _with_component(rows: DataFrame, groups: DataFrame) -> DataFrame:
     return lookup(rows, groups, ["node"]).withColumn("component", F.coalesce("component", "node"))
 

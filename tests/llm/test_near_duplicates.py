@@ -6,6 +6,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from chainmart.llm import near_duplicates
 from chainmart.llm.components import components
 from chainmart.llm.near_duplicates import MinHash, drop_near_duplicates, find_near_duplicates
 from chainmart.llm.queries import near_duplicate_groups
@@ -36,7 +37,8 @@ def test_chains_ties_and_odd_texts(spark):
     chain, tie, long = words(chance, 400), words(chance, 45), words(chance, 60_000)
     texts = [" ".join(chain[start : start + 100]) for start in range(0, 300, 10)]
     texts += [" ".join(tie[:44]), " ".join(tie[:34]), " ".join(tie[12:]), " ".join(long), "\n".join(long[3000:])]
-    texts += [None, None, "", " \t", "One two", "one\tTWO ", "one two three", "Ä", "ä", "a b", "a b", "x " * 50, "x " * 5]
+    texts += [None, None, "", " \t", "One two", "one\tTWO ", "one two three", "Ä", "ä", "a b", "a b"]
+    texts += ["x " * 50, "x " * 5]
     chance.shuffle(texts)
     assert_same_rows(find_near_duplicates(with_clashing_columns(documents(spark, texts))).collect(), brute_force(texts))
 
@@ -51,8 +53,18 @@ def test_links_are_found_in_crowded_buckets_whose_pivot_is_no_near_copy(spark):
     assert_same_rows(found.collect(), brute_force(texts))
 
 
+def test_pages_of_one_template_are_settled_without_comparing_them_with_each_other(spark, monkeypatch):
+    chance, deal, tiled = random.Random(5), near_duplicates._deal_to_tiles, []
+    template = words(chance, 124)
+    texts = [" ".join(template + [f"{page}.{own}" for own in range(40 - page // 12)]) for page in range(312)]
+    monkeypatch.setattr(near_duplicates, "_deal_to_tiles", lambda *args: tiled.extend(args[0].collect()) or deal(*args))
+    assert_same_rows(find_near_duplicates(documents(spark, texts)).collect(), brute_force(texts))
+    assert tiled == []
+
+
 def test_repeated_and_missing_ids(spark):
-    rows = [(1, "a b", "x"), (1, "a b", "x"), (2, "A B", None), (2, "c d", "x"), (3, "c d", "x"), (None, "a b", "x"), (4, None, None)]
+    rows = [(1, "a b", "x"), (1, "a b", "x"), (2, "A B", None), (2, "c d", "x"), (3, "c d", "x")]
+    rows += [(None, "a b", "x"), (4, None, None)]
     docs = with_clashing_columns(table(spark, rows))
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
