@@ -17,6 +17,9 @@ from chainmart.operators.lookup import lookup
 from chainmart.operators.ranking import with_ranks
 from chainmart.session import materialize, read_together
 
+# The block of the units that wait for their source's landing.
+_WAITING = -1
+
 
 @dataclass(frozen=True)
 class Recipe:
@@ -100,15 +103,20 @@ def _sample(units: DataFrame, recipe: Recipe) -> DataFrame:
     """Turn each unit's ``chance`` of one more copy into ``copies``.
 
     Every block of a source flies on its own and leaves two units at most. Those are dealt to new blocks, until a
-    source's fit into one, which lands.
+    source's fit into one, which lands. Long documents are the likeliest to be left, so one block of each source is
+    reserved for the landing, where its ordinary documents make up for them.
     """
-    flights = []
+    units, flights = units.withColumn("reserved", F.lit(False)), []
+    blocks_needed = F.greatest(F.ceil(F.count_if(~F.col("reserved")) / recipe.block_size), F.lit(1))
     while not flights or not units.isEmpty():
-        blocks = units.groupBy("source").agg(F.ceil(F.count("*") / recipe.block_size).alias("blocks"))
+        blocks = units.groupBy("source").agg(blocks_needed.alias("blocks"))
         # Numbering the copies of a repeated row lets them part; being alike, any numbering gives the same result.
         numbered = units.withColumn("nth", F.expr("row_number() OVER (PARTITION BY key ORDER BY chance)"))
         drawn = numbered.withColumn("draw", F.xxhash64("key", "nth", F.lit(recipe.seed), F.lit(len(flights))))
-        dealt = lookup(drawn, blocks, ["source"], match_nulls=True).withColumn("block", F.pmod("draw", "blocks"))
+        dealt = lookup(drawn, blocks, ["source"], match_nulls=True)
+        if not flights:
+            dealt = dealt.withColumn("reserved", F.pmod("draw", "blocks") == 0)
+        dealt = dealt.withColumn("block", F.expr(f"if(reserved AND blocks > 1, {_WAITING}, pmod(draw, blocks))"))
         flown = dealt.groupBy("source", "block").applyInArrow(_sample_block, dealt.schema)
         flights.append(materialize(flown.select(*units.columns)))
         units = flights[-1].where("chance > 0 AND chance < 1")
@@ -117,6 +125,8 @@ def _sample(units: DataFrame, recipe: Recipe) -> DataFrame:
 
 
 def _sample_block(block: pa.Table) -> pa.Table:
+    if block["block"][0].as_py() == _WAITING:
+        return block
     block = block.sort_by([("size", "descending"), ("draw", "ascending")])
     sizes = block["size"].to_numpy()
     random = np.random.default_rng(block["draw"][0].as_py() % 2**64)
