@@ -36,7 +36,9 @@ def text_bytes() -> Column:
 
 def row_key(*others: str) -> Column:
     """A key that leads a result back to its row even where ``doc_id`` is null or names several different rows."""
-    return F.struct("doc_id", F.hash("text", *others).alias("content"))
+    # Spark's hashes skip nulls, so that without the flags a value could pass for that of the next column.
+    content = (part for name in ("text", *others) for part in (F.col(name), F.isnull(name)))
+    return F.struct("doc_id", F.xxhash64(*content).alias("content"))
 
 
 def per_text(function: Callable[[bytes], Any], returns: str) -> Column:
