@@ -7,9 +7,12 @@ leaves at most as many units undecided as there are totals, and the landing sett
 
 from __future__ import annotations
 
+from operator import itemgetter
+
 import numpy as np
 
 _EPSILON = 1e-9
+_LANDINGS = 32
 
 
 def fly(probabilities: np.ndarray, balanced: np.ndarray, random: np.random.Generator) -> np.ndarray:
@@ -32,7 +35,22 @@ def fly(probabilities: np.ndarray, balanced: np.ndarray, random: np.random.Gener
 
 
 def land(probabilities: np.ndarray, balanced: np.ndarray, random: np.random.Generator) -> np.ndarray:
-    """Decide every unit. Totals are given up from the last to the first, and the final unit goes to its nearer end."""
+    """Decide every unit, so that the first total is missed by no more than half of an average unit where possible.
+
+    A landing misses by more if a very large unit is the last to be decided. It is then rejected and drawn again (Fuller
+    2009), and if none of `_LANDINGS` is close enough, the closest stands.
+    """
+    attempts = []
+    for _ in range(_LANDINGS):
+        sample = _land_once(probabilities, balanced, random)
+        attempts.append((abs(balanced[0] @ (sample - probabilities)), sample))
+        if attempts[-1][0] <= balanced[0].mean() / 2:
+            break
+    return min(attempts, key=itemgetter(0))[1]
+
+
+def _land_once(probabilities: np.ndarray, balanced: np.ndarray, random: np.random.Generator) -> np.ndarray:
+    """Give up the totals from the last to the first. The final unit goes to its nearer end."""
     for totals in range(len(balanced), 0, -1):
         probabilities = fly(probabilities, balanced[:totals], random)
     return probabilities.round()
