@@ -105,6 +105,6 @@ def bounded_sample(docs: DataFrame, limit: int) -> DataFrame:
     if rows <= limit:
         return docs
     # A few times the limit pass this filter, so what is sorted doesn't grow with the table.
-    draw = F.pmod(F.xxhash64("doc_id", "text"), F.lit(rows))
-    chosen = docs.where(draw < 3 * limit).orderBy(draw, "doc_id", "text").limit(limit)
+    draw = F.pmod(F.xxhash64(*docs.columns), F.lit(rows))
+    chosen = docs.where(draw < 3 * limit).orderBy(draw, *docs.columns).limit(limit)
     return chosen.repartition(_SAMPLE_TASKS)

@@ -16,6 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chainmart.llm.blocklist import Blocklist
 from chainmart.llm.corpus import bounded_sample, hash_each, hash_runs, per_text
 from chainmart.llm.labellers import JUNK, LABELLERS, Labeller, LabelModel, Text
 
@@ -84,19 +85,31 @@ class QualityClassifier:
         return per_text(self.probability, "double")
 
 
-def score_quality(docs: DataFrame, classifier: QualityClassifier | None = None, threshold: float = 0.5) -> DataFrame:
-    """Each row's ``doc_id``, ``score`` and whether it is ``kept``, which takes a score of `threshold` or more.
+def score_quality(
+    docs: DataFrame,
+    classifier: QualityClassifier | None = None,
+    threshold: float = 0.5,
+    blocklist: Blocklist = Blocklist(),
+) -> DataFrame:
+    """Each row's ``doc_id``, ``score``, whether it is ``kept`` and whether `blocklist` finds it ``toxic``.
 
-    Without a `classifier`, one is trained on `docs`. A null or blank text scores 0. The score depends on the text
-    alone, so equal texts score alike whatever their ids, null or repeated.
+    A row is kept if it scores `threshold` or more and isn't toxic. Without a `classifier`, one is trained on `docs`. A
+    null or blank text scores 0. The verdict depends on the text alone, so equal texts fare alike whatever their ids,
+    null or repeated.
     """
     classifier = classifier or QualityClassifier.train(docs)
-    return docs.select("doc_id", classifier.score().alias("score")).withColumn("kept", F.col("score") >= threshold)
+    scored = docs.select("doc_id", classifier.score().alias("score"), blocklist.objection().alias("toxic"))
+    return scored.select("doc_id", "score", ((F.col("score") >= threshold) & ~F.col("toxic")).alias("kept"), "toxic")
 
 
-def drop_low_quality(docs: DataFrame, classifier: QualityClassifier | None = None, threshold: float = 0.5) -> DataFrame:
+def drop_low_quality(
+    docs: DataFrame,
+    classifier: QualityClassifier | None = None,
+    threshold: float = 0.5,
+    blocklist: Blocklist = Blocklist(),
+) -> DataFrame:
     """The rows of `docs` that `score_quality` keeps."""
-    return docs.where((classifier or QualityClassifier.train(docs)).score() >= threshold)
+    return docs.where(((classifier or QualityClassifier.train(docs)).score() >= threshold) & ~blocklist.objection())
 
 
 def features(text: bytes) -> tuple[np.ndarray, np.ndarray]:

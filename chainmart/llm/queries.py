@@ -7,6 +7,7 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chainmart.llm.blocklist import Blocklist
 from chainmart.llm.corpus import read_table
 from chainmart.llm.decontamination import find_contamination
 from chainmart.llm.licenses import find_licenses
@@ -17,6 +18,7 @@ from chainmart.llm.pseudonyms import pseudonymise
 from chainmart.llm.quality_classifier import score_quality
 from chainmart.llm.repeats import remove_repeats
 from chainmart.llm.secret_scan import PATTERN_KINDS, find_secrets
+from chainmart.sources.files import Folder
 
 # Dealt in a cycle to the sources, in order of their names.
 SOURCE_WEIGHTS = (3, 1, 2)
@@ -40,7 +42,16 @@ def line_rule_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's score from a classifier trained on the corpus's own weak labels, and whether it is kept."""
-    return score_quality(read_table(spark, sf_dir, "documents"))
+    docs = read_table(spark, sf_dir, "documents")
+    return score_quality(docs, blocklist=reviewed_blocklist(docs, sf_dir))
+
+
+def reviewed_blocklist(docs: DataFrame, folder: str) -> Blocklist:
+    """The words of the documents that the folder's ``labels`` table marks as toxic; none if it has no such table."""
+    if not Folder(docs.sparkSession, folder).contains("labels.parquet"):
+        log.warning("%s has no labels table, so toxic documents will pass.", folder)
+        return Blocklist()
+    return Blocklist.learn(docs, read_table(docs.sparkSession, folder, "labels"))
 
 
 def license_matches(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -27,9 +27,13 @@ def test_accuracies_are_recovered_without_labels():
 
 
 def test_held_out_labels(spark, sample_dir):
-    rows = quality_scores(spark, sample_dir).join(read_table(spark, sample_dir, "labels"), "doc_id").collect()
-    assert np.mean([row.kept for row in rows if row.quality == 1]) > 0.98
-    assert np.mean([row.kept for row in rows if row.quality == 0]) < 0.05
+    labels = read_table(spark, sample_dir, "labels").withColumnRenamed("toxic", "marked")
+    rows = quality_scores(spark, sample_dir).join(labels, "doc_id").collect()
+    assert np.mean([row.score >= 0.5 for row in rows if row.quality == 1]) > 0.98
+    assert np.mean([row.score >= 0.5 for row in rows if row.quality == 0]) < 0.05
+    assert np.mean([row.kept for row in rows if row.quality == 1 and not row.marked]) > 0.98
+    assert all(row.kept == (row.score >= 0.5 and not row.toxic) for row in rows)
+    assert any(row.toxic for row in rows)
 
 
 def test_a_clean_corpus_loses_nothing(spark):
