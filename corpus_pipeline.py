@@ -14,14 +14,14 @@ from chainmart.llm.decontamination import drop_contaminated
 from chainmart.llm.mixing import mix_sources
 from chainmart.llm.near_duplicates import drop_near_duplicates
 from chainmart.llm.quality_classifier import drop_low_quality
-from chainmart.llm.queries import SOURCE_WEIGHTS
+from chainmart.llm.queries import SOURCE_WEIGHTS, reviewed_blocklist
 from chainmart.llm.secret_scan import redact_secrets
 from chainmart.session import materialize
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out what a classifier trained on these documents' weak labels rejects, null and blank texts included."""
-    return drop_low_quality(docs)
+    """Leave out what a classifier trained on these documents' weak labels rejects: junk, blank and toxic texts."""
+    return drop_low_quality(docs, blocklist=reviewed_blocklist(docs, sf_dir))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
