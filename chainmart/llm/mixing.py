@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chainmart.llm import cube
-from chainmart.llm.corpus import WORD, row_key, text_or_empty
+from chainmart.llm.corpus import WORD, broadcast_if_few, row_key, text_or_empty
 from chainmart.operators.dedupe import keep_first
 from chainmart.operators.lookup import lookup
 from chainmart.operators.ranking import with_ranks
@@ -20,6 +20,9 @@ from chainmart.session import materialize, read_together
 # The block of the units that wait for their source's landing.
 _WAITING = -1
 
+# How many copies of a repeated row are numbered together.
+_RUN = 100_000
+
 
 @dataclass(frozen=True)
 class Recipe:
@@ -58,14 +61,30 @@ def plan_mix(docs: DataFrame, weights: DataFrame | Sequence[float], recipe: Reci
 
 def mix_sources(docs: DataFrame, weights: DataFrame | Sequence[float], recipe: Recipe = Recipe()) -> DataFrame:
     """The rows of `docs`, each as often as `plan_mix` takes it. One row stands for all of its id, source and text."""
-    taken = _plan(docs, weights, recipe).groupBy("key").agg(F.sum("copies").alias("copies")).where("copies > 0")
-    rows = keep_first(docs.select(row_key("source").alias("key"), F.struct("*").alias("row")), ["key"], ["key"])
-    return rows.join(taken, "key").select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
+    taken = _plan(docs, weights, recipe).where("copies > 0")
+    single, repeated = (taken.where(condition).select("key", "copies") for condition in ("alike = 1", "alike > 1"))
+    rows = docs.select(row_key("source").alias("key"), F.struct("*").alias("row"))
+    stand_ins = lookup(rows, broadcast_if_few(repeated.select("key").distinct()), ["key"], "semi")
+    mixed = lookup(rows, broadcast_if_few(single), ["key"], "inner").unionByName(
+        lookup(repeated, keep_first(stand_ins, ["key"], ["key"]), ["key"], "inner")
+    )
+    return mixed.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 
-def _plan(docs: DataFrame, weights: DataFrame | Sequence[float], recipe: Recipe) -> DataFrame:
+def _units(docs: DataFrame) -> DataFrame:
+    """Each row's ``key``, ``source`` and ``size``, as the ``nth`` of so many rows that are ``alike``.
+
+    The numbers let the copies of a repeated row part. They are counted out in runs, so no task meets all of them.
+    """
     size = F.regexp_count(text_or_empty(), F.lit(WORD)).cast("long")
-    units = materialize(docs.select(row_key("source").alias("key"), "source", size.alias("size")))
+    rows = docs.select(row_key("source").alias("key"), "source", size.alias("size"))
+    counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("alike"))
+    runs = counted.selectExpr("*", f"explode(sequence(1, alike, {_RUN})) AS first").repartition("key", "first")
+    return runs.selectExpr(*counted.columns, f"explode(sequence(first, least(first + {_RUN - 1}, alike))) AS nth")
+
+
+def _plan(docs: DataFrame, weights: DataFrame | Sequence[float], recipe: Recipe) -> DataFrame:
+    units = materialize(_units(docs))
     sources = materialize(units.groupBy("source").agg(F.sum("size").alias("source_size")))
     targets = materialize(_with_targets(_with_weights(sources, weights), recipe))
 
@@ -110,9 +129,7 @@ def _sample(units: DataFrame, recipe: Recipe) -> DataFrame:
     blocks_needed = F.greatest(F.ceil(F.count_if(~F.col("reserved")) / recipe.block_size), F.lit(1))
     while not flights or not units.isEmpty():
         blocks = units.groupBy("source").agg(blocks_needed.alias("blocks"))
-        # Numbering the copies of a repeated row lets them part; being alike, any numbering gives the same result.
-        numbered = units.withColumn("nth", F.expr("row_number() OVER (PARTITION BY key ORDER BY chance)"))
-        drawn = numbered.withColumn("draw", F.xxhash64("key", "nth", F.lit(recipe.seed), F.lit(len(flights))))
+        drawn = units.withColumn("draw", F.xxhash64("key", "nth", F.lit(recipe.seed), F.lit(len(flights))))
         dealt = lookup(drawn, blocks, ["source"], match_nulls=True)
         if not flights:
             dealt = dealt.withColumn("reserved", F.pmod("draw", "blocks") == 0)

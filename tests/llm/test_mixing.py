@@ -6,7 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from chainmart.llm import cube
+from chainmart.llm import cube, mixing
 from chainmart.llm.mixing import Recipe, mix_sources, plan_mix
 from chainmart.llm.queries import source_mix
 from chainmart.llm.statements import SOURCE_TARGETS_SQL
@@ -25,6 +25,14 @@ def test_the_flight_keeps_the_totals_and_each_probability_on_average():
     assert flights.mean(axis=0) == pytest.approx(probabilities, abs=0.045)
 
 
+def test_a_landing_makes_up_for_a_very_large_unit():
+    chance = np.random.default_rng(3)
+    balanced = np.stack([[3000, *sorted(chance.lognormal(5, 1, 39), reverse=True)], np.ones(40)])
+    probabilities = np.full(40, 0.37)
+    misses = np.array([balanced @ (cube.land(probabilities, balanced, chance) - probabilities) for _ in range(100)])
+    assert (np.abs(misses).max(axis=0) <= [balanced[0].mean() / 2, 2]).all()
+
+
 @pytest.mark.parametrize(("longest", "block_size"), [(20_000, 500), (1000, 20)])
 def test_words_and_documents_are_balanced_across_blocks_whatever_the_layout(spark, longest, block_size):
     chance = random.Random(2)
@@ -57,6 +65,16 @@ def test_the_mix_repeats_and_leaves_out_rows_by_a_table_of_weights(spark):
     assert Counter(row.doc_id for row in mixed.collect()) == {1: 4, 2: 2}
 
 
+def test_a_row_that_fills_a_third_of_the_table_is_spread_over_tasks(spark, configure, monkeypatch):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    monkeypatch.setattr(mixing, "_RUN", 30)
+    docs = table(spark, [(None, "a b", "web")] * 400 + [(number, "c d", "books") for number in range(800)])
+    units = mixing._units(docs).where("alike = 400").selectExpr("nth", "spark_partition_id() AS task").collect()
+    assert sorted(unit.nth for unit in units) == list(range(1, 401))
+    assert len({unit.task for unit in units}) == 3
+    assert Counter(row.source for row in mix_sources(docs, [2, 1]).collect()) == {"books": 1200, "web": 600}
+
+
 def test_sample_documents(spark, sample_dir):
     plan = source_mix(spark, sample_dir)
     assert_begins_like_sql(plan, SOURCE_TARGETS_SQL, sample_dir)
