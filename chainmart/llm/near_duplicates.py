@@ -20,6 +20,7 @@ from xxhash import xxh3_128_digest
 
 from chainmart.llm.components import components
 from chainmart.llm.corpus import broadcast_if_few, hash_each, hash_runs, per_text
+from chainmart.operators.dedupe import keep_first
 from chainmart.operators.lookup import lookup
 from chainmart.session import materialize
 
@@ -112,10 +113,13 @@ def find_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataF
 
 def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
     """The rows of `docs` that `find_near_duplicates` keeps. Of rows that share an id, the least text stays, once."""
-    dropped = find_near_duplicates(docs, minhash).where("NOT kept").select("doc_id")
-    rows = docs.select("doc_id", F.struct("*").alias("row")).where("doc_id IS NOT NULL").join(dropped, "doc_id", "anti")
-    place = F.expr("row_number() OVER (PARTITION BY doc_id ORDER BY row.text NULLS LAST)")
-    return rows.withColumn("place", place).where("place = 1").select("row.*").union(docs.where("doc_id IS NULL"))
+    verdicts = find_near_duplicates(docs, minhash).where("doc_id IS NOT NULL").groupBy("doc_id", "kept").count()
+    # Only these ids lose rows, so the other texts need no shuffle to be told apart.
+    losing = materialize(verdicts.where("NOT kept OR count > 1"))
+    rows = docs.select(F.col("doc_id").cast("long"), F.struct("*").alias("row"))
+    untouched = lookup(rows, broadcast_if_few(losing.select("doc_id")), ["doc_id"], "anti")
+    repeated = lookup(rows, broadcast_if_few(losing.where("kept").select("doc_id")), ["doc_id"], "semi")
+    return untouched.union(keep_first(repeated, ["doc_id"], ["row.text NULLS LAST"])).select("row.*")
 
 
 def _table_keys(sketches: DataFrame, halves: int) -> DataFrame:
