@@ -13,6 +13,9 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 from xxhash import xxh3_64_intdigest
 
+from chainmart.operators.lookup import lookup
+from chainmart.session import materialize
+
 # The same words that ``bytes.split`` gives.
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -99,6 +102,20 @@ def broadcast_if_few(ids: DataFrame) -> DataFrame:
     return F.broadcast(ids) if ids.count() * len(ids.columns) <= MAX_BROADCAST_NUMBERS else ids
 
 
+def count_copies(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Each different row once, with its number of ``copies``. `keys` has a few small columns of each of the rows.
+
+    Only the rows whose key repeats are grouped, which spares shuffling the texts of all the others.
+    """
+    single = rows.withColumn("copies", F.lit(1).cast("long"))
+    repeated = materialize(keys.groupBy(*keys.columns).count().where("count > 1").drop("count"))
+    if repeated.isEmpty():
+        return single
+    repeated = broadcast_if_few(repeated)
+    counted = lookup(rows, repeated, keys.columns, "semi").groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+    return lookup(single, repeated, keys.columns, "anti").union(materialize(counted))
+
+
 def bounded_sample(docs: DataFrame, limit: int) -> DataFrame:
     """At most `limit` rows, chosen by their hashes: the same ones however the table is laid out."""
     rows = docs.count()

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from chainmart.llm.components import components
-from chainmart.llm.corpus import broadcast_if_few, hash_each, hash_runs, per_text
+from chainmart.llm.corpus import broadcast_if_few, count_copies, hash_each, hash_runs, per_text
 from chainmart.operators.dedupe import keep_first
 from chainmart.operators.lookup import lookup
 from chainmart.session import materialize
@@ -96,8 +96,9 @@ def find_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataF
     originals = linkable.groupBy("digest").agg(F.min("node").alias("original"), F.first("halves").alias("halves"))
     copies = lookup(linkable.select("node", "digest"), originals.drop("halves"), ["digest"])
 
-    stars = materialize(_stars(_table_keys(originals.selectExpr("original AS node", "halves"), minhash.halves)))
-    candidates = lookup(texts, broadcast_if_few(stars.select("node")), ["node"], "semi")
+    stars = materialize(_stars(_table_keys(originals.withColumnRenamed("original", "node"), minhash.halves)))
+    distinct_texts = count_copies(texts, linkable.select("node"))
+    candidates = lookup(distinct_texts, broadcast_if_few(stars.select("node")), ["node"], "semi")
     sets = materialize(candidates.select("node", per_text(minhash.shingles, "array<long>").alias("shingles")))
 
     copy_links = copies.where("node != original").selectExpr("node AS a", "original AS b")
@@ -124,10 +125,10 @@ def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataF
 
 def _table_keys(sketches: DataFrame, halves: int) -> DataFrame:
     """Each ``node``'s ``bucket`` in every table. A half that no other node has can't collide and is left out first."""
-    each = sketches.select("node", F.posexplode("halves").alias("place", "half"))
+    each = sketches.select("node", F.hash("digest").alias("variant"), F.posexplode("halves").alias("place", "half"))
     repeated = each.groupBy("half").count().where("count > 1").select("half")
     is_left = F.col("place") < halves
-    sides = lookup(each, repeated, ["half"], "inner").groupBy("node").agg(
+    sides = lookup(each, repeated, ["half"], "inner").groupBy("node", "variant").agg(
         F.collect_list(F.when(is_left, F.col("half"))).alias("lefts"),
         F.collect_list(F.when(~is_left, F.col("half"))).alias("rights"),
     )

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from chainmart.llm import bwt
-from chainmart.llm.corpus import count_up, in_slabs, row_key, text_bytes
+from chainmart.llm.corpus import count_copies, count_up, in_slabs, row_key, text_bytes
 from chainmart.operators.lookup import lookup
 from chainmart.session import materialize
 
@@ -56,8 +56,9 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400, pieces_per_anchor: int
     """
     if min_bytes < 1 or pieces_per_anchor < 1:
         raise ValueError("min_bytes and pieces_per_anchor must be positive.")
-    texts = docs.select(row_key().alias("id"), text_bytes().alias("data"), F.lit(1).cast("long").alias("copies"))
-    covered = _covered(texts, _Cut(min_bytes, max(min_bytes * 3 // 4, 1)), pieces_per_anchor)
+    texts = docs.select(row_key().alias("id"), text_bytes().alias("data"))
+    distinct_texts = count_copies(texts, texts.select("id"))
+    covered = _covered(distinct_texts, _Cut(min_bytes, max(min_bytes * 3 // 4, 1)), pieces_per_anchor)
     with_spans = lookup(texts, _maximal_runs(covered), ["id"]).withColumn("spans", F.coalesce("spans", F.array()))
     starts, ends = "array(0) || spans.end", "spans.start || array(length(d))"
     gaps = _on_data(f"zip_with({starts}, {ends}, (a, b) -> substr(d, a + 1, b - a))")
@@ -178,16 +179,16 @@ def _doubling_steps(width: int) -> Iterator[int]:
 def _merge_pieces(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Find the repeated windows of pieces sorted by anchor, a few whole anchors at a time."""
     rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
-    gathered, size = {}, 0
+    gathered, size = [], 0
     for _, pieces in groupby(rows, itemgetter(0)):
         for _, piece, copies, data in pieces:
-            gathered[piece] = (piece, copies, data)
+            gathered.append((piece, copies, data))
             size += len(data)
         if size >= _MERGE_BYTES:
-            yield _repeated_stretches(list(gathered.values()), length)
-            gathered, size = {}, 0
+            yield _repeated_stretches(gathered, length)
+            gathered, size = [], 0
     if gathered:
-        yield _repeated_stretches(list(gathered.values()), length)
+        yield _repeated_stretches(gathered, length)
 
 
 def _repeated_stretches(pieces: list[tuple[bytes, int, bytes]], length: int) -> pa.RecordBatch:

@@ -1,6 +1,7 @@
 """The helpers that the operators share."""
 
-from chainmart.llm.corpus import row_key
+from chainmart.llm.corpus import count_copies, row_key
+from tests.comparing import assert_same_rows
 from tests.llm.samples import table
 
 
@@ -12,3 +13,8 @@ def test_many_texts_without_an_id_have_keys_of_their_own(spark):
 def test_a_key_tells_which_column_is_null(spark):
     docs = table(spark, [(1, "a", None), (1, None, "a"), (1, None, None), (1, "", None), (1, "", None)])
     assert docs.select(row_key("source")).distinct().count() == 4
+
+
+def test_copies_of_a_row_are_counted_and_other_rows_of_its_key_stay(spark):
+    rows = table(spark, [(1, "a", None)] * 3 + [(1, None, None), (2, "a", None)]).select("doc_id", "text")
+    assert_same_rows(count_copies(rows, rows.select("doc_id")).collect(), [(1, "a", 3), (1, None, 1), (2, "a", 1)])

@@ -71,6 +71,19 @@ def test_repeated_and_missing_ids(spark):
     assert_same_rows(kept.select("doc_id", "text").collect(), [(1, "a b"), (None, "a b"), (4, None)])
 
 
+def test_the_copies_of_two_frequent_rows_are_not_compared_in_pairs(spark, monkeypatch):
+    text, link, compared = " ".join(words(random.Random(6), 60)), near_duplicates._links_to_pivots, []
+
+    def counting(stars, sets, minhash):
+        compared.append(sets.count())
+        return link(stars, sets, minhash)
+
+    monkeypatch.setattr(near_duplicates, "_links_to_pivots", counting)
+    found = find_near_duplicates(table(spark, [(1, text, "x"), (2, f"{text} more", "x")] * 3000))
+    assert_same_rows(found.groupBy("doc_id", "component_id").count().collect(), [(1, 1, 3000), (2, 1, 3000)])
+    assert compared == [2]
+
+
 def test_pairs_at_the_threshold_share_a_table_key():
     minhash, chance, agreement = MinHash(), random.Random(3), []
     for _ in range(2000):
