@@ -32,7 +32,8 @@ SHAPES = {
 
 # Matches may overlap, so that one that fails to validate doesn't hide a value that starts inside it.
 _PATTERNS = {kind: re.compile(rf"(?<!\w)(?=({shape})(?:(?!\w)|T\d))", re.ASCII) for kind, shape in SHAPES.items()}
-_CLUES = re.compile(r"[0-9@](?:[^0-9@]{0,200}[0-9@])*")
+# Possessive, or the matcher would keep a way back for every digit of a long table of numbers.
+_CLUES = re.compile(r"[0-9@](?:[^0-9@]{0,200}+[0-9@]++)*+")
 # How far a value reaches before its first clue and after its last.
 _BEFORE, _AFTER = 64, 540
 _DAYS = range(date(1900, 1, 1).toordinal(), date(2100, 1, 1).toordinal())

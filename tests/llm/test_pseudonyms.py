@@ -2,6 +2,7 @@
 
 import random
 import re
+import tracemalloc
 from datetime import datetime
 
 import pytest
@@ -100,3 +101,15 @@ def test_sample_documents(spark, sample_dir):
         assert values or result.text == doc.text
         replaced += len(values)
     assert replaced
+
+
+def test_a_long_run_of_digits_takes_little_memory():
+    text = b"3" * 200_000 + b" a@b.org"
+    tracemalloc.start()
+    try:
+        _, spans = FORWARD.rewrite(text)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert spans == [("email", 200_001, len(text))]
+    assert peak < 10 * len(text)
