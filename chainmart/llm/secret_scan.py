@@ -47,6 +47,7 @@ _KEY_ALPHABETS = (
 )
 _ASCII = 128
 _BACK_OFF = 0.2
+_CHUNK_CHARS = 256
 
 
 @dataclass(frozen=True)
@@ -146,12 +147,15 @@ def find_secrets(docs: DataFrame, model: SecretModel | None = None) -> DataFrame
 
 def redact_secrets(docs: DataFrame, model: SecretModel | None = None, marker: str = "[SECRET]") -> DataFrame:
     """The rows of `docs` with `marker` in ``text`` for each run of secrets. Other texts, null too, stay as they are."""
-    found = _with_secrets(docs, F.struct("*"), model)
-    found = found.withColumn("resumes", F.array_prepend(_running(F.col("secrets.end"), F.greatest), 0))
-    stops = F.array_append("secrets.start", F.length("text"))
-    gaps = F.zip_with("resumes", stops, lambda start, end: F.substring("text", start + 1, end - start))
+    found = _with_secrets(docs, F.struct("*"), model).withColumns({
+        "resumes": F.array_prepend(_running(F.col("secrets.end"), F.greatest), 0),
+        "chunks": F.when(F.size("secrets") > 0, F.regexp_extract_all("text", F.lit(f"(?s).{{1,{_CHUNK_CHARS}}}"), 0)),
+    })
+    chunks, stops = F.col("chunks"), F.array_append("secrets.start", F.length("text"))
+    gaps = F.zip_with("resumes", stops, lambda start, end: _between(chunks, start, end))
     outer_or_filled = F.filter(gaps, lambda gap, nth: (gap != "") | nth.isin(0, F.size("secrets")))
-    text = F.when(F.size("secrets") > 0, F.array_join(outer_or_filled, marker)).otherwise(F.col("carried.text"))
+    # Using the chunks a second time keeps Spark from moving their expression into the loop over the gaps.
+    text = F.when(chunks.isNotNull(), F.array_join(outer_or_filled, marker)).otherwise(F.col("carried.text"))
     return found.select(F.col("carried").withField("text", text).alias("row")).select("row.*")
 
 
@@ -162,35 +166,45 @@ def _with_secrets(docs: DataFrame, carried: Column, model: SecretModel | None) -
     matches = {each.kind: F.regexp_extract_all("text", F.lit(each.lead + each.value), 0) for each in patterns}
     rows = rows.withColumns(matches)
     rows = rows.withColumns({each.kind: _locate(each, rank) for rank, each in enumerate(patterns)})
+    suspects = F.filter(_TOKEN.kind, lambda span: model.log_likelihood_ratio(span.value) > model.threshold)
+    rows = rows.withColumn("spans", F.sort_array(F.concat(*PATTERN_KINDS, suspects)))
 
-    def bounds(found: Column) -> Column:
-        return F.transform(found, lambda span: F.struct(span.start.alias("start"), span.end.alias("end")))
+    def is_wanted(span: Column, nth: Column) -> Column:
+        """A suspect is left out if a pattern has found the same stretch, which then comes just before it."""
+        before = F.get("spans", nth - 1)
+        return (span.rank < len(_PATTERNS)) | (nth == 0) | (before.start != span.start) | (before.end != span.end)
+
+    def fields(span: Column, *names: str) -> list[Column]:
+        return [span[name].alias(name) for name in names]
 
-    by_pattern = F.concat(*PATTERN_KINDS)
-    suspects = F.filter(_TOKEN.kind, lambda span: model.log_likelihood_ratio(span.value) > model.threshold)
-    further = F.array_except(bounds(suspects), bounds(by_pattern))
-    by_model = F.transform(further, lambda span: _span(span.start, len(_PATTERNS), span.end, F.lit("")))
     kinds = F.lit([each.kind for each in patterns])
+    wanted = F.transform(F.filter("spans", is_wanted), lambda span: F.struct(*fields(span, "start", "rank", "end")))
     secrets = F.transform(
-        F.sort_array(F.concat(by_pattern, by_model)),
-        lambda span: F.struct(kinds[span.rank].alias("kind"), span.start.alias("start"), span.end.alias("end")),
+        F.sort_array(wanted), lambda span: F.struct(kinds[span.rank].alias("kind"), *fields(span, "start", "end"))
     )
     return rows.select("carried", "text", secrets.alias("secrets"))
 
 
+def _between(chunks: Column, start: Column, end: Column) -> Column:
+    """A stretch of a text that was cut into `chunks`. Slicing the whole text would count from its start every time."""
+    first, last = ((place / _CHUNK_CHARS).cast("int") for place in (start, F.greatest(start, end)))
+    spanned = F.array_join(F.transform(F.sequence(first, last), lambda nth: F.get(chunks, nth)), "")
+    return F.substring(spanned, start % _CHUNK_CHARS + 1, end - start)
+
+
 def _locate(pattern: _Pattern, rank: int) -> Column:
     """Spans for the matches in the pattern's column. Each ends where it and all matches and gaps before add up to."""
     matches = F.col(pattern.kind)
     gaps = F.slice(F.split("text", pattern.lead + pattern.value), 1, F.size(matches))
     ends = _running(F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match)), lambda a, b: a + b)
     values = F.transform(matches, lambda match: F.regexp_extract(match, f"{pattern.lead}({pattern.value})", 1))
-    spans = F.zip_with(ends, values, lambda end, value: _span(end - F.length(value), rank, end, value))
+    spans = F.zip_with(ends, values, lambda end, value: _span(end - F.length(value), end, rank, value))
     long_enough = F.filter(spans, lambda span: span.end - span.start >= pattern.min_length)
     return F.when(F.size(matches) > 0, long_enough).otherwise(F.array())
 
 
-def _span(start: Column, rank: int, end: Column, value: Column) -> Column:
-    return F.struct(start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), value.alias("value"))
+def _span(start: Column, end: Column, rank: int, value: Column) -> Column:
+    return F.struct(start.alias("start"), end.alias("end"), F.lit(rank).alias("rank"), value.alias("value"))
 
 
 def _running(values: Column, combine) -> Column:

@@ -91,6 +91,14 @@ def test_redaction_with_odd_rows(spark, model):
     assert_same_rows(redacted.select("doc_id", "text", "hex").collect(), expected)
 
 
+def test_a_long_list_of_checksums_is_redacted_whole(spark, model):
+    names = [f" é😀{'.' * (number % 300 if number < 900 else 0)}\r\n" for number in range(60_000)]
+    listing = "".join(sha256(b"%d" % number).hexdigest() + name for number, name in enumerate(names))
+    docs = documents(spark, [listing])
+    assert [tuple(secret) for secret in find_secrets(docs, model).first().secrets] == by_pattern(listing)
+    assert redact_secrets(docs, model).first().text.split("[SECRET]") == ["", *names]
+
+
 def test_sample_documents_without_python_or_a_shuffle(spark, sample_dir):
     result = secret_findings(spark, sample_dir)
     assert not re.search("Python|Arrow|Exchange", result._jdf.queryExecution().executedPlan().toString())
