@@ -7,7 +7,7 @@ table, and several walks with several tables each make a miss unlikely (Zhang an
 
 Items are classed by size, and each class cuts the texts into windows of its own: the longest of which every item-sized
 stretch holds a whole one, and a very long one several. Items are indexed at every shift, so a copy is found wherever it
-starts. The item-sized stretch around each collision is then checked by its exact edit distance.
+starts. The item-sized stretches that hold a colliding window are then checked by their exact edit distance.
 """
 
 from __future__ import annotations
@@ -78,18 +78,19 @@ class Walk:
 
 
 class _Tables:
-    """The hash tables of one walk over the windows of some items."""
+    """The hash tables of one walk over the `windows` of some `items`, each of which is listed once under a key."""
 
-    def __init__(self, walk: Walk, windows: np.ndarray):
-        keys = walk.keys(windows).ravel()
-        order = np.argsort(keys)
-        self._walk, self._keys, self._entries = walk, keys[order], (order % len(windows)).astype(np.int32)
+    def __init__(self, walk: Walk, windows: np.ndarray, items: np.ndarray):
+        entries = np.sort(walk.keys(windows).astype(np.uint64) << np.uint64(32) | items.astype(np.uint64), axis=None)
+        entries = entries[np.append(True, entries[1:] != entries[:-1])]
+        keys = (entries >> np.uint64(32)).astype(np.uint32)
+        self._walk, self._keys, self._items = walk, keys, entries.astype(np.min_scalar_type(items.max()))
         self._sieve = np.zeros(1 << _SIEVE_BITS, bool)
         self._sieve[keys >> (32 - _SIEVE_BITS)] = True
         self._sieve[keys % len(self._sieve)] = True
 
     def collisions(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of one of `windows` and an indexed window that share a key."""
+        """Pairs of one of `windows` and an item with which it shares a key."""
         keys = self._walk.keys(windows).ravel()
         probes = np.flatnonzero(self._sieve.take(keys >> (32 - _SIEVE_BITS)))
         probes = probes[self._sieve.take(keys[probes] % len(self._sieve))]
@@ -97,16 +98,16 @@ class _Tables:
         present = self._keys.take(first, mode="clip") == keys[probes]
         probes, first = probes[present], first[present]
         hits, nth = count_up(self._keys.searchsorted(keys[probes], "right") - first)
-        return probes[hits] % len(windows), self._entries[first[hits] + nth]
+        return probes[hits] % len(windows), self._items[first[hits] + nth]
 
 
 class _SizeClass:
     """Items of similar length, with as many walks as it takes to find edited copies of them often enough."""
 
     def __init__(self, items: Sequence[bytes], width: int, tolerance: Tolerance):
-        self.items, self._width, self.walks = items, width, []
+        self.items, self.width, self.walks = items, width, []
         random = np.random.default_rng([tolerance.seed, width])
-        self._item, self._shift, windows = (np.concatenate(part) for part in zip(*_windows(items, width, stride=1)))
+        owners, _, windows = (np.concatenate(part) for part in zip(*_windows(items, width, stride=1)))
 
         sources = random.integers(len(items), size=_TRIALS)
         trials = [b" " * random.integers(width) + _edited(items[source], tolerance, random) for source in sources]
@@ -115,18 +116,17 @@ class _SizeClass:
         # Two standard errors of margin, so that the recall holds beyond these trials.
         allowed = max(1 - tolerance.recall - 2 * (tolerance.recall * (1 - tolerance.recall) / _TRIALS) ** 0.5, 0)
         while missed.mean() > allowed:
-            self.walks.append(_Tables(Walk(width, random), windows))
-            window, entry = self.walks[-1].collisions(trial_windows)
-            missed[trial[window][sources[trial[window]] == self._item[entry]]] = False
+            self.walks.append(_Tables(Walk(width, random), windows, owners))
+            window, item = self.walks[-1].collisions(trial_windows)
+            missed[trial[window][sources[trial[window]] == item]] = False
 
     def candidates(self, texts: Sequence[bytes]) -> set[tuple[int, int, int]]:
-        """A text, an item and the offset at which the item would start there, for every collision."""
+        """A text, an item and the offset of the text's window, for every collision."""
         found = set()
-        for text, offset, windows in _windows(texts, self._width, stride=self._width):
+        for text, offset, windows in _windows(texts, self.width, stride=self.width):
             for tables in self.walks:
-                window, entry = tables.collisions(windows)
-                starts = offset[window] - self._shift[entry]
-                found.update(zip(text[window].tolist(), self._item[entry].tolist(), starts.tolist()))
+                window, item = tables.collisions(windows)
+                found.update(zip(text[window].tolist(), item.tolist(), offset[window].tolist()))
         return found
 
 
@@ -147,13 +147,16 @@ class ItemIndex:
         matches = [[] for _ in texts]
         for size_class in self.classes:
             searched_to = {}
-            for row, number, start in sorted(size_class.candidates(texts)):
+            for row, number, offset in sorted(size_class.candidates(texts)):
                 item = size_class.items[number]
                 edits = self._tolerance.edits(item)
-                low, high = max(start - edits, searched_to.get((row, number), 0)), start + len(item) + edits
-                if match := closest_stretch(item, texts[row][low:high], edits):
-                    matches[row].append((item, low + match[0], low + match[1], match[2]))
-                    searched_to[row, number] = low + match[1]
+                reach = len(item) + edits
+                low, high = max(offset + size_class.width - reach, searched_to.get((row, number), 0)), offset + reach
+                if closest_stretch(item, texts[row][low:high], edits):
+                    # A copy that starts after the window may have matched without its last bytes.
+                    start, end, distance = closest_stretch(item, texts[row][low : high + 2 * edits], edits)
+                    matches[row].append((item, low + start, low + end, distance))
+                    searched_to[row, number] = low + end
         return matches
 
 

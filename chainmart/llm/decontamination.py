@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -19,6 +20,8 @@ BLOCK_BYTES = 100_000
 _SLAB_BYTES = 1 << 20
 _MATCHES = "array<struct<start: long, end: long, item_id: long, edits: int>>"
 
+log = logging.getLogger(__name__)
+
 
 def find_contamination(
     docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance(), block_bytes: int = BLOCK_BYTES
@@ -28,7 +31,8 @@ def find_contamination(
     `benchmark` has ``item_id`` and ``text``. A match has ``start`` and exclusive ``end`` in code points, ``item_id``
     and ``edits``, the exact edit distance in bytes once A to Z are lower-cased and runs of white space and control
     characters are one space. No match is ever wrong and a verbatim copy is always found; `tolerance` says how often an
-    edited one is. Null and blank texts and items match nothing, and items of equal text each match.
+    edited one is. Null and blank texts and items match nothing, and items of equal text each match. A warning counts
+    the items that are too short for `tolerance`.
 
     The benchmark is searched for in blocks of about `block_bytes`, with one pass over the documents for each. A block's
     index is the only broadcast; at the default tolerance it takes some 700 times the block's size.
@@ -60,7 +64,7 @@ def _matches_by_row(docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance,
 def _blocks(benchmark: DataFrame, min_bytes: int, block_bytes: int) -> Iterator[dict[bytes, list[int]]]:
     """One or more blocks of normalised items with their ids, in order of length so that each has few size classes."""
     items = benchmark.select(F.col("item_id").cast("long"), text_bytes().alias("data")).distinct()
-    block, size = defaultdict(list), 0
+    block, size, too_short = defaultdict(list), 0, 0
     for item_id, data in items.orderBy(F.length("data"), "data", "item_id").toLocalIterator():
         if len(item := _normalised(bytes(data)).strip()) >= min_bytes:
             if block and size + len(item) > block_bytes:
@@ -68,6 +72,10 @@ def _blocks(benchmark: DataFrame, min_bytes: int, block_bytes: int) -> Iterator[
                 block, size = defaultdict(list), 0
             block[item].append(item_id)
             size += len(item)
+        elif item:
+            too_short += 1
+    if too_short:
+        log.warning("Benchmark items not searched for, as they have fewer than %d bytes: %d.", min_bytes, too_short)
     yield block
 
 

@@ -53,7 +53,17 @@ def test_recall_of_copies_with_as_many_edits_as_allowed():
     assert matches == [[(item, shift, shift + len(item), 0)] for item, shift in verbatim]
 
 
-def test_odd_rows_and_items_in_several_blocks(spark):
+def test_a_periodic_item_is_a_candidate_once_per_window_and_is_matched_whole():
+    item = b"fill in the blank: the longest river of the island is " + b"_" * 150
+    index = ItemIndex([item], Tolerance())
+    [size_class], ruler = index.classes, b"_" * 20_000
+    assert len(size_class.candidates([ruler])) <= len(ruler) // size_class.width
+    shifts = range(300, 400)
+    matches = index.search([b"_" * shift + item * 2 for shift in shifts])
+    assert matches == [[(item, at, at + len(item), 0) for at in (shift, shift + len(item))] for shift in shifts]
+
+
+def test_odd_rows_and_items_in_several_blocks(spark, caplog):
     chance = random.Random(3)
     question = "Which river runs through the old town of Zürich and where does it end"
     other, long = prose(chance, 40), prose(chance, 200_000)
@@ -72,6 +82,7 @@ def test_odd_rows_and_items_in_several_blocks(spark):
     assert kept.columns == docs.columns
     assert_same_rows(kept.select("doc_id", "text", "source").collect(), clean)
     assert drop_contaminated(docs, items.limit(0)).count() == len(rows)
+    assert "fewer than 12 bytes: 1." in caplog.text
 
 
 def test_sample_documents(spark, sample_dir):
