@@ -19,6 +19,9 @@ from sentencepiece import SentencePieceProcessor
 
 from chainmart.llm import chat_template
 from chainmart.llm.chat_parts import Flattener, MediaCosts, typed_part
+from chainmart.llm.corpus import broadcast_if_few
+from chainmart.operators.lookup import lookup
+from chainmart.session import materialize
 
 _ROWS_AT_ONCE = 64
 _FORMATTED = (
@@ -99,19 +102,21 @@ def format_chats(turns: DataFrame, chat_format: ChatFormat = ChatFormat(), parts
     trained role's texts, and ``attachments``, each with the ``start`` of its placeholder and the ``tokens`` it expands
     to. ``n_tokens`` counts those, the texts' tokens and one for each other control string.
 
-    An ordinary conversation is one row. A very long one is divided by turn number into blocks of `block_turns`, which
-    are formatted in parallel, and a block goes on in a new segment once it passes `segment_chars`. Turns go by
-    ``turn``, null last in a block of their own, then by role and text; repeated rows all stay. A null text, role or
-    list of parts is empty, a null part is skipped, and the rows without a ``conv_id`` form one conversation.
+    A conversation of up to `block_turns` turns is one block, however they are numbered. A longer one is divided into
+    blocks of as many turn numbers, which are joined in parallel. A block is one row, but goes on in a new segment once
+    it passes `segment_chars`. Turns go by ``turn``, null last, then by role and text; repeated rows all stay. A null
+    text, role or list of parts is empty, a null part is skipped, and rows without a ``conv_id`` form one conversation.
     """
     content = F.col(parts) if parts else F.array(F.struct(F.lit("text").alias("type"), F.col("text").alias("text")))
     role = F.coalesce(F.col("role").cast("string"), F.lit(""))
     rows = turns.select(F.col("conv_id").cast("long"), F.col("turn").cast("long"), role, content)
+    divided = materialize(rows.groupBy("conv_id").count().where(F.col("count") > chat_format.block_turns))
+    each = _map_rows(rows, partial(_format_turns, chat_format), f"conv_id long, turn long, role string, {_FORMATTED}")
     ordered = (
-        _map_rows(rows, partial(_format_turns, chat_format), f"conv_id long, turn long, role string, {_FORMATTED}")
-        .withColumn("block", F.floor(F.col("turn") / chat_format.block_turns))
+        lookup(each, broadcast_if_few(divided), ["conv_id"], match_nulls=True)
+        .withColumn("block", F.when(F.isnull("count"), 0).otherwise(F.floor(F.col("turn") / chat_format.block_turns)))
         .repartition("conv_id", "block")
-        .sortWithinPartitions("conv_id", "block", "turn", "role", "text")
+        .sortWithinPartitions("conv_id", "block", F.asc_nulls_last("turn"), "role", "text")
         .select("conv_id", "block", *vars(Formatted()))
     )
     join_turns = partial(_join_turns, chat_format.segment_chars)

@@ -65,7 +65,7 @@ def test_no_text_or_role_can_forge_a_turn():
 
 
 @pytest.mark.parametrize(
-    ("chat_format", "segments"), [(ChatFormat(), 4), (ChatFormat(block_turns=7, segment_chars=1), 1009)]
+    ("chat_format", "segments"), [(ChatFormat(), 3), (ChatFormat(block_turns=7, segment_chars=1), 1009)]
 )
 def test_round_trip_with_odd_rows(spark, chat_format, segments):
     in_order = {
@@ -86,6 +86,14 @@ def test_round_trip_with_odd_rows(spark, chat_format, segments):
     assert formatted.count() == segments
 
 
+def test_only_long_conversations_are_divided_however_turns_are_numbered(spark):
+    rows = [(1, -1, "user", "a"), (1, 1_700_000_000, "assistant", "b"), (1, None, "user", "c")]
+    rows += [(2, turn, "user", "x") for turn in range(7)]
+    formatted = format_chats(summary_table(spark, rows, TURNS), ChatFormat(block_turns=3)).collect()
+    assert [row.text for row in formatted if row.conv_id == 1] == ["<s>[INST]a[/INST][ANSWER]b</s>[INST]c[/INST]"]
+    assert sorted((row.block, row.n_turns) for row in formatted if row.conv_id == 2) == [(0, 3), (1, 3), (2, 1)]
+
+
 def test_empty_table(spark):
     assert read_back(format_chats(summary_table(spark, [], TURNS))).collect() == []
 
