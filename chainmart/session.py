@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any, TypeVar
 from urllib.parse import unquote
 
@@ -33,6 +34,9 @@ DEFAULT_SQL_CONF = {
     "spark.sql.session.timeZone": "UTC",
 }
 
+# What `materialize` has written for the innermost running `materialize_result`.
+_steps: ContextVar[list[Folder]] = ContextVar("steps")
+
 
 def create_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with `conf`. `DEFAULT_SQL_CONF` applies where neither that nor the cluster says otherwise."""
@@ -78,10 +82,27 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     path = scratch_path(rows.sparkSession, "step")
     copy = _copy_to(rows, path)
-    Folder(rows.sparkSession, path).remove_at_exit()
+    folder = Folder(rows.sparkSession, path)
+    folder.remove_at_exit()
+    _steps.get([]).append(folder)
     return copy
 
 
+def materialize_result(job: Callable[[], DataFrame]) -> DataFrame:
+    """`materialize` what `job` returns, and then remove what it materialized on the way, also if it fails."""
+    steps: list[Folder] = []
+
+    def recording() -> DataFrame:
+        _steps.set(steps)
+        return job()
+
+    try:
+        return materialize(copy_context().run(recording))
+    finally:
+        for step in steps:
+            step.remove()
+
+
 @contextmanager
 def temporary_copy(rows: DataFrame) -> Iterator[DataFrame]:
     """Like `materialize`, but removed when the block ends, for steps that a long-running job repeats."""

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from chainmart.models import views
 from chainmart.plain_sql import plain_sql
 from chainmart.plans.load import load_raw_sources
-from chainmart.session import checkpoint_dir, materialize
+from chainmart.session import checkpoint_dir, materialize, materialize_result
 from chainmart.sources.extracts import Extracts, MissingSourceError, stream_extract
+from chainmart.sources.files import Folder
 from chainmart.sources.schemas import SOURCES
 from chainmart.sources.warehouse import Warehouse
 from chainmart.streaming.shipments import ShipmentMilestones
@@ -96,3 +97,19 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         checkpoint_dir(cluster)
+
+
+def test_a_job_leaves_its_result_and_its_input_but_not_its_steps(spark):
+    def stored() -> set[str]:
+        return set(Folder(spark, checkpoint_dir(spark)).names())
+
+    def doubled(rows):
+        return materialize(rows.selectExpr("2 * id AS id"))
+
+    given = materialize(spark.range(3))
+    before = stored()
+    result = materialize_result(lambda: doubled(materialize_result(lambda: doubled(given))))
+    with pytest.raises(ZeroDivisionError):
+        materialize_result(lambda: doubled(given).limit(1 // 0))
+    assert len(stored() - before) == 1
+    assert sorted(row.id for row in result.union(given).collect()) == [0, 0, 1, 2, 4, 8]
