@@ -16,7 +16,7 @@ from chainmart.llm.near_duplicates import drop_near_duplicates
 from chainmart.llm.quality_classifier import drop_low_quality
 from chainmart.llm.queries import SOURCE_WEIGHTS, reviewed_blocklist
 from chainmart.llm.secret_scan import redact_secrets
-from chainmart.session import materialize
+from chainmart.session import materialize_result
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,8 +54,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's ``documents``. Each result is written to shared storage and read back."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    """Apply all stages to the folder's ``documents``.
+
+    Each result is written to shared storage and read back. It is removed once the next one is written, along with that
+    stage's working tables, so that no more than two stages' results are stored at a time.
+    """
+
+    def after(stages: int) -> DataFrame:
+        if not stages:
+            return read_table(spark, sf_dir, "documents")
+        _, stage = STAGES[stages - 1]
+        return materialize_result(lambda: stage(spark, after(stages - 1), sf_dir))
+
+    return after(len(STAGES))
