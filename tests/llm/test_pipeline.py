@@ -5,7 +5,8 @@ import random
 import pytest
 
 import corpus_pipeline
-from chainmart.session import summary_table
+from chainmart.session import checkpoint_dir, summary_table
+from chainmart.sources.files import Folder
 from tests.llm.samples import prose, table, with_clashing_columns
 
 
@@ -14,7 +15,10 @@ def run_on(spark, folder, rows, items):
     docs.write.parquet(f"{folder}/documents.parquet")
     benchmark = summary_table(spark, list(enumerate(items)), "item_id long, text string")
     benchmark.write.parquet(f"{folder}/benchmark.parquet")
+    scratch = Folder(spark, checkpoint_dir(spark))
+    stored_before = len(scratch.names())
     mixed = corpus_pipeline.run(spark, str(folder))
+    assert len(scratch.names()) == stored_before + 1
     assert mixed.dtypes == docs.dtypes
     return mixed.collect()
 
