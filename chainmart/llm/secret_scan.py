@@ -95,9 +95,16 @@ class SecretModel:
     def log_likelihood_ratio(self, token: Column) -> Column:
         """The score of a token of ASCII characters."""
         table = F.from_json(F.lit(str([round(ratio, 4) for ratio in self.log_ratios])), "array<double>")
-        steps = F.regexp_extract_all(token, F.lit("(?=(..))"))
-        places = F.transform(steps, lambda step: F.ascii(step) * _ASCII + F.ascii(F.substring(step, 2, 1)))
-        return F.aggregate(places, F.lit(0.0), lambda total, place: total + table[place])
+
+        def add_step(total: Column, step: Column) -> Column:
+            return total + table[F.ascii(step) * _ASCII + F.ascii(F.substring(step, 2, 1))]
+
+        def add_chunk(total: Column, chunk: Column) -> Column:
+            return F.aggregate(F.regexp_extract_all(chunk, F.lit("(?=(..))")), total, add_step)
+
+        # An embedded file can be one token of millions of steps, so it is read in chunks that overlap by a character.
+        chunks = F.regexp_extract_all(token, F.lit(f"(?=(.{{2,{_CHUNK_CHARS + 1}}})).{{1,{_CHUNK_CHARS}}}"))
+        return F.aggregate(chunks, F.lit(0.0), add_chunk)
 
 
 def labelled_samples(docs: DataFrame, max_documents: int = MAX_VOCABULARY_DOCUMENTS, keys: int = 16_000) -> DataFrame:

@@ -72,6 +72,16 @@ def test_the_labels_decide_what_a_secret_is(spark):
     assert (found[0].secrets, found[1].secrets) == ([("random", 0, 30)], [])
 
 
+def test_every_step_of_a_long_token_is_scored_once(spark, model):
+    chance = random.Random(4)
+    tokens = ["".join(chance.choices(ascii_letters, k=size)) for size in (0, 1, 2, 255, 256, 257, 258, 513, 100_000)]
+    docs = documents(spark, tokens)
+    scores = dict(docs.select("doc_id", model.log_likelihood_ratio(docs.text)).collect())
+    for number, token in enumerate(tokens):
+        steps = (round(model.log_ratios[ord(first) * 128 + ord(second)], 4) for first, second in zip(token, token[1:]))
+        assert scores[number] == pytest.approx(sum(steps), abs=1e-5)
+
+
 def test_redaction_with_odd_rows(spark, model):
     long = prose(random.Random(3), 100_000)
     texts = {
