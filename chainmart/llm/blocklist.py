@@ -1,7 +1,8 @@
 """The quality classifier's veto: words that give toxic documents away, learned from reviewed ones.
 
 Abuse can be perfectly fluent, so no heuristic about the form of a text objects to it. A list that is learned needs no
-upkeep and covers whatever languages were reviewed.
+upkeep and covers whatever languages were reviewed. A scorer of character n-grams adds the forms that are too rare to be
+listed, and the abusive passages of long texts.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chainmart.llm.corpus import bounded_sample, per_text
+from chainmart.llm.toxicity import ToxicityScorer
 from chainmart.operators.dedupe import keep_first
 from chainmart.session import materialize
 
@@ -26,11 +28,15 @@ _FOLDED = bytes.maketrans(punctuation.encode(), b" " * len(punctuation)).lower()
 
 @dataclass(frozen=True)
 class Blocklist:
-    """Objects to a text in which `words` occur `min_hits` times or more and make up `min_share` or more of it."""
+    """Objects to a text in which `words` occur `min_hits` times or more and make up `min_share` or more of it.
+
+    It also objects to every text that `scorer` objects to.
+    """
 
     words: frozenset[bytes] = frozenset()
     min_hits: int = 2
     min_share: float = 0.005
+    scorer: ToxicityScorer | None = None
 
     @classmethod
     def learn(
@@ -40,7 +46,8 @@ class Blocklist:
 
         `labels` has ``doc_id`` and ``toxic``, 0 or 1, and a sample of at most `max_documents` of its ids is used.
         Labels with a null or without a document are ignored, and an id that is labelled both ways is toxic. Of rows that
-        share an id, the least text counts. Without examples of both kinds the list is empty.
+        share an id, the least text counts. Without examples of both kinds the list is empty. The scorer is fitted on
+        the same sample.
         """
         verdicts = labels.select("doc_id", F.col("toxic").cast("boolean")).dropna()
         verdicts = materialize(verdicts.groupBy("doc_id").agg(F.bool_or("toxic").alias("toxic")))
@@ -51,19 +58,22 @@ class Blocklist:
             return cls()
 
         vocabulary = per_text(lambda text: list(set(_words(text))), "array<binary>")
-        texts = keep_first(reviewed, ["doc_id"], ["text NULLS LAST"])
+        texts = materialize(keep_first(reviewed, ["doc_id"], ["text NULLS LAST"]))
         counts = texts.select("toxic", F.explode(vocabulary).alias("word")).groupBy("word").agg(*by_kind)
         ratio = (F.col("toxic") / toxic) / ((F.col("others") + 0.5) / others)
         telling = counts.where((F.col("toxic") >= _MIN_TOXIC_DOCUMENTS) & (ratio >= _MIN_LIKELIHOOD_RATIO))
-        return cls(frozenset(bytes(row.word) for row in telling.orderBy(ratio.desc(), "word").take(max_words)))
+        words = frozenset(bytes(row.word) for row in telling.orderBy(ratio.desc(), "word").take(max_words))
+        return cls(words, scorer=ToxicityScorer.fit(texts))
 
     def objects_to(self, text: bytes) -> bool:
+        if self.scorer and self.scorer.objects_to(text):
+            return True
         words = _words(text)
         return sum(map(self.words.__contains__, words)) >= max(self.min_hits, self.min_share * len(words))
 
     def objection(self) -> Column:
         """`objects_to` for each row's ``text``."""
-        return per_text(self.objects_to, "boolean") if self.words else F.lit(False)
+        return per_text(self.objects_to, "boolean") if self.words or self.scorer else F.lit(False)
 
 
 def _words(text: bytes) -> list[bytes]:

@@ -73,6 +73,13 @@ def in_slabs(texts: Iterable[bytes], slab_bytes: int) -> Iterator[list[bytes]]:
         yield slab
 
 
+def fold_case(text: bytes) -> bytes:
+    """UTF-8 text without differences of case, in any alphabet. Its length may change, as ``ß`` becomes ``ss``."""
+    if text.isascii():
+        return text.lower()
+    return text.decode(errors="surrogateescape").casefold().encode(errors="surrogateescape")
+
+
 def hash_each(words: Sequence[bytes]) -> np.ndarray:
     return np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
 

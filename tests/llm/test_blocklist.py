@@ -9,7 +9,7 @@ from chainmart.llm.blocklist import Blocklist
 from chainmart.llm.corpus import read_table
 from chainmart.llm.quality_classifier import drop_low_quality
 from chainmart.session import summary_table
-from tests.llm.samples import prose, table, with_clashing_columns
+from tests.llm.samples import prose, table, with_clashing_columns, words
 
 LABELS = "doc_id long, toxic int"
 
@@ -40,3 +40,29 @@ def test_odd_rows_and_labels(spark):
     assert blocklist.words == {b"you", b"xqzz"}
     assert sorted(row.doc_id for row in drop_low_quality(docs, blocklist=blocklist).collect()) == list(range(8, 80))
     assert Blocklist.learn(docs, labels.where("toxic = 1")) == Blocklist.learn(docs.limit(0), labels) == Blocklist()
+
+
+def test_few_labels_cover_every_language(spark, sample_dir):
+    blocklist = Blocklist.learn(read_table(spark, sample_dir, "documents"), read_table(spark, sample_dir, "labels"))
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    unseen = read_table(spark, folder, "documents").join(read_table(spark, sample_dir, "documents"), "text", "anti")
+    fluent = unseen.join(read_table(spark, folder, "labels").where("quality = 1"), "doc_id")
+    rows = fluent.select("lang", "toxic", blocklist.objection().alias("found")).collect()
+    for lang in ("en", "de", "fr", "es"):
+        assert np.mean([row.found for row in rows if row.toxic and row.lang == lang]) > 0.85
+    assert np.mean([row.found for row in rows if not row.toxic and row.lang != "en"]) < 0.005
+
+
+def test_unseen_forms_and_passages_of_long_texts(spark):
+    chance = random.Random(2)
+
+    def abuse() -> str:
+        return " ".join(f"xqézz{ending}" for ending in words(chance, 4))
+
+    rows = [(number, f"{prose(chance, 100)} {abuse() * (number < 12)}", "x") for number in range(120)]
+    labels = summary_table(spark, [(number, int(number < 12)) for number in range(120)], LABELS)
+    blocklist = Blocklist.learn(table(spark, rows), labels)
+    long = prose(chance, 20_000)
+    for at in (0, 790, 50_000, len(long)):
+        assert blocklist.objects_to(f"{long[:at]} {abuse().upper()} {long[at:]}".encode())
+    assert not any(map(blocklist.objects_to, [long.encode(), "Never say xqézzba.".encode(), b"", b"\xff\xc3"]))
