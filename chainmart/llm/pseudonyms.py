@@ -82,7 +82,7 @@ class Pseudonymiser:
     def card(self, value: str) -> str | None:
         """The first digit, which names the network, stays, and the last is worked out anew."""
         network, *account, check = _digits(value)
-        if network not in "23456" or check != _luhn_check([network, *account]):
+        if check != _luhn_check([network, *account]):
             return None
         number = [network, *self.cipher.permute_each(account, [digits] * len(account), f"card {network}")]
         return _with_digits(value, [*number, _luhn_check(number)])

@@ -76,6 +76,15 @@ def test_values_that_do_not_validate_stay():
     assert FORWARD.rewrite(text.encode()) == (text.encode(), [])
 
 
+@pytest.mark.parametrize("first", range(10))
+def test_a_card_number_is_replaced_whatever_its_first_digit(first):
+    # The numbers are made up for the test.
+    [number] = filter(passes_luhn, (f"{first}12345678901234{last}" for last in range(10)))
+    pseudonym = rewritten(number)
+    assert pseudonym != number and pseudonym[0] == number[0] and passes_luhn(pseudonym)
+    assert rewritten(pseudonym, Pseudonymiser(Feistel(KEY, -1))) == number
+
+
 def test_values_next_to_other_numbers_are_found():
     text = "order 2024 4111 1111 1111 1111 2024-02-29T10:00 192.0.2.17:80"
     assert [span[0] for span in FORWARD.rewrite(text.encode())[1]] == ["card", "date", "ipv4"]
