@@ -5,8 +5,8 @@ random bit that depends on the step and that symbol. Two walks that an edit has
 it, so similar strings give outputs that agree at most positions. A few sampled positions make the key of one hash
 table, and several walks with several tables each make a miss unlikely (Zhang and Zhang 2017).
 
-Items are classed by size, and each class cuts the texts into windows of its own: the longest of which every item-sized
-stretch holds a whole one, and a very long one several. Items are indexed at every shift, so a copy is found wherever it
+Items are classed by size, and each class cuts the texts into short windows of its own, which overlap as far as it takes
+for a copy of its shortest item to hold several. Items are indexed at every shift, so a copy is found wherever it
 starts. The item-sized stretches that hold a colliding window are then checked by their exact edit distance.
 """
 
@@ -15,18 +15,26 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from random import Random
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
 from chainmart.llm.corpus import count_up
+from chainmart.llm.edits import EDITS
 
 _TABLES_PER_WALK = 8
 _SAMPLES_PER_KEY = 10
+_USABLE_STEPS = 0.75
 _TRIALS = 1000
-_MAX_WIDTH = 256
+_MAX_WIDTH = 20
+_MIN_WINDOWS = 3
+_BAND_GROWTH = 1.5
+_MAX_TRIAL_BYTES = 256
 _WINDOWS_AT_ONCE = 1 << 14
 _SIEVE_BITS = 20
+_PIECE_BYTES = 64
+_PIECES_AT_ONCE = 1 << 13
 
 
 @dataclass(frozen=True)
@@ -54,8 +62,12 @@ class Walk:
 
     def __init__(self, width: int, random: np.random.Generator):
         steps = 2 * width
-        self._coins = random.integers(0, 256, steps, np.uint8)
-        self._sampled = np.array([random.permutation(steps)[:_SAMPLES_PER_KEY] for _ in range(_TABLES_PER_WALK)]).T
+        # Neighbouring steps often write the same symbol and the last ones the final 0, which makes for weak keys.
+        usable = max(int(steps * _USABLE_STEPS), min(steps, _SAMPLES_PER_KEY))
+        spacing = np.arange(min(steps, _SAMPLES_PER_KEY)) * (usable >= 2 * _SAMPLES_PER_KEY)
+        drawn = [random.permutation(usable - spacing[-1])[: len(spacing)] for _ in range(_TABLES_PER_WALK)]
+        self._sampled = (np.sort(drawn) + spacing).T
+        self._coins = random.integers(0, 256, self._sampled.max() + 1, np.uint8)
         self._weights = random.integers(0, 2**32, (*self._sampled.shape, 1), np.uint32)
 
     def embed(self, windows: np.ndarray) -> np.ndarray:
@@ -78,19 +90,19 @@ class Walk:
 
 
 class _Tables:
-    """The hash tables of one walk over the `windows` of some `items`, each of which is listed once under a key."""
+    """The hash tables of one walk over the `windows` of some `pieces`, each of which is listed once under a key."""
 
-    def __init__(self, walk: Walk, windows: np.ndarray, items: np.ndarray):
-        entries = np.sort(walk.keys(windows).astype(np.uint64) << np.uint64(32) | items.astype(np.uint64), axis=None)
+    def __init__(self, walk: Walk, windows: np.ndarray, pieces: np.ndarray):
+        entries = np.sort(walk.keys(windows).astype(np.uint64) << np.uint64(32) | pieces.astype(np.uint64), axis=None)
         entries = entries[np.append(True, entries[1:] != entries[:-1])]
         keys = (entries >> np.uint64(32)).astype(np.uint32)
-        self._walk, self._keys, self._items = walk, keys, entries.astype(np.min_scalar_type(items.max()))
+        self._walk, self._keys, self._pieces = walk, keys, entries.astype(np.min_scalar_type(pieces.max()))
         self._sieve = np.zeros(1 << _SIEVE_BITS, bool)
         self._sieve[keys >> (32 - _SIEVE_BITS)] = True
         self._sieve[keys % len(self._sieve)] = True
 
     def collisions(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of one of `windows` and an item with which it shares a key."""
+        """Pairs of one of `windows` and a piece with which it shares a key."""
         keys = self._walk.keys(windows).ravel()
         probes = np.flatnonzero(self._sieve.take(keys >> (32 - _SIEVE_BITS)))
         probes = probes[self._sieve.take(keys[probes] % len(self._sieve))]
@@ -98,37 +110,83 @@ class _Tables:
         present = self._keys.take(first, mode="clip") == keys[probes]
         probes, first = probes[present], first[present]
         hits, nth = count_up(self._keys.searchsorted(keys[probes], "right") - first)
-        return probes[hits] % len(windows), self._items[first[hits] + nth]
+        return probes[hits] % len(windows), self._pieces[first[hits] + nth]
 
 
 class _SizeClass:
-    """Items of similar length, with as many walks as it takes to find edited copies of them often enough."""
+    """Items that share a width of window, with as many walks as it takes to find edited copies often enough.
+
+    A long item has more windows and so needs fewer walks. The items are therefore tried in bands of similar length, and
+    a band is left out of further walks once every kind of edit has reached the recall on it.
+    """
 
     def __init__(self, items: Sequence[bytes], width: int, tolerance: Tolerance):
-        self.items, self.width, self.walks = items, width, []
+        self.items, self.width, self.pieces, self.walks = items, width, _Pieces(items), []
+        shifts = len(items[0]) - tolerance.edits(items[0]) - width + 1
+        self.stride, self._edit_percent = min(max(shifts // _MIN_WINDOWS, 1), width), tolerance.edit_percent
         random = np.random.default_rng([tolerance.seed, width])
-        owners, _, windows = (np.concatenate(part) for part in zip(*_windows(items, width, stride=1)))
+        owners, offsets, windows = (np.concatenate(part) for part in zip(*_windows(items, width, stride=1)))
+        pieces = self.pieces.at(owners, offsets + width // 2)
 
-        sources = random.integers(len(items), size=_TRIALS)
-        trials = [b" " * random.integers(width) + _edited(items[source], tolerance, random) for source in sources]
-        trial, _, trial_windows = (np.concatenate(part) for part in zip(*_windows(trials, width, stride=width)))
-        missed = np.ones(_TRIALS, bool)
-        # Two standard errors of margin, so that the recall holds beyond these trials.
-        allowed = max(1 - tolerance.recall - 2 * (tolerance.recall * (1 - tolerance.recall) / _TRIALS) ** 0.5, 0)
-        while missed.mean() > allowed:
-            self.walks.append(_Tables(Walk(width, random), windows, owners))
-            window, item = self.walks[-1].collisions(trial_windows)
-            missed[trial[window][sources[trial[window]] == item]] = False
+        bands = [_Trials(self, members, tolerance, random) for members in _bands(items)]
+        while bands:
+            indexed = np.isin(owners, np.concatenate([band.members for band in bands]))
+            self.walks.append(_Tables(Walk(width, random), windows[indexed], pieces[indexed]))
+            bands = [band for band in bands if not band.satisfied_after(self.walks[-1])]
 
     def candidates(self, texts: Sequence[bytes]) -> set[tuple[int, int, int]]:
-        """A text, an item and the offset of the text's window, for every collision."""
-        found = set()
-        for text, offset, windows in _windows(texts, self.width, stride=self.width):
-            for tables in self.walks:
-                window, item = tables.collisions(windows)
-                found.update(zip(text[window].tolist(), item.tolist(), offset[window].tolist()))
+        """A text, an item and the offset of the text's window, for every collision that `resembles` confirms."""
+        found, (data, starts), count = set(), _joined(texts), len(self.pieces.items)
+        for text, offset, windows in _windows(texts, self.width, self.stride):
+            collisions = (tables.collisions(windows) for tables in self.walks)
+            pairs = np.sort(np.concatenate([window * count + piece for window, piece in collisions]))
+            window, piece = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], count)
+            close = self.resembles(piece, data, starts[text[window]] + offset[window])
+            window, item = window[close], self.pieces.items[piece[close]]
+            found.update(zip(text[window].tolist(), item.tolist(), offset[window].tolist()))
         return found
 
+    def resembles(self, pieces: np.ndarray, data: np.ndarray, windows: np.ndarray) -> np.ndarray:
+        """Whether each piece lies around the start of its window in `data` with at most twice its share of edits."""
+        reach = _PIECE_BYTES * (100 + self._edit_percent) // 100
+        edits = self.pieces.least_edits(pieces, data, (windows + self.width // 2 - reach).clip(min=0), 2 * reach)
+        return 100 * edits <= 2 * self._edit_percent * self.pieces.sizes[pieces]
+
+
+class _Trials:
+    """For each kind of edit, copies with all the edits allowed of excerpts as short as the band's shortest item."""
+
+    def __init__(self, size_class: _SizeClass, members: list[int], tolerance: Tolerance, random: np.random.Generator):
+        self._class, self.members = size_class, members
+        self._sources = random.choice(members, (len(EDITS), _TRIALS))
+        size, margin = min(len(size_class.items[members[0]]), _MAX_TRIAL_BYTES), 2 * _PIECE_BYTES
+        chance, copies, contexts = Random(int(random.integers(1 << 62))), [], []
+        for edit, sources in zip(EDITS, self._sources.tolist()):
+            for item in map(size_class.items.__getitem__, sources):
+                start, shift = chance.randint(0, len(item) - size), chance.randrange(size_class.stride)
+                excerpt = item[start : start + size]
+                copy = edit(excerpt, tolerance.edits(excerpt), chance)
+                before, after = item[max(start - margin, 0) : start], item[start + size : start + size + margin]
+                copies.append(b" " * shift + copy)
+                contexts.append(before.rjust(margin + shift) + copy + after.ljust(margin))
+        batches = _windows(copies, size_class.width, size_class.stride)
+        self._copies, offsets, self._windows = (np.concatenate(part) for part in zip(*batches))
+        self._data, starts = _joined(contexts)
+        self._starts = starts[self._copies] + margin + offsets
+        self._missed = np.ones(self._sources.shape, bool)
+        # Two standard errors of margin, so that the recall holds beyond these trials.
+        self._allowed = max(1 - tolerance.recall - 2 * (tolerance.recall * (1 - tolerance.recall) / _TRIALS) ** 0.5, 0)
+
+    def satisfied_after(self, tables: _Tables) -> bool:
+        """Strike off the copies that one more walk finds, and tell whether few enough are left in every group."""
+        window, piece = tables.collisions(self._windows)
+        own = self._sources.take(self._copies[window]) == self._class.pieces.items[piece]
+        found = window[own][self._class.resembles(piece[own], self._data, self._starts[window[own]])]
+        self._missed.put(self._copies[found], False)
+        left = self._missed.take(self._copies)
+        self._copies, self._starts, self._windows = self._copies[left], self._starts[left], self._windows[left]
+        return self._missed.mean(axis=1).max() <= self._allowed
+
 
 class ItemIndex:
     """Distinct, non-empty items to look for. Neither they nor the texts may hold a zero byte."""
@@ -160,6 +218,48 @@ class ItemIndex:
         return matches
 
 
+class _Pieces:
+    """Items cut into pieces that fit a machine word, so that many candidates can be weighed side by side."""
+
+    def __init__(self, items: Sequence[bytes]):
+        self._counts = np.array([-(-len(item) // _PIECE_BYTES) for item in items])
+        self._first = np.cumsum(self._counts) - self._counts
+        arrays = (np.frombuffer(item, np.uint8) for item in items)
+        pieces = [piece for array, count in zip(arrays, self._counts) for piece in np.array_split(array, count)]
+        self.items, self.sizes = count_up(self._counts)[0], np.array([len(piece) for piece in pieces])
+        piece, place = count_up(self.sizes)
+        self._places = np.zeros(256 * len(pieces), np.uint64)
+        np.bitwise_or.at(self._places, 256 * piece + np.concatenate(pieces), np.uint64(1) << place.astype(np.uint64))
+
+    def at(self, items: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """The piece that holds the byte at each of `offsets` in `items`."""
+        starts = np.cumsum(self.sizes) - self.sizes
+        return starts.searchsorted(starts[self._first[items]] + offsets, "right") - 1
+
+    def least_edits(self, pieces: np.ndarray, data: np.ndarray, starts: np.ndarray, span: int) -> np.ndarray:
+        """The distance that `_closest_end` gives for each of `pieces` and the `span` bytes of `data` from its start."""
+        least = np.empty(len(pieces), np.int64)
+        for first in range(0, len(pieces), _PIECES_AT_ONCE):
+            batch = slice(first, first + _PIECES_AT_ONCE)
+            least[batch] = self._side_by_side(pieces[batch], data, starts[batch], span)
+        return least
+
+    def _side_by_side(self, pieces: np.ndarray, data: np.ndarray, starts: np.ndarray, span: int) -> np.ndarray:
+        one, tables, distance = np.uint64(1), 256 * pieces.astype(np.int64), self.sizes[pieces].astype(np.uint64)
+        last, least, falls = distance - one, distance.copy(), np.zeros_like(distance)
+        rises = ~falls
+        for step in range(min(span, len(data))):
+            equal = self._places.take(tables + data[step:].take(starts, mode="clip")) | falls
+            level = (((equal & rises) + rises) ^ rises) | equal
+            grew, shrank = falls | ~(level | rises), rises & level
+            distance += (grew >> last) & one
+            distance -= (shrank >> last) & one
+            np.minimum(least, distance, out=least)
+            grew <<= one
+            falls, rises = grew & level, (shrank << one) | ~(grew | level)
+        return least
+
+
 def closest_stretch(item: bytes, text: bytes, max_edits: int) -> tuple[int, int, int] | None:
     """The start, end and edit distance of the stretch of `text` that is closest to `item`, if within `max_edits`."""
     if len(text) < len(item) - max_edits:
@@ -198,6 +298,12 @@ def _closest_end(item: bytes, text: bytes) -> tuple[int, int]:
     return best
 
 
+def _joined(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all texts, and where each starts."""
+    lengths = np.array([len(text) for text in texts], np.int64)
+    return np.frombuffer(b"".join(texts), np.uint8), np.cumsum(lengths) - lengths
+
+
 def _windows(texts: Sequence[bytes], width: int, stride: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Bounded batches of the texts' windows: the text and offset of each, and its bytes followed by a 0."""
     lengths = np.array([len(text) for text in texts], np.int64)
@@ -211,11 +317,11 @@ def _windows(texts: Sequence[bytes], width: int, stride: int) -> Iterator[tuple[
         yield rows[batch], nth[batch] * stride, windows
 
 
-def _edited(item: bytes, tolerance: Tolerance, random: np.random.Generator) -> bytes:
-    """The item after as many random insertions, deletions and substitutions as a match may need."""
-    copy = bytearray(item)
-    for kind, place, source in random.integers(1 << 30, size=(tolerance.edits(item), 3)).tolist():
-        removed, added = ((0, 1), (1, 0), (1, 1))[kind % 3]
-        place, source = place % len(copy), source % len(item)
-        copy[place : place + removed] = item[source : source + added]
-    return bytes(copy)
+def _bands(items: Sequence[bytes]) -> list[list[int]]:
+    """The places of `items`, which are in order of length, in runs of similar length."""
+    bands = []
+    for number, item in enumerate(items):
+        if not bands or min(len(item), _MAX_TRIAL_BYTES) >= _BAND_GROWTH * len(items[bands[-1][0]]):
+            bands.append([])
+        bands[-1].append(number)
+    return bands

@@ -2,6 +2,8 @@
 
 import random
 
+import pytest
+
 from chainmart.llm.cgk import ItemIndex, Tolerance, closest_stretch
 from chainmart.llm.corpus import read_table
 from chainmart.llm.decontamination import drop_contaminated, find_contamination
@@ -91,3 +93,27 @@ def test_sample_documents(spark, sample_dir):
         quoted = {match.item_id: doc.text[match.start : match.end] for match in found[doc.doc_id].matches}
         assert quoted == {item.item_id: item.text for item in items if item.text in doc.text}
     assert any(row.contaminated for row in found.values())
+
+
+@pytest.mark.parametrize("percent", [8, 20])
+def test_recall_holds_for_each_length_and_kind_of_edit(percent):
+    chance, tolerance = random.Random(4), Tolerance(percent)
+    by_length = [[prose(chance, 90).encode()[:length] for _ in range(8)] for length in (80, 150, 165, 300, 335)]
+    index = ItemIndex([item for items in by_length for item in items], tolerance)
+
+    def thinned(item: bytes) -> bytes:
+        dropped = {nth * len(item) // tolerance.edits(item) for nth in range(tolerance.edits(item))}
+        return bytes(byte for at, byte in enumerate(item) if at not in dropped)
+
+    def without_words(item: bytes) -> bytes:
+        words = item.split(b" ")
+        while len(shorter := b" ".join(words)) >= len(item) - tolerance.edits(item):
+            copy = shorter
+            del words[chance.randrange(len(words))]
+        return copy
+
+    for items in by_length:
+        for edit in (thinned, without_words):
+            planted = chance.choices(items, k=200)
+            found = index.search([b"-" * chance.randrange(200) + edit(item) for item in planted])
+            assert sum(map(bool, found)) >= tolerance.recall * len(planted)
