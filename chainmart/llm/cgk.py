@@ -44,7 +44,7 @@ class Tolerance:
     An item of fewer than `min_bytes` turns up by chance, so it is no evidence and matches nothing.
     """
 
-    edit_percent: int = 8
+    edit_percent: int = 20
     recall: float = 0.95
     min_bytes: int = 12
     seed: int = 1

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chainmart.llm.cgk import ItemIndex, Tolerance
-from chainmart.llm.corpus import in_slabs, per_batch, row_key, text_bytes
+from chainmart.llm.corpus import fold_case, in_slabs, per_batch, row_key, text_bytes
 from chainmart.operators.lookup import lookup
 from chainmart.session import materialize, read_together
 
@@ -29,7 +29,7 @@ def find_contamination(
     """Each row's ``doc_id``, whether it is ``contaminated``, and its ``matches`` with the items of `benchmark`.
 
     `benchmark` has ``item_id`` and ``text``. A match has ``start`` and exclusive ``end`` in code points, ``item_id``
-    and ``edits``, the exact edit distance in bytes once A to Z are lower-cased and runs of white space and control
+    and ``edits``, the exact edit distance in bytes once all letters are case-folded and runs of white space and control
     characters are one space. No match is ever wrong and a verbatim copy is always found; `tolerance` says how often an
     edited one is. Null and blank texts and items match nothing, and items of equal text each match. A warning counts
     the items that are too short for `tolerance`.
@@ -94,11 +94,11 @@ def _matches(shared) -> Column:
     return per_batch(search, _MATCHES)
 
 
-_FOLDED = bytes(max(byte, 0x20) for byte in range(256)).lower()
+_BLANKED = bytes(max(byte, 0x20) for byte in range(256))
 
 
 def _normalised(text: bytes) -> bytes:
-    text = text.translate(_FOLDED)
+    text = fold_case(text).translate(_BLANKED)
     while b"  " in text:
         text = text.replace(b"  ", b" ")
     return text
@@ -106,6 +106,10 @@ def _normalised(text: bytes) -> bytes:
 
 def _code_points(text: bytes) -> np.ndarray:
     """For each byte of the normalised text, the position of its character in the original."""
-    data = np.frombuffer(text, np.uint8)
-    blank = data <= 0x20
-    return (np.cumsum(data & 0xC0 != 0x80) - 1)[~(blank & np.append(False, blank[:-1]))]
+    points = np.frombuffer(text.decode(errors="surrogateescape").encode("utf-32-le", "surrogatepass"), "<u4")
+    sizes, wide = np.ones(len(points), np.uint8), points > 0x7F
+    different, which = np.unique(points[wide], return_inverse=True)
+    folded = [len(fold_case(chr(point).encode(errors="surrogateescape"))) for point in different.tolist()]
+    sizes[wide] = np.array(folded, np.uint8)[which]
+    blank = np.frombuffer(fold_case(text), np.uint8) <= 0x20
+    return np.repeat(np.arange(len(points)), sizes)[~(blank & np.append(False, blank[:-1]))]

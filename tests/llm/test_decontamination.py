@@ -117,3 +117,17 @@ def test_recall_holds_for_each_length_and_kind_of_edit(percent):
             planted = chance.choices(items, k=200)
             found = index.search([b"-" * chance.randrange(200) + edit(item) for item in planted])
             assert sum(map(bool, found)) >= tolerance.recall * len(planted)
+
+
+def test_quotes_in_capitals_with_changed_words_or_clipped(spark):
+    # The items and their altered quotes are made up for the test.
+    english = "Which river runs through the old town of the island and where does it finally reach the open sea"
+    german, greek = "Größere Straßen führen über öde Hügel", "Ποιος ποταμός περνά από την παλιά πόλη"
+    reworded = english.replace("river", "stream").replace("finally", "at last").replace("old town", "town old")
+    quotes = [(1, german.upper()), (2, greek.upper()), (0, reworded), (0, english[:-13])]
+    before = "İß ẞ 😀  "
+    docs = table(spark, [(number, f"{before}{quote}", "x") for number, (_, quote) in enumerate(quotes)])
+    found = by_id(find_contamination(docs, summary_table(spark, list(enumerate([english, german, greek])), BENCHMARK)))
+    for number, (item_id, quote) in enumerate(quotes):
+        assert [match[:3] for match in found[number].matches] == [(len(before), len(before + quote), item_id)]
+    assert [found[number].matches[0].edits for number in (0, 1, 3)] == [0, 0, 13]
