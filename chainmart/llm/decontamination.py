@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import logging
-from collections import defaultdict
+import pickle
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chainmart.llm.cgk import ItemIndex, Tolerance
-from chainmart.llm.corpus import fold_case, in_slabs, per_batch, row_key, text_bytes
+from chainmart.llm.corpus import fold_case, in_slabs, per_batch, per_text, row_key
 from chainmart.operators.lookup import lookup
 from chainmart.session import materialize, read_together
 
@@ -35,7 +37,7 @@ def find_contamination(
     the items that are too short for `tolerance`.
 
     The benchmark is searched for in blocks of about `block_bytes`, with one pass over the documents for each. A block's
-    index is the only broadcast; at the default tolerance it takes some 700 times the block's size.
+    index is built in a task and then broadcast; at the default tolerance it takes some 500 times the block's size.
     """
     found = _matches_by_row(docs, benchmark, tolerance, block_bytes)
     return lookup(docs.select(row_key().alias("key")), found, ["key"]).selectExpr(
@@ -53,30 +55,57 @@ def drop_contaminated(
 
 
 def _matches_by_row(docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance, block_bytes: int) -> DataFrame:
-    found = []
-    for block in _blocks(benchmark, tolerance.min_bytes, block_bytes):
-        shared = docs.sparkSession.sparkContext.broadcast((ItemIndex(list(block), tolerance), block))
+    indexes, found = materialize(_indexes(benchmark, tolerance, block_bytes)), []
+    for [block] in indexes.select("block").distinct().collect():
+        parts = indexes.where(F.col("block") == block).toArrow().sort_by("part")
+        shared = docs.sparkSession.sparkContext.broadcast(_Pickled(b"".join(parts["data"].to_pylist())))
         found.append(materialize(docs.select(row_key().alias("key"), F.explode(_matches(shared)).alias("match"))))
         shared.destroy()
+    if not found:
+        return docs.limit(0).select(row_key().alias("key"), F.lit(None).cast(_MATCHES).alias("matches"))
     return read_together(found).groupBy("key").agg(F.sort_array(F.collect_set("match")).alias("matches"))
 
 
-def _blocks(benchmark: DataFrame, min_bytes: int, block_bytes: int) -> Iterator[dict[bytes, list[int]]]:
-    """One or more blocks of normalised items with their ids, in order of length so that each has few size classes."""
-    items = benchmark.select(F.col("item_id").cast("long"), text_bytes().alias("data")).distinct()
-    block, size, too_short = defaultdict(list), 0, 0
-    for item_id, data in items.orderBy(F.length("data"), "data", "item_id").toLocalIterator():
-        if len(item := _normalised(bytes(data)).strip()) >= min_bytes:
-            if block and size + len(item) > block_bytes:
-                yield block
-                block, size = defaultdict(list), 0
-            block[item].append(item_id)
-            size += len(item)
-        elif item:
-            too_short += 1
-    if too_short:
+@dataclass(frozen=True)
+class _Pickled:
+    """Bytes that are passed on unopened and reach a task as the object that they hold."""
+
+    data: bytes
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (self.data,)
+
+
+def _indexes(benchmark: DataFrame, tolerance: Tolerance, block_bytes: int) -> DataFrame:
+    """Each block's index and the ids of its items, built in a task and pickled into numbered parts."""
+
+    def build(rows: pa.Table) -> pa.Table:
+        ids = dict(zip(rows["item"].to_pylist(), rows["ids"].to_pylist()))
+        ids = {item: [each["item_id"] for each in listed] for item, listed in ids.items()}
+        data = pickle.dumps((ItemIndex(list(ids), tolerance), ids))
+        parts = [data[start : start + _SLAB_BYTES] for start in range(0, len(data), _SLAB_BYTES)]
+        return pa.table({"block": [rows["block"][0].as_py()] * len(parts), "part": range(len(parts)), "data": parts})
+
+    items = _blocks(benchmark, tolerance.min_bytes, block_bytes)
+    # The items are small but their work isn't, so their tasks must not be merged by size.
+    items = items.repartition(benchmark.sparkSession.sparkContext.defaultParallelism, "block")
+    return items.groupBy("block").applyInArrow(build, "block long, part long, data binary")
+
+
+def _blocks(benchmark: DataFrame, min_bytes: int, block_bytes: int) -> DataFrame:
+    """Each normalised ``item``, its ``ids`` and its ``block``. Blocks go by length, so each has few size classes."""
+    normalised = per_text(lambda text: _normalised(text).strip(), "binary").alias("item")
+    items = materialize(benchmark.select(F.col("item_id").cast("long"), normalised).distinct())
+    size = F.length("item")
+    if too_short := items.where(size.between(1, min_bytes - 1)).count():
         log.warning("Benchmark items not searched for, as they have fewer than %d bytes: %d.", min_bytes, too_short)
-    yield block
+    items = items.where(size >= min_bytes).groupBy("item").agg(F.collect_list(F.struct("item_id")).alias("ids"))
+    items = items.withColumn("size", size)
+    # The running total has a row for each length only. Hashes spread a length's items over its stretch of the total.
+    lengths = items.groupBy("size").agg(F.sum("size").alias("bytes"))
+    lengths = lengths.withColumn("before", F.expr("sum(bytes) OVER (ORDER BY size) - bytes"))
+    block = F.floor((F.col("before") + F.pmod(F.xxhash64("item"), "bytes")) / block_bytes)
+    return items.join(F.broadcast(lengths), "size").select("item", "ids", block.alias("block"))
 
 
 def _matches(shared) -> Column:

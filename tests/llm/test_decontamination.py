@@ -131,3 +131,13 @@ def test_quotes_in_capitals_with_changed_words_or_clipped(spark):
     for number, (item_id, quote) in enumerate(quotes):
         assert [match[:3] for match in found[number].matches] == [(len(before), len(before + quote), item_id)]
     assert [found[number].matches[0].edits for number in (0, 1, 3)] == [0, 0, 13]
+
+
+def test_items_are_indexed_in_tasks(spark, monkeypatch):
+    chance = random.Random(5)
+    items = [prose(chance, 30) for _ in range(4)]
+    # Tasks import the class anew, so this breaks it in the calling process alone.
+    monkeypatch.delattr(ItemIndex, "__init__")
+    docs = table(spark, [(number, item, "x") for number, item in enumerate(items)])
+    found = find_contamination(docs, summary_table(spark, list(enumerate(items)), BENCHMARK), block_bytes=400)
+    assert_same_rows(found.selectExpr("doc_id", "explode(matches.item_id)").collect(), [(n, n) for n in range(4)])
