@@ -8,6 +8,7 @@ places, and a local alignment within a band around those places measures how muc
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from string import ascii_letters, digits
@@ -27,6 +28,8 @@ _RUN_WORDS = 3
 _WINDOW_RUNS = 4
 _BAND = 12
 _SHORT_WORDS = 15
+_SECTION_WORDS = 33
+_STRONG_CHAIN = 100
 _MATCH, _MISMATCH, _GAP = 2, -2, -1
 _SIEVE_SLOTS = np.uint64(1 << 18)
 _WORD_BYTES = (ascii_letters + digits).encode()
@@ -45,8 +48,9 @@ class Alignment(NamedTuple):
 class LicenseIndex:
     """Templates, given as pairs of a licence and a text, and the inverted index of their fingerprints.
 
-    A template counts as found if `min_coverage` of its words align. One of 15 words or fewer must match word for word,
-    since a single word tells such notices apart.
+    A template counts as found if the words that align come to `min_coverage` of a section that they touch; blank lines
+    divide the sections. One of 15 words or fewer must match word for word, since a single word tells such notices
+    apart.
     """
 
     def __init__(self, templates: Sequence[tuple[str, str]] = TEMPLATES, min_coverage: float = 0.5):
@@ -56,7 +60,9 @@ class LicenseIndex:
         self._words = [text.encode().translate(_FOLDED).split() for _, text in templates]
         if any(len(words) < _RUN_WORDS for words in self._words):
             raise ValueError(f"A template needs at least {_RUN_WORDS} words.")
-        self._needed = [len(words) * (min_coverage if len(words) > _SHORT_WORDS else 1) for words in self._words]
+        self._min_coverage = min_coverage
+        self._sections = [_section_bounds(text) for _, text in templates]
+        self._longest = [int(np.diff(bounds).max()) for bounds in self._sections]
         self._postings = defaultdict(list)
         for template, words in enumerate(self._words):
             runs = hash_runs(hash_each(words), _RUN_WORDS)
@@ -69,13 +75,18 @@ class LicenseIndex:
         """The licence, coverage, start and exclusive end of each match. Where matches overlap, the best one stays."""
         folded = text.translate(_FOLDED)
         words = folded.split()
-        found = []
-        for template, low, high in self._candidates(words):
-            alignment = align(self._words[template], words, low - _BAND, high + _BAND)
+        found, strong = [], []
+        for template, chain in sorted(self._candidates(words), key=lambda candidate: -len(candidate[1])):
+            # Long licences share many phrases, none of which can outscore the match that it lies in.
+            if any(first <= chain[0][0] and chain[-1][0] < after and 4 * len(chain) < n for first, after, n in strong):
+                continue
+            alignment = self._align_around(template, chain, words)
             size = len(self._words[template])
             verbatim = alignment.score == _MATCH * size
-            if verbatim or (size > _SHORT_WORDS and alignment.matched >= self._needed[template]):
+            if verbatim or (size > _SHORT_WORDS and alignment.matched >= self._needed(template, chain)):
                 found.append((alignment, alignment.matched / size, self._names[template]))
+                if len(chain) >= _STRONG_CHAIN:
+                    strong.append((alignment.first, alignment.after, len(chain)))
         if not found:
             return []
 
@@ -89,19 +100,39 @@ class LicenseIndex:
                 matches.append((name, coverage, int(characters[start]) - 1, int(characters[end - 1])))
         return sorted(matches, key=lambda match: match[2])
 
-    def _candidates(self, words: list[bytes]) -> Iterator[tuple[int, int, int]]:
-        """Templates with the lowest and highest diagonal of each chain of fingerprints found in their order."""
+    def _align_around(self, template: int, chain: list[tuple[int, int]], words: list[bytes]) -> Alignment:
+        """Align the part of the template near a chain, and more of it for as long as the alignment runs on."""
+        (first_at, first_place), (last_at, last_place), margin = chain[0], chain[-1], self._longest[template]
+        while True:
+            begin = max(first_place - margin, 0)
+            part = self._words[template][begin : last_place + margin]
+            diagonals = [at - place + begin for at, place in chain]
+            alignment = align(part, words, min(diagonals) - _BAND, max(diagonals) + _BAND)
+            beyond = max(first_at - alignment.first, alignment.after - last_at)
+            if 2 * beyond < margin or len(part) == len(self._words[template]):
+                return alignment
+            margin *= 4
+
+    def _needed(self, template: int, chain: list[tuple[int, int]]) -> float:
+        """How many words must align around a chain."""
+        bounds = self._sections[template]
+        if bounds[-1] <= _SHORT_WORDS:
+            return bounds[-1]
+        touched = range(bisect_right(bounds, chain[0][1]), bisect_right(bounds, chain[-1][1]) + 1)
+        return self._min_coverage * min(bounds[section] - bounds[section - 1] for section in touched)
+
+    def _candidates(self, words: list[bytes]) -> Iterator[tuple[int, list[tuple[int, int]]]]:
+        """Templates with each chain of fingerprints found in their order, as places in the text and the template."""
         runs = hash_runs(hash_each(words), _RUN_WORDS)
         chains = defaultdict(list)
         for at in np.flatnonzero(self._sieve[runs % _SIEVE_SLOTS]).tolist():
             for template, place in self._postings.get(int(runs[at]), ()):
-                _extend_chains(chains[template], at, place, len(self._words[template]))
+                _extend_chains(chains[template], at, place, self._longest[template])
         for template, found in chains.items():
             for chain in found:
                 # Fingerprints lie at most a window apart; a quarter of those in the needed words allows for edits.
-                if 4 * _WINDOW_RUNS * len(chain) >= self._needed[template]:
-                    diagonals = [at - place for at, place in chain]
-                    yield template, min(diagonals), max(diagonals)
+                if 4 * _WINDOW_RUNS * len(chain) >= self._needed(template, chain):
+                    yield template, chain
 
 
 def find_licenses(docs: DataFrame, index: LicenseIndex | None = None) -> DataFrame:
@@ -147,17 +178,25 @@ def align(template: Sequence[bytes], words: Sequence[bytes], low: int, high: int
     return best
 
 
-def _extend_chains(chains: list[list[tuple[int, int]]], at: int, place: int, template_words: int) -> None:
-    """Add a hit to the chain that it continues with the least drift, or start a new chain with it."""
-    continued, least_drift = None, max(template_words // 3, 2)
-    for chain in reversed(chains):
-        if at - chain[0][0] > 2 * template_words:
+def _section_bounds(text: str) -> list[int]:
+    """The word at which each section starts, and the number of all words. Short paragraphs join their neighbours."""
+    ends = np.cumsum([len(part.encode().translate(_FOLDED).split()) for part in re.split(r"\n\s*\n", text)]).tolist()
+    bounds = [0]
+    for end in ends:
+        if min(end - bounds[-1], ends[-1] - end) >= _SECTION_WORDS:
+            bounds.append(end)
+    return [*bounds, ends[-1]]
+
+
+def _extend_chains(chains: list[list[tuple[int, int]]], at: int, place: int, section_words: int) -> None:
+    """Add a hit to the chain that it continues with the least drift, or to a new one. That chain then comes last."""
+    continued, least_drift = None, max(section_words // 3, 2)
+    for number in reversed(range(len(chains))):
+        last_at, last_place = chains[number][-1]
+        if at - last_at > 2 * section_words:
             break
-        last_at, last_place = chain[-1]
         drift = abs(at - last_at - place + last_place)
         if last_at < at and last_place < place and drift <= least_drift:
-            continued, least_drift = chain, drift
-    if continued:
-        continued.append((at, place))
-    else:
-        chains.append([(at, place)])
+            continued, least_drift = number, drift
+    chains.append([] if continued is None else chains.pop(continued))
+    chains[-1].append((at, place))

@@ -32,6 +32,22 @@ def test_coverage_counts_what_is_left_of_an_edited_text():
     assert index.scan(" ".join(original[:90]).encode()) == []
 
 
+@pytest.mark.parametrize("name", ["MIT", "BSD-2-Clause", "BSD-3-Clause", "ISC", "Unlicense"])
+def test_a_copy_without_its_liability_clause_is_incomplete(name):
+    whole = max((text for spdx, text in TEMPLATES if spdx == name), key=len)
+    [(found, coverage, _, _)] = INDEX.scan(whole.partition("IN NO EVENT")[0].encode())
+    assert found == name and 0.4 < coverage < 0.8
+
+
+def test_a_quoted_section_of_a_long_licence_is_found():
+    section = (
+        "This License does not grant permission to use the trade names, trademarks, service marks, or product names of "
+        "the Licensor, except as required for reasonable and customary use in describing the origin of the Work"
+    )
+    [(name, coverage, start, end)] = INDEX.scan(section.encode())
+    assert (name, start, end) == ("Apache-2.0", 0, len(section)) and coverage < 0.05
+
+
 def test_each_occurrence_is_reported():
     found = INDEX.scan(b"All rights reserved. " * 30 + b"Licensed under CC BY-XX 4.0")
     assert [match[2] for match in found] == list(range(0, 21 * 30, 21))
