@@ -26,9 +26,9 @@ def model(spark, tiny_dir):
     return SecretModel.train(labelled_samples(read_table(spark, tiny_dir, "documents")))
 
 
-def by_pattern(text: str | None) -> list[tuple]:
+def by_pattern(text: str | None, group: int = 1) -> list[tuple]:
     found = [
-        (kind, *match.span(1))
+        (kind, *match.span(group))
         for kind, (pattern, shortest) in PATTERNS.items()
         for match in re.finditer(pattern, text or "")
         if len(match[1]) >= shortest
@@ -114,8 +114,17 @@ def test_sample_documents_without_python_or_a_shuffle(spark, sample_dir):
     assert not re.search("Python|Arrow|Exchange", result._jdf.queryExecution().executedPlan().toString())
     expected = []
     for doc in read_table(spark, sample_dir, "documents").collect():
-        secrets = by_pattern(doc.text)
+        secrets = by_pattern(doc.text, group=0)
         listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in secrets)
         counts = [sum(secret[0] == kind for secret in secrets) for kind in PATTERNS]
         expected.append((doc.doc_id, *counts, sha256(listed.encode()).hexdigest(), listed))
     assert_same_rows(result.collect(), expected)
+
+
+def test_findings_report_an_assignment_from_its_keyword_on(spark, tmp_path):
+    texts = ["😀 Password = 'hunter22'", f"{'0' * 24}api_key:{'1' * 24}", "token=short", None]
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    found = by_id(secret_findings(spark, str(tmp_path)))
+    for number, listed in enumerate(["assign:2:22", "hex:0:25,assign:24:56,hex:32:56", "", ""]):
+        assert found[number].base_sha256 == sha256(listed.encode()).hexdigest()
+        assert [span for span in found[number].spans.split(",") if "random" not in span] == listed.split(",")
