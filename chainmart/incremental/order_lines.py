@@ -30,7 +30,8 @@ class OrderLines:
             return cleaned.withColumn("product_sku", F.coalesce("stored_sku", "product_sku")).drop("stored_sku")
 
         versions = raw.select(*ORDER_LINE_KEY, F.expr("string(NULL) AS product_sku"), delivered)
-        merge(self.table, versions, ORDER_LINE_KEY, clean_latest)
+        raw_text = [f"raw.`{column}`" for column in raw.columns]
+        merge(self.table, versions, ORDER_LINE_KEY, clean_latest, resent_if_equal=raw_text)
 
     def read(self) -> DataFrame:
         return self.table.read().drop("raw")

@@ -5,6 +5,8 @@ changes that equal or lose to a stored row and writes just the rest, as entries
 stored file is rewritten, however the changes are scattered. Small writes are folded together from time to time, so
 that over its life a row is rewritten a number of times that grows with the logarithm of the table's size.
 
+A large batch is first compared with the table by hashes alone, so that only the keys it revises are joined as rows.
+
 Keys should begin with what batches tend to share, such as a day or an id that rises over time. Nulls in a key match.
 """
 
@@ -20,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chainmart.operators.lookup import lookup
+from chainmart.operators.sieve import Sieve, fingerprint, worth_sieving
 from chainmart.operators.stacking import stack
 from chainmart.session import temporary_copy
 from chainmart.sources.tables import GONE, HIDES, Extent, Table, Version, key_label, rows_among
@@ -38,7 +41,13 @@ WRITES_PER_FOLD = 8
 
 
 def merge(
-    table: Table, changes: DataFrame, keys: Sequence[str], combine: Callable[[DataFrame], DataFrame], **notes: Any
+    table: Table,
+    changes: DataFrame,
+    keys: Sequence[str],
+    combine: Callable[[DataFrame], DataFrame],
+    *,
+    resent_if_equal: Sequence[str] = (),
+    **notes: Any,
 ) -> Version:
     """Merge `changes` into `table` as one new version.
 
@@ -47,7 +56,18 @@ def merge(
         keys: What makes a changed row and a stored one the same. The table's partition columns must follow from them.
         combine: Reduces the stored and changed rows of each key to the one that should be stored, and leaves a lone
             stored row as it is. It may add columns that it derives from the others.
+        resent_if_equal: Columns such that a change which equals its stored row in all of them has no effect. A large
+            batch drops those changes early, by a 64-bit hash that is compared within each key.
     """
+    base = table.latest()
+    if base and base.keys and worth_sieving(changes) and _hash_alike(table.entries(base.only([])), changes, keys):
+        scope = KeyScope(changes.select(*keys))
+        with scope.sorted_out(table, base, changes, resent_if_equal) as (new, revised, before):
+            rows = combine(new)
+            if before is not None:
+                rows = stack([rows, _differences(before, combine(stack([revised, before])), keys)])
+            _add(table, base, rows, scope, keys, notes)
+        return fold_small_writes(table)
 
     def entries(before: DataFrame | None) -> DataFrame:
         return combine(changes) if before is None else _differences(before, combine(stack([changes, before])), keys)
@@ -107,6 +127,31 @@ class KeyScope:
                 with temporary_copy(found._matching(table, near, keys)) as entries:
                     yield rows_among(entries, near)
 
+    @contextmanager
+    def sorted_out(
+        self, table: Table, version: Version, changes: DataFrame, resent_if_equal: Sequence[str]
+    ) -> Iterator[tuple[DataFrame, DataFrame | None, DataFrame | None]]:
+        """The `changes` that are certainly new, those that may revise a row, and the stored rows of the latter.
+
+        The last two are None if no folder can hold a wanted key. Keys that were merely sent again may be in no part.
+        """
+        near, keys = self._folders(version), self._wanted.columns
+        if not near.paths:
+            yield changes, None, None
+            return
+        stored, key = table.entries(near).where(self._condition), F.xxhash64(*keys)
+        with temporary_copy(_key_states(changes, stored, keys, resent_if_equal)) as states:
+            if not states.where("resent").isEmpty():
+                unsettled = Sieve(states.where("NOT resent").select("key"))
+                changes, states = unsettled.caught(changes, key), unsettled.caught(states, F.col("key"))
+            known = Sieve(states.where("stored").select("key"))
+            with (
+                temporary_copy(known.caught(changes, key)) as revised,
+                temporary_copy(known.caught(stored, key)) as candidates,
+            ):
+                entries = lookup(candidates, revised.select(*keys).distinct(), keys, "left_semi", match_nulls=True)
+                yield known.missed(changes, key), revised, rows_among(entries, near)
+
     def _folders(self, version: Version) -> Version:
         def overlaps(extent: Extent | None) -> bool:
             first = bisect_left(self._highs, extent.low) if extent else 0
@@ -124,11 +169,35 @@ def _change(table: Table, wanted: DataFrame, entries: Callable, keys: Sequence[s
         return table.publish(table.draft(entries(None), after=None, keys=keys), **notes)
     scope = KeyScope(wanted)
     with scope.stored_rows(table, base) as before:
-        divided = scope.rows > MAX_UNDIVIDED_ROWS
-        table.publish(table.draft(entries(before), after=base, keep=base.paths, keys=keys, in_ranges=divided), **notes)
+        _add(table, base, entries(before), scope, keys, notes)
     return fold_small_writes(table)
 
 
+def _add(table: Table, base: Version, entries: DataFrame, scope: KeyScope, keys: Sequence[str], notes: dict) -> None:
+    divided = scope.rows > MAX_UNDIVIDED_ROWS
+    table.publish(table.draft(entries, after=base, keep=base.paths, keys=keys, in_ranges=divided), **notes)
+
+
+def _hash_alike(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> bool:
+    return stored.select(*keys).dtypes == changes.select(*keys).dtypes
+
+
+def _key_states(changes: DataFrame, stored: DataFrame, keys: Sequence[str], compared: Sequence[str]) -> DataFrame:
+    """The hash of each changed ``key``, whether it is ``stored``, and whether it was only ``resent`` as stored."""
+
+    def hashed(rows: DataFrame, is_stored: bool) -> DataFrame:
+        gone = F.expr(f"{GONE} IS TRUE") if is_stored else F.lit(False)
+        content = fingerprint([*keys, *compared, gone]) if compared else F.lit(0)
+        return rows.select(F.xxhash64(*keys).alias("key"), content.alias("content"), F.lit(is_stored).alias("is_stored"))
+
+    states = stack([hashed(changes, False), hashed(stored, True)]).groupBy("key").agg(
+        F.expr("bool_or(is_stored) AS stored"),
+        F.expr("bool_or(NOT is_stored) AS changed"),
+        F.expr("min(content) = max(content) AS alike" if compared else "false AS alike"),
+    )
+    return states.where("changed").selectExpr("key", "stored", "stored AND alike AS resent")
+
+
 def _entries(version: Version, paths: Sequence[str]) -> float:
     """How many entries the folders hold. One that was written without keys may hold any number."""
     return sum(version.extents[path].entries if path in version.extents else math.inf for path in paths)

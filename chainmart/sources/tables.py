@@ -29,6 +29,7 @@ from pyspark.sql.types import StructType
 
 from chainmart.functions.calendar import month_of
 from chainmart.operators.lookup import lookup
+from chainmart.operators.sieve import Sieve, worth_sieving
 from chainmart.sources.files import Folder
 
 # Flags of an entry in a table with keys: it hides the older entries of its key, and it is no row itself.
@@ -240,8 +241,16 @@ def _unhidden(entries: DataFrame, version: Version) -> DataFrame:
     if not any(version.extents[path].hiding for path in version.paths if path in version.extents):
         return entries
     newest = entries.where(HIDES).groupBy(*version.keys).agg(F.max(_WRITTEN_IN).alias("_newest"))
-    compared = lookup(entries, newest, version.keys, match_nulls=True)
-    return compared.where(f"_newest IS NULL OR {_WRITTEN_IN} >= _newest").drop("_newest")
+
+    def current(rows: DataFrame) -> DataFrame:
+        compared = lookup(rows, newest, version.keys, match_nulls=True)
+        return compared.where(f"_newest IS NULL OR {_WRITTEN_IN} >= _newest").drop("_newest")
+
+    if not worth_sieving(entries):
+        return current(entries)
+    key = F.xxhash64(*version.keys)
+    replaced = Sieve(entries.where(HIDES).select(key.alias("key")))
+    return replaced.missed(entries, key).unionByName(current(replaced.caught(entries, key)))
 
 
 def _commit_name(number: int) -> str:

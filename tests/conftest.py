@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from chainmart.operators import sieve
 from chainmart.plans.build import BuildResult, build
 from chainmart.session import create_session
 from chainmart.settings import TODAY_VARIABLE
@@ -53,6 +54,13 @@ def configure(spark: SparkSession) -> Iterator[Callable[[dict], None]]:
         spark.conf.set(key, value)
 
 
+@pytest.fixture
+def always_sieve(monkeypatch: pytest.MonkeyPatch) -> None:
+    """Treat every file as large, with sieves so small that they also catch rows by chance."""
+    monkeypatch.setattr(sieve, "MIN_SIEVED_BYTES", 1)
+    monkeypatch.setattr(sieve, "_WORDS", 16)
+
+
 @pytest.fixture(scope="session")
 def tiny_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")

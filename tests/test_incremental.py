@@ -14,10 +14,12 @@ from chainmart.models.catalog import TAXONOMY, Models
 from chainmart.models.staging_commercial import stage_sales_orders
 from chainmart.models.taxonomy import SKU
 from chainmart.plain_sql import plain_sql
+from chainmart.session import materialize
 from chainmart.sources import tables
 from tests.comparing import assert_matches_sql, assert_same_rows, raw_rows
 from tests.failures import stop_before_publishing
 from tests.hostile import hostile_tables
+from tests.shuffles import WIDE_TEXT, bytes_shuffled
 
 
 @pytest.fixture(scope="module")
@@ -137,3 +139,30 @@ def test_product_history_does_not_depend_on_the_deliveries(spark, models, tmp_pa
     for delivery in (third, first, second, first):
         piecemeal.apply(delivery, models[TAXONOMY])
     assert_same_rows(piecemeal.read().collect(), at_once.read().collect())
+
+
+def test_large_batches_of_new_revised_stale_and_resent_lines(spark, models, tmp_path, always_sieve):
+    batches = three_batches(spark, "sales_orders_raw")
+    first, second, third = (materialize(batch.coalesce(1)) for batch in batches)
+    lines = OrderLines(spark, str(tmp_path))
+    for batch in (first, third, second):
+        lines.apply(batch, models[TAXONOMY])
+    paths = lines.table.latest().paths
+    lines.apply(third, models[TAXONOMY])
+    assert lines.table.latest().paths == paths
+    everything = batches[0].union(batches[1]).union(batches[2])
+    at_once = stage_sales_orders(everything, models[TAXONOMY], compare_versions_as_dates=True)
+    assert lines.read().dtypes == at_once.dtypes
+    assert_same_rows(lines.read().collect(), at_once.collect())
+
+
+def test_a_large_resent_batch_is_compared_without_shuffling_its_rows(spark, models, tmp_path, always_sieve):
+    def orders(day: str):
+        columns = ["string(id) AS order_id", f"{day} AS order_date", f"{WIDE_TEXT} AS cancel_reason"]
+        numbered = spark.range(5000, numPartitions=1).selectExpr(*columns)
+        return materialize(raw_rows(spark, "sales_orders_raw").unionByName(numbered, allowMissingColumns=True))
+
+    lines, resent = OrderLines(spark, str(tmp_path)), orders("if(id < 5, '2025-06-02', '2025-06-01')")
+    lines.apply(orders("'2025-06-01'"), models[TAXONOMY])
+    assert bytes_shuffled(spark, lambda: lines.apply(resent, models[TAXONOMY])) < 5000 * 100
+    assert dict(lines.read().groupBy("order_date").count().collect()) == {date(2025, 6, 1): 4995, date(2025, 6, 2): 5}
