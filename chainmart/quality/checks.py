@@ -29,13 +29,13 @@ def check_not_null(spark: SparkSession, location: str, settings: Settings | None
 def check_unique_keys(spark: SparkSession, location: str, settings: Settings | None = None) -> DataFrame:
     """Values that occur more than once in a column that should identify a model's rows."""
     models = Models(spark, location, settings)
-    keys = stack(
-        models.upto(model, column).selectExpr(
-            f"'{model}' AS model", f"'{column}' AS column_name", f"string({column}) AS key_value"
+    # Each model's bare keys are counted apart, so that a task holds neither labels nor the keys of other models.
+    return stack(
+        repeated(models.upto(model, column).select(column).dropna()).selectExpr(
+            f"'{model}' AS model", f"'{column}' AS column_name", f"string({column}) AS key_value", "row_count"
         )
         for model, column in UNIQUE_COLUMNS.items()
     )
-    return repeated(keys.dropna(subset="key_value"))
 
 
 def check_composite_grain(spark: SparkSession, location: str, settings: Settings | None = None) -> DataFrame:

@@ -14,6 +14,7 @@ from chainmart.operators.lookup import broadcast_or_spread, lookup
 from chainmart.operators.ranking import with_total_before
 from chainmart.operators.timeline import periods_to_changes
 from chainmart.plain_sql import plain_sql
+from chainmart.quality.checks import check_unique_keys
 from chainmart.sources.extracts import stream_extract
 from chainmart.streaming.shipments import ShipmentMilestones
 from tests.comparing import assert_matches_sql
@@ -121,3 +122,8 @@ def test_micro_batches_are_merged_with_adaptive_execution(spark, tmp_path):
     stream = stream_extract(spark, "shipment_events_raw", str(tmp_path / "landing"))
     Probe(spark, tmp_path / "job").start(stream).awaitTermination()
     assert plans[0].startswith("AdaptiveSparkPlan")
+
+
+def test_unique_keys_are_counted_without_their_labels(spark, hostile_dir):
+    groupings = re.findall(r"HashAggregate\(keys=\[(.*?)\]", plan_of(check_unique_keys(spark, hostile_dir)))
+    assert groupings and not any("column_name" in keys for keys in groupings)
