@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from chainmart.functions.measures import total
 from chainmart.models.catalog import MODELS, TAXONOMY, Model, Models
+from chainmart.operators.sieve import Sieve, fingerprint, worth_sieving
 from chainmart.operators.stacking import stack
 from chainmart.plans.build import build
 from chainmart.session import concurrently, scratch_path, summary_table
@@ -22,10 +23,28 @@ _SUMMARY_SCHEMA = "model string, rows_before long, rows_after long, rows_removed
 def row_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """The whole rows that differ, with their ``change``, 'removed' or 'added', and its number of ``copies``."""
     signed = stack([before.withColumn("copies", F.lit(-1)), after.withColumn("copies", F.lit(1))])
+    if worth_sieving(signed):
+        signed = _possibly_changed(signed, after.columns)
     net = signed.groupBy(*after.columns).agg(F.sum("copies").alias("copies")).where("copies != 0")
     return net.selectExpr(*after.columns, "if(copies < 0, 'removed', 'added') AS change", "abs(copies) AS copies")
 
 
+def _possibly_changed(signed: DataFrame, columns: list[str]) -> DataFrame:
+    """Leave out most rows whose ``copies`` cancel, as told by 64-bit hashes: first whole SKUs, then single rows."""
+    row = fingerprint(columns)
+    if "product_sku" in columns:
+        sku = F.xxhash64("product_sku")
+        # A sum that overflows is null, and so counts as a difference.
+        sums = signed.select(sku.alias("sku"), row.alias("row"), "copies").groupBy("sku").agg(
+            F.expr("sum(copies) AS copies"),
+            F.expr("try_sum(copies * shiftright(row, 32)) AS high"),
+            F.expr("try_sum(copies * shiftright(shiftleft(row, 32), 32)) AS low"),
+        )
+        signed = Sieve(sums.where("NOT (copies = 0 AND high <=> 0 AND low <=> 0)").select("sku")).caught(signed, sku)
+    net = signed.groupBy(row.alias("row")).agg(F.sum("copies").alias("copies"))
+    return Sieve(net.where("copies != 0").select("row")).caught(signed, row)
+
+
 def restate(spark: SparkSession, warehouse_dir: str, source_dir: str | None = None) -> DataFrame:
     """Rebuild the stored models that depend on mapping rules, under all the rules that are now in the extracts.
 

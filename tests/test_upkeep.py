@@ -11,14 +11,16 @@ from chainmart.models.catalog import MODELS, Models
 from chainmart.plain_sql import plain_sql, self_contained
 from chainmart.plans.build import build
 from chainmart.plans.refresh import refresh, refresh_for_new_day
-from chainmart.plans.restate import restate, restate_after_taxonomy_change
+from chainmart.plans.restate import restate, restate_after_taxonomy_change, row_changes
 from chainmart.quality.certified import FACTS, publish_certified_facts
 from chainmart.quality.report import REPORT
+from chainmart.session import materialize
 from chainmart.settings import TODAY_VARIABLE, Settings
 from chainmart.sources.extracts import Extracts
 from chainmart.sources.warehouse import FAILED, Warehouse
 from tests.comparing import assert_matches_sql, assert_same_rows, connect
 from tests.hostile import records, write_extracts
+from tests.shuffles import WIDE_TEXT, bytes_shuffled
 
 
 @pytest.mark.parametrize(
@@ -105,3 +107,14 @@ def test_certified_and_quarantined_rows_make_up_each_fact(spark, hostile_dir, sa
         quarantined = Warehouse(spark, tmp_path).read(f"quarantined_{fact}").drop("broken_rules")
         together = spark.table(f"certified_{fact}").union(quarantined)
         assert Counter(together.collect()) == Counter(sample_build.warehouse.read(fact).collect())
+
+
+@pytest.mark.parametrize("column", ["product_sku", "customer_id"])
+def test_large_versions_are_compared_without_shuffling_unchanged_rows(spark, always_sieve, column):
+    unchanged = spark.range(5000, numPartitions=1).selectExpr(f"string(id % 50) AS {column}", f"{WIDE_TEXT} AS note")
+    before = materialize(unchanged.union(spark.sql("VALUES ('a', NULL), ('1', 'x'), ('2', 'old')")))
+    after = materialize(unchanged.union(spark.sql("VALUES (NULL, 'a'), ('1', 'x'), ('1', 'x'), ('2', 'new')")))
+    changes = []
+    assert bytes_shuffled(spark, lambda: changes.extend(row_changes(before, after).collect())) < 5000 * 50
+    removed = [("a", None, "removed", 1), ("2", "old", "removed", 1)]
+    assert_same_rows(changes, [*removed, (None, "a", "added", 1), ("1", "x", "added", 1), ("2", "new", "added", 1)])
