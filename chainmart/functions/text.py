@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 
 def ascii_upper(text: Column | str) -> Column:
-    return F.translate(text, ascii_lowercase, ascii_uppercase)
+    return F.when(_is_ascii(text), F.upper(text)).otherwise(F.translate(text, ascii_lowercase, ascii_uppercase))
 
 
 def folded(text: Column | str, ignoring: str = "") -> Column:
     """A key for loose comparison: ASCII letters in lower case, and the characters in `ignoring` removed."""
-    return F.translate(text, ascii_uppercase + ignoring, ascii_lowercase)
+    translated = F.translate(text, ascii_uppercase + ignoring, ascii_lowercase)
+    return translated if ignoring else F.when(_is_ascii(text), F.lower(text)).otherwise(translated)
 
 
 def replaced(text: Column | str, old: str, new: str) -> Column:
@@ -32,3 +33,8 @@ def is_filled(column: str) -> Column:
     """Whether the text is neither null nor empty. Never null itself."""
     text = F.col(column)
     return text.isNotNull() & (text != "")
+
+
+def _is_ascii(text: Column | str) -> Column:
+    """Spark changes the case of such text byte by byte, whereas `translate` looks every character up in a map."""
+    return F.octet_length(text) == F.length(text)

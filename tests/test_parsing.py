@@ -152,3 +152,10 @@ def test_week_and_weekday_numbers_follow_strftime(spark):
 def test_durations_ignore_daylight_saving(spark):
     night = spark.sql("SELECT TIMESTAMP_NTZ '2025-03-08 18:00' AS dusk, TIMESTAMP_NTZ '2025-03-09 06:00' AS dawn")
     assert night.select(days_between("dusk", "dawn"), days_between(F.col("dawn"), "dusk")).first() == (0.5, -0.5)
+
+
+def test_ascii_text_changes_case_directly_and_other_letters_stay(spark):
+    texts = ["".join(map(chr, range(128))), "", "Iiİıß", "Ωmega"]
+    for change, name in [(ascii_upper, "upper"), (folded, "lower")]:
+        assert f"{name}(text)" in str(change("text"))
+        assert read_all(spark, change, texts) == {text: getattr(text.encode(), name)().decode() for text in texts}
