@@ -29,7 +29,7 @@ from pyspark.sql.types import StructType
 
 from chainmart.functions.calendar import month_of
 from chainmart.operators.lookup import lookup
-from chainmart.operators.sieve import Sieve, worth_sieving
+from chainmart.operators.sieve import Sieve, source_bytes, worth_sieving
 from chainmart.sources.files import Folder
 
 # Flags of an entry in a table with keys: it hides the older entries of its key, and it is no row itself.
@@ -38,6 +38,10 @@ HIDES, GONE = "_hides", "_gone"
 # The output of this many tasks, a few gigabytes, shares a folder and so a line in the commit.
 TASKS_PER_FOLDER = 64
 
+# Rows from files of up to this many bytes are gathered by month before they are written. With more, each task writes a
+# file for each month that it holds: more files, but no shuffle of the whole table.
+MAX_GATHERED_BYTES = 16 << 20
+
 # How long superseded folders stay, for the sake of queries that are still reading them.
 RETENTION_SECONDS = 24 * 3600
 
@@ -196,9 +200,10 @@ class Table:
         return [f"{self.path}/{name}" for name in unused]
 
     def _write_plainly(self, rows: DataFrame, write: str) -> None:
+        in_place = self._dated_by and source_bytes(rows) > MAX_GATHERED_BYTES
         if self._dated_by:
             rows = rows.withColumn(_MONTH, month_of(self._dated_by))
-        if self.partition_by:
+        if self.partition_by and not in_place:
             # Gathers a small partition into one file and splits a large one over many tasks.
             rows = rows.hint("rebalance", *self.partition_by)
         if self._dated_by:

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from chainmart.operators import merge as merging
 from chainmart.operators.merge import merge, replace_keys
-from chainmart.session import summary_table
+from chainmart.session import materialize, summary_table
 from chainmart.sources import tables
 from chainmart.sources.tables import Table
 from tests.comparing import assert_same_rows
+from tests.shuffles import bytes_shuffled
 
 JANUARY, FEBRUARY = date(2025, 1, 1), date(2025, 2, 1)
 KEYS = ["month", "key"]
@@ -138,3 +139,12 @@ def test_a_dated_table_is_stored_by_month_without_showing_it(spark, rows, tmp_pa
     reader.compact()
     assert_same_rows(reader.read().collect(), days)
     assert reader.read(since=date(2025, 2, 20)).collect() == days[-1:]
+
+
+def test_a_large_dated_table_is_stored_by_month_without_a_shuffle(spark, rows, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_GATHERED_BYTES", 0)
+    days = [(day, "a", 1) for day in (date(2025, 2, 14), None, date.min, date(2025, 1, 31))]
+    table, source = Table(spark, tmp_path, dated_by="month"), materialize(rows(*days))
+    assert bytes_shuffled(spark, lambda: table.overwrite(source)) == 0
+    assert_same_rows(table.read().collect(), days)
+    assert table.read(since=date(2025, 2, 20)).collect() == days[:1]
