@@ -38,7 +38,7 @@ class Outcome:
     row_count: int | None = None
     checks: Sequence[Check] = ()
     unrunnable: Sequence[Check] = ()
-    violations: DataFrame | None = None
+    violations: Sequence[DataFrame] = ()
     missing_columns: Sequence[str] = ()
 
 
@@ -133,7 +133,7 @@ def build(
         outcomes = _Run(warehouse, extracts, settings, checks, run, first_run, scratch).execute(models)
         ran = [check for outcome in outcomes.values() for check in outcome.checks]
         unrunnable = [check for outcome in outcomes.values() for check in outcome.unrunnable]
-        found = [outcome.violations for outcome in outcomes.values() if outcome.checks]
+        found = [violations for outcome in outcomes.values() for violations in outcome.violations]
         results = store_report(warehouse, ran, found, unrunnable) if ran else []
     for name, outcome in outcomes.items():
         if register_views and outcome.status == PASSED:
@@ -188,7 +188,11 @@ class _Run:
         if gates:
             # A failing check that can't be run holds the model back too.
             compared = self._rows_read_by(gates, earlier, {model.name: drafted.rows})
-            if any(rows is None for rows in compared.values()) or find_violations(compared, gates).count():
+            if any(rows is None for rows in compared.values()):
+                return drafted
+            found = self._find(compared, gates)
+            drafted = replace(drafted, checks=gates, violations=[found])
+            if not found.isEmpty():
                 return drafted
         return replace(drafted, status=PASSED, version=table.publish(draft, run=self.number, basis=basis))
 
@@ -210,15 +214,19 @@ class _Run:
         own = [check for check in self.checks if check.model == name]
         compared = self._rows_read_by(own, stored, {})
         runnable = [check for check in own if all(compared[other] is not None for other in check.reads)]
-        violations = temporary_copy(find_violations(compared, runnable)) if runnable else None
+        remaining = [check for check in runnable if check not in outcome.checks]
         return replace(
             outcome,
             row_count=outcome.rows.count(),
             checks=runnable,
             unrunnable=[check for check in own if check not in runnable],
-            violations=violations and self.scratch.enter_context(violations),
+            violations=[*outcome.violations, self._find(compared, remaining)] if remaining else outcome.violations,
         )
 
+    def _find(self, compared: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
+        """Run the checks once, and keep their violations until the run is over."""
+        return self.scratch.enter_context(temporary_copy(find_violations(compared, checks)))
+
     def _rows_read_by(
         self, checks: Sequence[Check], stored: Mapping[str, Future[Outcome]], given: Mapping[str, DataFrame]
     ) -> dict[str, DataFrame | None]:

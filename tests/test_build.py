@@ -12,6 +12,7 @@ from chainmart.plain_sql import plain_sql
 from chainmart.plans import jobs
 from chainmart.plans.build import build
 from chainmart.quality.report import REPORT, VIOLATIONS
+from chainmart.quality.rules import FAIL, QueryRule
 from chainmart.settings import Settings
 from chainmart.sources.extracts import Extracts, MissingSourceError
 from chainmart.sources.warehouse import ERROR, FAILED, OPERATIONAL, PASSED, SKIPPED, Warehouse
@@ -182,3 +183,12 @@ def test_models_that_lack_a_source_column_hold_back_only_their_dependants(spark,
     for location in (str(source), warehouse.path):
         with pytest.raises(MissingSourceError, match="products_raw lacks the text columns alt_sku, updated_at"):
             Models(spark, location).upto("dim_products", "product_sku")
+
+
+@pytest.mark.parametrize(("violations", "status"), [(0, PASSED), (2, FAILED)])
+def test_a_failing_check_is_run_once_for_the_gate_and_the_report(spark, hostile_dir, tmp_path, violations, status):
+    model, runs = "stg_carrier_performance", []
+    check = QueryRule(model, "counted", lambda rows: runs.append(1) or rows.limit(violations), severity=FAIL)
+    result = build(spark, hostile_dir, str(tmp_path), select=[model], declared=[check], register_views=False)
+    assert (len(runs), result.outcomes[model].status) == (1, status)
+    assert result.warehouse.read(VIOLATIONS).where("check_name = 'counted'").count() == violations
