@@ -7,7 +7,7 @@ from chainmart.functions.measures import or_zero
 from chainmart.functions.parsing import as_dates, as_numbers, read_date, read_number, starts_with_digit
 from chainmart.functions.text import ascii_upper, is_filled, replaced, without
 from chainmart.models.taxonomy import REGION, SKU, conform
-from chainmart.operators.dedupe import keep_greatest, keep_latest_version
+from chainmart.operators.dedupe import among_repeats, keep_greatest, keep_latest_version
 
 ORDER_LINE_KEY = ("order_id", "order_line_id")
 POS_KEY = ("retailer_id", "week_start_date", "product_sku")
@@ -63,7 +63,7 @@ def type_retail_pos(keyed: DataFrame) -> DataFrame:
 
 def stage_retail_pos(raw: DataFrame, taxonomy: DataFrame) -> DataFrame:
     """One row per retailer, week and standard SKU; a later feed restates an earlier one. Negative figures stay."""
-    return type_retail_pos(latest_feed(key_retail_pos(raw, taxonomy))).drop("raw")
+    return type_retail_pos(among_repeats(key_retail_pos(raw, taxonomy), POS_KEY, latest_feed)).drop("raw")
 
 
 def stage_marketing_campaigns(raw: DataFrame, taxonomy: DataFrame, one_row_per_campaign: bool = False) -> DataFrame:
