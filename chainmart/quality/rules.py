@@ -14,6 +14,7 @@ from chainmart.functions.measures import DAYS_PER_WEEK
 from chainmart.models.catalog import Models
 from chainmart.models.facts import DELIVERED, DEMAND_DAYS, PICKED_UP, time_of
 from chainmart.operators.lookup import lookup
+from chainmart.operators.sieve import Sieve, worth_sieving
 from chainmart.operators.stacking import stack
 
 # The limits of what is plausible.
@@ -120,7 +121,14 @@ def scans_out_of_order(events: DataFrame) -> DataFrame:
 
 def sales_of_unknown_products(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Sales whose SKU is null or not in the product dimension."""
-    return lookup(sales, products.select("product_sku"), ["product_sku"], "left_anti")
+
+    def unknown(rows: DataFrame) -> DataFrame:
+        return lookup(rows, products.select("product_sku"), ["product_sku"], "left_anti")
+
+    if worth_sieving(sales):
+        sku = F.xxhash64("product_sku")
+        sales = Sieve(unknown(sales.select("product_sku").distinct()).select(sku.alias("sku"))).caught(sales, sku)
+    return unknown(sales)
 
 
 def products_missing_from_a_domain(mart: DataFrame, sales: DataFrame, inventory: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ import pytest
 from chainmart.models.catalog import Models
 from chainmart.models.staging_commercial import stage_retail_pos
 from chainmart.plain_sql import plain_sql
+from chainmart.quality.rules import sales_of_unknown_products
 from chainmart.session import materialize
 from tests.comparing import assert_matches_sql, raw_rows
 from tests.shuffles import WIDE_TEXT, bytes_shuffled
@@ -26,3 +27,13 @@ def test_staging_shuffles_only_the_rows_whose_key_repeats(spark):
     weeks, staged = stage_retail_pos(raw, raw_rows(spark, "taxonomy_lookup_raw")), []
     assert bytes_shuffled(spark, lambda: staged.extend(weeks.collect())) < 5000 * 50
     assert sorted(int(row.retailer_id) for row in staged) == list(range(4990))
+
+
+def test_sales_of_known_products_are_not_shuffled_to_find_the_others(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "1"})
+    sku = "CASE WHEN id > 2 THEN string(id % 50) WHEN id > 0 THEN 'unknown' END AS product_sku"
+    sales = materialize(spark.range(5000, numPartitions=1).selectExpr("id", sku, f"{WIDE_TEXT} AS note"))
+    products = spark.range(50, numPartitions=1).selectExpr("string(id) AS product_sku")
+    orphans, found = sales_of_unknown_products(sales, products), []
+    assert bytes_shuffled(spark, lambda: found.extend(orphans.collect())) < 5000 * 50
+    assert sorted(row.id for row in found) == [0, 1, 2]
