@@ -2,9 +2,10 @@
 
 import random
 
+import numpy as np
 import pytest
 
-from chainmart.llm.cgk import ItemIndex, Tolerance, closest_stretch
+from chainmart.llm.cgk import ItemIndex, Tolerance, _closest_end, _Pieces, closest_stretch
 from chainmart.llm.corpus import read_table
 from chainmart.llm.decontamination import drop_contaminated, find_contamination
 from chainmart.llm.queries import benchmark_matches
@@ -141,3 +142,14 @@ def test_items_are_indexed_in_tasks(spark, monkeypatch):
     docs = table(spark, [(number, item, "x") for number, item in enumerate(items)])
     found = find_contamination(docs, summary_table(spark, list(enumerate(items)), BENCHMARK), block_bytes=400)
     assert_same_rows(found.selectExpr("doc_id", "explode(matches.item_id)").collect(), [(n, n) for n in range(4)])
+
+
+def test_the_quick_screen_of_pieces_agrees_with_their_exact_distance():
+    chance, span = random.Random(9), 90
+    items = [bytes(chance.choices(b"abc", k=size)) for size in (1, 12, 33, 63, 64)]
+    data = b"".join(item + bytes(chance.choices(b"abcd", k=100)) for item in items)
+    pairs = [(number, start) for number in range(len(items)) for start in range(0, len(data) - span, 3)]
+    exact = np.array([_closest_end(items[number], data[start : start + span])[0] for number, start in pairs])
+    (numbers, starts), pieces, symbols = np.array(pairs).T, _Pieces(items), np.frombuffer(data, np.uint8)
+    assert pieces.within(numbers, exact, symbols, starts, span).all()
+    assert not pieces.within(numbers, exact - 1, symbols, starts, span).any()
