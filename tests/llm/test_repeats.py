@@ -85,7 +85,7 @@ def test_empty_table(spark):
 
 def test_sample_documents(spark, tiny_dir):
     expected = [
-        (doc_id, size, size - len(remaining), runs, sha256(remaining).hexdigest())
-        for doc_id, size, runs, remaining in brute_force(read_table(spark, tiny_dir, "documents").collect(), 400)
+        (doc_id, size, size - len(rest), runs, sha256(rest).hexdigest(), runs > 0, rest.decode(errors="replace"))
+        for doc_id, size, runs, rest in brute_force(read_table(spark, tiny_dir, "documents").collect(), 400)
     ]
     assert_same_rows(repeated_passages(spark, tiny_dir).collect(), expected)
