@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Iterable, Mapping, Sequence
+from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
@@ -13,9 +14,10 @@ SPARK_TYPE_NAMES = {"varchar": "string", "integer": "int", "timestamp": "timesta
 
 
 def connect(extracts_dir: str) -> duckdb.DuckDBPyConnection:
-    """An in-process database with a view of each extract."""
+    """An in-process database with a view of each extract, and of the documents if the folder has any."""
     database = duckdb.connect()
-    for name in EXTRACTS:
+    corpus = ["documents"] if Path(extracts_dir, "documents.parquet").exists() else []
+    for name in (*EXTRACTS, *corpus):
         database.sql(f"CREATE VIEW {name} AS SELECT * FROM '{extracts_dir}/{name}.parquet'")
     return database
 
