@@ -6,6 +6,9 @@ repeated rows and the like is what its operator's docstring says; an empty table
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,29 +19,47 @@ from chainmart.llm.near_duplicates import drop_near_duplicates
 from chainmart.llm.quality_classifier import drop_low_quality
 from chainmart.llm.queries import SOURCE_WEIGHTS, reviewed_blocklist
 from chainmart.llm.secret_scan import redact_secrets
-from chainmart.session import materialize_result
+from chainmart.session import materialize_result, release_freed_memory
+
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def _stage(job: Stage) -> Stage:
+    """`job`, started without the memory that earlier stages have freed, which would otherwise add up over a session."""
+
+    @wraps(job)
+    def stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        release_freed_memory(spark)
+        return job(spark, docs, sf_dir)
+
+    return stage
 
 
+@_stage
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out what a classifier trained on these documents' weak labels rejects: junk, blank and toxic texts."""
     return drop_low_quality(docs, blocklist=reviewed_blocklist(docs, sf_dir))
 
 
+@_stage
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies."""
     return drop_near_duplicates(docs)
 
 
+@_stage
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out the documents that quote an item of the folder's ``benchmark`` table."""
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
+@_stage
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep every document, with a marker in place of its secrets and ``n_chars`` counted anew."""
     return redact_secrets(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
+@_stage
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each document as often as its source's weight calls for: not at all, once or twice."""
     return mix_sources(docs, SOURCE_WEIGHTS)

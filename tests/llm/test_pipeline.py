@@ -1,6 +1,8 @@
 """The stages together, on made-up documents of which each kind is meant for one stage."""
 
 import random
+import re
+from pathlib import Path
 
 import pytest
 
@@ -44,3 +46,26 @@ def test_every_stage_takes_effect(spark, tmp_path):
 
 def test_empty_tables(spark, tmp_path):
     assert run_on(spark, tmp_path, [], []) == []
+
+
+def test_a_stage_hands_back_the_memory_that_earlier_work_freed(spark):
+    native, status = spark._jvm.org.apache.spark.unsafe.Platform, f"/proc/{spark._jvm.ProcessHandle.current()}/status"
+
+    def resident_bytes() -> int:
+        return 1024 * int(re.search(r"RssAnon:\s+(\d+)", Path(status).read_text())[1])
+
+    allocate, fill, free, size = native.allocateMemory, native.setMemory, native.freeMemory, 100_000
+    blocks = [allocate(size) for _ in range(2000)]
+    for block in blocks:
+        fill(block, 1, size)
+    # The blocks that stay in use keep the C library from handing back the others on its own.
+    in_use = set(blocks[::20])
+    for block in set(blocks) - in_use:
+        free(block)
+    before = resident_bytes()
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(corpus_pipeline, "mix_sources", lambda docs, weights: resident_bytes())
+        at_start = corpus_pipeline.mix(spark, None, "")
+    for block in in_use:
+        free(block)
+    assert before - at_start > size * len(blocks) / 2

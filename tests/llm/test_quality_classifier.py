@@ -1,13 +1,14 @@
 """The label model against planted accuracies, and the classifier against labels that it never sees."""
 
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
 
 from chainmart.llm.corpus import bounded_sample, read_table
 from chainmart.llm.labellers import ABSTAIN, GOOD, JUNK, LabelModel
-from chainmart.llm.quality_classifier import QualityClassifier, drop_low_quality, score_quality
+from chainmart.llm.quality_classifier import QualityClassifier, drop_low_quality, features, score_quality
 from chainmart.llm.queries import quality_scores
 from tests.comparing import assert_same_rows
 from tests.llm.samples import documents, prose, table, with_clashing_columns
@@ -60,3 +61,17 @@ def test_the_training_sample_is_bounded_and_repeatable(spark):
     assert_same_rows(bounded_sample(docs, 10).collect(), bounded_sample(docs.repartition(5), 10).collect())
     assert bounded_sample(docs, 10).count() == 10
     assert bounded_sample(table(spark, [(None, str(number), "x") for number in range(100)]), 10).count() == 10
+
+
+def test_training_needs_little_memory_beyond_its_sample(spark):
+    # The texts are made up for the test: runs of different numbers, which fill many slots.
+    text = "array_join(transform(sequence(1, 1500), nth -> hash(id, nth)), ' ') AS text"
+    docs = spark.range(1500).selectExpr("id AS doc_id", text)
+    sample_bytes = docs.count() * sum(part.nbytes for part in features(docs.first().text.encode()))
+    tracemalloc.start()
+    try:
+        QualityClassifier.train(docs)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 2 * sample_bytes
