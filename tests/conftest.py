@@ -32,6 +32,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
             "spark.executorEnv.PYTHONPATH": str(Path(__file__).parents[1]),
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.shuffle.partitions": "8",
+            # Measuring shuffles needs the record of every stage, and Spark keeps only 1000 by default.
+            "spark.ui.retainedStages": "100000",
             "spark.ui.showConsoleProgress": "false",
         },
     )
