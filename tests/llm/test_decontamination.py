@@ -6,9 +6,19 @@ import random
 import numpy as np
 import pytest
 
-from chainmart.llm.cgk import ItemIndex, Tolerance, _closest_end, _Pieces, closest_stretch
+from chainmart.llm.cgk import (
+    _TABLES_PER_WALK,
+    ItemIndex,
+    Tolerance,
+    Walk,
+    _closest_end,
+    _Pieces,
+    _Tables,
+    closest_stretch,
+)
 from chainmart.llm.corpus import read_table
 from chainmart.llm.decontamination import drop_contaminated, find_contamination
+from chainmart.llm.edits import EDITS
 from chainmart.llm.queries import benchmark_matches
 from chainmart.session import summary_table
 from tests.comparing import assert_same_rows
@@ -156,6 +166,51 @@ def test_the_quick_screen_of_pieces_agrees_with_their_exact_distance():
     assert not pieces.within(numbers, exact - 1, symbols, starts, span).any()
 
 
+@pytest.mark.parametrize("edit", EDITS)
+def test_the_screen_keeps_every_edited_piece_up_to_the_end_of_the_data(edit):
+    chance, span = random.Random(10), 150
+    for size in (1, 2, 13, 40, 61, 62, 63, 64):
+        item = prose(chance, 30).encode()[:size]
+        for edits in (0, size // 5, 2 * size // 5):
+            data = b"-" * span + edit(item, edits, chance)
+            starts, symbols = np.arange(0, len(data), 3), np.frombuffer(data, np.uint8)
+            exact = np.array([_closest_end(item, data[at : at + span].ljust(span, data[-1:]))[0] for at in starts])
+            assert _Pieces([item]).within(np.zeros_like(starts), exact, symbols, starts, span).all()
+            assert not _Pieces([item]).within(np.zeros_like(starts), exact - 1, symbols, starts, span).any()
+
+
+def test_few_chance_collisions_cost_an_edit_distance(monkeypatch):
+    chance, measured, measure = random.Random(11), [], _Pieces._side_by_side
+    [size_class] = ItemIndex([prose(chance, 40).encode() for _ in range(10)], Tolerance()).classes
+    data = np.frombuffer(prose(chance, 10_000).encode(), np.uint8)
+    windows = np.arange(0, len(data) - size_class.width, size_class.stride)
+
+    def counted(self, pieces, *rest):
+        measured.append(len(pieces))
+        return measure(self, pieces, *rest)
+
+    monkeypatch.setattr(_Pieces, "_side_by_side", counted)
+    assert not size_class.resembles(np.arange(len(windows)) % len(size_class.pieces.items), data, windows).any()
+    assert sum(measured) < len(windows) / 10
+
+
+def test_few_absent_keys_cost_a_search_and_no_present_one_is_lost():
+    chance, searched = np.random.default_rng(12), []
+
+    class CountedKeys(np.ndarray):
+        def searchsorted(self, keys, *side):
+            searched.append(len(keys))
+            return np.asarray(self).searchsorted(keys, *side)
+
+    indexed, others = np.pad(chance.integers(1, 256, (2, 30_000, 20), np.uint8), [(0, 0), (0, 0), (0, 1)])
+    tables = _Tables(Walk(20, chance), indexed, np.arange(len(indexed)))
+    window, piece = tables.collisions(indexed)
+    assert np.count_nonzero(window == piece) == _TABLES_PER_WALK * len(indexed)
+    tables._keys = tables._keys.view(CountedKeys)
+    tables.collisions(others)
+    assert 0 < sum(searched) < _TABLES_PER_WALK * len(others) / 20
+
+
 def test_an_index_travels_without_its_tables_and_finds_the_same():
     chance = random.Random(6)
     items = [prose(chance, count).encode() for count in (4, 9, *range(20, 80))]
