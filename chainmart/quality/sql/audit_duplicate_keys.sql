@@ -7,7 +7,7 @@ SELECT
     count(*) FILTER (key[1] > 1) AS repeated_keys,
     count(*) FILTER (key[2] > 1) AS conflicting_keys,
     ifnull(max(key[1]), 0) AS max_rows_per_key
-FROM (
+FROM (SELECT table_name, unnest(ifnull(keys, [NULL])) AS key FROM (
     SELECT 'taxonomy_lookup_raw', list(key) FROM (
         SELECT [count(*), count(DISTINCT t)] AS key FROM taxonomy_lookup_raw t
         GROUP BY mapping_type, raw_value)
@@ -44,6 +44,5 @@ FROM (
     UNION ALL SELECT 'shipment_events_raw', list(key) FROM (
         SELECT [count(*), count(DISTINCT t)] AS key FROM shipment_events_raw t
         GROUP BY shipment_id, event_timestamp)
-) tables(table_name, keys)
-LEFT JOIN unnest(keys) each_key(key) ON true
+) tables(table_name, keys))
 GROUP BY ALL
